@@ -1,0 +1,41 @@
+"""Appending export files to the raw collection as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from pantrylens.catalogue import EXPORT_COLUMNS
+from pantrylens.operators.exports import with_new_ids
+from pantrylens.sources.archive import export_name
+from pantrylens.sources.delimited import TSV_OPTIONS, read_tsv, text_schema
+from pantrylens.sources.store import Batch, StoredTable
+from pantrylens.streaming.runner import CATCH_UP, Pace, start_stream
+
+
+def follow_exports(
+    spark: SparkSession,
+    exports: str,
+    collection: str,
+    checkpoint: str,
+    header_file: str | None = None,
+    pace: Pace = CATCH_UP,
+) -> StreamingQuery:
+    """Append every line of every arriving export once, with its `file_name` and a new `_id`.
+
+    All columns are declared as text, since a later file may hold what no earlier type would fit.
+    A file with another header stops the stream.
+
+    Args:
+        exports: The folder in which tab-separated files arrive.
+        collection: The folder of the raw collection.
+        checkpoint: The folder in which the stream keeps its progress.
+        header_file: A file whose header declares the columns, if they are not the usual ones.
+    """
+    columns = read_tsv(spark, header_file).columns if header_file else EXPORT_COLUMNS
+    reader = spark.readStream.schema(text_schema(columns))
+    lines = reader.options(**TSV_OPTIONS, **pace.source_options).csv(exports)
+    target = StoredTable(spark, collection)
+
+    def commit(rows: DataFrame, batch: Batch) -> None:
+        target.append(with_new_ids(rows, load_number=target.version().number + 1), batch)
+
+    return start_stream(lines.withColumn("file_name", export_name()), commit, checkpoint, pace)
