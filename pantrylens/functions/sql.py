@@ -5,6 +5,7 @@ whereas the same `Column` tree would take dozens of calls from Python into the J
 """
 
 import json
+import math
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,8 @@ def quoted(name: str) -> str:
 
 def double_literal(value: float) -> str:
     """SQL for exactly this double, which may be infinite."""
-    return f"CAST('{float(value)!r}' AS DOUBLE)"
+    text = repr(float(value))
+    return f"{text}D" if math.isfinite(value) else f"CAST('{text}' AS DOUBLE)"
 
 
 def array_of(expressions: Iterable[str]) -> Column:
@@ -56,6 +58,16 @@ def with_computed(table: DataFrame, name: str, value: Column) -> DataFrame:
     return table.withColumn(name, F.explode(F.array(value)))
 
 
+def keep_where(table: DataFrame, condition: Column) -> DataFrame:
+    """`where` for a condition on very many columns.
+
+    Spark restates a plain filter for every combination of its columns that another step renames or
+    casts, which never ends for a hundred of them. A generator of one or no rows is left alone.
+    """
+    ticket = F.explode(F.when(condition, F.array(F.lit(True))))
+    return table.select("*", ticket.alias("_kept")).drop("_kept")
+
+
 def rewrite_columns(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Replace the named columns by SQL expressions in one projection, keeping the column order."""
     return table.selectExpr(

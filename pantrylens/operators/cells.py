@@ -13,14 +13,14 @@ from pantrylens.functions.numbers import doubles
 from pantrylens.functions.sql import lookup
 
 
-def vector_cells(table: DataFrame, vector: Column, keep: Sequence[Column | str] = ()) -> DataFrame:
+def vector_cells(table: DataFrame, vector: Column, keep: Sequence[str] = ()) -> DataFrame:
     """The columns in `keep`, with `position` and `value` of each element of an array."""
-    return table.select(*keep, F.posexplode_outer(vector).alias("position", "value"))
+    # In a step of its own the array is built by generated code; inside the generator it is not.
+    vectors = table.select(*keep, vector.alias("_vector"))
+    return vectors.select(*keep, F.posexplode_outer("_vector").alias("position", "value"))
 
 
-def feature_cells(
-    table: DataFrame, features: Sequence[str], keep: Sequence[Column | str] = ()
-) -> DataFrame:
+def feature_cells(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and feature, with the feature's `position` and its `value` as a double."""
     return vector_cells(table, doubles(table, features), keep)
 

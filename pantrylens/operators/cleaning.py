@@ -19,17 +19,20 @@ from pantrylens.catalogue import (
     UPPER_BOUND,
     nutrient_columns,
 )
-from pantrylens.functions.numbers import doubles_sql, has_amount
+from pantrylens.functions.numbers import doubles, doubles_sql, has_amount
 from pantrylens.functions.sql import (
     double_literal,
+    keep_where,
     lookup,
     quoted,
     rewrite_columns,
     select_columns,
-    with_computed,
 )
+from pantrylens.operators.cells import vector_cells
 from pantrylens.operators.medians import approximate_medians, exact_medians
 
+FILL_VALUE = 0.0
+
 
 @dataclass(frozen=True)
 class RepairRule:
@@ -43,9 +46,11 @@ class RepairRule:
 Rules = Mapping[str, RepairRule]
 
 
-def select_by_suffix(table: DataFrame, suffix: str = NUTRIENT_SUFFIX, key: str = KEY) -> DataFrame:
-    """The key, followed by the columns whose names end in `suffix`."""
-    return select_columns(table, [key, *nutrient_columns(table.columns, suffix)])
+def select_by_suffix(
+    table: DataFrame, suffix: str = NUTRIENT_SUFFIX, keep: Sequence[str] = (KEY,)
+) -> DataFrame:
+    """The columns in `keep`, followed by those whose names end in `suffix`."""
+    return select_columns(table, [*keep, *nutrient_columns(table.columns, suffix)])
 
 
 def select_from_position(table: DataFrame, start: int = FIRST_NUTRIENT_POSITION) -> DataFrame:
@@ -65,13 +70,10 @@ def drop_empty_rows(
     table: DataFrame, features: Sequence[str], nan_is_missing: bool = True
 ) -> DataFrame:
     """Drop the rows in which no feature holds a number. Other columns play no role."""
-    # Spark restates a filter for every combination of the columns that a later step renames or
-    # casts, which never ends for a wide one. Filtering on a single flag avoids that.
-    flagged = with_computed(table, "_usable", has_amount(table, features, nan_is_missing))
-    return flagged.where("_usable").drop("_usable")
+    return keep_where(table, has_amount(table, features, nan_is_missing))
 
 
-def fill_missing(table: DataFrame, features: Sequence[str], value: float = 0.0) -> DataFrame:
+def fill_missing(table: DataFrame, features: Sequence[str], value: float = FILL_VALUE) -> DataFrame:
     """Read the features as doubles, with `value` in place of null, NaN and unparsable text."""
     filler = double_literal(value)
     amounts = doubles_sql(table, features)
@@ -80,42 +82,48 @@ def fill_missing(table: DataFrame, features: Sequence[str], value: float = 0.0)
     )
 
 
-def drop_and_fill(
-    table: DataFrame, features: Sequence[str], nan_is_missing: bool = True
-) -> DataFrame:
-    """All of cleaning but the outlier replacement."""
-    return fill_missing(drop_empty_rows(table, features, nan_is_missing), features)
+def replace_outliers(table: DataFrame, rules: Rules) -> DataFrame:
+    """Replace each amount outside its rule's range, counting a gap as 0. No row is dropped."""
 
+    def repaired(value: str, rule: RepairRule) -> str:
+        gap = FILL_VALUE if rule.lower <= FILL_VALUE <= rule.upper else rule.replacement
+        lower, upper, replacement = map(double_literal, (rule.lower, rule.upper, rule.replacement))
+        return (
+            f"CASE WHEN {value} IS NULL OR isnan({value}) THEN {double_literal(gap)} "
+            f"WHEN {value} < {lower} OR {value} > {upper} THEN {replacement} ELSE {value} END"
+        )
 
-def replace_outliers(filled: DataFrame, rules: Rules) -> DataFrame:
-    """Replace each amount that lies outside its rule's range. No row is dropped."""
+    values = doubles_sql(table, list(rules))
+    return rewrite_columns(table, {name: repaired(values[name], rules[name]) for name in rules})
 
-    def repaired(name: str, rule: RepairRule) -> str:
-        lower, upper = double_literal(rule.lower), double_literal(rule.upper)
-        return f"if({name} < {lower} OR {name} > {upper}, {double_literal(rule.replacement)}, {name})"
 
-    return rewrite_columns(
-        filled, {name: repaired(quoted(name), rule) for name, rule in rules.items()}
-    )
+def filled_cells(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The cells of the rows that are not empty, with `value` filled and `stated` as it was read."""
+    vectors = table.select(*keep, doubles(table, features).alias("amounts"))
+    # The least element skips nulls, and is NaN only if there is no other number.
+    is_usable = F.nanvl(F.array_min("amounts"), F.lit(None)).isNotNull()
+    cells = vector_cells(keep_where(vectors, is_usable), F.col("amounts"), keep)
+    stated = F.nanvl("value", F.lit(None))
+    return cells.withColumns({"stated": stated, "value": F.coalesce(stated, F.lit(FILL_VALUE))})
 
 
 def median_rules(
-    filled: DataFrame,
+    table: DataFrame,
     features: Sequence[str],
     accuracy: int | None = None,
-    lower: float = LOWER_BOUND,
-    upper: float = UPPER_BOUND,
+    bounds: tuple[float, float] = (LOWER_BOUND, UPPER_BOUND),
 ) -> dict[str, RepairRule]:
-    """Rules that replace outliers by their column's median, even if that is out of range itself.
+    """Rules that replace outliers by the filled column's median, even if that is out of range.
 
-    The medians are exact unless a sketch `accuracy` is given. A table without rows gets 0.
+    The medians are exact unless a sketch `accuracy` is given. Without usable rows they are 0.
     """
+    cells = filled_cells(table, features)
     if accuracy is None:
-        medians = {name: median.value for name, median in exact_medians(filled, features).items()}
+        medians = {name: median.value for name, median in exact_medians(cells, features).items()}
     else:
-        estimates = approximate_medians(filled, features, accuracy)
+        estimates = approximate_medians(cells, features, accuracy)
         medians = dict(estimates.select("feature", "median").collect())
-    return {name: RepairRule(medians[name] or 0.0, lower, upper) for name in features}
+    return {name: RepairRule(medians[name] or FILL_VALUE, *bounds) for name in features}
 
 
 def supplied_rules(settings: DataFrame, own_bounds: bool = False) -> dict[str, RepairRule]:
@@ -139,9 +147,8 @@ def clean(table: DataFrame, rules: Rules | None = None, accuracy: int | None = N
     Without `rules`, the nutrients are found by their suffix, and the table is scanned right away
     for their medians. With `rules`, nothing is scanned, so the table may be a stream.
     """
-    features = nutrient_columns(table.columns) if rules is None else list(rules)
-    filled = drop_and_fill(table, features)
-    return replace_outliers(filled, rules or median_rules(filled, features, accuracy))
+    rules = rules or median_rules(table, nutrient_columns(table.columns), accuracy)
+    return replace_outliers(drop_empty_rows(table, list(rules)), rules)
 
 
 def cell_repair(rules: Rules) -> tuple[Column, Column]:

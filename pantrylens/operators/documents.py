@@ -14,13 +14,7 @@ from pantrylens.catalogue import KEY, NUTRIENT_SUFFIX
 from pantrylens.functions.numbers import amount, doubles, has_amount
 from pantrylens.functions.sql import quoted, with_computed
 from pantrylens.functions.strict_json import kind_of, parse_fields, parse_object
-from pantrylens.operators.cleaning import (
-    Rules,
-    cast_numeric,
-    drop_empty_rows,
-    fill_missing,
-    replace_outliers,
-)
+from pantrylens.operators.cleaning import Rules, cast_numeric, clean, replace_outliers
 from pantrylens.operators.merging import newest_per_key, upsert
 
 VERSION_ORDER = ("modified_at", "update_id")
@@ -74,7 +68,7 @@ def decode_versions(
     `malformed`. Only malformed versions keep their `doc`.
     """
     stated = _stated_text(versions, rules)
-    cleaned = _cleaned(stated.withColumn("usable", has_amount(stated, list(rules))), rules)
+    cleaned = replace_outliers(stated.withColumn("usable", has_amount(stated, list(rules))), rules)
     features = F.when(F.col("usable"), doubles(cleaned, inputs or list(rules)))
     return cleaned.select(*VERSION_COLUMNS, features.alias("features"), "malformed", "doc")
 
@@ -83,7 +77,7 @@ def usable_versions(
     versions: DataFrame, rules: Rules, inputs: Sequence[str] | None = None
 ) -> DataFrame:
     """The versions to which `decode_versions` gives features, with those features."""
-    cleaned = _cleaned(drop_empty_rows(_stated_text(versions, rules), list(rules)), rules)
+    cleaned = clean(_stated_text(versions, rules), rules)
     return cleaned.select(*VERSION_COLUMNS, doubles(cleaned, inputs or list(rules)).alias("features"))
 
 
@@ -153,10 +147,6 @@ def _stated_text(versions: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _cleaned(stated: DataFrame, rules: Rules) -> DataFrame:
-    return replace_outliers(fill_missing(stated, list(rules)), rules)
-
-
 def _is_plain_text(column: StructField) -> bool:
     """Whether a column takes JSON strings only. A nutrient kept as text takes numbers too."""
     return isinstance(column.dataType, StringType) and not column.name.endswith(NUTRIENT_SUFFIX)

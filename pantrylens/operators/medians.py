@@ -1,4 +1,4 @@
-"""Medians and quantiles of many columns at once.
+"""Medians and quantiles of many columns at once, from their cells (position, value).
 
 Every result is a value of its column, never an interpolation. The lower median of n values is the
 ceil(n/2)-th smallest. Nulls and NaN are not values.
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions.numbers import is_finite
 from pantrylens.functions.sql import lookup
-from pantrylens.operators.cells import aggregate_cells, feature_cells
+from pantrylens.operators.cells import aggregate_cells
 
 # A sketch of this accuracy misses the wanted rank by at most n / accuracy.
 SKETCH_ACCURACY = 2000
@@ -50,7 +50,7 @@ class _Bracket(NamedTuple):
         return self.high if self.rank == self.size else None
 
 
-def exact_medians(table: DataFrame, features: Sequence[str]) -> dict[str, Median]:
+def exact_medians(cells: DataFrame, features: Sequence[str]) -> dict[str, Median]:
     """The exact lower median of each feature, without sorting any column.
 
     One pass builds a histogram per feature and finds the bucket with the middle rank. Amounts
@@ -58,11 +58,11 @@ def exact_medians(table: DataFrame, features: Sequence[str]) -> dict[str, Median
     at most, zoom into it. Histograms have a fixed maximum size and are combined within each task,
     so neither many rows nor one very common value make the shuffle grow.
     """
-    cells = feature_cells(table, features).where("value IS NOT NULL AND NOT isnan(value)")
+    cells = cells.where("value IS NOT NULL AND NOT isnan(value)")
     brackets = _find_brackets(cells, features, _magnitude_bucket(F.col("value")))
     counts = {name: bracket.searched for name, bracket in brackets.items()}
     while wide := {name: bracket for name, bracket in brackets.items() if bracket.value is None}:
-        brackets |= _zoom(table, wide)
+        brackets |= _zoom(cells, features, wide)
     return {
         name: Median(counts[name], brackets[name].value) if name in counts else Median(0, None)
         for name in features
@@ -70,12 +70,12 @@ def exact_medians(table: DataFrame, features: Sequence[str]) -> dict[str, Median
 
 
 def approximate_medians(
-    table: DataFrame, features: Sequence[str], accuracy: int = SKETCH_ACCURACY
+    cells: DataFrame, features: Sequence[str], accuracy: int = SKETCH_ACCURACY
 ) -> DataFrame:
     """Rows (feature, n, median) from one pass with a quantile sketch per feature."""
     value = F.nanvl("value", F.lit(None))
     return aggregate_cells(
-        feature_cells(table, features),
+        cells,
         features,
         F.count(value).alias("n"),
         F.percentile_approx(value, 0.5, accuracy).alias("median"),
@@ -83,7 +83,7 @@ def approximate_medians(
 
 
 def approximate_quantiles(
-    table: DataFrame,
+    cells: DataFrame,
     features: Sequence[str],
     percents: Sequence[int] = TAIL_AND_QUARTILE_PERCENTS,
     accuracy: int = SKETCH_ACCURACY,
@@ -91,7 +91,7 @@ def approximate_quantiles(
     """Rows (feature, percent, n, amount) over the finite values of each feature."""
     fractions = [percent / 100 for percent in percents]
     sketched = aggregate_cells(
-        feature_cells(table, features).where(is_finite(F.col("value"))),
+        cells.where(is_finite(F.col("value"))),
         features,
         F.count("value").alias("n"),
         F.percentile_approx("value", fractions, accuracy).alias("amounts"),
@@ -106,16 +106,19 @@ def _magnitude_bucket(value: Column) -> Column:
     return F.when(value == 0, 0).otherwise(F.floor(F.signum(value) * octave * BUCKETS_PER_OCTAVE))
 
 
-def _zoom(table: DataFrame, brackets: Mapping[str, _Bracket]) -> dict[str, _Bracket]:
+def _zoom(
+    cells: DataFrame, features: Sequence[str], brackets: Mapping[str, _Bracket]
+) -> dict[str, _Bracket]:
     """Narrow each bracket with a histogram of only the values inside it."""
-    features = list(brackets)
-    low = lookup((bracket.low for bracket in brackets.values()), "position", "double")
-    high = lookup((bracket.high for bracket in brackets.values()), "position", "double")
-    rank = lookup((bracket.rank for bracket in brackets.values()), "position", "bigint")
-    value = F.col("value")
-    cells = feature_cells(table, features).where(value.between(low, high))
+
+    def of_bracket(field: str, sql_type: str) -> Column:
+        values = (getattr(brackets.get(name), field, None) for name in features)
+        return lookup(values, "position", sql_type)
+
+    value, low, high = F.col("value"), of_bracket("low", "double"), of_bracket("high", "double")
     bucket = F.floor((value - low) / (high - low) * BUCKETS_PER_ZOOM)
-    return _find_brackets(cells, features, bucket, rank)
+    inside = cells.where(value.between(low, high))
+    return _find_brackets(inside, features, bucket, of_bracket("rank", "bigint"))
 
 
 def _find_brackets(

@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.catalogue import KEY, LOWER_BOUND, UPPER_BOUND, nutrient_columns
-from pantrylens.functions.numbers import (
-    doubles,
-    doubles_sql,
-    has_amount,
-    has_unparsable_text,
-    is_finite,
-)
+from pantrylens.functions.numbers import doubles, has_amount, has_unparsable_text, is_finite
 from pantrylens.functions.sql import array_of, quoted
 from pantrylens.functions.text import brand_name
 from pantrylens.operators.cells import aggregate_cells, feature_cells, feature_name, vector_cells
@@ -20,7 +14,7 @@ from pantrylens.operators.cleaning import (
     Rules,
     cast_numeric,
     cell_repair,
-    drop_and_fill,
+    filled_cells,
     select_by_suffix,
 )
 from pantrylens.operators.medians import exact_medians
@@ -64,11 +58,11 @@ def describe(table: DataFrame, features: Sequence[str]) -> DataFrame:
     return summaries.select("feature", "summary.*")
 
 
-def describe_repair(filled: DataFrame, rules: Rules) -> DataFrame:
+def describe_repair(raw: DataFrame, rules: Rules) -> DataFrame:
     """`describe` at the stages 'filled' and 'repaired', both from one pass over the table."""
     features = list(rules)
     _, repaired = cell_repair(rules)
-    cells = feature_cells(filled, features).withColumn("repaired", repaired)
+    cells = filled_cells(raw, features).withColumn("repaired", repaired)
     stages = F.create_map(
         F.lit("filled"), _summary(F.col("value")), F.lit("repaired"), _summary(F.col("repaired"))
     )
@@ -86,21 +80,20 @@ def fill_effect(raw: DataFrame) -> DataFrame:
     column, then over the amounts that were stated.
     """
     features = nutrient_columns(raw.columns)
-    amounts = doubles_sql(raw, features)
-    stated = {name: f"stated {name}" for name in features}
-    both = raw.selectExpr("*", *(f"{amounts[name]} AS {quoted(stated[name])}" for name in features))
-    medians = exact_medians(drop_and_fill(both, features), [*features, *stated.values()])
-    rows = [(name, *medians[name], *medians[stated[name]]) for name in features]
+    stated = [f"stated {name}" for name in features]
+    both = f"inline(array(struct(position, value), struct(position + {len(features)} AS position, stated AS value)))"
+    medians = exact_medians(filled_cells(raw, features).selectExpr(both), [*features, *stated])
+    rows = [(name, *medians[name], *medians[other]) for name, other in zip(features, stated, strict=True)]
     columns = "feature string, n bigint, median double, n_stated bigint, stated_median double"
     return small_table(raw.sparkSession, rows, columns)
 
 
-def outliers(filled: DataFrame, rules: Rules, key: str = KEY) -> DataFrame:
+def outliers(raw: DataFrame, rules: Rules, key: str = KEY) -> DataFrame:
     """One row (key, feature, side, old_value, new_value) per amount that the rules replace."""
     features = list(rules)
     side, repaired = cell_repair(rules)
     return (
-        feature_cells(filled, features, keep=[key])
+        filled_cells(raw, features, keep=[key])
         .where(side.isNotNull())
         .select(
             key,

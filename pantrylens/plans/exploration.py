@@ -6,7 +6,8 @@ from pantrylens.catalogue import CLUSTER_COUNTS_TO_TRY, FIRST_NUTRIENT_POSITION,
 from pantrylens.clustering.selection import sweep_cluster_counts
 from pantrylens.clustering.training_set import standardized
 from pantrylens.operators.cleaning import (
-    drop_and_fill,
+    drop_empty_rows,
+    fill_missing,
     median_rules,
     replace_outliers,
     select_from_position,
@@ -43,8 +44,9 @@ def explore_export(
     """
     nutrients = select_from_position(read_tsv(spark, export), first_nutrient)
     features = nutrients.columns
+    stated = drop_empty_rows(nutrients, features, nan_is_missing=False)
     # Medians, statistics and the fit all read this table, so the text is parsed just once.
-    filled = materialize(drop_and_fill(nutrients, features, nan_is_missing=False), "filled")
+    filled = materialize(fill_missing(stated, features), "filled")
     rules = median_rules(filled, features)
     StoredTable(spark, statistics).replace(describe_repair(filled, rules))
     with standardized(replace_outliers(filled, rules), features) as training:

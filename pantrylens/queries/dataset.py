@@ -5,10 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pantrylens.catalogue import KEY, nutrient_columns
+from pantrylens.catalogue import KEY
 from pantrylens.clustering.model import ClusterModel
-from pantrylens.functions.sql import select_columns
-from pantrylens.operators.cleaning import clean
+from pantrylens.operators.cleaning import clean, select_by_suffix
 from pantrylens.plans.predictions import import_labels
 from pantrylens.sources.archive import restore_exports, restore_texts
 from pantrylens.sources.delimited import write_tsv
@@ -36,14 +35,9 @@ class Dataset:
         """A log of deliveries, ready for parsing."""
         return read_feed(self.spark, self.location(name), schema)
 
-    def raw_nutrients(self, *extra: str) -> DataFrame:
-        """The key, the `extra` columns and the nutrients of the raw products."""
-        raw = self.table("products_raw")
-        return select_columns(raw, [KEY, *extra, *nutrient_columns(raw.columns)])
-
-    def clean_products(self, *extra: str) -> DataFrame:
-        """`raw_nutrients`, cleaned with exact medians."""
-        return clean(self.raw_nutrients(*extra))
+    def clean_products(self, *keep: str) -> DataFrame:
+        """The key, the kept columns and the nutrients, cleaned with exact medians."""
+        return clean(select_by_suffix(self.table("products_raw"), keep=[KEY, *keep]))
 
     @cached_property
     def models(self) -> dict[str, ClusterModel]:

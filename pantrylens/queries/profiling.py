@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pantrylens.catalogue import KEY, feature_columns, nutrient_columns
 from pantrylens.clustering.features import correlations
 from pantrylens.operators import cleaning, medians, profiling
+from pantrylens.operators.cells import feature_cells
 from pantrylens.operators.ordering import preview
 from pantrylens.queries.dataset import Dataset
 
@@ -33,31 +34,32 @@ def preview_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and all cleaned nutrients of every usable product."""
-    return Dataset(spark, data_dir).clean_products()
+    return cleaning.clean(cleaning.select_by_suffix(Dataset(spark, data_dir).table("products_raw")))
 
 
 def clean_products_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """`clean_products`, with each nutrient's own bounds and replacement from the rules table."""
     data = Dataset(spark, data_dir)
     rules = cleaning.supplied_rules(data.table("nutrient_rules"), own_bounds=True)
-    return cleaning.clean(data.raw_nutrients(), rules)
+    return cleaning.clean(cleaning.select_by_suffix(data.table("products_raw")), rules)
 
 
 def describe_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and range of every nutrient, before and after outlier replacement."""
-    filled, features = _filled(spark, data_dir)
-    return profiling.describe_repair(filled, cleaning.median_rules(filled, features))
+    raw, nutrients = _raw_and_nutrients(spark, data_dir)
+    return profiling.describe_repair(raw, cleaning.median_rules(raw, nutrients))
 
 
 def outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every amount that outlier replacement overwrites, and the median put in its place."""
-    filled, features = _filled(spark, data_dir)
-    return profiling.outliers(filled, cleaning.median_rules(filled, features))
+    raw, nutrients = _raw_and_nutrients(spark, data_dir)
+    return profiling.outliers(raw, cleaning.median_rules(raw, nutrients))
 
 
 def column_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median of every zero-filled nutrient."""
-    return medians.approximate_medians(*_filled(spark, data_dir))
+    raw, nutrients = _raw_and_nutrients(spark, data_dir)
+    return medians.approximate_medians(cleaning.filled_cells(raw, nutrients), nutrients)
 
 
 def column_medians_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +69,8 @@ def column_medians_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nutrient_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated tails and quartiles of each nutrient's finite amounts, for choosing bounds."""
-    raw = Dataset(spark, data_dir).table("products_raw")
-    return medians.approximate_quantiles(raw, nutrient_columns(raw.columns))
+    raw, nutrients = _raw_and_nutrients(spark, data_dir)
+    return medians.approximate_quantiles(feature_cells(raw, nutrients), nutrients)
 
 
 def column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,6 @@ def nutrient_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations(training, feature_columns(training.columns))
 
 
-def _filled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    raw = Dataset(spark, data_dir).raw_nutrients()
-    features = nutrient_columns(raw.columns)
-    return cleaning.drop_and_fill(raw, features), features
+def _raw_and_nutrients(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    raw = Dataset(spark, data_dir).table("products_raw")
+    return raw, nutrient_columns(raw.columns)
