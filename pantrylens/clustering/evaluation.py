@@ -6,7 +6,7 @@ All models are judged in the same passes, and every pass is linear in the number
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.clustering.geometry import residual_sums
@@ -14,13 +14,25 @@ from pantrylens.clustering.model import ClusterModel
 from pantrylens.clustering.scoring import label, map_points, model_inputs
 from pantrylens.clustering.shapes import Clusters
 from pantrylens.functions.numbers import doubles
-from pantrylens.functions.vectors import collect_totals, sum_vectors
+from pantrylens.functions.vectors import collect_sums, vector_sums
 from pantrylens.sources.tables import small_table
 
 
 def measure_clusters(table: DataFrame, models: Sequence[ClusterModel]) -> list[Clusters]:
     """The size, cost, mean and spread of every model's clusters, from one pass."""
-    totals = _totals(table, models, lambda index, points: residual_sums(points, models[index].centres))
+    features = list(dict.fromkeys(name for model in models for name in model.inputs))
+    picks = [[features.index(name) for name in model.inputs] for model in models]
+
+    def summarize(values: np.ndarray) -> np.ndarray:
+        sums = [
+            residual_sums(model.scaler.standardize(values.take(pick, axis=1)), [model.centres])
+            for model, pick in zip(models, picks, strict=True)
+        ]
+        return np.concatenate(sums, axis=None)
+
+    *cuts, size = np.cumsum([model.k * (len(model.inputs) + 2) for model in models])
+    partials = vector_sums(table, doubles(table, features), len(features), summarize)
+    totals = np.split(collect_sums(partials, (size,)), cuts)
     return [
         Clusters.from_residuals(model.centres, residuals.reshape(model.k, -1))
         for model, residuals in zip(models, totals, strict=True)
@@ -79,28 +91,6 @@ def row_silhouettes(table: DataFrame, model: ClusterModel, key: str) -> DataFram
     return table.select(key, _silhouettes(table, model, shape).alias("fit")).select(key, "fit.*")
 
 
-def _silhouettes(table: DataFrame, model: ClusterModel, shape: Clusters):
+def _silhouettes(table: DataFrame, model: ClusterModel, shape: Clusters) -> Column:
     fields = "cluster int, neighbour_cluster int, silhouette double"
     return map_points(model, model_inputs(table, model), shape.silhouettes, fields)
-
-
-def _totals(
-    table: DataFrame,
-    models: Sequence[ClusterModel],
-    summarize: Callable[[int, np.ndarray], np.ndarray],
-) -> list[np.ndarray]:
-    """For each model, the flattened total of a summary of its standardized points."""
-    features = list(dict.fromkeys(name for model in models for name in model.inputs))
-    picks = [[features.index(name) for name in model.inputs] for model in models]
-
-    def summaries(values: np.ndarray) -> list[np.ndarray]:
-        return [
-            summarize(index, model.scaler.standardize(values.take(picks[index], axis=1))).ravel()
-            for index, model in enumerate(models)
-        ]
-
-    ends = np.cumsum([len(summary) for summary in summaries(np.empty((0, len(features))))])
-    totals = sum_vectors(
-        table, doubles(table, features), len(features), lambda v: np.concatenate(summaries(v))
-    )
-    return np.split(collect_totals(totals, (ends[-1],)), ends[:-1])

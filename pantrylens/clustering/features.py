@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pantrylens.clustering.model import Scaler, reject_invalid
 from pantrylens.functions.numbers import doubles, doubles_sql
 from pantrylens.functions.sql import double_literal, let, lookup, rewrite_columns
-from pantrylens.functions.vectors import sum_vectors
+from pantrylens.functions.vectors import merge_sums, vector_sums
 from pantrylens.operators.cells import feature_cells
 from pantrylens.operators.moments import cell_moments
 
@@ -57,12 +57,12 @@ def correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
         scores = scaler.standardize(values)
         return scores.T @ scores
 
-    sums = sum_vectors(table, doubles(table, features), width, products)
+    sums = merge_sums(vector_sums(table, doubles(table, features), width, products))
     pairs = table.sparkSession.range(width * width).selectExpr(
         "id AS slot", f"int(id div {width}) AS a", f"int(id % {width}) AS b"
     )
     varies = (scaler.stds > 0).tolist()
-    coefficient = F.greatest(F.least(F.col("total") / max(rows - 1, 1), F.lit(1.0)), F.lit(-1.0))
+    coefficient = F.greatest(F.least(F.col("partial") / max(rows - 1, 1), F.lit(1.0)), F.lit(-1.0))
     is_defined = lookup(varies, "a", "boolean") & lookup(varies, "b", "boolean")
     return (
         pairs.where("a < b")

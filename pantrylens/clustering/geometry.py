@@ -1,5 +1,7 @@
 """Arithmetic on one block of standardized points. All distances are squared Euclidean."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 # Far more than the relative error of a dot product of doubles, far less than any real margin.
@@ -17,35 +19,61 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The number of each point's nearest centre, the lowest on ties.
+    """The number of each point's nearest centre, the lowest on ties."""
+    return nearest_of_each(points, [centres])[0]
+
+
+def nearest_of_each(points: np.ndarray, centre_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """`nearest` for several sets of centres at once.
 
     One matrix product decides nearly all points. Its last digits depend on the shape of the block,
     so close calls are settled from the differences, and equal points always get equal labels.
     """
-    centre_norms = squared_norms(centres)
-    scores = centre_norms[:, None] - (2 * centres) @ points.T
+    stacked = np.vstack(centre_sets)
+    centre_norms = squared_norms(stacked)
+    all_scores = centre_norms[:, None] - (2 * stacked) @ points.T
     margin = CLOSE_CALL * (squared_norms(points) + centre_norms.max())
-    contenders = scores <= scores.min(axis=0) + margin
-    labels = contenders.argmax(axis=0)
-    close = contenders.sum(axis=0) != 1
-    if close.any():
-        labels[close] = squared_distances(points[close], centres).argmin(axis=1)
-    return labels.astype(np.int32)
+    all_labels = []
+    for centres, scores in zip(centre_sets, split_by_set(all_scores, centre_sets), strict=True):
+        contenders = scores <= scores.min(axis=0) + margin
+        labels = contenders.argmax(axis=0).astype(np.int32)
+        close = contenders.sum(axis=0, dtype=np.int32) != 1
+        if close.any():
+            labels[close] = squared_distances(points[close], centres).argmin(axis=1)
+        all_labels.append(labels)
+    return all_labels
+
+
+def split_by_set(rows: np.ndarray, centre_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Cut a matrix with one row per centre into one matrix per set of centres."""
+    return np.split(rows, np.cumsum([len(centres) for centres in centre_sets])[:-1])
 
 
 def sums_by_label(values: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
     """For each of `k` labels, the sum of its rows of `values`, followed by their number."""
-    membership = (labels == np.arange(k)[:, None]).astype(np.float64)
-    return np.column_stack([membership @ values, membership.sum(axis=1)])
+    return _sums(_membership(labels, k), values)
+
+
+def cluster_sums(points: np.ndarray, centre_sets: Sequence[np.ndarray]) -> np.ndarray:
+    """For each centre of each set, the sum of the points nearest to it and then their number."""
+    labels = nearest_of_each(points, centre_sets)
+    return _sums(np.vstack([*map(_membership, labels, map(len, centre_sets))]), points)
+
+
+def residual_sums(points: np.ndarray, centre_sets: Sequence[np.ndarray]) -> np.ndarray:
+    """For each centre of each set: its points' summed offsets, summed distance and number."""
+    sums = []
+    for centres, labels in zip(centre_sets, nearest_of_each(points, centre_sets), strict=True):
+        offsets = points - centres[labels]
+        costs = np.bincount(labels, squared_norms(offsets), minlength=len(centres))
+        sums.append(np.insert(sums_by_label(offsets, labels, len(centres)), -1, costs, axis=1))
+    return np.vstack(sums)
 
 
-def cluster_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each centre, the sum of the points nearest to it, followed by their number."""
-    return sums_by_label(points, nearest(points, centres), len(centres))
+def _membership(labels: np.ndarray, k: int) -> np.ndarray:
+    return labels == np.arange(k, dtype=np.int32)[:, None]
 
 
-def residual_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each centre, the summed offsets of its points, their summed distance and their number."""
-    labels = nearest(points, centres)
-    offsets = points - centres[labels]
-    return sums_by_label(np.column_stack([offsets, squared_norms(offsets)]), labels, len(centres))
+def _sums(membership: np.ndarray, values: np.ndarray) -> np.ndarray:
+    weights = membership.astype(np.float64)
+    return np.column_stack([weights @ values, weights.sum(axis=1)])

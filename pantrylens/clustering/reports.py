@@ -14,9 +14,9 @@ from pantrylens.clustering.scoring import (
     nearest_centre,
     predict,
 )
-from pantrylens.functions.sql import array_of, lookup, quoted
+from pantrylens.functions.sql import array_of, lookup
 from pantrylens.operators.cells import feature_cells, feature_name
-from pantrylens.operators.medians import SKETCH_ACCURACY
+from pantrylens.operators.medians import SKETCH_ACCURACY, approximate_medians
 from pantrylens.operators.moments import cell_moments
 from pantrylens.operators.ordering import top_per_group
 from pantrylens.sources.tables import small_table
@@ -76,13 +76,9 @@ def medians(
     table: DataFrame, model: ClusterModel, features: Sequence[str], accuracy: int = SKETCH_ACCURACY
 ) -> DataFrame:
     """One row (cluster, feature, n_rows, median) per used cluster and feature, from sketches."""
-    sketches = array_of(f"percentile_approx({quoted(name)}, 0.5, {accuracy})" for name in features)
-    return (
-        predict(table, model)
-        .groupBy("cluster")
-        .agg(F.count("*").alias("n_rows"), sketches.alias("medians"))
-        .select("cluster", "n_rows", F.posexplode("medians").alias("position", "median"))
-        .select("cluster", feature_name(features), "n_rows", "median")
+    cells = feature_cells(predict(table, model), features, keep=["cluster"])
+    return approximate_medians(cells, ["cluster"], accuracy).select(
+        "cluster", feature_name(features), F.col("n").alias("n_rows"), "median"
     )
 
 

@@ -51,15 +51,15 @@ class Sketch:
 
 def sketch(training: TrainingSet, seeds: set[int], max_k: int) -> dict[int, Sketch]:
     """A sketch of the training set for each seed, large enough for `max_k` centres."""
-    candidates = {seed: np.empty((0, training.width)) for seed in sorted(seeds)}
+    candidates = {seed: np.empty((0, training.blocks.width)) for seed in sorted(seeds)}
     for draw in range(DRAWS):
         drawn = _draw(training, candidates, draw, CANDIDATES_PER_CENTRE * max_k)
         candidates = {
             seed: np.unique(np.vstack([earlier, drawn[seed]]), axis=0)
             for seed, earlier in candidates.items()
         }
-    sketches = {}
-    for seed, sums in zip(candidates, training.totals(cluster_sums, [*candidates.values()]), strict=True):
+    sketches, totals = {}, training.totals(cluster_sums, list(candidates.values()))
+    for seed, sums in zip(candidates, totals, strict=True):
         used = sums[:, -1] > 0
         weights = sums[used, -1]
         sketches[seed] = Sketch(candidates[seed][used], weights, sums[used, :-1] / weights[:, None])
@@ -75,13 +75,14 @@ def _draw(
     Each vector gets a priority from its distance and its hash, and the highest priorities win. So
     the draw has a fixed size and ignores the order of the rows.
     """
-    width = training.width
+    width, to_points = training.blocks.width, training.to_points
     anchors = {seed: np.vstack([np.zeros(width), known]) for seed, known in candidates.items()}
 
     def best_of_task(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
         nothing = (np.empty(0, np.int64), np.empty(0), np.empty((0, width)))
         leaders = dict.fromkeys(anchors, nothing)
-        for fingerprints, points in blocks:
+        for fingerprints, values in blocks:
+            points = to_points(values)
             for seed, known in anchors.items():
                 gaps = squared_norms(points - known[nearest(points, known)])
                 priorities = gaps / -np.log(_uniform(fingerprints, seed, draw))
@@ -92,7 +93,7 @@ def _draw(
             columns = [np.full(len(points), seed), fingerprints, priorities, to_vectors(points)]
             yield pa.record_batch(columns, names=["seed", "fingerprint", "priority", "point"])
 
-    entrants = training.scan(
+    entrants = training.blocks.scan(
         best_of_task, "seed bigint, fingerprint bigint, priority double, point array<double>"
     ).dropDuplicates(["seed", "fingerprint"])
     winners = top_per_group(entrants, "seed", [F.desc("priority"), "fingerprint"], count).toArrow()

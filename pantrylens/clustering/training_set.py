@@ -1,88 +1,52 @@
-"""Feature vectors held on the executors for the many passes of a fit."""
+"""Standardized points on the executors, ready for the many passes of a fit."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pantrylens.clustering.blocks import Block, Blocks, cached_blocks
+from pantrylens.clustering.geometry import split_by_set
 from pantrylens.clustering.model import Scaler, reject_invalid
-from pantrylens.functions.numbers import doubles
-from pantrylens.functions.vectors import (
-    Summarize,
-    blocks_of,
-    collect_totals,
-    sum_partials,
-    to_matrix,
-)
-from pantrylens.sources.workspace import cached
-
-# A block holds a matrix of unscaled values and a hash of each of its rows. Most amounts are 0, so
-# the matrix is compressed, which shrinks both the cache and what each pass sends to Python.
-BLOCK_COLUMNS = "fingerprints binary, matrix binary"
-CODEC = "lz4"
-
-Block = tuple[np.ndarray, np.ndarray]
+from pantrylens.functions.vectors import Summarize
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached blocks of vectors, and the way to standardize them."""
+    """Cached blocks of unscaled vectors, and the way to turn them into points."""
 
-    blocks: DataFrame
+    blocks: Blocks
     scaler: Scaler
     to_points: Callable[[np.ndarray], np.ndarray]
 
-    @property
-    def width(self) -> int:
-        """The number of features."""
-        return len(self.scaler.inputs)
-
     def total(self, summarize: Summarize) -> np.ndarray:
-        """Add up `summarize` of every block of standardized points, in one Spark job."""
+        """Add up a summary of every block of points, in one pass."""
         to_points = self.to_points
-        return _total(self.blocks, self.width, lambda values: summarize(to_points(values)))
+        return self.blocks.total(lambda values: summarize(to_points(values)))
 
     def totals(
         self,
-        summarize: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        summarize: Callable[[np.ndarray, Sequence[np.ndarray]], np.ndarray],
         centre_sets: Sequence[np.ndarray],
     ) -> list[np.ndarray]:
-        """`total` of a summary with one row per centre, for many sets of centres in one job."""
-        stacked = self.total(
-            lambda points: np.vstack([summarize(points, centres) for centres in centre_sets])
-        )
-        return np.split(stacked, np.cumsum([len(centres) for centres in centre_sets[:-1]], dtype=int))
-
-    def scan(
-        self, process: Callable[[Iterator[Block]], Iterable[pa.RecordBatch]], columns: str
-    ) -> DataFrame:
-        """The rows that `process` makes of each task's blocks (fingerprints, points)."""
-        width, to_points = self.width, self.to_points
-
-        def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from process(
-                (fingerprints, to_points(values))
-                for batch in batches
-                for fingerprints, values in _unpack(batch, width)
-            )
-
-        return self.blocks.mapInArrow(of_task, columns)
+        """`total` of a summary with one row per centre, for many sets of centres in one pass."""
+        return split_by_set(self.total(lambda points: summarize(points, centre_sets)), centre_sets)
 
 
 @contextmanager
 def standardized(table: DataFrame, features: Sequence[str]) -> Iterator[TrainingSet]:
     """Cache the features and fit a scaler on them. Fails on any value that is not a finite number.
 
-    All that is computed from the result is the same, to the last bit, for any order and any
-    partitioning of the rows. Floating-point sums normally depend on their order, so points are
-    snapped to a grid on which sums are exact. The grid is about rows * 1e-15 standard deviations.
+    The scaler and all centres fitted from the result are the same, to the last bit, for any order
+    and any partitioning of the rows. Floating-point sums normally depend on their order, so points
+    are snapped to a grid on which sums are exact. Its step is below rows * 1e-15 deviations.
     """
-    with cached(_pack(table, doubles(table, features), len(features))) as blocks:
+    with cached_blocks(table, features) as blocks:
         rows, scaler = _fit_scaler(blocks, features)
         # The absolute standard scores of a column add up to less than its number of rows.
         yield TrainingSet(blocks, scaler, lambda values: _snap(scaler.standardize(values), rows))
@@ -91,40 +55,10 @@ def standardized(table: DataFrame, features: Sequence[str]) -> Iterator[Training
 @contextmanager
 def scaled_by(table: DataFrame, scaler: Scaler) -> Iterator[TrainingSet]:
     """Cache the inputs of a scaler that was fitted elsewhere."""
-    with cached(_pack(table, doubles(table, scaler.inputs), len(scaler.inputs))) as blocks:
+    with cached_blocks(table, scaler.inputs) as blocks:
         yield TrainingSet(blocks, scaler, scaler.standardize)
 
 
-def _pack(table: DataFrame, vector: Column, width: int) -> DataFrame:
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fingerprints = blocks_of(batch["fingerprint"].to_numpy())
-            matrices = blocks_of(to_matrix(batch["vector"], width))
-            yield pa.record_batch(
-                {
-                    "fingerprints": [block.tobytes() for block in fingerprints],
-                    "matrix": [pa.compress(block, CODEC, asbytes=True) for block in matrices],
-                }
-            )
-
-    vectors = table.select(vector.alias("vector")).withColumn("fingerprint", F.xxhash64("vector"))
-    return vectors.mapInArrow(to_blocks, BLOCK_COLUMNS)
-
-
-def _unpack(batch: pa.RecordBatch, width: int) -> Iterator[Block]:
-    for hashes, matrix in zip(batch["fingerprints"], batch["matrix"], strict=True):
-        fingerprints = np.frombuffer(hashes.as_buffer(), dtype=np.int64)
-        values = pa.decompress(matrix.as_buffer(), fingerprints.nbytes * width, CODEC)
-        yield fingerprints, np.frombuffer(values).reshape(-1, width)
-
-
-def _total(blocks: DataFrame, width: int, summarize: Summarize) -> np.ndarray:
-    totals = sum_partials(
-        blocks, lambda batch: (summarize(values) for _, values in _unpack(batch, width))
-    )
-    return collect_totals(totals, summarize(np.empty((0, width))).shape)
-
-
 def _snap(values: np.ndarray, bound: float) -> np.ndarray:
     """Move values to the finest binary grid on which all sums up to `bound` are exact."""
     shift = 3.0 * 2.0 ** math.ceil(math.log2(bound))
@@ -133,7 +67,7 @@ def _snap(values: np.ndarray, bound: float) -> np.ndarray:
     return snapped
 
 
-def _fit_scaler(blocks: DataFrame, features: Sequence[str]) -> tuple[int, Scaler]:
+def _fit_scaler(blocks: Blocks, features: Sequence[str]) -> tuple[int, Scaler]:
     """The number of rows, and a scaler that does not depend on their order.
 
     Values are mapped to the range 0 to 1. They and their squares are then split into a coarse and
@@ -142,29 +76,30 @@ def _fit_scaler(blocks: DataFrame, features: Sequence[str]) -> tuple[int, Scaler
     rows, lows, highs = _ranges(blocks, features)
     spans = highs - lows
 
+    def exact_sums(fractions: np.ndarray) -> list[np.ndarray]:
+        coarse = _snap(fractions, rows)
+        fine = _snap(fractions - coarse, rows * rows * 2.0**-50)
+        return [coarse.sum(axis=0), fine.sum(axis=0)]
+
     def power_sums(values: np.ndarray) -> np.ndarray:
         fractions = (values - lows) / np.where(spans == 0, 1.0, spans)
-        powers = np.stack([fractions, fractions * fractions])
-        coarse = _snap(powers, rows)
-        fine = _snap(powers - coarse, rows * rows * 2.0**-50)
-        return np.stack([coarse.sum(axis=1), fine.sum(axis=1)])
+        return np.array([exact_sums(fractions), exact_sums(fractions * fractions)])
 
-    first, second = _total(blocks, len(features), power_sums).sum(axis=0)
+    first, second = blocks.total(power_sums).sum(axis=1)
     variances = np.maximum(second - first * first / rows, 0) / max(rows - 1, 1)
     return rows, Scaler(tuple(features), lows + spans * first / rows, spans * np.sqrt(variances))
 
 
-def _ranges(blocks: DataFrame, features: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
+def _ranges(blocks: Blocks, features: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
     """The number of rows, and the least and the greatest value of each feature."""
-    width = len(features)
+    positions = np.arange(len(features))
 
-    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, values in _unpack(batch, width):
-                columns = [np.arange(width), np.full(width, len(values)), values.min(0), values.max(0)]
-                yield pa.record_batch(columns, names=["position", "n", "low", "high"])
+    def range_of_each(task: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        for _, values in task:
+            figures = [np.full_like(positions, len(values)), values.min(axis=0), values.max(axis=0)]
+            yield pa.record_batch([positions, *figures], names=["position", "n", "low", "high"])
 
-    per_block = blocks.mapInArrow(of_task, "position bigint, n bigint, low double, high double")
+    per_block = blocks.scan(range_of_each, "position bigint, n bigint, low double, high double")
     ranges = per_block.groupBy("position").agg(F.sum("n"), F.min("low"), F.max("high")).collect()
     if not ranges:
         raise ValueError("there are no rows to train on")

@@ -38,10 +38,14 @@ def count_filled(columns: Iterable[str]) -> Column:
     return F.size(F.array_remove(array_of(f"{quoted(name)} IS NULL" for name in columns), True))
 
 
+def constant_array(values: Iterable[object], element_type: str) -> Column:
+    """A short list as a constant of the plan."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def lookup(values: Iterable[object], index: Column | str, element_type: str) -> Column:
-    """The element at `index`, counted from 0, of a short list that becomes a plan constant."""
-    constant = F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-    return F.get(constant, index)
+    """The element of a short list at `index`, counted from 0, or null outside the list."""
+    return F.get(constant_array(values, element_type), index)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -4,16 +4,21 @@ Distances to a set of centres are a matrix product. Spelled out as column expres
 thousands of terms, which Spark compiles slowly and evaluates no faster.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 # A matrix of this many vectors stays in the processor's cache while it is worked on.
 BLOCK_ROWS = 1024
 
+FEW_TASKS = 32
+PARTIAL_SUMS = StructType().add("slot", IntegerType()).add("partial", DoubleType())
+
 Summarize = Callable[[np.ndarray], np.ndarray]
 
 
@@ -53,36 +58,39 @@ def map_vectors(
     return by_block(vector)
 
 
-def sum_partials(
-    table: DataFrame, partials: Callable[[pa.RecordBatch], Iterable[np.ndarray]]
+def task_sums(
+    table: DataFrame, arrays_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 ) -> DataFrame:
-    """Add up arrays of one shape over a whole table, as a row (slot, total) per element.
-
-    Each task adds up its own arrays first, so the shuffle carries one array per task and spreads
-    evenly by slot, whatever the skew of the data.
-    """
+    """Have each task add up arrays of one shape, and emit a row (slot, partial) per element."""
 
     def sum_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(partial for batch in batches for partial in partials(batch))
+        total = sum(array for batch in batches for array in arrays_of(batch))
         if isinstance(total, np.ndarray):
             slots = np.arange(total.size, dtype=np.int32)
             yield pa.record_batch({"slot": slots, "partial": total.ravel().astype(np.float64)})
 
-    per_task = table.mapInArrow(sum_of_task, "slot int, partial double")
-    return per_task.groupBy("slot").agg(F.sum("partial").alias("total"))
+    return table.mapInArrow(sum_of_task, PARTIAL_SUMS)
 
 
-def sum_vectors(table: DataFrame, vector: Column, width: int, summarize: Summarize) -> DataFrame:
-    """Add up `summarize` over all blocks of a vector column, as rows (slot, total)."""
-    return sum_partials(
+def vector_sums(table: DataFrame, vector: Column, width: int, summarize: Summarize) -> DataFrame:
+    """`task_sums` of a summary of each block of a vector column."""
+    return task_sums(
         table.select(vector.alias("vector")),
         lambda batch: map(summarize, blocks_of(to_matrix(batch["vector"], width))),
     )
 
 
-def collect_totals(totals: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    """Fetch rows (slot, total) as an array of `shape`, which is all zero for an empty table."""
-    rows = totals.toArrow()
-    result = np.zeros(shape)
-    result.flat[rows["slot"].to_numpy()] = rows["total"].to_numpy()
-    return result
+def merge_sums(partials: DataFrame) -> DataFrame:
+    """One row per slot. The shuffle spreads evenly over the slots, however skewed the data is."""
+    return partials.groupBy("slot").agg(F.sum("partial").alias("partial"))
+
+
+def collect_sums(partials: DataFrame, shape: tuple[int, ...], tasks: float = math.inf) -> np.ndarray:
+    """The total of `task_sums` as an array of `shape`, which is all zero for an empty table.
+
+    The partial sums of a known, small number of `tasks` are fetched without a shuffle.
+    """
+    rows = (partials if tasks <= FEW_TASKS else merge_sums(partials)).toArrow()
+    total = np.zeros(math.prod(shape))
+    np.add.at(total, rows["slot"].to_numpy(), rows["partial"].to_numpy())
+    return total.reshape(shape)

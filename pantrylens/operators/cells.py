@@ -31,13 +31,23 @@ def feature_name(features: Sequence[str]) -> Column:
 
 
 def aggregate_cells(cells: DataFrame, features: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate to one row (position, feature, ...) per feature, even those without cells.
+    """Aggregate to one row (position, feature, ...) per feature, even those without cells."""
+    return for_every_feature(cells.groupBy("position").agg(*aggregates), features)
 
-    A cell of nulls is added for every feature, so the aggregates must ignore nulls.
+
+def for_every_feature(results: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Name the rows of a table with at most one per `position`, and add those that are absent.
+
+    In an added row, counts are 0 and all else is null. Counts are the columns that cannot be null.
     """
-    blanks = cells.sparkSession.range(0, len(features), numPartitions=1).select(
-        F.col("id").cast("int").alias("position")
+    positions = results.sparkSession.range(0, len(features), numPartitions=1)
+    figures = [
+        field.name if field.nullable else F.coalesce(field.name, F.lit(0)).alias(field.name)
+        for field in results.schema
+        if field.name != "position"
+    ]
+    return (
+        positions.selectExpr("int(id) AS position")
+        .join(F.broadcast(results), "position", "left")
+        .select("position", feature_name(features), *figures)
     )
-    padded = cells.unionByName(blanks, allowMissingColumns=True)
-    aggregated = padded.groupBy("position").agg(*aggregates)
-    return aggregated.select("position", feature_name(features), *aggregated.columns[1:])

@@ -88,10 +88,9 @@ def replace_outliers(table: DataFrame, rules: Rules) -> DataFrame:
     def repaired(value: str, rule: RepairRule) -> str:
         gap = FILL_VALUE if rule.lower <= FILL_VALUE <= rule.upper else rule.replacement
         lower, upper, replacement = map(double_literal, (rule.lower, rule.upper, rule.replacement))
-        return (
-            f"CASE WHEN {value} IS NULL OR isnan({value}) THEN {double_literal(gap)} "
-            f"WHEN {value} < {lower} OR {value} > {upper} THEN {replacement} ELSE {value} END"
-        )
+        # Spark orders NaN last, so every number is less than it, and no gap is.
+        fallback = f"if({value} < double('NaN'), {replacement}, {double_literal(gap)})"
+        return f"if({value} >= {lower} AND {value} <= {upper}, {value}, {fallback})"
 
     values = doubles_sql(table, list(rules))
     return rewrite_columns(table, {name: repaired(values[name], rules[name]) for name in rules})
@@ -121,9 +120,9 @@ def median_rules(
     if accuracy is None:
         medians = {name: median.value for name, median in exact_medians(cells, features).items()}
     else:
-        estimates = approximate_medians(cells, features, accuracy)
-        medians = dict(estimates.select("feature", "median").collect())
-    return {name: RepairRule(medians[name] or FILL_VALUE, *bounds) for name in features}
+        estimates = approximate_medians(cells, accuracy=accuracy).collect()
+        medians = {features[row.position]: row.median for row in estimates}
+    return {name: RepairRule(medians.get(name) or FILL_VALUE, *bounds) for name in features}
 
 
 def supplied_rules(settings: DataFrame, own_bounds: bool = False) -> dict[str, RepairRule]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylens.functions.numbers import is_finite
-from pantrylens.functions.sql import lookup
+from pantrylens.functions.sql import constant_array, lookup
 from pantrylens.operators.cells import aggregate_cells
 
 # A sketch of this accuracy misses the wanted rank by at most n / accuracy.
@@ -70,16 +70,33 @@ def exact_medians(cells: DataFrame, features: Sequence[str]) -> dict[str, Median
 
 
 def approximate_medians(
-    cells: DataFrame, features: Sequence[str], accuracy: int = SKETCH_ACCURACY
+    cells: DataFrame, by: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY
 ) -> DataFrame:
-    """Rows (feature, n, median) from one pass with a quantile sketch per feature."""
-    value = F.nanvl("value", F.lit(None))
-    return aggregate_cells(
-        cells,
-        features,
-        F.count(value).alias("n"),
-        F.percentile_approx(value, 0.5, accuracy).alias("median"),
-    ).drop("position")
+    """Rows (groups in `by`, position, n, median), from one pass over cells that have no gaps.
+
+    Most amounts are 0, so only the others go into a sketch. The zeros are what remains of the
+    rows, which the first feature counts for all, and they shift the rank that is looked up.
+    """
+    value = F.col("value")
+    nonzero = F.when(value != 0, value)
+    steps = constant_array((step / accuracy for step in range(accuracy + 1)), "double")
+    sketched = (
+        cells.where("value != 0 OR position = 0")
+        .groupBy(*by, "position")
+        .agg(
+            F.count("*").alias("seen"),
+            F.count_if(value < 0).alias("negative"),
+            F.count(nonzero).alias("nonzero"),
+            F.percentile_approx(nonzero, steps, 2 * accuracy).alias("quantiles"),
+        )
+        .withColumn("n", F.coalesce(F.max("seen").over(Window.partitionBy(*by)), F.lit(0)))
+    )
+    middle, negative = F.expr("(n + 1) div 2"), F.col("negative")
+    beyond_zeros = middle - (F.col("n") - F.col("nonzero"))
+    rank = F.when(middle <= negative, middle).when(beyond_zeros > negative, beyond_zeros)
+    step = F.rint((rank - 0.5) / F.col("nonzero") * accuracy).cast("int")
+    median = F.coalesce(F.get("quantiles", step), F.lit(0.0))
+    return sketched.select(*by, "position", "n", median.alias("median"))
 
 
 def approximate_quantiles(

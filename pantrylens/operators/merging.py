@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions.sql import quoted, select_columns
 
+MAX_BROADCAST_BYTES = 128 * 2**20
+
+# What a key takes in a broadcast hash table, beyond its own text.
+BYTES_PER_ENTRY = 100
+
 
 def newest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()
@@ -32,5 +37,13 @@ def sum_per_key(rows: DataFrame, keys: Sequence[str], summed: Sequence[str]) ->
 
 
 def upsert(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Replace whole rows by key and insert new keys. `changes` holds each key at most once."""
-    return table.join(changes.select(key), key, "left_anti").unionByName(changes)
+    """Replace whole rows by key and insert new keys. `changes` holds each key at most once.
+
+    The changed keys are measured first. If they are few, they are sent to every executor and the
+    table is not shuffled at all. Otherwise both sides are shuffled by key.
+    """
+    keys = changes.select(key)
+    key_bytes = F.octet_length(F.col(key).cast("string")) + BYTES_PER_ENTRY
+    if (keys.agg(F.sum(key_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        keys = F.broadcast(keys)
+    return table.join(keys, key, "left_anti").unionByName(changes)

@@ -53,24 +53,22 @@ def describe(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
     `n` counts the non-null values. The four statistics are over the finite ones.
     """
-    summary = _summary(F.col("value")).alias("summary")
-    summaries = aggregate_cells(feature_cells(table, features), features, summary)
-    return summaries.select("feature", "summary.*")
+    summary = [figure.alias(name) for name, figure in _summary(F.col("value")).items()]
+    return aggregate_cells(feature_cells(table, features), features, *summary).drop("position")
 
 
 def describe_repair(raw: DataFrame, rules: Rules) -> DataFrame:
     """`describe` at the stages 'filled' and 'repaired', both from one pass over the table."""
     features = list(rules)
     _, repaired = cell_repair(rules)
-    cells = filled_cells(raw, features).withColumn("repaired", repaired)
-    stages = F.create_map(
-        F.lit("filled"), _summary(F.col("value")), F.lit("repaired"), _summary(F.col("repaired"))
-    )
-    return (
-        aggregate_cells(cells, features, stages.alias("stages"))
-        .select("feature", F.explode("stages").alias("stage", "summary"))
-        .select("stage", "feature", "summary.*")
-    )
+    cells = filled_cells(raw, features).withColumns({"filled": F.col("value"), "repaired": repaired})
+    aggregates, rows = [], []
+    for stage in ("filled", "repaired"):
+        summary = _summary(F.col(stage))
+        aggregates += [figure.alias(f"{stage}_{name}") for name, figure in summary.items()]
+        figures = [F.col(f"{stage}_{name}").alias(name) for name in summary]
+        rows.append(F.struct(F.lit(stage).alias("stage"), "feature", *figures))
+    return aggregate_cells(cells, features, *aggregates).select(F.inline(F.array(*rows)))
 
 
 def fill_effect(raw: DataFrame) -> DataFrame:
@@ -80,10 +78,15 @@ def fill_effect(raw: DataFrame) -> DataFrame:
     column, then over the amounts that were stated.
     """
     features = nutrient_columns(raw.columns)
-    stated = [f"stated {name}" for name in features]
-    both = f"inline(array(struct(position, value), struct(position + {len(features)} AS position, stated AS value)))"
-    medians = exact_medians(filled_cells(raw, features).selectExpr(both), [*features, *stated])
-    rows = [(name, *medians[name], *medians[other]) for name, other in zip(features, stated, strict=True)]
+    stated = {name: f"stated {name}" for name in features}
+    # Each cell counts for its filled column and, further along, for its column of stated amounts.
+    twice = F.array(
+        F.struct("position", "value"),
+        F.expr(f"struct(position + {len(features)} AS position, stated AS value)"),
+    )
+    cells = filled_cells(raw, features).select(F.inline(twice))
+    medians = exact_medians(cells, [*features, *stated.values()])
+    rows = [(name, *medians[name], *medians[stated[name]]) for name in features]
     columns = "feature string, n bigint, median double, n_stated bigint, stated_median double"
     return small_table(raw.sparkSession, rows, columns)
 
@@ -171,13 +174,13 @@ def dropped_products(raw: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
     return raw.where(~has_amount(raw, features)).select(*keep, reason.alias("reason"))
 
 
-def _summary(value: Column) -> Column:
+def _summary(value: Column) -> dict[str, Column]:
     finite = F.when(is_finite(value), value)
-    return F.struct(
-        F.count(value).alias("n"),
-        F.count_if(F.abs(value) == float("inf")).alias("n_infinite"),
-        F.avg(finite).alias("mean"),
-        F.when(F.count(finite) > 1, sample_std(finite)).alias("stddev"),
-        F.min(finite).alias("min"),
-        F.max(finite).alias("max"),
-    )
+    return {
+        "n": F.count(value),
+        "n_infinite": F.count_if(F.abs(value) == float("inf")),
+        "mean": F.avg(finite),
+        "stddev": F.when(F.count(finite) > 1, sample_std(finite)),
+        "min": F.min(finite),
+        "max": F.max(finite),
+    }

@@ -15,6 +15,7 @@ from pantrylens.sources.collections import open_collection, read_collection
 from pantrylens.sources.delimited import read_tsv
 from pantrylens.sources.store import StoredTable, open_quarantine
 from pantrylens.sources.tables import DOCUMENT_FEED, read_feed, spread
+from pantrylens.sources.workspace import materialize
 
 
 def ingest_export(
@@ -74,5 +75,6 @@ def apply_updates(
     products = read_collection(spark, start_from) if is_first_run else target.read()
     checked = check_versions(read_feed(spark, documents, DOCUMENT_FEED))
     refused = open_quarantine(spark, quarantine, ["update_id"]).append(malformed_versions(checked))
-    stored = target.replace(replace_documents(products, newer_versions(products, checked)))
+    newer = materialize(newer_versions(products, checked), "updates")
+    stored = target.replace(replace_documents(products, newer))
     return report("updates", products=stored, malformed_documents=refused)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pantrylens.catalogue import KEY, feature_columns, nutrient_columns
 from pantrylens.clustering.features import correlations
 from pantrylens.operators import cleaning, medians, profiling
-from pantrylens.operators.cells import feature_cells
+from pantrylens.operators.cells import feature_cells, for_every_feature
 from pantrylens.operators.ordering import preview
 from pantrylens.queries.dataset import Dataset
 
@@ -59,12 +59,13 @@ def outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median of every zero-filled nutrient."""
     raw, nutrients = _raw_and_nutrients(spark, data_dir)
-    return medians.approximate_medians(cleaning.filled_cells(raw, nutrients), nutrients)
+    estimates = medians.approximate_medians(cleaning.filled_cells(raw, nutrients))
+    return for_every_feature(estimates, nutrients).drop("position")
 
 
 def column_medians_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median of every nutrient, with and without the zero fill."""
-    return profiling.fill_effect(Dataset(spark, data_dir).raw_nutrients())
+    return profiling.fill_effect(Dataset(spark, data_dir).table("products_raw"))
 
 
 def nutrient_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

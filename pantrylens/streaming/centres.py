@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pantrylens.clustering.geometry import cluster_sums
 from pantrylens.clustering.model import ClusterModel, Scaler
-from pantrylens.functions.vectors import collect_totals, sum_vectors
+from pantrylens.functions.vectors import collect_sums, vector_sums
 from pantrylens.operators.cleaning import supplied_rules
 from pantrylens.operators.documents import usable_versions
 from pantrylens.operators.merging import newest_per_key
@@ -26,6 +26,7 @@ from pantrylens.sources.workspace import cached
 from pantrylens.streaming.runner import CATCH_UP, Pace, first_sightings, follow_feed, start_stream
 
 STARTING_WEIGHT = 100.0
+VERSIONS_PER_TASK = 50_000
 HISTORY_COLUMNS = (
     "day date, cluster int, opening array<double>, centre array<double>, weight double, "
     "n_versions bigint"
@@ -46,17 +47,17 @@ class _Day:
         """The state in which to take versions of `day`. Days that are over do not open again."""
         return replace(self, day=day, opening=self.centres) if day > self.day else self
 
-    def after(self, versions: DataFrame, scaler: Scaler) -> "_Day":
+    def after(self, versions: DataFrame, scaler: Scaler, tasks: int) -> "_Day":
         """The state with more versions of this day taken in."""
         opening = self.opening
         k, width = opening.shape
-        summed = sum_vectors(
+        partials = vector_sums(
             versions,
             F.col("features"),
             width,
-            lambda values: cluster_sums(scaler.standardize(values), opening),
+            lambda values: cluster_sums(scaler.standardize(values), [opening]),
         )
-        totals = collect_totals(summed, (k, width + 1))
+        totals = collect_sums(partials, (k, width + 1), tasks)
         sums, counts = totals[:, :-1], totals[:, -1]
         weights = self.weights + counts
         centres = self.centres + (sums - counts[:, None] * self.centres) / weights[:, None]
@@ -109,10 +110,13 @@ def follow_centres(
 
     def commit(versions: DataFrame, batch: Batch) -> None:
         state, changed = _resume(table, start, starting_weight), {}
+        sizes = dict(versions.groupBy("day").count().collect())
+        tasks = max(sizes.values(), default=0) // VERSIONS_PER_TASK + 1
         # In sorted order, the cache skips the rows of other days by their minimum and maximum.
-        with cached(versions.sortWithinPartitions("day")) as by_day:
-            for (day,) in sorted(by_day.select("day").distinct().collect()):
-                state = state.followed_by(day).after(by_day.where(by_day.day == day), start.scaler)
+        with cached(versions.repartition(tasks).sortWithinPartitions("day")) as by_day:
+            for day in sorted(sizes):
+                of_day = by_day.where(F.col("day") == day)
+                state = state.followed_by(day).after(of_day, start.scaler, tasks)
                 changed[state.day] = state
         rows = [row for state in changed.values() for row in state.rows()]
         table.upsert(small_table(spark, rows, HISTORY_COLUMNS), batch)

@@ -38,4 +38,5 @@ def follow_exports(
     def commit(rows: DataFrame, batch: Batch) -> None:
         target.append(with_new_ids(rows, load_number=target.version().number + 1), batch)
 
-    return start_stream(lines.withColumn("file_name", export_name()), commit, checkpoint, pace)
+    stream = lines.withColumn("file_name", export_name())
+    return start_stream(stream, commit, checkpoint, pace, cache=False)

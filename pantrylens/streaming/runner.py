@@ -2,7 +2,7 @@
 
 import posixpath
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,21 +72,28 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def start_stream(
-    stream: DataFrame, commit: Callable[[DataFrame, Batch], None], checkpoint: str, pace: Pace
+    stream: DataFrame,
+    commit: Callable[[DataFrame, Batch], object],
+    checkpoint: str,
+    pace: Pace,
+    cache: bool = True,
 ) -> StreamingQuery:
-    """Call `commit` with each micro-batch, which is computed once however often it is read.
+    """Call `commit` with each micro-batch.
 
     After a stop, Spark repeats the last batch under the same number. `commit` should hand the
     `Batch` to every table it writes, so that tables which have that batch already skip it.
+
+    With `cache`, each batch is computed in full first. It can then be read many times, and the
+    stream's state advances even if all tables skip it. Only a stream without state can do without.
     """
 
     def run_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
-        with cached(rows):
-            # Counting also advances the stream's state when all tables skip a repeated batch.
-            count = rows.count()
+        with ExitStack() as resources:
+            if cache:
+                resources.enter_context(cached(rows)).write.format("noop").mode("append").save()
             commit(rows, Batch(query_id, number))
-        report("batch", number=number, rows=count)
+        report("stream", id=query_id, batch_done=number)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)

@@ -126,4 +126,5 @@ def follow_words(
         words = tokenize(split_lines(spread(files), "text"))
         table.append(words.withColumn("count", F.lit(1)), batch)
 
-    return start_stream(follow_feed(spark, texts, TEXT_FEED, pace), commit, checkpoint, pace)
+    stream = follow_feed(spark, texts, TEXT_FEED, pace)
+    return start_stream(stream, commit, checkpoint, pace, cache=False)
