@@ -77,9 +77,7 @@ def medians(
 ) -> DataFrame:
     """One row (cluster, feature, n_rows, median) per used cluster and feature, from sketches."""
     cells = feature_cells(predict(table, model), features, keep=["cluster"])
-    return approximate_medians(cells, ["cluster"], accuracy).select(
-        "cluster", feature_name(features), F.col("n").alias("n_rows"), "median"
-    )
+    return approximate_medians(cells, features, ["cluster"], accuracy).withColumnRenamed("n", "n_rows")
 
 
 def representatives(

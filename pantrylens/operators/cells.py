@@ -31,15 +31,12 @@ def feature_name(features: Sequence[str]) -> Column:
 
 
 def aggregate_cells(cells: DataFrame, features: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate to one row (position, feature, ...) per feature, even those without cells."""
-    return for_every_feature(cells.groupBy("position").agg(*aggregates), features)
+    """Aggregate to one row (position, feature, ...) per feature.
 
-
-def for_every_feature(results: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Name the rows of a table with at most one per `position`, and add those that are absent.
-
-    In an added row, counts are 0 and all else is null. Counts are the columns that cannot be null.
+    A feature without cells gets 0 for the counts, which are the aggregates that cannot be null,
+    and null for all others.
     """
+    results = cells.groupBy("position").agg(*aggregates)
     positions = results.sparkSession.range(0, len(features), numPartitions=1)
     figures = [
         field.name if field.nullable else F.coalesce(field.name, F.lit(0)).alias(field.name)

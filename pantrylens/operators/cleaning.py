@@ -120,9 +120,9 @@ def median_rules(
     if accuracy is None:
         medians = {name: median.value for name, median in exact_medians(cells, features).items()}
     else:
-        estimates = approximate_medians(cells, accuracy=accuracy).collect()
-        medians = {features[row.position]: row.median for row in estimates}
-    return {name: RepairRule(medians.get(name) or FILL_VALUE, *bounds) for name in features}
+        estimates = approximate_medians(cells, features, accuracy=accuracy).collect()
+        medians = {row.feature: row.median for row in estimates}
+    return {name: RepairRule(medians[name] or FILL_VALUE, *bounds) for name in features}
 
 
 def supplied_rules(settings: DataFrame, own_bounds: bool = False) -> dict[str, RepairRule]:

@@ -70,9 +70,12 @@ def exact_medians(cells: DataFrame, features: Sequence[str]) -> dict[str, Median
 
 
 def approximate_medians(
-    cells: DataFrame, by: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY
+    cells: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str] = (),
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
-    """Rows (groups in `by`, position, n, median), from one pass over cells that have no gaps.
+    """Rows (groups in `by`, feature, n, median), from one pass over cells that have no gaps.
 
     Most amounts are 0, so only the others go into a sketch. The zeros are what remains of the
     rows, which the first feature counts for all, and they shift the rank that is looked up.
@@ -80,23 +83,33 @@ def approximate_medians(
     value = F.col("value")
     nonzero = F.when(value != 0, value)
     steps = constant_array((step / accuracy for step in range(accuracy + 1)), "double")
+    sketch = F.struct(
+        F.count_if(value < 0).alias("negative"),
+        F.count(nonzero).alias("size"),
+        F.percentile_approx(nonzero, steps, 2 * accuracy).alias("quantiles"),
+    )
     sketched = (
         cells.where("value != 0 OR position = 0")
         .groupBy(*by, "position")
-        .agg(
-            F.count("*").alias("seen"),
-            F.count_if(value < 0).alias("negative"),
-            F.count(nonzero).alias("nonzero"),
-            F.percentile_approx(nonzero, steps, 2 * accuracy).alias("quantiles"),
-        )
-        .withColumn("n", F.coalesce(F.max("seen").over(Window.partitionBy(*by)), F.lit(0)))
+        .agg(F.count("*").alias("seen"), sketch.alias("sketch"))
     )
-    middle, negative = F.expr("(n + 1) div 2"), F.col("negative")
-    beyond_zeros = middle - (F.col("n") - F.col("nonzero"))
-    rank = F.when(middle <= negative, middle).when(beyond_zeros > negative, beyond_zeros)
-    step = F.rint((rank - 0.5) / F.col("nonzero") * accuracy).cast("int")
-    median = F.coalesce(F.get("quantiles", step), F.lit(0.0))
-    return sketched.select(*by, "position", "n", median.alias("median"))
+    sketches = F.map_from_entries(F.collect_list(F.struct("position", "sketch")))
+    groups = sketched.groupBy(*by).agg(
+        F.coalesce(F.max("seen"), F.lit(0)).alias("n"), sketches.alias("sketches")
+    )
+
+    def median_of(feature: Column, position: Column) -> Column:
+        found = F.col("sketches")[position]
+        middle = F.expr("(n + 1) div 2")
+        beyond_zeros = middle - (F.col("n") - found["size"])
+        rank = F.when(middle <= found["negative"], middle).when(
+            beyond_zeros > found["negative"], beyond_zeros
+        )
+        step = F.rint((rank - 0.5) / found["size"] * accuracy).cast("int")
+        median = F.coalesce(F.get(found["quantiles"], step), F.when(middle > 0, 0.0))
+        return F.struct(feature.alias("feature"), "n", median.alias("median"))
+
+    return groups.select(*by, F.inline(F.transform(constant_array(features, "string"), median_of)))
 
 
 def approximate_quantiles(

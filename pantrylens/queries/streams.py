@@ -9,13 +9,13 @@ from pantrylens.operators.cells import feature_name
 from pantrylens.queries.dataset import Dataset
 from pantrylens.sources.collections import read_collection
 from pantrylens.sources.labels import LabelStore
-from pantrylens.streaming import centres, ingest, labels, retraining, statistics
+from pantrylens.streaming import centres, exports, labels, retraining, statistics
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the exports into a collection, and count the documents and amounts of each file."""
     data = Dataset(spark, data_dir)
-    ingest.follow_exports(
+    exports.follow_exports(
         spark, data.export_files(), data.output("collection"), data.output("checkpoint")
     ).awaitTermination()
     stored = read_collection(spark, data.output("collection"))
