@@ -162,7 +162,9 @@ def retrain(products: DataFrame, model: str, store: LabelStore, k: int, seed: in
     with standardized(products, feature_columns(products.columns)) as training:
         fit = kmeans.fit(training, k, seed)
     with cached(label(products, fit.model, KEY)) as labels:
-        numbers = matching_numbers(labels, store.labels(), fit.model.k)
+        numbers = list(range(fit.model.k))
+        if store.exists():
+            numbers = matching_numbers(labels, store.labels(), fit.model.k)
         renumbered = fit.renumbered(numbers)
         save_model(products.sparkSession, renumbered.model, model)
         store.relabel(labels.withColumn("cluster", lookup(numbers, "cluster", "int")))

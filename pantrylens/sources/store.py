@@ -54,6 +54,7 @@ class Version:
     parts: Sequence[Part] = ()
     schema: dict = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
+    is_keyed: bool = False
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether this stream batch was committed already."""
@@ -63,6 +64,8 @@ class Version:
 class VersionedFolder:
     """The commit files of a location, for data in any format."""
 
+    is_keyed = False
+
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, location)
@@ -95,7 +98,7 @@ class VersionedFolder:
     ) -> Version:
         """Make `parts` the content. Fails if another writer has committed since `base`."""
         last_batches = base.last_batches | ({batch.stream: batch.number} if batch else {})
-        version = Version(base.number + 1, list(parts), schema.jsonValue(), last_batches)
+        version = Version(base.number + 1, parts, schema.jsonValue(), last_batches, self.is_keyed)
         self.folder.write_json(f"{COMMITS}/{version.number:012d}.json", asdict(version))
         return version
 
@@ -116,6 +119,7 @@ class StoredTable(VersionedFolder):
     def __init__(self, spark: SparkSession, location: str, merge: Merge | None = None) -> None:
         super().__init__(spark, location)
         self._merge = merge
+        self.is_keyed = merge is not None
 
     def read(self) -> DataFrame:
         """The rows of the latest version. Later commits do not change the returned table."""
@@ -158,12 +162,12 @@ class StoredTable(VersionedFolder):
         self._write(version, parts[:start], self._combine(self._scan(version, parts[start:])))
 
     def _scan(self, version: Version, parts: Sequence[Part]) -> list[DataFrame]:
-        return [
-            self.spark.read.schema(StructType.fromJson(version.schema)).parquet(
-                self.folder.child(part.folder)
-            )
-            for part in parts
-        ]
+        if not parts:
+            return []
+        if len(parts) > 1 and version.is_keyed and not self.is_keyed:
+            raise ValueError(f"{self.folder.location} is keyed; open it with its merge function")
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        return [reader.parquet(self.folder.child(part.folder)) for part in parts]
 
     def _combine(self, tables: Sequence[DataFrame]) -> DataFrame:
         if self._merge is None:

@@ -1,9 +1,13 @@
 """Helpers for building small inputs and comparing tables."""
 
+import itertools
+import json
 import math
 import os
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -13,10 +17,50 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pantrylens.clustering.model import ClusterModel, Scaler
+from pantrylens.sources.labels import LabelStore
+from pantrylens.sources.store import VersionedFolder
 from pantrylens.sources.tables import small_table
 
 NAN = float("nan")
 INF = float("inf")
+LABELS = "_id string, cluster int"
+
+# Keeps small test tables from being shuffled into a single partition.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_commit(number):
+    """Stop the job after it has written the data of its `number`-th commit, counted from 1."""
+    commit, calls = VersionedFolder.commit, itertools.count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) == number:
+            raise Stop("stopped by the test")
+        return commit(*args, **kwargs)
+
+    with mock.patch.object(VersionedFolder, "commit", interrupted):
+        yield
+
+
+def hour(number):
+    """A time, so many hours into March 2025."""
+    return datetime(2025, 3, 1) + timedelta(hours=number)
+
+
+def post(**clusters):
+    """The body of an upload with these labels."""
+    return json.dumps([{"_id": key, "cluster": cluster} for key, cluster in clusters.items()])
+
+
+def label_store(spark, location, clusters):
+    """Start a label store from a dictionary."""
+    LabelStore(spark, location).start_from(small_table(spark, clusters.items(), LABELS))
+    return location
 
 
 def duckdb_over(data_dir):
@@ -64,9 +108,10 @@ def deliver(folder, rows, columns):
     number = len(list(Path(folder).iterdir()))
     schema = to_arrow_schema(StructType.fromDDL(columns))
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    path = Path(folder) / f"delivery-{number:03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
-    os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+    draft = Path(folder) / ".draft"
+    pq.write_table(pa.Table.from_pylist(records, schema), draft)
+    os.utime(draft, (1_700_000_000 + number, 1_700_000_000 + number))
+    draft.rename(draft.with_name(f"delivery-{number:03d}.parquet"))
     return folder
 
 
