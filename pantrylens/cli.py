@@ -55,10 +55,11 @@ def describe_store(spark: SparkSession, location: str) -> Report:
 
 COMMANDS: dict[str, Callable[..., Report | StreamingQuery]] = {
     "ingest": ingest.ingest_export,
-    "audit-export": ingest.quarantine_faulty_lines,
+    "audit-export": ingest.audit_export,
     "apply-updates": ingest.apply_updates,
     "clean": mart.write_clean_table,
     "write-training-files": mart.write_training_files,
+    "freeze-rules": mart.freeze_rules,
     "publish-mart": mart.publish_mart,
     "explore": exploration.explore_export,
     "train": training.train_model,

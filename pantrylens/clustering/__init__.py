@@ -1 +1 @@
-"""Standardizing, k-means, scoring, and the judging and comparing of models."""
+"""Standardizing, k-means, scoring, and the evaluation and comparison of models."""

@@ -1,6 +1,6 @@
 """Comparing two ways of labelling the same rows, through their table of joint counts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from itertools import combinations
 
 import numpy as np
@@ -10,59 +10,57 @@ from pyspark.sql import functions as F
 from pantrylens.catalogue import KEY
 from pantrylens.clustering.model import ClusterModel
 from pantrylens.clustering.scoring import cluster_of, model_inputs
+from pantrylens.operators.cleaning import Rules, drop_empty_rows, repaired_vector
+from pantrylens.sources.tables import small_table
 
 
-def joint_counts(table: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
-    """Rows (labels, n_rows), where `labels` holds one cluster number per model."""
-    labels = F.array(*(cluster_of(model, model_inputs(table, model)) for model in models))
-    return table.select(labels.alias("labels")).groupBy("labels").agg(F.count("*").alias("n_rows"))
+def moves(table: DataFrame, before: Column, after: Column) -> DataFrame:
+    """For each pair of two named labels: `n_rows`, and their `share` of the first label's rows."""
+    labels = table.select(before, after)
+    counts = labels.groupBy(*labels.columns).agg(F.count("*").alias("n_rows"))
+    group_size = F.sum("n_rows").over(Window.partitionBy(labels.columns[0]))
+    return counts.withColumn("share", F.col("n_rows") / group_size)
 
 
 def migration_matrix(table: DataFrame, current: ClusterModel, candidate: ClusterModel) -> DataFrame:
-    """Rows (current_cluster, candidate_cluster, n_rows, share of the current cluster)."""
-    moves = joint_counts(table, [current, candidate]).selectExpr(
-        "labels[0] AS current_cluster", "labels[1] AS candidate_cluster", "n_rows"
+    """The `moves` from `current_cluster` to `candidate_cluster`."""
+    return moves(
+        table,
+        cluster_of(current, model_inputs(table, current)).alias("current_cluster"),
+        cluster_of(candidate, model_inputs(table, candidate)).alias("candidate_cluster"),
     )
-    cluster_size = F.sum("n_rows").over(Window.partitionBy("current_cluster"))
-    return moves.withColumn("share", F.col("n_rows") / cluster_size)
+
+
+def rule_impact(raw: DataFrame, model: ClusterModel, present: Rules, proposed: Rules) -> DataFrame:
+    """The `moves` from `present_cluster` to `proposed_cluster` that other cleaning rules cause."""
+    usable = drop_empty_rows(raw, list(present))
+    before, after = (
+        cluster_of(model, repaired_vector(usable, rules, model.inputs))
+        for rules in (present, proposed)
+    )
+    return moves(usable, before.alias("present_cluster"), after.alias("proposed_cluster"))
+
+
+def staleness(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The `moves` from `stored_cluster` to `model_cluster`, over products that have both."""
+    both = stored.withColumnRenamed("cluster", "stored_cluster").join(fresh, KEY)
+    return moves(both, F.col("stored_cluster"), F.col("cluster").alias("model_cluster"))
 
 
 def agreement(table: DataFrame, models: Mapping[str, ClusterModel]) -> DataFrame:
     """The adjusted Rand index of every two models, as rows (model_a, model_b, adjusted_rand).
 
     It is 1 for models that group the rows alike, whatever their numbers, and near 0 by chance.
+    Pairs of rows are only counted, from the sizes of the groups, and never formed.
     """
-    names = sorted(models)
-    if len(names) < 2:
-        raise ValueError("agreement needs two or more models")
-    # A combination that counts no rows keeps every pair of models in the result of an empty table.
-    blank = table.sparkSession.range(0, 1, numPartitions=1).select(
-        F.array_repeat(F.lit(0), len(names)).alias("labels"), F.col("id").alias("n_rows")
-    )
-    counts = joint_counts(table, [models[name] for name in names]).unionByName(blank)
-    comparisons = [
-        F.struct(
-            F.lit(names[a]).alias("model_a"),
-            F.lit(names[b]).alias("model_b"),
-            F.col("labels")[a].alias("a"),
-            F.col("labels")[b].alias("b"),
-        )
-        for a, b in combinations(range(len(names)), 2)
-    ]
     pair = ["model_a", "model_b"]
-    cells = (
-        counts.select(F.inline(F.array(*comparisons)), "n_rows")
-        .repartition(*pair)
-        .groupBy(*pair, "a", "b")
-        .agg(F.sum("n_rows").alias("n"))
-    )
 
     def pairs_within(*labels: str) -> Column:
         """A cell's part of the ordered row pairs that agree in `labels`. Can exceed 64 bits."""
         group_size = F.sum("n").over(Window.partitionBy(*pair, *labels))
         return F.col("n").cast("decimal(18, 0)") * (group_size - 1).cast("decimal(18, 0)")
 
-    parts = cells.select(
+    parts = _joint_counts(table, models).select(
         *pair,
         pairs_within("a", "b").alias("both"),
         pairs_within("a").alias("in_a"),
@@ -78,9 +76,10 @@ def agreement(table: DataFrame, models: Mapping[str, ClusterModel]) -> DataFrame
 
 def matching_numbers(new_labels: DataFrame, stored: DataFrame, k: int) -> list[int]:
     """For each of `k` new clusters, the number that lets most products keep their stored label."""
-    old_labels = stored.select(KEY, F.col("cluster").alias("old")).where(F.col("old").between(0, k - 1))
+    in_range = stored.where(F.col("cluster").between(0, k - 1)).withColumnRenamed("cluster", "old")
+    counts = new_labels.join(in_range, KEY).groupBy("cluster", "old").count()
     overlap = np.zeros((k, k))
-    for new, old, count in new_labels.join(old_labels, KEY).groupBy("cluster", "old").count().collect():
+    for new, old, count in counts.collect():
         overlap[new, old] = count
     return best_assignment(overlap)
 
@@ -109,3 +108,30 @@ def best_assignment(gains: np.ndarray) -> list[int]:
             column = came_from[column]
         owners[column] = row
     return owners.argsort().tolist()
+
+
+def _joint_counts(table: DataFrame, models: Mapping[str, ClusterModel]) -> DataFrame:
+    """Rows (model_a, model_b, a, b, n): how many rows every two models give the labels a and b."""
+    names = sorted(models)
+    if len(names) < 2:
+        raise ValueError("agreement needs two or more models")
+    labels = [cluster_of(models[name], model_inputs(table, models[name])) for name in names]
+    counts = table.select(F.array(*labels).alias("labels")).groupBy("labels").count()
+    # A combination that counts no rows keeps every two models in the result of an empty table.
+    blank = small_table(table.sparkSession, [([0] * len(names), 0)], "labels array<int>, n bigint")
+    comparisons = [
+        F.struct(
+            F.lit(names[a]).alias("model_a"),
+            F.lit(names[b]).alias("model_b"),
+            F.col("labels")[a].alias("a"),
+            F.col("labels")[b].alias("b"),
+        )
+        for a, b in combinations(range(len(names)), 2)
+    ]
+    return (
+        counts.union(blank)
+        .select(F.inline(F.array(*comparisons)), "count")
+        .repartition("model_a", "model_b")
+        .groupBy("model_a", "model_b", "a", "b")
+        .agg(F.sum("count").alias("n"))
+    )

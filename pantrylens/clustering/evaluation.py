@@ -1,9 +1,9 @@
 """How well saved models fit a table: their cost and their silhouette.
 
-All models are judged in the same passes, and every pass is linear in the number of rows.
+All models are measured in the same passes, and every pass is linear in the number of rows.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame

@@ -144,17 +144,16 @@ def trace(
 
 def mean_silhouettes(training: TrainingSet, fits: Sequence[Fit]) -> list[float | None]:
     """The mean silhouette of each fit, from one pass. None with fewer than two used clusters."""
-    shapes = [result.clusters for result in fits]
+    shapes = {i: result.clusters for i, result in enumerate(fits) if result.clusters.n_used > 1}
 
-    def summed_scores(points: np.ndarray) -> np.ndarray:
-        return np.array(
-            [shape.silhouettes(points)["silhouette"].sum() if shape.n_used > 1 else 0 for shape in shapes]
-        )
+    def shares_of_mean(points: np.ndarray) -> np.ndarray:
+        shares = np.zeros(len(fits))
+        for i, shape in shapes.items():
+            shares[i] = shape.silhouettes(points)["silhouette"].sum() / shape.n_rows
+        return shares
 
-    return [
-        float(total / shape.sizes.sum()) if shape.n_used > 1 else None
-        for shape, total in zip(shapes, training.total(summed_scores), strict=True)
-    ]
+    means = training.total(shares_of_mean).tolist()
+    return [mean if i in shapes else None for i, mean in enumerate(means)]
 
 
 def _converge(

@@ -11,6 +11,7 @@ from pantrylens.clustering.features import fit_scaler
 from pantrylens.clustering.model import ClusterModel
 from pantrylens.clustering.scoring import cluster_of, label, model_inputs, nearest_centre, predict
 from pantrylens.clustering.training_set import scaled_by, standardized
+from pantrylens.functions.numbers import is_drawn
 from pantrylens.functions.sql import lookup
 
 SAMPLE_FRACTION = 0.1
@@ -26,8 +27,8 @@ def repeatable_labels(
     with standardized(table, features) as training:
         model = kmeans.fit(training, k, seed).model
     labels = label(table, model, key)
-    firsts = labels.groupBy("cluster").agg(F.min(key).alias("first")).collect()
-    ranks = {row.cluster: rank for rank, row in enumerate(sorted(firsts, key=lambda row: row.first))}
+    firsts = labels.groupBy("cluster").agg(F.min(key).alias("first")).select("first", "cluster")
+    ranks = {cluster: rank for rank, (_, cluster) in enumerate(sorted(firsts.collect()))}
     numbers = [ranks.get(cluster) for cluster in range(model.k)]
     return labels.withColumn("cluster", lookup(numbers, "cluster", "int"))
 
@@ -42,12 +43,11 @@ def labels_from_sample(
 ) -> DataFrame:
     """Fit the centres on a random sample, then give rows (key, in_sample, cluster, sq_distance).
 
-    The scaler is fitted on all rows, but only the sample is cached and iterated over. A row is
-    drawn by the hash of its key, so a task that runs again draws the same rows. A table so small
-    that no row is drawn is fitted whole.
+    The scaler is fitted on all rows, but only the sample is cached and iterated over. A table so
+    small that no row is drawn is fitted whole.
     """
     scaler = fit_scaler(table, features)
-    in_sample = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) < fraction * 2**53
+    in_sample = is_drawn(key, fraction, seed)
     sample = table.where(in_sample)
     with scaled_by(table if sample.isEmpty() else sample, scaler) as training:
         model = kmeans.fit(training, k, seed).model

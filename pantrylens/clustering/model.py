@@ -25,7 +25,7 @@ class Scaler:
         if not self.means.shape == self.stds.shape == (len(self.inputs),):
             raise ValueError("a scaler needs one mean and one standard deviation per input")
         if not (np.isfinite([self.means, self.stds]).all() and (self.stds >= 0).all()):
-            raise ValueError("means must be finite, and standard deviations finite and not negative")
+            raise ValueError("means must be finite, and deviations finite and not negative")
 
     def standardize(self, values: np.ndarray) -> np.ndarray:
         """(value - mean) / std for each row of a matrix, and 0 where the std is 0."""

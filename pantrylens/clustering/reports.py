@@ -31,7 +31,7 @@ PARAMETER_COLUMNS = (
 
 
 def model_parameters(spark: SparkSession, models: Mapping[str, ClusterModel]) -> DataFrame:
-    """One row per model, cluster and input, with the input's scaling and the centre's coordinate."""
+    """One row per model, cluster and input, with its scaling and the centre's coordinate."""
     rows = [
         (name, cluster, position, *values)
         for name, model in models.items()
@@ -51,7 +51,7 @@ def sizes(table: DataFrame, model: ClusterModel) -> DataFrame:
         F.count("*").alias("total"),
     )
     clusters = counts.select("total", F.posexplode("sizes").alias("cluster", "n_products"))
-    return clusters.select("cluster", "n_products", F.try_divide("n_products", "total").alias("share"))
+    return clusters.withColumn("share", F.try_divide("n_products", "total")).drop("total")
 
 
 def profiles(table: DataFrame, model: ClusterModel, markers: int = MARKERS) -> DataFrame:
@@ -66,9 +66,9 @@ def profiles(table: DataFrame, model: ClusterModel, markers: int = MARKERS) -> D
     model_mean, model_std = _scaler_columns(model.scaler)
     z_mean = F.coalesce(F.try_divide(F.col("mean") - model_mean, model_std), F.lit(0.0))
     by_prominence = Window.partitionBy("cluster").orderBy(F.abs("z_mean").desc(), "position")
-    is_marker = F.row_number().over(by_prominence) <= markers
+    is_marker = (F.row_number().over(by_prominence) <= markers).alias("is_marker")
     return means.withColumn("z_mean", z_mean).select(
-        "cluster", feature_name(model.inputs), "n_rows", "mean", "z_mean", is_marker.alias("is_marker")
+        "cluster", feature_name(model.inputs), "n_rows", "mean", "z_mean", is_marker
     )
 
 
@@ -77,7 +77,8 @@ def medians(
 ) -> DataFrame:
     """One row (cluster, feature, n_rows, median) per used cluster and feature, from sketches."""
     cells = feature_cells(predict(table, model), features, keep=["cluster"])
-    return approximate_medians(cells, features, ["cluster"], accuracy).withColumnRenamed("n", "n_rows")
+    estimates = approximate_medians(cells, features, ["cluster"], accuracy)
+    return estimates.withColumnRenamed("n", "n_rows")
 
 
 def representatives(
@@ -94,17 +95,22 @@ def representatives(
     return closest.select("cluster", "rank", key, *keep, "sq_distance")
 
 
-def anomalies(table: DataFrame, model: ClusterModel, n: int = ANOMALIES, key: str = KEY) -> DataFrame:
+def anomalies(
+    table: DataFrame, model: ClusterModel, n: int = ANOMALIES, key: str = KEY
+) -> DataFrame:
     """The `n` rows farthest from every centre, and the input that is most to blame.
 
     Rows are (key, rank, cluster, sq_distance, top_feature, top_value).
     """
     fit = explained_distance(model, model_inputs(table, model))
-    order = [F.desc("sq_distance"), key]
-    farthest = table.select(key, fit.alias("fit")).select(key, "fit.*").orderBy(*order).limit(n)
-    return farthest.select(
+    scored = table.select(key, fit.alias("fit"))
+    entries = scored.select((-F.col("fit.sq_distance")).alias("closeness"), key, "fit.*")
+    farthest = entries.orderBy("closeness", key).limit(n)
+    in_order = farthest.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("entries"))
+    ranked = in_order.select(F.posexplode("entries").alias("place", "entry"))
+    return ranked.select("place", "entry.*").select(
         key,
-        F.row_number().over(Window.orderBy(*order)).alias("rank"),
+        (F.col("place") + 1).alias("rank"),
         "cluster",
         "sq_distance",
         lookup(model.inputs, "top_position", "string").alias("top_feature"),

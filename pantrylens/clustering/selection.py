@@ -1,17 +1,20 @@
 """Choosing among fits: the number of clusters by silhouette, and the start by cost."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.catalogue import CLUSTER_COUNT, CLUSTER_COUNTS_TO_TRY, SEED
+from pantrylens.clustering.evaluation import measure_clusters
 from pantrylens.clustering.kmeans import Fit, Trial, fit_many, mean_silhouettes
 from pantrylens.clustering.model import ClusterModel
-from pantrylens.clustering.training_set import TrainingSet
+from pantrylens.clustering.training_set import TrainingSet, standardized
+from pantrylens.functions.numbers import is_drawn
 from pantrylens.sources.tables import small_table
 
 RESTARTS = 5
+HOLDOUT_FRACTION = 0.2
 TRIAL_COLUMNS = (
     "k int, seed int, cluster int, centre array<double>, n_rows bigint, wssse double, "
     "silhouette double, is_best boolean"
@@ -62,3 +65,28 @@ def try_restarts(training: TrainingSet, seeds: Iterable[int], k: int = CLUSTER_C
     """Fit from each seed's own start. The best has the least cost, the smaller seed on ties."""
     fits = fit_many(training, [Trial(k, seed) for seed in sorted(seeds)])
     return Selection(fits, {}, min(fits, key=lambda trial: fits[trial].clusters.wssse))
+
+
+def holdout_costs(
+    table: DataFrame,
+    features: Sequence[str],
+    key: str,
+    cluster_counts: Iterable[int] = CLUSTER_COUNTS_TO_TRY,
+    fraction: float = HOLDOUT_FRACTION,
+    seed: int = SEED,
+) -> DataFrame:
+    """Fit every k without a random part of the rows, and measure the cost on that part too.
+
+    One row (k, n_train, n_holdout, train_cost, holdout_cost) per k, with costs as mean squared
+    distances. Where only the first keeps falling, further clusters just memorize single rows.
+    """
+    held_out = is_drawn(key, fraction, seed)
+    with standardized(table.where(~held_out), features) as training:
+        fits = fit_many(training, [Trial(k, seed) for k in cluster_counts])
+    unseen = measure_clusters(table.where(held_out), [fit.model for fit in fits.values()])
+    rows = [
+        (trial.k, fit.clusters.n_rows, other.n_rows, fit.clusters.mean_cost, other.mean_cost)
+        for (trial, fit), other in zip(fits.items(), unseen, strict=True)
+    ]
+    columns = "k int, n_train bigint, n_holdout bigint, train_cost double, holdout_cost double"
+    return small_table(table.sparkSession, rows, columns)

@@ -35,6 +35,16 @@ class Clusters:
         """The summed squared distance of all rows to their nearest centre."""
         return float(self.costs.sum())
 
+    @property
+    def n_rows(self) -> int:
+        """The number of rows in all clusters."""
+        return int(self.sizes.sum())
+
+    @property
+    def mean_cost(self) -> float | None:
+        """`wssse` per row, or None without rows."""
+        return self.wssse / self.n_rows if self.n_rows else None
+
     @property
     def n_used(self) -> int:
         """The number of clusters that have rows."""
@@ -58,6 +68,6 @@ class Clusters:
         distances[:, self.sizes == 0] = np.inf
         neighbours = distances.argmin(axis=1).astype(np.int32)
         other = distances[rows, neighbours]
-        scores = np.zeros(len(points))
-        np.divide(other - own, np.maximum(own, other), out=scores, where=(size > 1) & (own != other))
+        scores, is_scored = np.zeros(len(points)), (size > 1) & (own != other)
+        np.divide(other - own, np.maximum(own, other), out=scores, where=is_scored)
         return {"cluster": labels, "neighbour_cluster": neighbours, "silhouette": scores}

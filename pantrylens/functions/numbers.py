@@ -73,3 +73,8 @@ def whole_number(value: Column) -> Column:
 def is_finite(value: Column) -> Column:
     """True unless the value is infinite or NaN, which Spark orders above infinity."""
     return F.abs(value) < float("inf")
+
+
+def is_drawn(key: str, chance: float, seed: int) -> Column:
+    """A random draw by the hash of a unique key, so a task that runs again draws the same rows."""
+    return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) < chance * 2**53

@@ -85,7 +85,9 @@ def merge_sums(partials: DataFrame) -> DataFrame:
     return partials.groupBy("slot").agg(F.sum("partial").alias("partial"))
 
 
-def collect_sums(partials: DataFrame, shape: tuple[int, ...], tasks: float = math.inf) -> np.ndarray:
+def collect_sums(
+    partials: DataFrame, shape: tuple[int, ...], tasks: float = math.inf
+) -> np.ndarray:
     """The total of `task_sums` as an array of `shape`, which is all zero for an empty table.
 
     The partial sums of a known, small number of `tasks` are fetched without a shuffle.

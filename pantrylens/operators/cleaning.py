@@ -7,6 +7,7 @@ after the fill and with the outliers still in, so a rarely stated nutrient has t
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from pantrylens.catalogue import (
     NUTRIENT_SUFFIX,
     UPPER_BOUND,
     nutrient_columns,
+    require_columns,
 )
 from pantrylens.functions.numbers import doubles, doubles_sql, has_amount
 from pantrylens.functions.sql import (
+    array_of,
     double_literal,
     keep_where,
     lookup,
@@ -28,8 +31,8 @@ from pantrylens.functions.sql import (
     rewrite_columns,
     select_columns,
 )
-from pantrylens.operators.cells import vector_cells
-from pantrylens.operators.medians import approximate_medians, exact_medians
+from pantrylens.operators.cells import feature_cells, vector_cells
+from pantrylens.operators.medians import approximate_medians, approximate_quantiles, exact_medians
 
 FILL_VALUE = 0.0
 
@@ -84,6 +87,11 @@ def fill_missing(table: DataFrame, features: Sequence[str], value: float = FILL_
 
 def replace_outliers(table: DataFrame, rules: Rules) -> DataFrame:
     """Replace each amount outside its rule's range, counting a gap as 0. No row is dropped."""
+    return rewrite_columns(table, repaired_sql(table, rules))
+
+
+def repaired_sql(table: DataFrame, rules: Rules) -> dict[str, str]:
+    """SQL that casts, fills and repairs each ruled feature in one expression."""
 
     def repaired(value: str, rule: RepairRule) -> str:
         gap = FILL_VALUE if rule.lower <= FILL_VALUE <= rule.upper else rule.replacement
@@ -93,17 +101,22 @@ def replace_outliers(table: DataFrame, rules: Rules) -> DataFrame:
         return f"if({value} >= {lower} AND {value} <= {upper}, {value}, {fallback})"
 
     values = doubles_sql(table, list(rules))
-    return rewrite_columns(table, {name: repaired(values[name], rules[name]) for name in rules})
+    return {name: repaired(values[name], rule) for name, rule in rules.items()}
+
+
+def repaired_vector(table: DataFrame, rules: Rules, features: Sequence[str]) -> Column:
+    """The given features as one array, each as `replace_outliers` would leave it."""
+    require_columns(rules, features, "the set of rules")
+    return array_of(repaired_sql(table, {name: rules[name] for name in features}).values())
 
 
 def filled_cells(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The cells of the rows that are not empty, with `value` filled and `stated` as it was read."""
+    """The cells of the rows that are not empty, with their gaps filled."""
     vectors = table.select(*keep, doubles(table, features).alias("amounts"))
     # The least element skips nulls, and is NaN only if there is no other number.
     is_usable = F.nanvl(F.array_min("amounts"), F.lit(None)).isNotNull()
     cells = vector_cells(keep_where(vectors, is_usable), F.col("amounts"), keep)
-    stated = F.nanvl("value", F.lit(None))
-    return cells.withColumns({"stated": stated, "value": F.coalesce(stated, F.lit(FILL_VALUE))})
+    return cells.fillna({"value": FILL_VALUE})
 
 
 def median_rules(
@@ -116,28 +129,28 @@ def median_rules(
 
     The medians are exact unless a sketch `accuracy` is given. Without usable rows they are 0.
     """
-    cells = filled_cells(table, features)
+    cells_of = partial(filled_cells, table)
     if accuracy is None:
-        medians = {name: median.value for name, median in exact_medians(cells, features).items()}
+        medians = {name: found.value for name, found in exact_medians(cells_of, features).items()}
     else:
-        estimates = approximate_medians(cells, features, accuracy=accuracy).collect()
+        estimates = approximate_medians(cells_of(features), features, accuracy=accuracy).collect()
         medians = {row.feature: row.median for row in estimates}
     return {name: RepairRule(medians[name] or FILL_VALUE, *bounds) for name in features}
 
 
-def supplied_rules(settings: DataFrame, own_bounds: bool = False) -> dict[str, RepairRule]:
-    """Rules from a table with one row (feature, lower_bound, upper_bound, replacement) each.
+def widened_rules(table: DataFrame, rules: Rules, tail_percent: int = 1) -> dict[str, RepairRule]:
+    """Widen each range until at most about `tail_percent` of the stated amounts lie beyond an end.
 
-    The common range applies unless `own_bounds` is set, because a model should score amounts that
-    were cleaned as its training data was. The rules are ordered by name.
+    One range for all suits grams, but not energy in kilojoules or a score that can be negative.
     """
-    rules = {}
-    for row in sorted(settings.collect(), key=lambda row: row.feature):
-        if row.feature in rules:
-            raise ValueError(f"there are several rules for {row.feature}")
-        bounds = (row.lower_bound, row.upper_bound) if own_bounds else ()
-        rules[row.feature] = RepairRule(row.replacement, *bounds)
-    return rules
+    features, percents = list(rules), (tail_percent, 100 - tail_percent)
+    tails = approximate_quantiles(feature_cells(table, features), features, percents)
+    widened = dict(rules)
+    for row in tails.where("n > 0").collect():
+        rule = widened[row.feature]
+        bounds = min(rule.lower, row.amount), max(rule.upper, row.amount)
+        widened[row.feature] = RepairRule(rule.replacement, *bounds)
+    return widened
 
 
 def clean(table: DataFrame, rules: Rules | None = None, accuracy: int | None = None) -> DataFrame:

@@ -6,15 +6,15 @@ with the greatest (modified_at, update_id). A document that is no JSON object co
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from pantrylens.catalogue import KEY, NUTRIENT_SUFFIX
-from pantrylens.functions.numbers import amount, doubles, has_amount
+from pantrylens.functions.numbers import amount, has_amount
 from pantrylens.functions.sql import quoted, with_computed
 from pantrylens.functions.strict_json import kind_of, parse_fields, parse_object
-from pantrylens.operators.cleaning import Rules, cast_numeric, clean, replace_outliers
+from pantrylens.operators.cleaning import Rules, cast_numeric, drop_empty_rows, repaired_vector
 from pantrylens.operators.merging import newest_per_key, upsert
 
 VERSION_ORDER = ("modified_at", "update_id")
@@ -68,17 +68,18 @@ def decode_versions(
     `malformed`. Only malformed versions keep their `doc`.
     """
     stated = _stated_text(versions, rules)
-    cleaned = replace_outliers(stated.withColumn("usable", has_amount(stated, list(rules))), rules)
-    features = F.when(F.col("usable"), doubles(cleaned, inputs or list(rules)))
-    return cleaned.select(*VERSION_COLUMNS, features.alias("features"), "malformed", "doc")
+    vector = repaired_vector(stated, rules, inputs or list(rules))
+    features = F.when(has_amount(stated, list(rules)), vector)
+    return stated.select(*VERSION_COLUMNS, features.alias("features"), "malformed", "doc")
 
 
 def usable_versions(
     versions: DataFrame, rules: Rules, inputs: Sequence[str] | None = None
 ) -> DataFrame:
     """The versions to which `decode_versions` gives features, with those features."""
-    cleaned = clean(_stated_text(versions, rules), rules)
-    return cleaned.select(*VERSION_COLUMNS, doubles(cleaned, inputs or list(rules)).alias("features"))
+    usable = drop_empty_rows(_stated_text(versions, rules), list(rules))
+    features = repaired_vector(usable, rules, inputs or list(rules))
+    return usable.select(*VERSION_COLUMNS, features.alias("features"))
 
 
 def check_versions(versions: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def faulty_lines(
     """The rows whose `line` the lenient reader would skip, pad, cut or partly leave unusable.
 
     Adds `problem` ('blank', 'short', 'long' or 'bad_number', the first that applies), `n_fields`
-    and `n_bad_numbers`. `lines` must not hold the headers.
+    and `n_bad_numbers`. A header counts as faulty, since its names are no numbers.
     """
     line = F.col("line")
     unquoted = F.regexp_replace(line, QUOTED_FIELD, "")

@@ -37,7 +37,8 @@ def decode_fetches(fetches: DataFrame, inputs: Sequence[str]) -> DataFrame:
     )
     is_record = F.col("position").isNotNull()
     first_gap = F.array_position(F.transform("amounts", F.isnull), True).cast("int") - 1
-    checked = records.withColumn("bad_input", F.when(is_record, lookup(inputs, first_gap, "string")))
+    bad_input = F.when(is_record, lookup(inputs, first_gap, "string"))
+    checked = records.withColumn("bad_input", bad_input)
     is_complete = F.col("bad_input").isNull()
     reason = (
         F.when(~is_record, F.col("fault"))

@@ -71,6 +71,24 @@ def category_purity(raw: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def barcode_conflicts(raw: DataFrame, labels: DataFrame) -> DataFrame:
+    """The barcodes whose entries are stored under different labels, although they are one product.
+
+    One row (code, n_products, n_clusters, top_cluster, agreement) each, where `agreement` is the
+    share of the most frequent cluster, the lowest on ties.
+    """
+    codes = raw.select(KEY, "code").where("code IS NOT NULL")
+    counts = codes.join(labels, KEY).groupBy("code", "cluster").count()
+    count, total = F.col("count"), F.sum("count")
+    by_code = counts.groupBy("code").agg(
+        total.alias("n_products"),
+        F.count("*").alias("n_clusters"),
+        F.min_by("cluster", F.struct(-count, "cluster")).alias("top_cluster"),
+        (F.max(count) / total).alias("agreement"),
+    )
+    return by_code.where("n_clusters > 1")
+
+
 def top_ingredient_words(raw: DataFrame, labels: DataFrame, n: int = TOP_WORDS) -> DataFrame:
     """The `n` most frequent ingredient words per cluster, as rows (cluster, rank, word, count)."""
     texts = raw.select(KEY, "ingredients_text").where("ingredients_text IS NOT NULL")

@@ -4,7 +4,7 @@ Every result is a value of its column, never an interpolation. The lower median
 ceil(n/2)-th smallest. Nulls and NaN are not values.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +18,9 @@ from pantrylens.operators.cells import aggregate_cells
 SKETCH_ACCURACY = 2000
 TAIL_AND_QUARTILE_PERCENTS = (1, 25, 50, 75, 99)
 
+# One task merges all sketches of a feature, so a huge input is read by no more tasks than this.
+MAX_SKETCHING_TASKS = 16_384
+
 # Resolution of the first histogram, per doubling of the value, and of each later one.
 BUCKETS_PER_OCTAVE = 1024
 BUCKETS_PER_ZOOM = 65_536
@@ -50,19 +53,24 @@ class _Bracket(NamedTuple):
         return self.high if self.rank == self.size else None
 
 
-def exact_medians(cells: DataFrame, features: Sequence[str]) -> dict[str, Median]:
+def exact_medians(
+    cells_of: Callable[[Sequence[str]], DataFrame], features: Sequence[str]
+) -> dict[str, Median]:
     """The exact lower median of each feature, without sorting any column.
 
     One pass builds a histogram per feature and finds the bucket with the middle rank. Amounts
     have few digits, so that bucket usually holds a single value. Otherwise further passes, three
     at most, zoom into it. Histograms have a fixed maximum size and are combined within each task,
-    so neither many rows nor one very common value make the shuffle grow.
+    so neither many rows nor one very common value overload a task.
+
+    `cells_of` gives the cells of some features. Later passes ask it only for the undecided ones,
+    so that other columns are not read, and never look at zeros.
     """
-    cells = cells.where("value IS NOT NULL AND NOT isnan(value)")
+    cells = cells_of(features).where("value IS NOT NULL AND NOT isnan(value)")
     brackets = _find_brackets(cells, features, _magnitude_bucket(F.col("value")))
     counts = {name: bracket.searched for name, bracket in brackets.items()}
     while wide := {name: bracket for name, bracket in brackets.items() if bracket.value is None}:
-        brackets |= _zoom(cells, features, wide)
+        brackets |= _zoom(cells_of(list(wide)), wide)
     return {
         name: Median(counts[name], brackets[name].value) if name in counts else Median(0, None)
         for name in features
@@ -90,6 +98,7 @@ def approximate_medians(
     )
     sketched = (
         cells.where("value != 0 OR position = 0")
+        .coalesce(MAX_SKETCHING_TASKS)
         .groupBy(*by, "position")
         .agg(F.count("*").alias("seen"), sketch.alias("sketch"))
     )
@@ -121,7 +130,7 @@ def approximate_quantiles(
     """Rows (feature, percent, n, amount) over the finite values of each feature."""
     fractions = [percent / 100 for percent in percents]
     sketched = aggregate_cells(
-        cells.where(is_finite(F.col("value"))),
+        cells.where(is_finite(F.col("value"))).coalesce(MAX_SKETCHING_TASKS),
         features,
         F.count("value").alias("n"),
         F.percentile_approx("value", fractions, accuracy).alias("amounts"),
@@ -136,19 +145,14 @@ def _magnitude_bucket(value: Column) -> Column:
     return F.when(value == 0, 0).otherwise(F.floor(F.signum(value) * octave * BUCKETS_PER_OCTAVE))
 
 
-def _zoom(
-    cells: DataFrame, features: Sequence[str], brackets: Mapping[str, _Bracket]
-) -> dict[str, _Bracket]:
+def _zoom(cells: DataFrame, brackets: Mapping[str, _Bracket]) -> dict[str, _Bracket]:
     """Narrow each bracket with a histogram of only the values inside it."""
-
-    def of_bracket(field: str, sql_type: str) -> Column:
-        values = (getattr(brackets.get(name), field, None) for name in features)
-        return lookup(values, "position", sql_type)
-
-    value, low, high = F.col("value"), of_bracket("low", "double"), of_bracket("high", "double")
+    low = lookup((bracket.low for bracket in brackets.values()), "position", "double")
+    high = lookup((bracket.high for bracket in brackets.values()), "position", "double")
+    rank = lookup((bracket.rank for bracket in brackets.values()), "position", "bigint")
+    value = F.col("value")
     bucket = F.floor((value - low) / (high - low) * BUCKETS_PER_ZOOM)
-    inside = cells.where(value.between(low, high))
-    return _find_brackets(inside, features, bucket, of_bracket("rank", "bigint"))
+    return _find_brackets(cells.where(value.between(low, high)), list(brackets), bucket, rank)
 
 
 def _find_brackets(

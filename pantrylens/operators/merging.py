@@ -36,14 +36,19 @@ def sum_per_key(rows: DataFrame, keys: Sequence[str], summed: Sequence[str]) ->
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in summed))
 
 
-def upsert(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Replace whole rows by key and insert new keys. `changes` holds each key at most once.
+def without_keys(table: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not among those of `others`.
 
-    The changed keys are measured first. If they are few, they are sent to every executor and the
-    table is not shuffled at all. Otherwise both sides are shuffled by key.
+    Those keys are measured first. If they are few, they are sent to every executor and the table
+    is not shuffled at all. Otherwise both sides are shuffled by key.
     """
-    keys = changes.select(key)
+    keys = others.select(key)
     key_bytes = F.octet_length(F.col(key).cast("string")) + BYTES_PER_ENTRY
     if (keys.agg(F.sum(key_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         keys = F.broadcast(keys)
-    return table.join(keys, key, "left_anti").unionByName(changes)
+    return table.join(keys, key, "left_anti")
+
+
+def upsert(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Replace whole rows by key and insert new keys. `changes` holds each key at most once."""
+    return without_keys(table, changes, key).unionByName(changes)

@@ -1,10 +1,12 @@
 """Operators that depend on the order of all rows, without sending them through one task."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from pantrylens.sources.tables import small_table
 from pantrylens.sources.workspace import materialize
 
 CHUNK = "_chunk"
@@ -12,16 +14,15 @@ SERIAL = "_serial"
 
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 0 in the given order.
-
-    Only one summary row per chunk goes through a single task, to find where each chunk starts.
-    """
+    """Number all rows from 0 in the given order, by adding up the sizes of the earlier chunks."""
     chunks = _sorted_chunks(rows, order)
-    sizes = chunks.groupBy(CHUNK).agg(F.count("*").alias("size"), F.min(SERIAL).alias("first"))
-    start = F.sum("size").over(Window.orderBy(CHUNK)) - F.col("size")
-    shifts = sizes.select(CHUNK, (start - F.col("first")).alias("_shift"))
+    shifts, start = [], 0
+    for chunk, size, first_serial in _per_chunk(chunks, F.count("*"), F.min(SERIAL)):
+        shifts.append((chunk, start - first_serial))
+        start += size
+    shifts = small_table(rows.sparkSession, shifts, f"{CHUNK} int, _shift bigint")
     number = F.col(SERIAL) + F.col("_shift")
-    return chunks.join(shifts, CHUNK).select(*rows.columns, number.alias(name))
+    return chunks.join(F.broadcast(shifts), CHUNK).select(*rows.columns, number.alias(name))
 
 
 def with_previous(
@@ -33,11 +34,15 @@ def with_previous(
     and only its first row needs the last value of the chunk before.
     """
     chunks = _sorted_chunks(rows, [key, *order])
-    ends = chunks.groupBy(CHUNK).agg(F.max_by(F.struct(key, value), SERIAL).alias("end"))
-    before = F.lag("end").over(Window.orderBy(CHUNK))
-    carried = ends.select(CHUNK, before[key].alias(key), before[value].alias("_carried"))
+    ends = _per_chunk(chunks, F.max_by(F.struct(key, value), SERIAL))
+    types = dict(rows.dtypes)
+    carried = small_table(
+        rows.sparkSession,
+        [(chunk, *end) for (_, end), (chunk, _) in pairwise(ends)],
+        f"{CHUNK} int, {key} {types[key]}, _carried {types[value]}",
+    )
     within_chunk = F.lag(value).over(Window.partitionBy(CHUNK, key).orderBy(SERIAL))
-    return chunks.join(carried, [CHUNK, key], "left").select(
+    return chunks.join(F.broadcast(carried), [CHUNK, key], "left").select(
         *rows.columns, F.coalesce(within_chunk, "_carried").alias(name)
     )
 
@@ -64,3 +69,8 @@ def _sorted_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     tags = {CHUNK: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()}
     return materialize(in_order.withColumns(tags), "sorted")
+
+
+def _per_chunk(chunks: DataFrame, *aggregates: Column) -> list[Row]:
+    """A summary row per chunk, in order. There are no more of them than shuffle partitions."""
+    return sorted(chunks.groupBy(CHUNK).agg(*aggregates).collect())

@@ -17,7 +17,7 @@ POST_ORDER = ("received_at", "post_id", "position")
 
 
 def decode_posts(posts: DataFrame) -> DataFrame:
-    """Decode and judge each row (post_id, received_at, body).
+    """Decode and check each row (post_id, received_at, body).
 
     Gives `status` ('accepted', 'bad_element' or 'not_array'), `n_elements`, `n_bad`, `first_bad`
     and the decoded `predictions`. The `body` is kept only for refused posts.

@@ -1,6 +1,7 @@
 """Descriptions of a table and of what cleaning does to it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ def cleaning_shape(raw: DataFrame) -> DataFrame:
             F.lit(text_columns).alias("n_text_columns"),
         )
 
-    counts = raw.agg(F.count("*").alias("read"), F.count_if(has_amount(raw, features)).alias("kept"))
+    is_kept = has_amount(raw, features)
+    counts = raw.agg(F.count("*").alias("read"), F.count_if(is_kept).alias("kept"))
     stages = F.array(
         stage("raw", raw, "read"),
         stage("selected", selected, "read"),
@@ -61,9 +63,10 @@ def describe_repair(raw: DataFrame, rules: Rules) -> DataFrame:
     """`describe` at the stages 'filled' and 'repaired', both from one pass over the table."""
     features = list(rules)
     _, repaired = cell_repair(rules)
-    cells = filled_cells(raw, features).withColumns({"filled": F.col("value"), "repaired": repaired})
+    stages = {"filled": F.col("value"), "repaired": repaired}
+    cells = filled_cells(raw, features).withColumns(stages)
     aggregates, rows = [], []
-    for stage in ("filled", "repaired"):
+    for stage in stages:
         summary = _summary(F.col(stage))
         aggregates += [figure.alias(f"{stage}_{name}") for name, figure in summary.items()]
         figures = [F.col(f"{stage}_{name}").alias(name) for name in summary]
@@ -78,15 +81,9 @@ def fill_effect(raw: DataFrame) -> DataFrame:
     column, then over the amounts that were stated.
     """
     features = nutrient_columns(raw.columns)
-    stated = {name: f"stated {name}" for name in features}
-    # Each cell counts for its filled column and, further along, for its column of stated amounts.
-    twice = F.array(
-        F.struct("position", "value"),
-        F.expr(f"struct(position + {len(features)} AS position, stated AS value)"),
-    )
-    cells = filled_cells(raw, features).select(F.inline(twice))
-    medians = exact_medians(cells, [*features, *stated.values()])
-    rows = [(name, *medians[name], *medians[stated[name]]) for name in features]
+    filled = exact_medians(partial(filled_cells, raw), features)
+    stated = exact_medians(partial(feature_cells, raw), features)
+    rows = [(name, *filled[name], *stated[name]) for name in features]
     columns = "feature string, n bigint, median double, n_stated bigint, stated_median double"
     return small_table(raw.sparkSession, rows, columns)
 

@@ -10,6 +10,7 @@ from pantrylens.operators.ordering import with_row_number
 
 SLICE_INDEX = "slice_index"
 RECORDS_PER_PAGE = 250
+RECORDS_PER_TASK = 500_000
 LABELS_PER_PAYLOAD = 1000
 
 
@@ -25,6 +26,19 @@ def assign_slices(table: DataFrame, slices: int = SLICE_COUNT, key: str = KEY) -
     return table.select("*", slice_index(key, slices))
 
 
+def slice_sizes(table: DataFrame, slices: int = SLICE_COUNT, key: str = KEY) -> DataFrame:
+    """One row (slice_index, n_products, json_bytes) per slice that would hold any rows.
+
+    `json_bytes` is the length of the slice as a single JSON array.
+    """
+    records = table.select(key, F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
+    return (
+        assign_slices(records, slices, key)
+        .groupBy(SLICE_INDEX)
+        .agg(F.count("*").alias("n_products"), F.expr("sum(bytes + 1) + 1").alias("json_bytes"))
+    )
+
+
 def slice_pages(
     table: DataFrame,
     max_rows: int,
@@ -40,8 +54,10 @@ def slice_pages(
     pages_per_slice = max(1, math.ceil(max_rows / (slices * page_size)))
     page = F.pmod(F.xxhash64(key), F.lit(slices * pages_per_slice))
     records = table.select(slice_index(key, slices), page.alias("page"), F.struct("*").alias("row"))
+    # The shuffled rows are far smaller than their JSON, so Spark would choose too few tasks.
+    tasks = max(table.sparkSession.sparkContext.defaultParallelism, max_rows // RECORDS_PER_TASK)
     return (
-        records.repartition(SLICE_INDEX, "page")
+        records.repartition(tasks, SLICE_INDEX, "page")
         .groupBy(SLICE_INDEX, "page")
         .agg(F.collect_list("row").alias("records"))
         .drop("page")

@@ -11,8 +11,8 @@ from pantrylens.operators.documents import (
 from pantrylens.operators.exports import faulty_lines, with_new_ids
 from pantrylens.operators.schemas import with_inferred_types
 from pantrylens.plans.reporting import Report, report
-from pantrylens.sources.collections import open_collection, read_collection
-from pantrylens.sources.delimited import read_tsv
+from pantrylens.sources.collections import is_parquet, open_collection, read_collection
+from pantrylens.sources.delimited import find_lines, read_tsv
 from pantrylens.sources.store import StoredTable, open_quarantine
 from pantrylens.sources.tables import DOCUMENT_FEED, read_feed, spread
 from pantrylens.sources.workspace import materialize
@@ -41,15 +41,19 @@ def ingest_export(
     return report("ingest", rows_read=target.replace(rows))
 
 
-def quarantine_faulty_lines(spark: SparkSession, lines: str, quarantine: str) -> Report:
+def audit_export(spark: SparkSession, export: str, quarantine: str) -> Report:
     """Set aside the export lines that ingestion would skip, pad, cut or partly leave unusable.
 
     Args:
-        lines: Archived exports, as Parquet rows (line_id, file_name, line_no, line).
+        export: Tab-separated files, or a .parquet table of their rows (file_name, line_no, line).
         quarantine: The table that receives the faulty lines, with their text and their problem.
     """
-    rows = spread(spark.read.parquet(lines).where("line_no != 0"))
-    return report("audit", faulty_lines=StoredTable(spark, quarantine).replace(faulty_lines(rows)))
+    if is_parquet(export):
+        faulty = faulty_lines(spread(spark.read.parquet(export)))
+    else:
+        faulty = find_lines(spark, export, faulty_lines)
+    found = StoredTable(spark, quarantine).replace(faulty.where("line_no != 0"))
+    return report("audit", faulty_lines=found)
 
 
 def apply_updates(

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pantrylens.catalogue import SLICE_COUNT
-from pantrylens.operators.cleaning import clean, select_by_suffix, supplied_rules
+from pantrylens.catalogue import SLICE_COUNT, nutrient_columns
+from pantrylens.operators.cleaning import clean, median_rules, select_by_suffix, widened_rules
 from pantrylens.plans.reporting import Report, report
 from pantrylens.sources.collections import read_collection
 from pantrylens.sources.delimited import write_tsv
 from pantrylens.sources.mart import Mart
+from pantrylens.sources.rules import read_rules, write_rules
 from pantrylens.sources.store import StoredTable
 
 
@@ -57,12 +58,24 @@ def write_training_files(
         rules: A table of bounds and replacements per nutrient, to use instead of medians.
     """
     cleaned = _cleaned(read_collection(spark, collection), rules)
-    write_tsv(cleaned, training_files)
-    return report("training files", features=len(cleaned.columns) - 1)
+    return report("training files", rows_kept=write_tsv(cleaned, training_files))
+
+
+def freeze_rules(spark: SparkSession, collection: str, rules: str, widen: bool = False) -> Report:
+    """Store the collection's medians as rules, so that streams can clean as the batch jobs do.
+
+    Args:
+        collection: The raw products.
+        rules: The folder of the rules table. An earlier table is replaced.
+        widen: Stretch each nutrient's range from its 1st to its 99th percentile, where needed.
+    """
+    raw = read_collection(spark, collection)
+    found = median_rules(raw, nutrient_columns(raw.columns))
+    if widen:
+        found = widened_rules(raw, found)
+    return report("rules", nutrients=write_rules(spark, found, rules))
 
 
 def _cleaned(raw: DataFrame, rules: str | None) -> DataFrame:
-    if rules is None:
-        return clean(select_by_suffix(raw))
-    settings = raw.sparkSession.read.parquet(rules)
-    return clean(select_by_suffix(raw), supplied_rules(settings, own_bounds=True))
+    supplied = read_rules(raw.sparkSession, rules, own_bounds=True) if rules else None
+    return clean(select_by_suffix(raw), supplied)

@@ -8,7 +8,7 @@ from pantrylens.operators.slicing import LABELS_PER_PAYLOAD, label_payloads
 from pantrylens.plans.reporting import Report, report
 from pantrylens.sources.labels import LabelStore, label_writes, read_labels
 from pantrylens.sources.store import open_quarantine
-from pantrylens.sources.tables import POST_FEED, read_feed
+from pantrylens.sources.tables import POST_FEED, read_feed, write_counted
 from pantrylens.sources.workspace import cached
 
 PAYLOAD_RECORD = "payload_no bigint, labels array<struct<_id: string, cluster: int>>"
@@ -52,8 +52,8 @@ def export_payloads(
         payloads: A folder that does not exist yet.
         size: The number of labels in every payload but the last.
     """
-    label_payloads(read_labels(spark, store), size).write.json(payloads)
-    return report("export", labels_per_payload=size)
+    numbered = label_payloads(read_labels(spark, store), size)
+    return report("export", payloads=write_counted(numbered, lambda writer: writer.json(payloads)))
 
 
 def read_payloads(spark: SparkSession, payloads: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pantrylens.clustering.model import ClusterModel
 from pantrylens.clustering.scoring import cluster_of, label, predict
 from pantrylens.operators.cleaning import clean, select_by_suffix
 from pantrylens.operators.fetches import FETCH_COLUMNS, decode_fetches
+from pantrylens.operators.merging import without_keys
 from pantrylens.plans.reporting import Report, report
 from pantrylens.sources.collections import is_database, open_collection, read_collection
 from pantrylens.sources.delimited import read_feature_tsv
@@ -118,7 +119,7 @@ def score_fetches(
     done = StoredTable(spark, labels.folder.child(f"{SCORED_FETCHES}/{scorer.digest}"))
     pending = read_feed(spark, fetches, SLICE_FEED)
     if done.exists():
-        pending = pending.join(done.read(), "payload_id", "left_anti")
+        pending = without_keys(pending, done.read(), "payload_id")
     with cached(scored_records(pending, scorer)) as scored:
         refused = open_quarantine(spark, quarantine, RECORD_KEYS).append(refused_records(scored))
         labels.upsert(fetched_writes(scored))

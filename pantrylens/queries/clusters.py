@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pantrylens.catalogue import ROW_KEY, feature_columns
+from pantrylens.catalogue import KEY, ROW_KEY, feature_columns, nutrient_columns
 from pantrylens.clustering import comparison, evaluation, reports, scoring
+from pantrylens.operators.cleaning import median_rules
 from pantrylens.queries.dataset import Dataset
+from pantrylens.sources.rules import read_rules
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,22 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.feature_drift(data.clean_products(), data.models["current"].scaler)
 
 
+def cleaning_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How products would change cluster if each nutrient were cleaned by its own rule."""
+    data = Dataset(spark, data_dir)
+    raw = data.table("products_raw")
+    present = median_rules(raw, nutrient_columns(raw.columns))
+    proposed = read_rules(spark, data.location("nutrient_rules"), own_bounds=True)
+    return comparison.rule_impact(raw, data.models["current"], present, proposed)
+
+
+def stale_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored labels compare with those that the current model would give today."""
+    data = Dataset(spark, data_dir)
+    fresh = scoring.label(data.clean_products(), data.models["current"], KEY)
+    return comparison.staleness(data.table("products_clusters"), fresh)
+
+
 def assign_with_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's two nearest clusters, which shows how firm its label is."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,6 @@
 """DuckDB statements for the queries in `clusters`."""
 
-from pantrylens.queries.shared_sql import CLEANED, MODELS, TRAINING, labelled
+from pantrylens.queries.shared_sql import CLEANED, CLEANED_BY_RULES, MODELS, TRAINING, labelled
 
 _CATALOGUE = f"{CLEANED}, {labelled('cleaned', '_id')}"
 _BY_CURRENT = f"{TRAINING}, {labelled('training', 'row_id')}"
@@ -73,6 +73,27 @@ SELECT feature, present.mean, present.std,
 FROM scalers LEFT JOIN present USING (feature) WHERE model_name = 'current'
 """
 
+CLEANING_RULE_IMPACT = f"""
+WITH {CLEANED}, {CLEANED_BY_RULES},
+both_ways AS (
+    SELECT *, false AS by_rules FROM cleaned UNION ALL SELECT *, true FROM cleaned_by_rules
+),
+{labelled("both_ways", "_id, by_rules")}
+SELECT a.cluster AS present_cluster, b.cluster AS proposed_cluster, count(*) AS n_rows,
+       n_rows / sum(n_rows) OVER (PARTITION BY present_cluster) AS share
+FROM labelled AS a JOIN labelled AS b USING (_id)
+WHERE b.by_rules AND NOT a.by_rules
+GROUP BY present_cluster, proposed_cluster
+"""
+
+STALE_LABEL_AUDIT = f"""
+WITH {_CATALOGUE}
+SELECT stored.cluster AS stored_cluster, labelled.cluster AS model_cluster, count(*) AS n_rows,
+       n_rows / sum(n_rows) OVER (PARTITION BY stored_cluster) AS share
+FROM products_clusters AS stored JOIN labelled USING (_id)
+GROUP BY stored_cluster, model_cluster
+"""
+
 ASSIGN_WITH_MARGINS = f"""
 WITH {_BY_CURRENT}
 SELECT row_id, labelled.cluster, labelled.sq_distance,

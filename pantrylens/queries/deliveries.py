@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.catalogue import KEY
 from pantrylens.operators import fetches, posts
-from pantrylens.operators.slicing import SLICE_INDEX
+from pantrylens.operators.slicing import SLICE_INDEX, slice_sizes
 from pantrylens.plans import mart, predictions
 from pantrylens.queries.dataset import Dataset
 from pantrylens.sources.labels import read_labels
@@ -29,6 +29,11 @@ def publish_mart_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def slice_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many products and bytes each slice would hold, for choosing the number of slices."""
+    return slice_sizes(Dataset(spark, data_dir).clean_products())
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact model's input vector for every fetched record, or the input that spoils it."""
     data = Dataset(spark, data_dir)

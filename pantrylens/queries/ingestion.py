@@ -42,9 +42,9 @@ def export_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the export lines that are blank, short, long or hold bad numbers, and list them."""
+    """Quarantine and list the export lines that are blank, short, long or hold bad numbers."""
     data = Dataset(spark, data_dir)
-    ingest.quarantine_faulty_lines(spark, data.location("export_lines"), data.output("quarantine"))
+    ingest.audit_export(spark, data.location("export_lines"), data.output("quarantine"))
     return read_collection(spark, data.output("quarantine")).select(
         "line_id", "file_name", "line_no", "problem", "n_fields", "n_bad_numbers"
     )

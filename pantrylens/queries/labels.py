@@ -1,4 +1,4 @@
-"""Queries that score products into the label store, and that judge the stored labels."""
+"""Queries that score products into the label store, and that assess the stored labels."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from pantrylens.sources.labels import CATALOGUE_SOURCE, LabelStore, read_labels
 def predict_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the training files with all its columns and the current model's `cluster`."""
     data = Dataset(spark, data_dir)
-    scoring.predict_files(spark, data.training_files(), data.model_folder(), data.output("labelled"))
-    return read_collection(spark, data.output("labelled"))
+    labelled = data.output("labelled")
+    scoring.predict_files(spark, data.training_files(), data.model_folder(), labelled)
+    return read_collection(spark, labelled)
 
 
 def score_slices_and_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,11 @@ def cluster_category_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_reports.category_purity(*_products_and_labels(spark, data_dir))
 
 
+def barcode_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Barcodes that were entered several times and ended up in different clusters."""
+    return label_reports.barcode_conflicts(*_products_and_labels(spark, data_dir))
+
+
 def cluster_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent ingredient words of each stored cluster."""
     return label_reports.top_ingredient_words(*_products_and_labels(spark, data_dir))

@@ -86,6 +86,16 @@ SELECT cluster, CAST(sum(n) AS BIGINT) AS n_products, count(*) AS n_categories,
 FROM counts GROUP BY cluster
 """
 
+BARCODE_LABEL_CONFLICTS = """
+SELECT code, CAST(sum(n) AS BIGINT) AS n_products, count(*) AS n_clusters,
+       first(cluster ORDER BY n DESC, cluster) AS top_cluster, max(n) / sum(n) AS agreement
+FROM (
+    SELECT code, cluster, count(*) AS n
+    FROM products_raw JOIN products_clusters USING (_id) WHERE code IS NOT NULL GROUP BY ALL
+)
+GROUP BY code HAVING n_clusters > 1
+"""
+
 CLUSTER_TOP_WORDS = f"""
 WITH counts AS (
     SELECT cluster, word, count(*) AS count

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.catalogue import KEY, feature_columns, nutrient_columns
 from pantrylens.clustering.features import correlations
-from pantrylens.operators import cleaning, medians, profiling
+from pantrylens.operators import cleaning, consistency, medians, profiling
 from pantrylens.operators.cells import feature_cells
 from pantrylens.operators.ordering import preview
+from pantrylens.plans.mart import freeze_rules
 from pantrylens.queries.dataset import Dataset
+from pantrylens.sources.collections import read_collection
+from pantrylens.sources.rules import read_rules
 
 PREVIEW_ROWS = 5
 PREVIEW_COLUMNS = (
@@ -40,10 +43,17 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_products_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """`clean_products`, with each nutrient's own bounds and replacement from the rules table."""
     data = Dataset(spark, data_dir)
-    rules = cleaning.supplied_rules(data.table("nutrient_rules"), own_bounds=True)
+    rules = read_rules(spark, data.location("nutrient_rules"), own_bounds=True)
     return cleaning.clean(cleaning.select_by_suffix(data.table("products_raw")), rules)
 
 
+def suggest_nutrient_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning rules from the catalogue itself: its medians, and ranges that fit its amounts."""
+    data = Dataset(spark, data_dir)
+    freeze_rules(spark, data.location("products_raw"), data.output("rules"), widen=True)
+    return read_collection(spark, data.output("rules"))
+
+
 def describe_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and range of every nutrient, before and after outlier replacement."""
     raw, nutrients = _raw_and_nutrients(spark, data_dir)
@@ -83,6 +93,11 @@ def nutrient_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.nutrient_quality(Dataset(spark, data_dir).table("products_raw"))
 
 
+def nutrient_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose amounts contradict each other, such as more sugars than carbohydrates."""
+    return consistency.contradictions(Dataset(spark, data_dir).table("products_raw"))
+
+
 def brand_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products of each brand the cleaning drops or repairs."""
     return profiling.brand_quality(Dataset(spark, data_dir).table("products_raw"))

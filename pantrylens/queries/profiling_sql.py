@@ -1,7 +1,7 @@
 """DuckDB statements for the queries in `profiling`."""
 
 from pantrylens.catalogue import NUTRIENTS
-from pantrylens.queries.shared_sql import CLEANED, RAW_CELLS, TRAINING
+from pantrylens.queries.shared_sql import CLEANED, CLEANED_BY_RULES, RAW_CELLS, TRAINING
 
 _NUTRIENT_NAMES = ", ".join(f"'{name}'" for name in NUTRIENTS)
 
@@ -34,14 +34,8 @@ SELECT * FROM cleaned PIVOT (max(value) FOR feature IN ({_NUTRIENT_NAMES}))
 """
 
 CLEAN_PRODUCTS_BY_RULES = f"""
-WITH {CLEANED},
-repaired AS (
-    SELECT _id, feature,
-           CASE WHEN value BETWEEN lower_bound AND upper_bound THEN value ELSE replacement END
-               AS value
-    FROM filled JOIN nutrient_rules USING (feature)
-)
-SELECT * FROM repaired PIVOT (max(value) FOR feature IN ({_NUTRIENT_NAMES}))
+WITH {CLEANED}, {CLEANED_BY_RULES}
+SELECT * FROM cleaned_by_rules PIVOT (max(value) FOR feature IN ({_NUTRIENT_NAMES}))
 """
 
 DESCRIBE_NUTRIENTS = f"""
@@ -86,6 +80,29 @@ SELECT feature,
 FROM raw_cells GROUP BY feature
 """
 
+NUTRIENT_CONSISTENCY_AUDIT = """
+WITH numbers AS (SELECT _id, TRY_CAST(COLUMNS('(.*)_100g$') AS DOUBLE) AS '\\1' FROM products_raw),
+finite AS (
+    SELECT _id, CASE WHEN isfinite(COLUMNS(* EXCLUDE _id)) THEN COLUMNS(* EXCLUDE _id) END
+    FROM numbers
+),
+compared(_id, check_name, parts, whole) AS (
+    SELECT _id, 'sugars_in_carbohydrates', ifnull(sugars, 0) + ifnull(starch, 0), carbohydrates
+    FROM finite
+    UNION ALL
+    SELECT _id, 'added_in_sugars', ifnull(added_sugars, 0), sugars FROM finite
+    UNION ALL
+    SELECT _id, 'saturated_in_fat', ifnull(saturated_fat, 0) + ifnull(trans_fat, 0), fat FROM finite
+    UNION ALL
+    SELECT _id, 'sodium_in_salt', ifnull(sodium, 0), salt FROM finite
+    UNION ALL
+    SELECT _id, 'all_in_100_grams',
+           ifnull(fat, 0) + ifnull(carbohydrates, 0) + ifnull(proteins, 0) + ifnull(salt, 0), 100
+    FROM finite
+)
+SELECT * FROM compared WHERE parts > whole + 1
+"""
+
 BRAND_QUALITY_REPORT = f"""
 WITH {RAW_CELLS},
 flags AS (

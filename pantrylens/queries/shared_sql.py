@@ -5,7 +5,8 @@ no regard for scale.
 """
 
 WHITE_SPACE = r"[ \t\n\x0B\f\r]"
-NUMERIC_TEXT = rf"{WHITE_SPACE}*([+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)|NaN){WHITE_SPACE}*"
+DECIMAL = r"(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+NUMERIC_TEXT = f"{WHITE_SPACE}*([+-]?({DECIMAL}|Infinity)|NaN){WHITE_SPACE}*"
 JSON_NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
 # raw_cells(_id, feature, is_null, value): every nutrient cell of the raw catalogue.
@@ -36,6 +37,16 @@ cleaned AS (
 )
 """
 
+# cleaned_by_rules(_id, feature, value): `filled`, repaired by each nutrient's own rule.
+CLEANED_BY_RULES = """
+cleaned_by_rules AS (
+    SELECT _id, feature,
+           CASE WHEN value BETWEEN lower_bound AND upper_bound THEN value ELSE replacement END
+               AS value
+    FROM filled JOIN nutrient_rules USING (feature)
+)
+"""
+
 # training(row_id, feature, value): the cells of the training table.
 TRAINING = """
 training AS (

@@ -10,6 +10,7 @@ from pantrylens.queries.dataset import Dataset
 from pantrylens.sources.collections import read_collection
 from pantrylens.sources.labels import LabelStore
 from pantrylens.streaming import centres, exports, labels, retraining, statistics
+from pantrylens.streaming.runner import Pace
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +116,8 @@ def stream_update_centres(spark: SparkSession, data_dir: str) -> DataFrame:
         model,
         data.output("history"),
         data.output("checkpoint"),
+        # The table's files are in no order of time, so they all have to be in one batch.
+        pace=Pace(max_bytes=None),
     ).awaitTermination()
     return (
         centres.latest_centres(spark, model, data.output("history"))

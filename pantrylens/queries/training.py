@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.catalogue import ROW_KEY, feature_columns
-from pantrylens.clustering import features, kmeans, labelling, scoring
+from pantrylens.clustering import features, kmeans, labelling, scoring, selection
 from pantrylens.clustering.reports import model_parameters
 from pantrylens.clustering.training_set import scaled_by
 from pantrylens.functions.sql import lookup
@@ -67,6 +67,12 @@ def select_model_by_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_collection(spark, trials).select(*CURVE_COLUMNS, "is_best")
 
 
+def cluster_count_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost of every k on rows that the fit has not seen, beside its cost on those it has."""
+    table = Dataset(spark, data_dir).table("processed_products")
+    return selection.holdout_costs(table, feature_columns(table.columns), ROW_KEY)
+
+
 def kmeans_best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five fits from different random starts, with the one marked whose model was saved."""
     data = Dataset(spark, data_dir)
@@ -111,7 +117,8 @@ def kmeans_sample_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_largest_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's labels, with its largest cluster divided into five subclusters."""
     data = Dataset(spark, data_dir)
-    return labelling.split_largest(data.table("processed_products"), data.models["current"], ROW_KEY)
+    table = data.table("processed_products")
+    return labelling.split_largest(table, data.models["current"], ROW_KEY)
 
 
 def cluster_catalogue_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

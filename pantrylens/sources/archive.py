@@ -3,8 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pantrylens.functions.sql import with_computed
+
 # A longer export is restored in volumes, so that no single task has to write all of it.
-LINES_PER_VOLUME = 250_000
+LINES_PER_VOLUME = 50_000
+
+# The bits of a monotonically increasing id that count the rows of a task.
+ROW_WITHIN_TASK = 2**33 - 1
 
 
 def restore_exports(
@@ -18,9 +23,9 @@ def restore_exports(
     numbered = lines.select(
         "file_name", F.expr(f"line_no div {lines_per_volume}").alias("volume"), "line_no", "line"
     )
-    later_volumes = numbered.where(F.col("line_no") >= lines_per_volume)
+    later_lines = numbered.where(F.col("line_no") >= lines_per_volume)
     headers = numbered.where("line_no = 0").drop("volume")
-    later_headers = later_volumes.select("file_name", "volume").distinct().join(headers, "file_name")
+    later_headers = later_lines.select("file_name", "volume").distinct().join(headers, "file_name")
     (
         numbered.unionByName(later_headers)
         .withColumn("export", F.concat(F.url_encode("file_name"), F.lit(".d")))
@@ -45,7 +50,12 @@ def export_name() -> Column:
 def restore_texts(files: DataFrame, folder: str) -> None:
     """Write the `content` of archived text files back as text, many contents to a file.
 
-    The writer ends each content with a line feed, so one that is there already is taken off.
+    The writer ends each content with a line feed, so one that is there already is taken off. The
+    reader drops a byte order mark at the start of a file, so one that lands there is doubled.
     """
-    content = F.col("content")
-    files.where(content != "").select(F.regexp_replace(content, r"\n\z", "")).write.text(folder)
+    texts = with_computed(
+        files.where("content != ''"), "text", F.regexp_replace("content", r"\n\z", "")
+    )
+    starts_file = F.monotonically_increasing_id().bitwiseAND(ROW_WITHIN_TASK) == 0
+    doubled = F.regexp_replace("text", r"\A\uFEFF", "$0$0")
+    texts.select(F.when(starts_file, doubled).otherwise(F.col("text"))).write.text(folder)

@@ -3,11 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.sources.delimited import read_feature_tsv
 from pantrylens.sources.store import StoredTable
+from pantrylens.sources.tables import write_counted
 
 MONGODB_SCHEMES = ("mongodb://", "mongodb+srv://")
 JSON_SUFFIXES = (".json", ".jsonl")
@@ -38,10 +38,9 @@ class ConnectorCollection:
         return self._write(rows, "append", {**self.options, **self.upsert_options})
 
     def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> int:
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.save(format=self.source_format, mode=mode, **options)
-        return written.get["rows"]
+        return write_counted(
+            rows, lambda writer: writer.save(format=self.source_format, mode=mode, **options)
+        )
 
 
 def is_database(location: str) -> bool:
@@ -49,6 +48,11 @@ def is_database(location: str) -> bool:
     return location.startswith(MONGODB_SCHEMES)
 
 
+def is_parquet(location: str) -> bool:
+    """Whether a location is named like a Parquet table."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def open_collection(spark: SparkSession, location: str) -> StoredTable | ConnectorCollection:
     """The writable collection at a folder or a connection string."""
     if is_database(location):
@@ -68,6 +72,6 @@ def read_collection(spark: SparkSession, location: str) -> DataFrame:
 
 def read_training_table(spark: SparkSession, location: str) -> DataFrame:
     """Read a stored table, or else Parquet if the name says so, or else tab-separated files."""
-    if location.rstrip("/").endswith(".parquet") or StoredTable(spark, location).exists():
+    if is_parquet(location) or StoredTable(spark, location).exists():
         return read_collection(spark, location)
     return read_feature_tsv(spark, location)

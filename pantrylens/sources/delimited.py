@@ -1,11 +1,13 @@
 """Tab-separated files with a header line, and plain text files."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from pantrylens.catalogue import feature_columns, require_columns
+from pantrylens.sources.tables import write_counted
 
 # Short lines are padded with nulls, extra fields are dropped, and blank lines give no row. A
 # backslash is ordinary text. A file whose header differs from the expected one is an error.
@@ -14,6 +16,7 @@ TSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "mode": "PERMISSIVE",
+    "maxColumns": "500000",
     "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -51,11 +54,34 @@ def read_feature_tsv(
     return read_tsv(spark, location, text_schema(columns, doubles=features))
 
 
-def write_tsv(table: DataFrame, folder: str) -> None:
-    """Write a table to a new folder, as files that each start with the header."""
-    table.write.options(**TSV_OPTIONS).csv(folder)
+def write_tsv(table: DataFrame, folder: str) -> int:
+    """Write a table to a new folder, as files that each start with the header. Returns the rows."""
+    return write_counted(table, lambda writer: writer.options(**TSV_OPTIONS).csv(folder))
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """One row, with the column `value`, per line of a text file or of all files below a folder."""
     return spark.read.text(location, recursiveFileLookup=True)
+
+
+def find_lines(
+    spark: SparkSession, location: str, pick: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows that `pick` keeps of the files' lines, with `file_name` and `line_no` from 0.
+
+    `pick` finds the text in `line` and must keep all columns. A large file is read in splits, so
+    the lines of each split are counted in a second pass to find the number it starts with.
+    """
+    lines = read_lines(spark, location).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+    )
+    splits = lines.groupBy("file_name", "split").agg(
+        F.count("*").alias("size"), F.min("line_no").alias("first")
+    )
+    start = F.sum("size").over(Window.partitionBy("file_name").orderBy("split")) - F.col("size")
+    shifts = splits.select("file_name", "split", (start - F.col("first")).alias("by"))
+    picked = pick(lines).join(shifts, ["file_name", "split"])
+    return picked.withColumn("line_no", F.col("line_no") + F.col("by")).drop("split", "by")

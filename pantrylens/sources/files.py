@@ -42,6 +42,8 @@ class Folder:
 
     def last_entry(self, name: str) -> str | None:
         """The entry of the folder `name` that sorts last, or None if there is none."""
+        if self.is_file():
+            return None
         literal = re.sub(GLOB_CHARACTERS, r"\\\g<0>", self.child(name))
         in_order = self._system.globStatus(self._new_path(f"{literal}/*"))
         return in_order[-1].getPath().getName() if in_order else None

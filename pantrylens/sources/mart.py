@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from pantrylens.catalogue import KEY, SLICE_COUNT
 from pantrylens.operators.slicing import SLICE_INDEX, slice_pages
@@ -42,9 +42,9 @@ class Snapshot:
 
     def fetch(self, slices: Sequence[int]) -> DataFrame:
         """The records of some slices, from their own files only. An unknown index has none."""
-        payloads = self.payloads().where(F.col(SLICE_INDEX).isin(list(slices)))
-        records = F.from_json("body", ArrayType(self.record), {"mode": "FAILFAST"})
-        return payloads.select(F.inline(records))
+        tagged = StructType(list(self.record)).add(SLICE_INDEX, IntegerType())
+        records = read_json_records(self.spark, self.location, tagged)
+        return records.where(F.col(SLICE_INDEX).isin(list(slices))).drop(SLICE_INDEX)
 
 
 class Mart(VersionedFolder):
@@ -88,6 +88,4 @@ def read_json_records(
 
     Each line is one array, or with `multiline` each file is. A malformed array is an error.
     """
-    return spark.read.json(
-        location, schema=schema, multiLine=multiline, mode="FAILFAST", recursiveFileLookup=True
-    )
+    return spark.read.json(location, schema=schema, multiLine=multiline, mode="FAILFAST")

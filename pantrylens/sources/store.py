@@ -14,11 +14,12 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pantrylens.sources.files import Folder
+from pantrylens.sources.tables import write_counted
 
 COMMITS = "_commits"
 DATA = "data"
@@ -121,10 +122,17 @@ class StoredTable(VersionedFolder):
         self._merge = merge
         self.is_keyed = merge is not None
 
+    def declare(self, schema: StructType) -> None:
+        """Make the table exist, without rows, unless it exists already."""
+        if not self.exists():
+            self.commit(Version(), [], schema)
+
     def read(self) -> DataFrame:
         """The rows of the latest version. Later commits do not change the returned table."""
         version = self.written_version()
         scans = self._scan(version, version.parts)
+        if not scans:
+            return self.spark.createDataFrame([], StructType.fromJson(version.schema))
         return scans[0] if len(scans) == 1 else self._combine(scans)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
@@ -179,9 +187,8 @@ class StoredTable(VersionedFolder):
         self, base: Version, kept: Sequence[Part], rows: DataFrame, batch: Batch | None = None
     ) -> Version:
         folder = self.new_part_folder()
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(self.folder.child(folder))
-        return self.commit(base, [*kept, Part(folder, written.get["rows"])], rows.schema, batch)
+        written = write_counted(rows, lambda writer: writer.parquet(self.folder.child(folder)))
+        return self.commit(base, [*kept, Part(folder, written)], rows.schema, batch)
 
 
 def open_quarantine(spark: SparkSession, location: str, keys: Sequence[str]) -> StoredTable:

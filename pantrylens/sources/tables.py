@@ -1,9 +1,10 @@
-"""Plain Parquet inputs, and tables made from results that have the size of a model."""
+"""Parquet feeds, counted writes, and tables of results that have the size of a model."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def write_counted(rows: DataFrame, write: Callable[[DataFrameWriter], None]) -> int:
+    """Write rows and return their number, which is counted on the way without another pass."""
+    written = Observation()
+    write(rows.observe(written, F.count("*").alias("rows")).write)
+    return written.get["rows"]
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], columns: str) -> DataFrame:
     """A table of values held in memory, such as fitted centres. `columns` is a DDL string."""
     schema = StructType.fromDDL(columns)

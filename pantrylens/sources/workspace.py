@@ -1,7 +1,6 @@
 """Room for intermediate results that must outlive the loss of an executor."""
 
 import posixpath
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -22,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pantrylens-"))
     return context.getCheckpointDir()

@@ -16,14 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pantrylens.clustering.geometry import cluster_sums
 from pantrylens.clustering.model import ClusterModel, Scaler
 from pantrylens.functions.vectors import collect_sums, vector_sums
-from pantrylens.operators.cleaning import supplied_rules
 from pantrylens.operators.documents import usable_versions
 from pantrylens.operators.merging import newest_per_key
 from pantrylens.sources.models import load_model
+from pantrylens.sources.rules import read_rules
 from pantrylens.sources.store import COMMIT_ORDER, Batch, StoredTable
-from pantrylens.sources.tables import DOCUMENT_FEED, small_table
+from pantrylens.sources.tables import small_table
 from pantrylens.sources.workspace import cached
-from pantrylens.streaming.runner import CATCH_UP, Pace, first_sightings, follow_feed, start_stream
+from pantrylens.streaming.runner import CATCH_UP, Pace, follow_new_versions, start_stream
 
 STARTING_WEIGHT = 100.0
 VERSIONS_PER_TASK = 50_000
@@ -121,14 +121,14 @@ def follow_centres(
         rows = [row for state in changed.values() for row in state.rows()]
         table.upsert(small_table(spark, rows, HISTORY_COLUMNS), batch)
 
-    new_versions = first_sightings(follow_feed(spark, documents, DOCUMENT_FEED, pace), ["update_id"])
-    usable = usable_versions(new_versions, supplied_rules(spark.read.parquet(rules)), start.inputs)
+    new_versions = follow_new_versions(spark, documents, pace)
+    usable = usable_versions(new_versions, read_rules(spark, rules), start.inputs)
     stream = usable.select(F.to_date("received_at").alias("day"), "features")
     return start_stream(stream, commit, checkpoint, pace)
 
 
 def _resume(history: StoredTable, start: ClusterModel, weight: float) -> _Day:
-    rows = history.read().orderBy(F.desc("day"), "cluster").take(start.k) if history.exists() else []
+    rows = history.exists() and history.read().orderBy(F.desc("day"), "cluster").take(start.k)
     if not rows:
         weights, counts = np.full(start.k, weight), np.zeros(start.k, np.int64)
         return _Day(date.min, start.centres, start.centres, weights, counts)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pantrylens.catalogue import EXPORT_COLUMNS
+from pantrylens.catalogue import EXPORT_COLUMNS, KEY
 from pantrylens.operators.exports import with_new_ids
 from pantrylens.sources.archive import export_name
 from pantrylens.sources.delimited import TSV_OPTIONS, read_tsv, text_schema
@@ -33,10 +33,11 @@ def follow_exports(
     columns = read_tsv(spark, header_file).columns if header_file else EXPORT_COLUMNS
     reader = spark.readStream.schema(text_schema(columns))
     lines = reader.options(**TSV_OPTIONS, **pace.source_options).csv(exports)
+    stream = lines.withColumn("file_name", export_name())
     target = StoredTable(spark, collection)
+    target.declare(text_schema([KEY, *stream.columns]))
 
     def commit(rows: DataFrame, batch: Batch) -> None:
         target.append(with_new_ids(rows, load_number=target.version().number + 1), batch)
 
-    stream = lines.withColumn("file_name", export_name())
     return start_stream(stream, commit, checkpoint, pace, cache=False)

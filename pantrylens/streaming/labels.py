@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pantrylens.clustering.scoring import cluster_of
-from pantrylens.operators.cleaning import supplied_rules
 from pantrylens.operators.documents import decode_versions, malformed_versions
 from pantrylens.operators.posts import decode_posts, refused_posts
 from pantrylens.plans.predictions import posted_writes
 from pantrylens.plans.scoring import RECORD_KEYS, fetched_writes, refused_records, scored_records
 from pantrylens.sources.labels import LabelStore, label_writes
 from pantrylens.sources.models import load_model
+from pantrylens.sources.rules import read_rules
 from pantrylens.sources.store import Batch, open_quarantine
-from pantrylens.sources.tables import DOCUMENT_FEED, POST_FEED, SLICE_FEED
+from pantrylens.sources.tables import DOCUMENT_FEED, POST_FEED, SLICE_FEED, spread
+from pantrylens.sources.workspace import cached
 from pantrylens.streaming.runner import CATCH_UP, Pace, first_sightings, follow_feed, start_stream
 
 
@@ -39,14 +40,16 @@ def follow_fetches(
         quarantine: The table that receives unusable fetches and records, with the reason.
         checkpoint: The folder in which the stream keeps its progress.
     """
+    scorer = load_model(spark, model)
     labels, refused = LabelStore(spark, store), open_quarantine(spark, quarantine, RECORD_KEYS)
 
-    def commit(scored: DataFrame, batch: Batch) -> None:
-        refused.append(refused_records(scored), batch)
-        labels.append(fetched_writes(scored), batch)
+    def commit(fetched: DataFrame, batch: Batch) -> None:
+        with cached(scored_records(spread(fetched), scorer)) as scored:
+            refused.append(refused_records(scored), batch)
+            labels.append(fetched_writes(scored), batch)
 
-    stream = scored_records(follow_feed(spark, fetches, SLICE_FEED, pace), load_model(spark, model))
-    return start_stream(stream, commit, checkpoint, pace)
+    stream = follow_feed(spark, fetches, SLICE_FEED, pace)
+    return start_stream(stream, commit, checkpoint, pace, cache=False)
 
 
 def follow_posts(
@@ -105,7 +108,7 @@ def follow_documents(
         labels.append(version_writes(scored), batch)
 
     feed = follow_feed(spark, documents, DOCUMENT_FEED, pace)
-    versions = decode_versions(feed, supplied_rules(spark.read.parquet(rules)), scorer.inputs)
+    versions = decode_versions(feed, read_rules(spark, rules), scorer.inputs)
     stream = versions.withColumn("cluster", cluster_of(scorer, F.col("features"))).drop("features")
     return start_stream(stream, commit, checkpoint, pace)
 

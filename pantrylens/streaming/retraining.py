@@ -1,12 +1,11 @@
 """A scoring stream that replaces its model when the model stops fitting.
 
-Fit is judged by the misfit: the mean squared distance of incoming versions to their centres,
+Fit is measured by the misfit: the mean squared distance of incoming versions to their centres,
 divided by the number of inputs that varied in training. On a model's own training rows it is
-below 1, because a single centre at their mean would already reach 1. So it needs no stored
-baseline and means the same for every generation of the model.
+below 1, because a single centre at their mean would already reach 1.
 """
 
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pantrylens.catalogue import KEY, SEED
+from pantrylens.clustering.model import ClusterModel
 from pantrylens.clustering.scoring import nearest_centre
 from pantrylens.functions.sql import quoted, select_columns
-from pantrylens.operators.cleaning import Rules, clean, supplied_rules
+from pantrylens.operators.cleaning import clean
 from pantrylens.operators.documents import VERSION_ORDER, decode_versions, malformed_versions
 from pantrylens.operators.merging import newest_per_key, upsert
 from pantrylens.plans.training import retrain
@@ -25,36 +25,49 @@ from pantrylens.sources.collections import read_collection
 from pantrylens.sources.files import Folder
 from pantrylens.sources.labels import LabelStore
 from pantrylens.sources.models import load_model, save_model
+from pantrylens.sources.rules import read_rules
 from pantrylens.sources.store import Batch, StoredTable, open_quarantine
-from pantrylens.sources.tables import DOCUMENT_FEED, small_table
+from pantrylens.sources.tables import small_table
 from pantrylens.sources.workspace import cached
 from pantrylens.streaming.labels import version_writes
-from pantrylens.streaming.runner import CATCH_UP, Pace, first_sightings, follow_feed, start_stream
+from pantrylens.streaming.runner import CATCH_UP, Pace, follow_new_versions, start_stream
 
 MAX_MISFIT = 2.0
 MIN_VERSIONS = 100
 
 LOG_COLUMNS = (
-    "step bigint, generation int, n_versions bigint, misfit double, retrained boolean, "
-    "unjudged_versions bigint, unjudged_cost double"
+    "step bigint, generation int, baseline double, n_versions bigint, misfit double, "
+    "retrained boolean, waiting_versions bigint, waiting_misfit double"
 )
 
 
 @dataclass(frozen=True)
 class Status:
-    """One row of the fit log: a batch, and the model that is in use after it.
+    """One row of the fit log: a batch, and the generation of the model in use after it.
 
-    `misfit` is null until enough versions have come in. Those that wait to be judged are carried
-    from batch to batch.
+    `misfit` is None until enough versions have come in; they wait from batch to batch. `baseline`
+    is 1, or more if even the retrained model fitted the versions that prompted it no better.
     """
 
     step: int = 0
     generation: int = 0
+    baseline: float = 1.0
     n_versions: int = 0
     misfit: float | None = None
     retrained: bool = False
-    unjudged_versions: int = 0
-    unjudged_cost: float = 0.0
+    waiting_versions: int = 0
+    waiting_misfit: float = 0.0
+
+    def after(self, count: int, summed_misfit: float, limit: float, min_versions: int) -> "Status":
+        """The status after a batch of `count` versions."""
+        following = Status(self.step + 1, self.generation, self.baseline, count)
+        versions, total = self.waiting_versions + count, self.waiting_misfit + summed_misfit
+        if versions < max(min_versions, 1):
+            return replace(following, waiting_versions=versions, waiting_misfit=total)
+        measured = replace(following, misfit=total / versions)
+        if measured.misfit <= limit * self.baseline:
+            return measured
+        return replace(measured, retrained=True, generation=self.generation + 1)
 
 
 class Workshop:
@@ -76,11 +89,11 @@ class Workshop:
         rows = self.log.read().orderBy(F.desc("step")).take(1) if self.log.exists() else []
         return Status(*rows[0]) if rows else Status()
 
-    def present_catalogue(self, raw: DataFrame, rules: Rules, inputs: tuple[str, ...]) -> DataFrame:
-        """The cleaned collection, with each edited product replaced by its newest version."""
-        amounts = (f"features[{position}] AS {quoted(name)}" for position, name in enumerate(inputs))
-        products = select_columns(clean(select_columns(raw, [KEY, *rules]), rules), [KEY, *inputs])
-        return upsert(products, self.edits.read().selectExpr(KEY, *amounts), KEY)
+    def with_edits(self, cleaned: DataFrame, inputs: tuple[str, ...]) -> DataFrame:
+        """The key and inputs of clean products, with each edited one in its newest version."""
+        amounts = (f"features[{index}] AS {quoted(name)}" for index, name in enumerate(inputs))
+        edited = self.edits.read().selectExpr(KEY, *amounts)
+        return upsert(select_columns(cleaned, [KEY, *inputs]), edited, KEY)
 
 
 def follow_and_retrain(
@@ -109,10 +122,10 @@ def follow_and_retrain(
         store: The folder of the label store.
         workshop: The folder for the models, the fit log, the edits and malformed documents.
         checkpoint: The folder in which the stream keeps its progress.
-        max_misfit: Retrain when the misfit exceeds this.
-        min_versions: Judge the misfit only over at least this many versions.
+        max_misfit: Retrain when the misfit exceeds the baseline by this factor.
+        min_versions: Measure the misfit only over at least this many versions.
     """
-    repairs, first_model = supplied_rules(spark.read.parquet(rules)), load_model(spark, model)
+    repairs, first_model = read_rules(spark, rules), load_model(spark, model)
     shop, labels = Workshop(spark, workshop), LabelStore(spark, store)
     if not shop.log.exists():
         save_model(spark, first_model, shop.model_folder(0))
@@ -120,32 +133,36 @@ def follow_and_retrain(
     def commit(versions: DataFrame, batch: Batch) -> None:
         if shop.log.version().includes(batch):
             return
-        before = shop.status()
-        scorer = load_model(spark, shop.model_folder(before.generation))
+        status = shop.status()
         usable = versions.where("features IS NOT NULL").select(KEY, *VERSION_ORDER, "features")
-        fits = usable.withColumn("fit", nearest_centre(scorer, F.col("features")))
         shop.quarantine.append(malformed_versions(versions), batch)
         shop.edits.append(usable, batch)
-        with cached(fits.select(KEY, *VERSION_ORDER, "fit.*")) as scored:
+        in_use = load_model(spark, shop.model_folder(status.generation))
+        with cached(_scored(usable, in_use)) as scored:
             labels.append(version_writes(scored), batch)
-            count, cost = scored.agg(F.count("*"), F.sum("sq_distance")).first()
-        cost_per_input = (cost or 0.0) / max(np.count_nonzero(scorer.scaler.stds), 1)
-        after = judge(before, count, cost_per_input, max_misfit, min_versions)
-        if after.retrained:
-            products = shop.present_catalogue(read_collection(spark, collection), repairs, scorer.inputs)
-            retrain(products, shop.model_folder(after.generation), labels, first_model.k, SEED)
-        shop.log.append(small_table(spark, [astuple(after)], LOG_COLUMNS), batch)
-
-    new_versions = first_sightings(follow_feed(spark, documents, DOCUMENT_FEED, pace), ["update_id"])
+            status = status.after(*_count_and_misfit(scored), max_misfit, min_versions)
+        if status.retrained:
+            count, misfit = _count_and_misfit(_scored(usable, next_model(status.generation)))
+            status = replace(status, baseline=max(1.0, misfit / max(count, 1)))
+        shop.log.append(small_table(spark, [astuple(status)], LOG_COLUMNS), batch)
+
+    def next_model(generation: int) -> ClusterModel:
+        cleaned = clean(read_collection(spark, collection), repairs)
+        products = shop.with_edits(cleaned, first_model.inputs)
+        return retrain(products, shop.model_folder(generation), labels, first_model.k, SEED).model
+
+    new_versions = follow_new_versions(spark, documents, pace)
     stream = decode_versions(new_versions, repairs, first_model.inputs)
     return start_stream(stream, commit, checkpoint, pace)
 
 
-def judge(before: Status, count: int, cost: float, max_misfit: float, min_versions: int) -> Status:
-    """The status after a batch of `count` versions whose summed misfit is `cost`."""
-    step = before.step + 1
-    versions, total = before.unjudged_versions + count, before.unjudged_cost + cost
-    if versions < max(min_versions, 1):
-        return Status(step, before.generation, count, None, False, versions, total)
-    decayed = bool(total / versions > max_misfit)
-    return Status(step, before.generation + decayed, count, total / versions, decayed)
+def _scored(usable: DataFrame, model: ClusterModel) -> DataFrame:
+    varying_inputs = max(int(np.count_nonzero(model.scaler.stds)), 1)
+    misfit = F.col("fit.sq_distance") / varying_inputs
+    fits = usable.withColumn("fit", nearest_centre(model, F.col("features")))
+    return fits.select(KEY, *VERSION_ORDER, "fit.cluster", misfit.alias("misfit"))
+
+
+def _count_and_misfit(scored: DataFrame) -> tuple[int, float]:
+    count, total = scored.agg(F.count("*"), F.sum("misfit")).first()
+    return count, total or 0.0

@@ -13,12 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pantrylens.plans.reporting import report
 from pantrylens.sources.files import Folder
 from pantrylens.sources.store import Batch
+from pantrylens.sources.tables import DOCUMENT_FEED
 from pantrylens.sources.workspace import cached
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
+# By default Spark ignores a file that arrives with a time more than a week before the newest.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -38,9 +42,12 @@ class Pace:
     @property
     def source_options(self) -> dict[str, str]:
         """The options that make a file source keep to the limits."""
+        options = {"maxFileAge": ANY_FILE_AGE}
         if self.max_files:
-            return {"maxFilesPerTrigger": str(self.max_files)}
-        return {"maxBytesPerTrigger": str(self.max_bytes)} if self.max_bytes else {}
+            options["maxFilesPerTrigger"] = str(self.max_files)
+        elif self.max_bytes:
+            options["maxBytesPerTrigger"] = str(self.max_bytes)
+        return options
 
 
 CATCH_UP = Pace()
@@ -55,6 +62,11 @@ def follow_feed(spark: SparkSession, location: str, schema: str, pace: Pace) ->
     return spark.readStream.schema(schema).options(**pace.source_options).parquet(location)
 
 
+def follow_new_versions(spark: SparkSession, documents: str, pace: Pace) -> DataFrame:
+    """A stream of the delivered versions of products, each only the first time it comes."""
+    return first_sightings(follow_feed(spark, documents, DOCUMENT_FEED, pace), ["update_id"])
+
+
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let each key through once, however late its copies come. The state holds only the keys.
 

@@ -9,15 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 from pantrylens.catalogue import KEY
 from pantrylens.clustering.scoring import cluster_of
 from pantrylens.operators.cells import vector_cells
-from pantrylens.operators.cleaning import supplied_rules
 from pantrylens.operators.documents import usable_versions
 from pantrylens.operators.merging import sum_per_key
 from pantrylens.operators.moments import cell_moments, merge_moments
 from pantrylens.operators.words import split_lines, tokenize
 from pantrylens.sources.models import load_model
+from pantrylens.sources.rules import read_rules
 from pantrylens.sources.store import Batch, StoredTable
 from pantrylens.sources.tables import DOCUMENT_FEED, TEXT_FEED, spread
-from pantrylens.streaming.runner import CATCH_UP, Pace, first_sightings, follow_feed, start_stream
+from pantrylens.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    first_sightings,
+    follow_feed,
+    follow_new_versions,
+    start_stream,
+)
 
 LATE_AFTER_HOURS = 24
 
@@ -30,7 +37,8 @@ def moments_table(spark: SparkSession, location: str) -> StoredTable:
 def daily_counts_table(spark: SparkSession, location: str) -> StoredTable:
     """Rows (day, cluster, n_versions, n_products, n_late), as kept by `follow_daily_counts`."""
     counts = ["n_versions", "n_products", "n_late"]
-    return StoredTable(spark, location, partial(sum_per_key, keys=["day", "cluster"], summed=counts))
+    merge = partial(sum_per_key, keys=["day", "cluster"], summed=counts)
+    return StoredTable(spark, location, merge)
 
 
 def word_counts_table(spark: SparkSession, location: str) -> StoredTable:
@@ -54,13 +62,13 @@ def follow_moments(
         moments: The table of statistics, current after every batch.
         checkpoint: The folder in which the stream keeps its progress.
     """
-    repairs = supplied_rules(spark.read.parquet(rules))
+    repairs = read_rules(spark, rules)
     table = moments_table(spark, moments)
 
     def commit(versions: DataFrame, batch: Batch) -> None:
         table.upsert(cell_moments(vector_cells(versions, F.col("features")), list(repairs)), batch)
 
-    new_versions = first_sightings(follow_feed(spark, documents, DOCUMENT_FEED, pace), ["update_id"])
+    new_versions = follow_new_versions(spark, documents, pace)
     stream = usable_versions(new_versions, repairs).select("features")
     return start_stream(stream, commit, checkpoint, pace)
 
@@ -87,7 +95,7 @@ def follow_daily_counts(
     """
     scorer = load_model(spark, model)
     feed = follow_feed(spark, documents, DOCUMENT_FEED, pace)
-    versions = usable_versions(feed, supplied_rules(spark.read.parquet(rules)), scorer.inputs)
+    versions = usable_versions(feed, read_rules(spark, rules), scorer.inputs)
     # Each row reports its version and its product. Letting either through only once per day and
     # cluster turns both distinct counts into plain sums.
     subjects = F.create_map(

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from pantrylens.operators import cleaning
 from pantrylens.operators.cleaning import RepairRule
+from pantrylens.plans.mart import freeze_rules
+from pantrylens.sources.rules import RULE_COLUMNS, read_rules
 from pantrylens.sources.tables import small_table
-from tests.support import INF, NAN, rows_of, settings
+from tests.support import INF, NAN, deliver, rows_of, settings
 
 FEATURES = ["a_100g", "b-x.y_100g"]
 COLUMNS = "_id string, note string, a_100g string, `b-x.y_100g` double"
@@ -47,7 +49,9 @@ def test_single_steps_add_up_to_clean(dirty):
 
 
 def test_suffix_is_matched_in_its_exact_case_and_after_the_key(spark):
-    table = small_table(spark, [], "b_100g int, x_100G int, per_100g_basis int, _id int, a_100g int")
+    table = small_table(
+        spark, [], "b_100g int, x_100G int, per_100g_basis int, _id int, a_100g int"
+    )
     assert cleaning.select_by_suffix(table).columns == ["_id", "b_100g", "a_100g"]
     assert cleaning.select_from_position(table, 3).columns == ["_id", "a_100g"]
 
@@ -92,15 +96,24 @@ def test_a_table_without_usable_rows_cleans_to_nothing(dirty):
     assert cleaning.clean(dirty.where("_id IN ('r2', 'r3')")).count() == 0
 
 
-def test_supplied_rules_with_common_and_own_bounds(spark):
-    columns = "feature string, lower_bound double, upper_bound double, replacement double"
-    table = small_table(spark, [("ph_100g", 2, 14, 7), ("score_100g", -15, 40, -1)], columns)
+def test_supplied_rules_with_common_and_own_bounds(spark, at):
+    rules = deliver(at("rules"), [("ph_100g", 2, 14, 7), ("score_100g", -15, 40, -1)], RULE_COLUMNS)
     products = small_table(spark, [(None, -3), (20, 2000)], "ph_100g double, score_100g int")
-    common, own = cleaning.supplied_rules(table), cleaning.supplied_rules(table, own_bounds=True)
+    common, own = read_rules(spark, rules), read_rules(spark, rules, own_bounds=True)
     assert rows_of(cleaning.clean(products, common)) == [(0, -1), (20, -1)]
     assert rows_of(cleaning.clean(products, own)) == [(7, -3), (7, -1)]
     with pytest.raises(ValueError, match="several rules for ph_100g"):
-        cleaning.supplied_rules(table.union(table))
+        read_rules(spark, deliver(rules, [("ph_100g", 0, 1, 0)], RULE_COLUMNS))
+
+
+def test_frozen_rules_clean_like_the_medians_they_came_from(spark, dirty, at):
+    freeze_rules(spark, deliver(at("raw"), DIRTY, COLUMNS), at("rules"))
+    assert rows_of(cleaning.clean(dirty, read_rules(spark, at("rules"))).drop("note")) == CLEAN
+
+
+def test_ranges_are_widened_to_finite_amounts_only(dirty):
+    widened = cleaning.widened_rules(dirty, cleaning.median_rules(dirty, FEATURES))
+    assert widened == {"a_100g": RepairRule(10, -5, 1000.5), "b-x.y_100g": RepairRule(2, 0, 1000)}
 
 
 def test_steps_on_a_wide_text_table_can_be_followed_by_joins(spark):

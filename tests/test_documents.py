@@ -70,7 +70,9 @@ def test_versions_are_cleaned_by_the_rules(spark):
         '[{"a_100g":1}]': (None, True),
         "null": (None, True),
     }
-    feed = small_table(spark, [version(i, "a", 1, doc) for i, doc in enumerate(docs)], DOCUMENT_FEED)
+    feed = small_table(
+        spark, [version(i, "a", 1, doc) for i, doc in enumerate(docs)], DOCUMENT_FEED
+    )
     rules = {"a_100g": RepairRule(7), "b_100g": RepairRule(8), "c_100g": RepairRule(9)}
     decoded = decode_versions(feed, rules, ["b_100g", "a_100g"]).orderBy("update_id")
     assert decoded.select("features", "malformed").collect() == list(docs.values())

@@ -32,7 +32,9 @@ def job(spark, at):
 def test_vectors_are_assembled_by_name_and_only_from_numbers(spark):
     records = {
         '{"b-2":2,"extra":[{}],"a.1":1e0}': ([1, 2], None),
-        '{"_id":5,"a.1":-0.25,"b-2":123456789012345678901234567890}': ([-0.25, 1.2345678901234568e29], None),
+        '{"_id":5,"a.1":-0.25,"b-2":123456789012345678901234567890}': (
+            [-0.25, 1.2345678901234568e29], None
+        ),
         '{"a.1":1}': (None, "b-2"),
         '{"A.1":1,"b-2":2}': (None, "a.1"),
         '{"a.1":null,"b-2":"2"}': (None, "a.1"),
@@ -64,7 +66,11 @@ def test_scoring_goes_on_past_failures_and_sets_them_aside(spark, job, at):
 def test_a_second_run_scores_only_new_fetches(spark, job, at):
     job()
     assert job() == {"slices_done": 0, "rows_done": 0, "set_aside": 0}
-    deliver(at("fetches"), [(7, 3, 0, hour(0), 200, '[{"_id":"a","x":9},{"_id":"d","x":9}]')], SLICE_FEED)
+    deliver(
+        at("fetches"),
+        [(7, 3, 0, hour(0), 200, '[{"_id":"a","x":9},{"_id":"d","x":9}]')],
+        SLICE_FEED,
+    )
     assert job() == {"slices_done": 1, "rows_done": 2, "set_aside": 0}
     assert dict(read_labels(spark, at("store")).collect()) == SCORED | {"d": 1}
 

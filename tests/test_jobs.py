@@ -14,7 +14,15 @@ from pantrylens.sources.labels import read_labels
 from pantrylens.sources.mart import Mart, read_json_records
 from pantrylens.sources.models import load_model, save_model
 from pantrylens.sources.store import StoredTable
-from tests.support import Stop, deliver, label_store, make_model, plan_of, rows_of, stop_before_commit
+from tests.support import (
+    Stop,
+    deliver,
+    label_store,
+    make_model,
+    plan_of,
+    rows_of,
+    stop_before_commit,
+)
 
 RAW_COLUMNS = "_id string, name string, `fat-total_100g` string, salt_100g double"
 USABLE = {f"p{number}": 10 * (number % 2) for number in range(40)}
@@ -48,7 +56,9 @@ def test_slices_are_disjoint_covering_and_readable_alone(spark, raw, at):
     assert sorted(sum(fetched.values(), [])) == sorted((key, fat, 0) for key, fat in USABLE.items())
     assert fetched[3] == []
     assigned = assign_slices(spark.read.parquet(raw).where("_id != 'empty'"), slices=3)
-    assert [row[0] for row in rows_of(assigned.where("slice_index = 1"))] == [row[0] for row in fetched[1]]
+    assert [row[0] for row in rows_of(assigned.where("slice_index = 1"))] == [
+        row[0] for row in fetched[1]
+    ]
     assert "PartitionFilters: [isnotnull(slice_index" in plan_of(snapshot.fetch([1]))
     folder = f"{snapshot.location}/slice_index=1"
     assert rows_of(read_json_records(spark, folder)) == fetched[1]
@@ -116,7 +126,8 @@ def test_a_retrained_model_is_saved_with_the_stored_numbering(spark, raw, at, le
 
 
 def test_retraining_can_start_a_new_store(spark, raw, at):
-    assert training.retrain_catalogue(spark, raw, at("new"), at("store"), k=2)["cluster_sizes"] == [20, 20]
+    figures = training.retrain_catalogue(spark, raw, at("new"), at("store"), k=2)
+    assert figures["cluster_sizes"] == [20, 20]
     assert read_labels(spark, at("store")).count() == 40
 
 
@@ -142,12 +153,18 @@ def test_commands_lead_from_an_export_to_predictions(spark, export, at, capsys):
         cli.main([command, *flags, *words])
         return json.loads(capsys.readouterr().out.splitlines()[-1])
 
-    assert run("ingest", "--no-infer-types", export=export, collection=at("raw")) == {"rows_read": 31}
+    ingested = run("ingest", "--no-infer-types", export=export, collection=at("raw"))
+    assert ingested == {"rows_read": 31}
     assert {kind for _, kind in read_collection(spark, at("raw")).dtypes} == {"string"}
     run("write-training-files", collection=at("raw"), training_files=at("training"))
     assert run("train", table=at("training"), model=at("model"), k=3)["cluster_sizes"] == [10] * 3
     run("predict", files=at("training"), model=at("model"), output=at("out"))
-    assert read_collection(spark, at("out")).columns == ["_id", "fat_100g", "salt-b_100g", "cluster"]
+    assert read_collection(spark, at("out")).columns == [
+        "_id",
+        "fat_100g",
+        "salt-b_100g",
+        "cluster",
+    ]
     assert run("describe-store", location=at("out"))["unused"] == []
     deliver(deliver(at("texts"), [("a",)], "text string"), [("a b",)], "text string")
     done = run("follow-words", texts=at("texts"), counts=at("n"), checkpoint=at("c"), max_files=1)

@@ -9,7 +9,7 @@ from pantrylens.clustering import kmeans, labelling
 from pantrylens.clustering.geometry import nearest, squared_distances
 from pantrylens.clustering.kmeans import Trial
 from pantrylens.clustering.seeding import Sketch
-from pantrylens.clustering.selection import sweep_cluster_counts
+from pantrylens.clustering.selection import holdout_costs, sweep_cluster_counts
 from pantrylens.clustering.training_set import scaled_by, standardized
 from pantrylens.functions import vectors
 from tests import brute_force as plain
@@ -35,6 +35,15 @@ def test_planted_groups_are_found_and_their_number_is_chosen(spark):
     assert costs[:4] == sorted(costs[:4], reverse=True)
 
 
+def test_the_held_out_cost_collapses_at_the_planted_number_of_groups(spark):
+    table, features = matrix_table(spark, blobs([300, 200, 100])[0])
+    two, three = sorted(holdout_costs(table, features, "row_id", [2, 3]).collect())
+    assert three.n_train + three.n_holdout == 600
+    assert 80 < three.n_holdout < 160
+    assert three.holdout_cost == pytest.approx(three.train_cost, rel=0.3)
+    assert three.holdout_cost < two.holdout_cost / 100
+
+
 def test_a_fit_is_the_same_to_the_last_bit_for_any_order_and_partitioning(spark, monkeypatch):
     random = np.random.default_rng(1)
     values = random.lognormal(sigma=2, size=(3000, 12)) * (random.random((3000, 12)) < 0.4)
@@ -54,7 +63,9 @@ def test_the_scaler_is_accurate_for_tiny_distant_and_constant_columns(spark):
     noise = np.random.default_rng(2).random((200, 1))
     values = np.hstack([1e-9 * noise, 1e6 + noise, np.full((200, 1), 0.1), -1e3 * (noise > 0.99)])
     with standardized(*matrix_table(spark, values)) as training:
-        assert_allclose([training.scaler.means, training.scaler.stds], plain.moments(values), rtol=1e-12)
+        assert_allclose(
+            [training.scaler.means, training.scaler.stds], plain.moments(values), rtol=1e-12
+        )
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])

@@ -20,6 +20,14 @@ def cells_of(spark, columns):
     return small_table(spark, rows, "position int, value double"), names
 
 
+def exact(spark, columns):
+    named = {f"x{position}": column for position, column in enumerate(columns)}
+    found = medians.exact_medians(
+        lambda names: cells_of(spark, [named[name] for name in names])[0], list(named)
+    )
+    return list(found.values())
+
+
 def by_sorting(column):
     values = sorted(value for value in column if value is not None and not math.isnan(value))
     return len(values), values[(len(values) - 1) // 2] if values else None
@@ -35,8 +43,7 @@ def by_sorting(column):
 @given(columns=st.lists(st.lists(st.none() | st.floats(), max_size=30), min_size=10, max_size=20))
 @example(columns=[[1, 2, 3, 4], [], [None, NAN], [-INF, -INF, 1], [INF], [-0.0, 0.0, 5e-324]])
 def test_exact_medians_equal_those_from_sorting(spark, columns):
-    found = medians.exact_medians(*cells_of(spark, columns))
-    assert list(found.values()) == [by_sorting(column) for column in columns]
+    assert exact(spark, columns) == [by_sorting(column) for column in columns]
 
 
 def test_exact_medians_zoom_in_on_neighbouring_doubles(spark):
@@ -44,8 +51,7 @@ def test_exact_medians_zoom_in_on_neighbouring_doubles(spark):
     nested = [*packed, *(1.0 + 2.0 ** -np.arange(12, 44))]
     random = np.random.default_rng(1)
     columns = [nested, [-value for value in nested], random.normal(50, 0.001, 4000), [7.0] * 99]
-    found = medians.exact_medians(*cells_of(spark, columns))
-    assert list(found.values()) == [by_sorting(column) for column in columns]
+    assert exact(spark, columns) == [by_sorting(column) for column in columns]
 
 
 def test_estimated_medians_keep_their_rank_error_around_the_zeros(spark):
@@ -54,7 +60,8 @@ def test_estimated_medians_keep_their_rank_error_around_the_zeros(spark):
     values = random.lognormal(size=(30_000, 6)) * (random.random((30_000, 6)) < shares)
     values = np.hstack([values, -values, values * random.choice([-1, 1, 1, 1], values.shape)])
     table, features = matrix_table(spark, values)
-    for feature, n, median in medians.approximate_medians(feature_cells(table, features), features).collect():
+    estimates = medians.approximate_medians(feature_cells(table, features), features)
+    for feature, n, median in estimates.collect():
         assert n == len(values)
         assert is_near_rank(values[:, features.index(feature)], median, 0.5)
 

@@ -60,6 +60,8 @@ def test_a_loaded_mllib_model_gives_the_labels_cost_and_silhouette_of_mllib(spar
     ours = scoring.label(table, models["m"], "row_id")
     assert rows_of(ours) == rows_of(theirs.select("row_id", "cluster"))
     silhouette = ClusteringEvaluator(featuresCol="scores", predictionCol="cluster").evaluate(theirs)
-    assert evaluation.silhouette_scores(table, models).first().silhouette == pytest.approx(silhouette)
+    assert evaluation.silhouette_scores(table, models).first().silhouette == pytest.approx(
+        silhouette
+    )
     cost = fitted.stages[-1].summary.trainingCost
     assert evaluation.cluster_costs(table, models).first().wssse == pytest.approx(cost)

@@ -8,7 +8,16 @@ from pantrylens.plans.predictions import export_payloads, read_payloads, store_p
 from pantrylens.sources.labels import read_labels
 from pantrylens.sources.store import open_quarantine
 from pantrylens.sources.tables import POST_FEED, small_table
-from tests.support import LABELS, MANY_PARTITIONS, deliver, hour, label_store, post, rows_of, settings
+from tests.support import (
+    LABELS,
+    MANY_PARTITIONS,
+    deliver,
+    hour,
+    label_store,
+    post,
+    rows_of,
+    settings,
+)
 
 GOOD = '{"_id":"a","cluster":1}'
 NOT_ARRAYS = [
@@ -111,11 +120,12 @@ def test_change_log_follows_a_hot_product_across_chunks(spark):
         expected.append((post_id, position, key, old, new, action))
     with settings(spark, MANY_PARTITIONS):
         feed = small_table(spark, posts + posts[:20], POST_FEED)
-        assert rows_of(change_log(feed, small_table(spark, initial.items(), LABELS))) == sorted(expected)
+        log = change_log(feed, small_table(spark, initial.items(), LABELS))
+        assert rows_of(log) == sorted(expected)
 
 
 def test_payloads_are_cut_in_code_point_order(spark, at):
-    keys = [f"k{number}" for number in range(95)] + ["", 'q"\\/', "tab\t", "Z", "\uff5e", "\U0001f600"]
+    keys = ["", 'q"\\/', "tab\t", "Z", "\uff5e", "\U0001f600", *(f"k{n}" for n in range(95))]
     store = label_store(spark, at("store"), {key: len(key) for key in keys})
     with settings(spark, MANY_PARTITIONS):
         export_payloads(spark, store, at("payloads"), size=10)

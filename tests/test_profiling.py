@@ -7,6 +7,7 @@ from pantrylens.clustering.features import correlations
 from pantrylens.operators import profiling
 from pantrylens.operators.cells import feature_cells
 from pantrylens.operators.cleaning import median_rules
+from pantrylens.operators.consistency import Containment, contradictions
 from pantrylens.operators.moments import cell_moments, merge_moments
 from pantrylens.sources.tables import small_table
 from tests.support import INF, NAN, matrix_table, rows_of
@@ -25,7 +26,9 @@ PRODUCTS = [
 
 @pytest.fixture
 def raw(spark):
-    return small_table(spark, PRODUCTS, "_id string, brands string, fat_100g double, salt_100g string")
+    return small_table(
+        spark, PRODUCTS, "_id string, brands string, fat_100g double, salt_100g string"
+    )
 
 
 def test_shape(raw):
@@ -41,8 +44,11 @@ def test_describe_counts_infinities_apart(raw):
 
 
 def test_describe_before_and_after_repair(raw):
-    found = {row[:2]: row[2:] for row in profiling.describe_repair(raw, median_rules(raw, FEATURES)).collect()}
-    assert found["filled", "fat_100g"] == pytest.approx((4, 1, 333, np.std([0, 1000, -1], ddof=1), -1, 1000))
+    described = profiling.describe_repair(raw, median_rules(raw, FEATURES))
+    found = {row[:2]: row[2:] for row in described.collect()}
+    assert found["filled", "fat_100g"] == pytest.approx(
+        (4, 1, 333, np.std([0, 1000, -1], ddof=1), -1, 1000)
+    )
     assert found["repaired", "fat_100g"] == pytest.approx((4, 0, 250, 500, 0, 1000))
     assert found["repaired", "salt_100g"] == pytest.approx(found["filled", "salt_100g"])
 
@@ -92,6 +98,18 @@ def test_dropped_products_give_the_first_reason(raw):
     assert rows_of(profiling.dropped_products(raw)) == expected
 
 
+def test_contradictions_need_a_stated_whole_and_more_than_the_tolerance(raw):
+    checks = [
+        Containment("in_fat", ("salt_100g",), "fat_100g"),
+        Containment("all", tuple(FEATURES)),
+    ]
+    assert rows_of(contradictions(raw, checks)) == [("b", "all", 1000, 100)]
+    assert rows_of(contradictions(raw, checks[:1], tolerance=0.5)) == [
+        ("a", "in_fat", 1, 0),
+        ("d", "in_fat", 0, -1),
+    ]
+
+
 def test_cardinalities_compare_values_as_stored(raw):
     assert rows_of(profiling.cardinalities(raw.selectExpr("*", "CAST(NULL AS date) AS day"))) == [
         (0, "_id", 7, 7),
@@ -109,13 +127,17 @@ def test_merged_moments_stay_accurate_far_from_zero(spark):
     first, second, empty = (cell_moments(feature_cells(part, features), features) for part in parts)
     varying, constant = sorted(merge_moments(first.union(second).union(empty)).collect())
     assert (varying.n, varying.min, varying.max) == (50, values.min(), values.max())
-    assert (varying.mean, varying.std) == pytest.approx((values.mean(), values.std(ddof=1)), rel=1e-6)
+    assert (varying.mean, varying.std) == pytest.approx(
+        (values.mean(), values.std(ddof=1)), rel=1e-6
+    )
     assert constant.std == 0
 
 
 def test_correlations_ignore_shift_and_scale(spark):
     x, y = np.random.default_rng(4).normal(size=(2, 40))
-    table, features = matrix_table(spark, np.column_stack([x, 1e8 + 3 * x, 1e-9 * (y - x), [0.1] * 40]))
+    table, features = matrix_table(
+        spark, np.column_stack([x, 1e8 + 3 * x, 1e-9 * (y - x), [0.1] * 40])
+    )
     found = {row[:2]: row[2] for row in correlations(table, features).collect()}
     assert len(found) == 6
     assert found["x0", "x1"] == pytest.approx(1)

@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from pantrylens.clustering.kmeans import Trial, fit_many
+from pantrylens.clustering.training_set import standardized
+from pantrylens.functions.numbers import is_drawn
 from pantrylens.queries import clusters, deliveries, ingestion, labels, profiling, streams, training
 from tests import brute_force as plain
 
@@ -129,6 +132,32 @@ def test_publish_mart_slices(spark, data_dir, raw):
     assert np.abs(sizes - even).max() <= 6 * even**0.5 + 10
 
 
+def test_slice_balance_report(spark, data_dir, raw):
+    keys, names, values = raw
+    records = [
+        {"_id": key, **dict(zip(names, row, strict=True))}
+        for key, row in zip(keys, plain.repair(plain.fill(values)), strict=True)
+    ]
+    result = deliveries.slice_balance_report(spark, data_dir).toPandas()
+    assert sorted(result.slice_index) == list(range(30))
+    assert result.n_products.sum() == len(keys)
+    # Python and Java spell very small numbers differently.
+    assert_allclose(result.json_bytes.sum(), len(json.dumps(records, separators=",:")), rtol=1e-3)
+
+
+def test_suggest_nutrient_rules(spark, data_dir, raw):
+    _, names, values = raw
+    result = profiling.suggest_nutrient_rules(spark, data_dir).collect()
+    assert sorted(row.feature for row in result) == sorted(names)
+    for feature, lower, upper, replacement in result:
+        column = values[:, names.index(feature)]
+        finite = column[np.isfinite(column)]
+        assert replacement == np.sort(plain.fill(column))[(len(column) - 1) // 2]
+        assert lower == 0 or (lower < 0 and plain.is_near_rank(finite, lower, 0.01))
+        assert upper == 1000 or (upper > 1000 and plain.is_near_rank(finite, upper, 0.99))
+        assert max((finite < lower).sum(), (finite > upper).sum()) <= 0.011 * len(finite) + 1
+
+
 def test_column_medians_approx(spark, data_dir, raw):
     keys, names, values = raw
     result = profiling.column_medians_approx(spark, data_dir).collect()
@@ -207,6 +236,20 @@ def test_select_model_by_silhouette(spark, data_dir, points):
     assert_array_equal(result.is_best, result.k == result.groupby("k").silhouette.max().idxmax())
 
 
+def test_cluster_count_holdout_check(spark, data_dir, train):
+    names, values = train
+    table = spark.read.parquet(f"{data_dir}/processed_products.parquet")
+    drawn = is_drawn("row_id", 0.2, 42)
+    held_out = np.ravel(table.orderBy("row_id").select(drawn).collect())
+    with standardized(table.where(~drawn), names) as seen:
+        centres = fit_many(seen, [Trial(14)])[Trial(14)].model.centres
+    points = plain.standardize(values, *plain.moments(values[~held_out]))
+    costs = plain.distances(points, centres).min(axis=1)
+    result = sorted(training.cluster_count_holdout_check(spark, data_dir).collect())
+    assert [row[:3] for row in result] == [(k, sum(~held_out), sum(held_out)) for k in range(2, 15)]
+    assert_allclose(result[-1][3:], [costs[~held_out].mean(), costs[held_out].mean()], rtol=1e-8)
+
+
 def test_kmeans_best_of_restarts(spark, data_dir, points):
     result = training.kmeans_best_of_restarts(spark, data_dir).toPandas()
     assert set(result.seed) == set(range(42, 47))

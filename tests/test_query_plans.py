@@ -5,22 +5,26 @@ import re
 import pytest
 
 from pantrylens.clustering.scoring import label
-from pantrylens.operators.cleaning import clean, supplied_rules
+from pantrylens.operators.cleaning import clean
 from pantrylens.queries import clusters, deliveries, ingestion, labels, profiling
 from pantrylens.queries.dataset import Dataset
+from pantrylens.sources.rules import read_rules
 from tests.support import plan_of, settings
 
 
 @pytest.fixture(autouse=True)
 def untruncated_plans(spark):
-    limits = {"spark.sql.maxMetadataStringLength": "99999", "spark.sql.debug.maxToStringFields": "999"}
+    limits = {
+        "spark.sql.maxMetadataStringLength": "99999",
+        "spark.sql.debug.maxToStringFields": "999",
+    }
     with settings(spark, limits):
         yield
 
 
 def test_cleaning_and_scoring_need_no_shuffle_and_read_only_nutrients(spark, data_dir):
     data = Dataset(spark, data_dir)
-    cleaned = clean(data.table("products_raw"), supplied_rules(data.table("nutrient_rules")))
+    cleaned = clean(data.table("products_raw"), read_rules(spark, data.location("nutrient_rules")))
     plan = plan_of(label(cleaned.where("creator = 'x'"), data.models["current"], "_id"))
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan

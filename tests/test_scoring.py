@@ -1,4 +1,4 @@
-"""Applying, judging, describing and comparing models, on cases worked out by hand."""
+"""Applying, evaluating, describing and comparing models, on cases worked out by hand."""
 
 from itertools import combinations, permutations
 
@@ -51,7 +51,10 @@ def test_standard_scores_use_the_sample_deviation(spark):
 
 def test_costs_are_measured_to_the_stored_centres(spark):
     table, _ = matrix_table(spark, [[1, 5], [2, 5], [9, 8]])
-    models = {"wide": make_model(["x0", "x1"], [[0, 5], [50, 0], [9, 7]]), "narrow": make_model(["x1"], [[5], [6]])}
+    models = {
+        "wide": make_model(["x0", "x1"], [[0, 5], [50, 0], [9, 7]]),
+        "narrow": make_model(["x1"], [[5], [6]]),
+    }
     assert rows_of(evaluation.cluster_costs(table, models)) == [
         ("narrow", 0, 2, 0, 4),
         ("narrow", 1, 1, 4, 4),
@@ -75,8 +78,12 @@ def test_silhouettes_equal_those_from_all_pairs(spark):
 def test_one_used_cluster_has_no_silhouette(spark):
     table, inputs = matrix_table(spark, [[1], [2], [3]])
     models = {"one": make_model(inputs, [[2], [99]]), "two": make_model(inputs, [[1.5], [3]])}
-    assert rows_of(evaluation.silhouette_scores(table, models)) == [("one", 1, None), ("two", 2, 0.25)]
-    assert rows_of(evaluation.row_silhouettes(table, models["one"], "row_id"))[0] == (0, 0, None, None)
+    assert rows_of(evaluation.silhouette_scores(table, models)) == [
+        ("one", 1, None),
+        ("two", 2, 0.25),
+    ]
+    per_row = evaluation.row_silhouettes(table, models["one"], "row_id")
+    assert rows_of(per_row)[0] == (0, 0, None, None)
     assert rows_of(evaluation.silhouette_scores(table.limit(0), models))[0] == ("one", 0, None)
 
 
@@ -86,13 +93,19 @@ def test_agreement_equals_that_from_counting_pairs(spark):
     centres = {"a": [[-1, 0], [1, 0]], "B": [[1, 0], [-1, 0]], "c": [[0, 1], [1, 0], [-1, -1]]}
     models = {name: make_model(inputs, rows) for name, rows in centres.items()}
     together = {
-        name: np.array([x == y for x, y in combinations(plain.distances(values, rows).argmin(1), 2)])
+        name: np.array(
+            [x == y for x, y in combinations(plain.distances(values, rows).argmin(1), 2)]
+        )
         for name, rows in centres.items()
     }
     both, (p, q) = (together["a"] & together["c"]).sum(), (together["a"].sum(), together["c"].sum())
     chance = p * q / len(together["a"])
     index = pytest.approx((both - chance) / ((p + q) / 2 - chance))
-    assert rows_of(comparison.agreement(table, models)) == [("B", "a", 1), ("B", "c", index), ("a", "c", index)]
+    assert rows_of(comparison.agreement(table, models)) == [
+        ("B", "a", 1),
+        ("B", "c", index),
+        ("a", "c", index),
+    ]
 
 
 @pytest.mark.parametrize("rows", [0, 1, 3])
@@ -108,7 +121,9 @@ def test_the_best_assignment_is_as_good_as_any_permutation(gains):
     rows = range(len(gains))
     numbers = comparison.best_assignment(gains)
     assert sorted(numbers) == list(rows)
-    assert gains[rows, numbers].sum() == max(gains[rows, other].sum() for other in permutations(rows))
+    assert gains[rows, numbers].sum() == max(
+        gains[rows, other].sum() for other in permutations(rows)
+    )
 
 
 def test_reports(spark):
@@ -145,7 +160,9 @@ def test_stored_labels_against_the_catalogue(spark):
         ("d", "other", "tea", "unseen", 1.0),
         ("e", "other", "tea", "unseen", NAN),
     ]
-    columns = "_id string, brands string, main_category string, ingredients_text string, x_100g double"
+    columns = (
+        "_id string, brands string, main_category string, ingredients_text string, x_100g double"
+    )
     labels = small_table(spark, [("a", 0), ("b", 0), ("c", 5), ("gone", -1)], LABELS)
     both = small_table(spark, products, columns), labels
     assert rows_of(label_reports.coverage_problems(*both)) == [
@@ -156,4 +173,15 @@ def test_stored_labels_against_the_catalogue(spark):
     ]
     assert rows_of(label_reports.brand_mix(*both)) == [("", 5, 1, 1, 3), ("acme", 0, 2, 1, 1.5)]
     assert rows_of(label_reports.category_purity(*both)) == [(0, 2, 2, "Tea", 0.5, 1)]
-    assert rows_of(label_reports.top_ingredient_words(*both, n=2)) == [(0, 1, "b", 2), (0, 2, "a", 1)]
+    assert rows_of(label_reports.top_ingredient_words(*both, n=2)) == [
+        (0, 1, "b", 2),
+        (0, 2, "a", 1),
+    ]
+
+
+def test_barcodes_conflict_only_under_different_labels(spark):
+    entries = [("007", 3), ("007", 1), ("7", 2), ("8", 0), ("8", 0), (None, 0), (None, 1)]
+    rows = [(str(number), *entry) for number, entry in enumerate(entries)]
+    table = small_table(spark, rows, "_id string, code string, cluster int")
+    found = label_reports.barcode_conflicts(table.drop("cluster"), table.drop("code"))
+    assert rows_of(found) == [("007", 2, 2, 1, 0.5)]

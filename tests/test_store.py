@@ -6,7 +6,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from pantrylens.operators import merging
 from pantrylens.plans.ingest import ingest_export
@@ -27,7 +32,9 @@ def counts(spark):
 
 @pytest.fixture
 def totals(spark, at):
-    return StoredTable(spark, at("totals"), partial(merging.sum_per_key, keys=["key"], summed=["n"]))
+    return StoredTable(
+        spark, at("totals"), partial(merging.sum_per_key, keys=["key"], summed=["n"])
+    )
 
 
 def test_a_reader_keeps_its_version(totals, counts):
@@ -57,7 +64,9 @@ def test_a_replayed_batch_is_skipped_per_stream(totals, counts):
 def test_a_failed_or_stopped_write_changes_nothing(totals, counts):
     totals.replace(counts(a=1))
     with pytest.raises(Exception, match="made-up failure"):
-        totals.replace(totals.read().withColumn("n", F.raise_error(F.lit("made-up failure")).cast("bigint")))
+        totals.replace(
+            totals.read().withColumn("n", F.raise_error(F.lit("made-up failure")).cast("bigint"))
+        )
     with stop_before_commit(1), pytest.raises(Stop):
         totals.upsert(counts(a=5))
     assert rows_of(totals.read()) == [("a", 1)]

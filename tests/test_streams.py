@@ -4,6 +4,8 @@ The damaged documents and bodies are made up for the tests.
 """
 
 import json
+import os
+from collections import Counter
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -16,21 +18,30 @@ from pantrylens.clustering.scoring import label
 from pantrylens.sources.collections import read_collection
 from pantrylens.sources.labels import LabelStore
 from pantrylens.sources.models import load_model, save_model
+from pantrylens.sources.rules import RULE_COLUMNS
 from pantrylens.sources.store import open_quarantine
 from pantrylens.sources.tables import DOCUMENT_FEED, POST_FEED, SLICE_FEED, TEXT_FEED
 from pantrylens.streaming import centres, exports, labels, retraining, statistics
 from pantrylens.streaming.runner import STATE_STORE_SETTING, Pace
-from tests.support import deliver, hour, label_store, make_model, post, rows_of, settings, stop_before_commit
+from tests.support import (
+    deliver,
+    hour,
+    label_store,
+    make_model,
+    post,
+    rows_of,
+    settings,
+    stop_before_commit,
+)
 
 FILE_BY_FILE = Pace(max_files=1)
-RULE_COLUMNS = "feature string, lower_bound double, upper_bound double, replacement double"
 
 
 def run_with_a_stop(start, commit):
     """Stop a stream just before one of its commits, then let it finish."""
     with stop_before_commit(commit), pytest.raises(StreamingQueryException, match="stopped by"):
-        start(pace=FILE_BY_FILE).awaitTermination()
-    start(pace=FILE_BY_FILE).awaitTermination()
+        start().awaitTermination()
+    start().awaitTermination()
 
 
 def version(update_id, key, modified, received, amount):
@@ -41,6 +52,16 @@ def stored(spark, store, *columns):
     return rows_of(LabelStore(spark, store).read().select("_id", "cluster", *columns))
 
 
+@pytest.fixture
+def starter(spark, at):
+    """Gives a function that starts a stream job, always on the same checkpoint."""
+
+    def prepare(job, *locations, **options):
+        return partial(job, spark, *locations, at("checkpoint"), pace=FILE_BY_FILE, **options)
+
+    return prepare
+
+
 @pytest.fixture
 def model(spark, at):
     save_model(spark, make_model(["x_100g"], [[0], [10]]), at("model"))
@@ -71,40 +92,44 @@ def documents(at):
     return deliver(at("documents"), second, DOCUMENT_FEED)
 
 
-def test_each_export_is_appended_once(spark, at):
+def test_each_export_is_appended_once(spark, starter, at):
     Path(at("exports")).mkdir()
     for name in ("one", "two"):
         Path(at(f"exports/{name}.tsv")).write_text("code\tx_100g\n007\t1\n\n007\t1\n")
-    start = partial(
-        exports.follow_exports, spark, at("exports"), at("raw"), at("checkpoint"), at("exports/one.tsv")
-    )
-    run_with_a_stop(start, commit=2)
+    header_file = at("exports/one.tsv")
+    start = starter(exports.follow_exports, at("exports"), at("raw"), header_file=header_file)
+    run_with_a_stop(start, commit=3)
     before = rows_of(read_collection(spark, at("raw")))
     Path(at("exports/three.tsv")).write_text("code\tx_100g\n8\n")
+    os.utime(at("exports/three.tsv"), (86_400, 86_400))
     start().awaitTermination()
     after = rows_of(read_collection(spark, at("raw")))
     assert after[:4] == before
     assert len({row[0] for row in after}) == 5
-    assert sorted(row[3] for row in after) == ["one.tsv", "one.tsv", "three.tsv", "two.tsv", "two.tsv"]
+    assert Counter(row[3] for row in after) == {"one.tsv": 2, "two.tsv": 2, "three.tsv": 1}
     assert after[0][1:3] == ("007", "1")
 
 
-def test_a_late_slice_does_not_displace_a_newer_label(spark, model, store, at):
+def test_a_late_slice_does_not_displace_a_newer_label(spark, starter, model, store, at):
     deliver(at("fetches"), [(2, 1, 0, hour(2), 200, '[{"_id":"a","x_100g":9},{}]')], SLICE_FEED)
     late = '[{"_id":"a","x_100g":1},{"_id":"b","x_100g":1}]'
-    deliver(at("fetches"), [(3, 1, 1, hour(1), 200, late), (4, 1, 2, hour(3), 200, "[")], SLICE_FEED)
-    start = partial(labels.follow_fetches, spark, at("fetches"), model, store, at("refused"), at("checkpoint"))
+    deliver(
+        at("fetches"), [(3, 1, 1, hour(1), 200, late), (4, 1, 2, hour(3), 200, "[")], SLICE_FEED
+    )
+    start = starter(labels.follow_fetches, at("fetches"), model, store, at("refused"))
     run_with_a_stop(start, commit=2)
     assert stored(spark, store, "source_id") == [("a", 1, 2), ("b", 0, 3), ("kept", 4, None)]
     refused = open_quarantine(spark, at("refused"), ["payload_id", "position"]).read()
     assert rows_of(refused.select("payload_id", "reason")) == [(2, "no_id"), (4, "not_array")]
 
 
-def test_posts_count_once_even_if_a_committed_batch_is_replayed(spark, store, at, monkeypatch):
+def test_posts_count_once_even_if_a_committed_batch_is_replayed(
+    spark, starter, store, at, monkeypatch
+):
     first = [(2, hour(2), post(a=1, b=1)), (3, hour(3), "[null]")]
     deliver(at("posts"), first * 3, POST_FEED)
     deliver(at("posts"), [*first, (1, hour(1), post(a=0))], POST_FEED)
-    start = partial(labels.follow_posts, spark, at("posts"), store, at("refused"), at("checkpoint"), FILE_BY_FILE)
+    start = starter(labels.follow_posts, at("posts"), store, at("refused"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr("pantrylens.streaming.runner.report", lambda *_, **__: 1 / 0)
         start().awaitTermination()
@@ -115,23 +140,27 @@ def test_posts_count_once_even_if_a_committed_batch_is_replayed(spark, store, at
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
-def test_the_newest_usable_version_gives_the_label(spark, documents, rules, model, store, at):
-    start = partial(labels.follow_documents, spark, documents, rules, model, store, at("refused"), at("checkpoint"))
+def test_the_newest_usable_version_gives_the_label(
+    spark, starter, documents, rules, model, store, at
+):
+    start = starter(labels.follow_documents, documents, rules, model, store, at("refused"))
     run_with_a_stop(start, commit=4)
     assert stored(spark, store, "source_id") == [("a", 0, 1), ("b", 1, 5), ("kept", 4, None)]
     refused = open_quarantine(spark, at("refused"), ["update_id"]).read()
-    assert rows_of(refused.select("update_id", "reason", "doc")) == [(6, "not_object", '{"x_100g":')]
+    assert rows_of(refused.select("update_id", "reason", "doc")) == [
+        (6, "not_object", '{"x_100g":')
+    ]
 
 
-def test_running_moments(spark, documents, rules, at):
-    start = partial(statistics.follow_moments, spark, documents, rules, at("moments"), at("checkpoint"))
+def test_running_moments(spark, starter, documents, rules, at):
+    start = starter(statistics.follow_moments, documents, rules, at("moments"))
     run_with_a_stop(start, commit=2)
     (row,) = statistics.moments_table(spark, at("moments")).read().collect()
     assert row[2:] == pytest.approx((4, 6.25, np.std([1, 9, 8, 7], ddof=1), 1, 9))
 
 
-def test_daily_counts_use_the_utc_day_of_the_edit(spark, documents, rules, model, at):
-    start = partial(statistics.follow_daily_counts, spark, documents, rules, model, at("counts"), at("checkpoint"))
+def test_daily_counts_use_the_utc_day_of_the_edit(spark, starter, documents, rules, model, at):
+    start = starter(statistics.follow_daily_counts, documents, rules, model, at("counts"))
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         run_with_a_stop(start, commit=2)
     assert rows_of(statistics.daily_counts_table(spark, at("counts")).read()) == [
@@ -140,15 +169,16 @@ def test_daily_counts_use_the_utc_day_of_the_edit(spark, documents, rules, model
     ]
 
 
-def test_a_day_that_spans_batches_keeps_its_opening_centres(spark, rules, model, at):
+def test_a_day_that_spans_batches_keeps_its_opening_centres(spark, starter, rules, model, at):
     deliver(at("documents"), [version(1, "a", 0, 1, 4)], DOCUMENT_FEED)
     rest = [version(3, "a", 0, 25, 4.9), version(2, "a", 0, 2, 5.5), version(1, "a", 0, 1, 4)]
     deliver(at("documents"), rest, DOCUMENT_FEED)
-    deliver(at("documents"), rest, DOCUMENT_FEED)
-    start = partial(centres.follow_centres, spark, at("documents"), rules, model, at("history"), at("checkpoint"), 1)
+    feed = deliver(at("documents"), rest, DOCUMENT_FEED)
+    start = starter(centres.follow_centres, feed, rules, model, at("history"), starting_weight=1)
     run_with_a_stop(start, commit=2)
     history = centres.centre_history(spark, at("history")).read()
-    assert rows_of(history.selectExpr("day(day)", "cluster", "centre[0]", "weight", "n_versions")) == [
+    by_day = history.selectExpr("day(day)", "cluster", "centre[0]", "weight", "n_versions")
+    assert rows_of(by_day) == [
         (1, 0, 2, 2, 1),
         (1, 1, 7.75, 2, 1),
         (2, 0, 2, 2, 1),
@@ -171,8 +201,8 @@ def test_word_counts_follow_a_live_feed(spark, at):
     assert rows_of(table.read()) == [("", 1), ("a", 2), ("b", 3)]
 
 
-def test_a_model_that_stops_fitting_is_replaced_in_mid_stream(spark, rules, model, at):
-    catalogue = {"lean": 0.0, "rich": 10.0, **{f"new{number}": 500.0 + number for number in range(4)}}
+def test_a_model_that_stops_fitting_is_replaced_in_mid_stream(spark, starter, rules, model, at):
+    catalogue = {"lean": 0, "rich": 10} | {f"new{number}": 500 + number for number in range(4)}
     deliver(at("raw"), catalogue.items(), "_id string, x_100g double")
     store = label_store(spark, at("store"), {"lean": 0, "rich": 1, "new0": 1, "gone": 4})
     batches = [
@@ -183,14 +213,27 @@ def test_a_model_that_stops_fitting_is_replaced_in_mid_stream(spark, rules, mode
     ]
     for rows in batches:
         deliver(at("documents"), rows, DOCUMENT_FEED)
-    locations = at("documents"), at("raw"), rules, model, store, at("workshop"), at("checkpoint")
+    locations = at("documents"), at("raw"), rules, model, store, at("workshop")
     # The thirteenth commit is that of the fit log, after the catalogue has been relabelled.
-    run_with_a_stop(partial(retraining.follow_and_retrain, spark, *locations, min_versions=2), commit=13)
+    run_with_a_stop(starter(retraining.follow_and_retrain, *locations, min_versions=2), commit=13)
     shop = retraining.Workshop(spark, at("workshop"))
     log = shop.log.read().selectExpr("step", "generation", "misfit IS NULL", "retrained")
-    assert rows_of(log) == [(1, 0, False, False), (2, 0, True, False), (3, 1, False, True), (4, 1, False, False)]
+    assert rows_of(log) == [
+        (1, 0, False, False),
+        (2, 0, True, False),
+        (3, 1, False, True),
+        (4, 1, False, False),
+    ]
     low, high = ["a", "b", "d", "rich"], ["c", "e", "lean", "new0", "new1", "new2", "new3"]
     expected = dict.fromkeys(low, 0) | dict.fromkeys(high, 1) | {"gone": 4}
     assert dict(stored(spark, store)) == expected
-    relabelled = label(spark.read.parquet(at("raw")), load_model(spark, shop.model_folder(1)), "_id")
+    relabelled = label(
+        spark.read.parquet(at("raw")), load_model(spark, shop.model_folder(1)), "_id"
+    )
     assert dict(relabelled.collect())["rich"] == 0
+
+
+def test_a_misfit_that_retraining_did_not_cure_is_not_acted_on_again():
+    after_retraining = retraining.Status(generation=1, baseline=30.0)
+    assert not after_retraining.after(10, 10 * 50.0, limit=2, min_versions=5).retrained
+    assert after_retraining.after(10, 10 * 70.0, limit=2, min_versions=5).generation == 2

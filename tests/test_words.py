@@ -10,6 +10,7 @@ from pantrylens.sources.delimited import read_lines
 from pantrylens.sources.tables import small_table
 
 WORDS_OF = {
+    "\ufeffmarked": ["\ufeffmarked"],
     None: [],
     "": [],
     "\n": [""],
