@@ -11,6 +11,7 @@ from pantrylens.catalogue import KEY
 from pantrylens.clustering.model import ClusterModel
 from pantrylens.clustering.scoring import cluster_of, model_inputs
 from pantrylens.operators.cleaning import Rules, drop_empty_rows, repaired_vector
+from pantrylens.operators.merging import join_large
 from pantrylens.sources.tables import small_table
 
 
@@ -43,7 +44,7 @@ def rule_impact(raw: DataFrame, model: ClusterModel, present: Rules, proposed: R
 
 def staleness(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The `moves` from `stored_cluster` to `model_cluster`, over products that have both."""
-    both = stored.withColumnRenamed("cluster", "stored_cluster").join(fresh, KEY)
+    both = join_large(stored.withColumnRenamed("cluster", "stored_cluster"), fresh, KEY)
     return moves(both, F.col("stored_cluster"), F.col("cluster").alias("model_cluster"))
 
 
@@ -77,7 +78,7 @@ def agreement(table: DataFrame, models: Mapping[str, ClusterModel]) -> DataFrame
 def matching_numbers(new_labels: DataFrame, stored: DataFrame, k: int) -> list[int]:
     """For each of `k` new clusters, the number that lets most products keep their stored label."""
     in_range = stored.where(F.col("cluster").between(0, k - 1)).withColumnRenamed("cluster", "old")
-    counts = new_labels.join(in_range, KEY).groupBy("cluster", "old").count()
+    counts = join_large(new_labels, in_range, KEY).groupBy("cluster", "old").count()
     overlap = np.zeros((k, k))
     for new, old, count in counts.collect():
         overlap[new, old] = count

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.clustering.model import Scaler, reject_invalid
-from pantrylens.functions.numbers import doubles, doubles_sql
+from pantrylens.functions.numbers import assembled, doubles, doubles_sql
 from pantrylens.functions.sql import double_literal, let, lookup, rewrite_columns
 from pantrylens.functions.vectors import merge_sums, vector_sums
 from pantrylens.operators.cells import feature_cells
@@ -23,7 +23,7 @@ def assemble(table: DataFrame, features: Sequence[str], name: str = "features")
         failure = F.raise_error(F.concat(F.lit("no number in the feature "), culprit))
         return F.when(culprit.isNull(), vector).otherwise(failure)
 
-    return table.withColumn(name, let(doubles(table, features), checked))
+    return table.select("*", assembled(let(doubles(table, features), checked), features, name))
 
 
 def fit_scaler(table: DataFrame, features: Sequence[str]) -> Scaler:

@@ -12,6 +12,8 @@ from pantrylens.functions.sql import array_of, quoted
 # A decimal number with optional sign and exponent, NaN or an infinity, between optional blanks.
 NUMERIC_TEXT = r"\A\s*+([+-]?((\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|Infinity)|NaN)\s*+\z"
 
+ASSEMBLED_FROM = "assembled_from"
+
 
 def doubles_sql(table: DataFrame, features: Sequence[str]) -> dict[str, str]:
     """SQL that reads each feature as a double. Unparsable text gives null, also in ANSI mode."""
@@ -31,10 +33,18 @@ def doubles_sql(table: DataFrame, features: Sequence[str]) -> dict[str, str]:
 
 
 def doubles(table: DataFrame, features: Sequence[str]) -> Column:
-    """The features as one array of doubles, in the given order."""
+    """The features as one array of doubles, from their own columns or from an `assembled` one."""
+    for field in table.schema:
+        if field.metadata.get(ASSEMBLED_FROM) == list(features):
+            return F.col(quoted(field.name))
     return array_of(doubles_sql(table, features).values())
 
 
+def assembled(vector: Column, features: Sequence[str], name: str = "features") -> Column:
+    """Mark an array as holding these features, so that it can stand in for their columns."""
+    return vector.alias(name, metadata={ASSEMBLED_FROM: list(features)})
+
+
 def has_amount(table: DataFrame, features: Sequence[str], nan_is_missing: bool = True) -> Column:
     """Whether any feature of the row holds a number. Stops at the first one that does."""
     values = list(doubles_sql(table, features).values())

@@ -21,7 +21,7 @@ from pantrylens.catalogue import (
     nutrient_columns,
     require_columns,
 )
-from pantrylens.functions.numbers import doubles, doubles_sql, has_amount
+from pantrylens.functions.numbers import assembled, doubles, doubles_sql, has_amount
 from pantrylens.functions.sql import (
     array_of,
     double_literal,
@@ -163,6 +163,23 @@ def clean(table: DataFrame, rules: Rules | None = None, accuracy: int | None = N
     return replace_outliers(drop_empty_rows(table, list(rules)), rules)
 
 
+def clean_vectors(
+    table: DataFrame,
+    inputs: Sequence[str],
+    keep: Sequence[str] = (KEY,),
+    rules: Rules | None = None,
+) -> DataFrame:
+    """`clean` for scoring and training: the columns in `keep`, and `inputs` as array `features`.
+
+    Only one step of its plan is as wide as the table, which makes it the faster of the two.
+    """
+    require_columns(table.columns, inputs, "the collection")
+    rules = rules or median_rules(table, nutrient_columns(table.columns))
+    features = assembled(repaired_vector(table, rules, inputs), inputs)
+    flagged = table.select(*keep, features, has_amount(table, list(rules)).alias("_usable"))
+    return keep_where(flagged, F.col("_usable")).drop("_usable")
+
+
 def cell_repair(rules: Rules) -> tuple[Column, Column]:
     """For cells of the ruled features: their side ('low', 'high' or null) and repaired value."""
     lower = lookup((rule.lower for rule in rules.values()), "position", "double")

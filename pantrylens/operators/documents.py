@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from pantrylens.catalogue import KEY, NUTRIENT_SUFFIX
-from pantrylens.functions.numbers import amount, has_amount
+from pantrylens.functions.numbers import amount, assembled, has_amount
 from pantrylens.functions.sql import quoted, with_computed
 from pantrylens.functions.strict_json import kind_of, parse_fields, parse_object
-from pantrylens.operators.cleaning import Rules, cast_numeric, drop_empty_rows, repaired_vector
+from pantrylens.operators.cleaning import Rules, cast_numeric, clean_vectors, repaired_vector
 from pantrylens.operators.merging import newest_per_key, upsert
 
 VERSION_ORDER = ("modified_at", "update_id")
@@ -59,27 +59,20 @@ def stated_nutrients(versions: DataFrame) -> DataFrame:
     return listed.where("amount IS NOT NULL")
 
 
-def decode_versions(
-    versions: DataFrame, rules: Rules, inputs: Sequence[str] | None = None
-) -> DataFrame:
-    """Give each version its cleaned `features`: the nutrients in `inputs`, or all ruled ones.
+def decode_versions(versions: DataFrame, rules: Rules, inputs: Sequence[str]) -> DataFrame:
+    """Give each version its `features`, the cleaned amounts of `inputs`.
 
     `features` is null for a version that states none of the ruled nutrients, and for one that is
     `malformed`. Only malformed versions keep their `doc`.
     """
     stated = _stated_text(versions, rules)
-    vector = repaired_vector(stated, rules, inputs or list(rules))
-    features = F.when(has_amount(stated, list(rules)), vector)
-    return stated.select(*VERSION_COLUMNS, features.alias("features"), "malformed", "doc")
+    vector = F.when(has_amount(stated, list(rules)), repaired_vector(stated, rules, inputs))
+    return stated.select(*VERSION_COLUMNS, assembled(vector, inputs), "malformed", "doc")
 
 
-def usable_versions(
-    versions: DataFrame, rules: Rules, inputs: Sequence[str] | None = None
-) -> DataFrame:
+def usable_versions(versions: DataFrame, rules: Rules, inputs: Sequence[str]) -> DataFrame:
     """The versions to which `decode_versions` gives features, with those features."""
-    usable = drop_empty_rows(_stated_text(versions, rules), list(rules))
-    features = repaired_vector(usable, rules, inputs or list(rules))
-    return usable.select(*VERSION_COLUMNS, features.alias("features"))
+    return clean_vectors(_stated_text(versions, rules), inputs, VERSION_COLUMNS, rules)
 
 
 def check_versions(versions: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pantrylens.catalogue import CLUSTER_COUNT, KEY, nutrient_columns
 from pantrylens.functions.numbers import has_amount
 from pantrylens.functions.text import brand_name, words_of
+from pantrylens.operators.merging import join_large
 from pantrylens.operators.ordering import top_per_group
 
 TOP_WORDS = 20
@@ -25,7 +26,7 @@ def coverage_problems(raw: DataFrame, labels: DataFrame, k: int = CLUSTER_COUNT)
         .when(usable & cluster.isNull(), "unlabelled")
         .when(~cluster.between(0, k - 1), "bad_cluster")
     )
-    matched = products.join(labels, KEY, "full")
+    matched = join_large(products, labels, KEY, "full")
     return matched.select(KEY, problem.alias("problem"), cluster).where("problem IS NOT NULL")
 
 
@@ -35,9 +36,10 @@ def brand_mix(raw: DataFrame, labels: DataFrame) -> DataFrame:
     `share` is the cluster's part of the brand. `lift` divides it by the cluster's part of all
     labelled products. Totals are joined in, since a window would put all brands into one task.
     """
-    products = raw.select(KEY, brand_name(F.col("brands")).alias("brand")).join(labels, KEY)
+    products = raw.select(KEY, brand_name(F.col("brands")).alias("brand"))
     counts = (
-        products.where("cluster IS NOT NULL")
+        join_large(products, labels, KEY)
+        .where("cluster IS NOT NULL")
         .groupBy("brand", "cluster")
         .agg(F.count("*").alias("n_products"))
     )
@@ -47,7 +49,7 @@ def brand_mix(raw: DataFrame, labels: DataFrame) -> DataFrame:
     share = F.col("n_products") / F.col("of_brand")
     lift = share / (F.col("of_cluster") / total)
     return (
-        counts.join(by_brand, "brand")
+        join_large(counts, by_brand, "brand")
         .join(by_cluster, "cluster")
         .select("brand", "cluster", "n_products", share.alias("share"), lift.alias("lift"))
     )
@@ -59,7 +61,7 @@ def category_purity(raw: DataFrame, labels: DataFrame) -> DataFrame:
     One row (cluster, n_products, n_categories, top_category, purity, entropy) per cluster.
     """
     categories = raw.select(KEY, "main_category").where("main_category IS NOT NULL")
-    counts = categories.join(labels, KEY).groupBy("cluster", "main_category").count()
+    counts = join_large(categories, labels, KEY).groupBy("cluster", "main_category").count()
     count, total = F.col("count"), F.sum("count")
     entropy = F.log2(total) - F.sum(count * F.log2(count)) / total
     return counts.groupBy("cluster").agg(
@@ -78,7 +80,7 @@ def barcode_conflicts(raw: DataFrame, labels: DataFrame) -> DataFrame:
     share of the most frequent cluster, the lowest on ties.
     """
     codes = raw.select(KEY, "code").where("code IS NOT NULL")
-    counts = codes.join(labels, KEY).groupBy("code", "cluster").count()
+    counts = join_large(codes, labels, KEY).groupBy("code", "cluster").count()
     count, total = F.col("count"), F.sum("count")
     by_code = counts.groupBy("code").agg(
         total.alias("n_products"),
@@ -93,7 +95,7 @@ def top_ingredient_words(raw: DataFrame, labels: DataFrame, n: int = TOP_WORDS)
     """The `n` most frequent ingredient words per cluster, as rows (cluster, rank, word, count)."""
     texts = raw.select(KEY, "ingredients_text").where("ingredients_text IS NOT NULL")
     word = F.explode(words_of(F.col("ingredients_text"))).alias("word")
-    words = texts.join(labels, KEY).select("cluster", word).where("word != ''")
+    words = join_large(texts, labels, KEY).select("cluster", word).where("word != ''")
     counts = words.groupBy("cluster", "word").count()
     top = top_per_group(counts, "cluster", [F.desc("count"), "word"], n)
     return top.select("cluster", "rank", "word", "count")

@@ -1,7 +1,7 @@
-"""Reducing rows to one per key.
+"""Reducing rows to one per key, and combining tables by key.
 
-These are aggregates rather than windows, so each task reduces its own rows before the shuffle and
-a key with very many rows costs no more than any other.
+Reductions are aggregates rather than windows, so each task reduces its own rows before the shuffle
+and a key with very many rows costs no more than any other.
 """
 
 from collections.abc import Sequence
@@ -36,6 +36,15 @@ def sum_per_key(rows: DataFrame, keys: Sequence[str], summed: Sequence[str]) ->
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in summed))
 
 
+def join_large(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the catalogue, by shuffling them on the key.
+
+    Spark takes two columns of a wide file for a hundredth of its size, even if one of them holds
+    most of the text, and would broadcast them on that guess.
+    """
+    return left.join(right.hint("merge"), key, how)
+
+
 def without_keys(table: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not among those of `others`.
 
@@ -45,8 +54,8 @@ def without_keys(table: DataFrame, others: DataFrame, key: str) -> DataFrame:
     keys = others.select(key)
     key_bytes = F.octet_length(F.col(key).cast("string")) + BYTES_PER_ENTRY
     if (keys.agg(F.sum(key_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        keys = F.broadcast(keys)
-    return table.join(keys, key, "left_anti")
+        return table.join(F.broadcast(keys), key, "left_anti")
+    return join_large(table, keys, key, "left_anti")
 
 
 def upsert(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pantrylens.catalogue import KEY
 from pantrylens.functions.sql import with_computed
 from pantrylens.functions.strict_json import parse_records, string_of
+from pantrylens.operators.merging import join_large
 from pantrylens.operators.ordering import with_previous
 
 # The key is read as a variant, because a string field would also take a number as its text.
@@ -86,7 +87,7 @@ def change_log(posts: DataFrame, labels: DataFrame) -> DataFrame:
     old, new = F.col("old_cluster"), F.col("new_cluster")
     # Only a product's first write meets the stored label, so the join sees every key just once.
     stored = labels.select(KEY, F.col("cluster").alias("old_cluster"))
-    first_writes = chained.where(old.isNull()).drop("old_cluster").join(stored, KEY, "left")
+    first_writes = join_large(chained.where(old.isNull()).drop("old_cluster"), stored, KEY, "left")
     action = F.when(old.isNull(), "insert").when(old != new, "update").otherwise("unchanged")
     return first_writes.unionByName(chained.where(old.isNotNull())).select(
         "post_id", "position", KEY, old, new, action.alias("action")

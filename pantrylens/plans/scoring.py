@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.catalogue import KEY, SLICE_COUNT, require_columns
+from pantrylens.catalogue import KEY, SLICE_COUNT
 from pantrylens.clustering.model import ClusterModel
 from pantrylens.clustering.scoring import cluster_of, label, predict
-from pantrylens.operators.cleaning import clean, select_by_suffix
+from pantrylens.operators.cleaning import clean_vectors
 from pantrylens.operators.fetches import FETCH_COLUMNS, decode_fetches
 from pantrylens.operators.merging import without_keys
 from pantrylens.plans.reporting import Report, report
@@ -147,6 +147,4 @@ def fetched_writes(scored: DataFrame) -> DataFrame:
 
 
 def _catalogue_labels(raw: DataFrame, model: ClusterModel) -> DataFrame:
-    products = select_by_suffix(raw)
-    require_columns(products.columns, model.inputs, "the collection")
-    return label(clean(products), model, KEY)
+    return label(clean_vectors(raw, model.inputs), model, KEY)

@@ -1,5 +1,7 @@
 """Jobs that fit a model and save it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.catalogue import (
@@ -8,6 +10,7 @@ from pantrylens.catalogue import (
     KEY,
     SEED,
     feature_columns,
+    nutrient_columns,
 )
 from pantrylens.clustering import kmeans
 from pantrylens.clustering.comparison import matching_numbers
@@ -21,7 +24,7 @@ from pantrylens.clustering.selection import (
 )
 from pantrylens.clustering.training_set import scaled_by, standardized
 from pantrylens.functions.sql import lookup
-from pantrylens.operators.cleaning import clean, select_by_suffix
+from pantrylens.operators.cleaning import clean_vectors
 from pantrylens.plans.reporting import Report, report
 from pantrylens.sources.collections import read_collection, read_training_table
 from pantrylens.sources.labels import LabelStore
@@ -150,16 +153,22 @@ def retrain_catalogue(
         k: The number of clusters.
         seed: Decides the starting centres.
     """
-    products = clean(select_by_suffix(read_collection(spark, collection)))
-    return _fit_report("retrain", retrain(products, model, LabelStore(spark, store), k, seed))
+    raw = read_collection(spark, collection)
+    nutrients = nutrient_columns(raw.columns)
+    fit = retrain(
+        clean_vectors(raw, nutrients), nutrients, model, LabelStore(spark, store), k, seed
+    )
+    return _fit_report("retrain", fit)
 
 
-def retrain(products: DataFrame, model: str, store: LabelStore, k: int, seed: int) -> kmeans.Fit:
+def retrain(
+    products: DataFrame, features: Sequence[str], model: str, store: LabelStore, k: int, seed: int
+) -> kmeans.Fit:
     """Fit on clean products, number the clusters like the stored labels, save and relabel.
 
     The fit is repeatable, so after a stop this can run again from the start.
     """
-    with standardized(products, feature_columns(products.columns)) as training:
+    with standardized(products, features) as training:
         fit = kmeans.fit(training, k, seed)
     with cached(label(products, fit.model, KEY)) as labels:
         numbers = list(range(fit.model.k))

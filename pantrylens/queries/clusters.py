@@ -4,34 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.catalogue import KEY, ROW_KEY, feature_columns, nutrient_columns
 from pantrylens.clustering import comparison, evaluation, reports, scoring
-from pantrylens.operators.cleaning import median_rules
+from pantrylens.clustering.model import ClusterModel
+from pantrylens.operators.cleaning import clean_vectors, median_rules
 from pantrylens.queries.dataset import Dataset
 from pantrylens.sources.rules import read_rules
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which clusters the current model finds in the catalogue, and how many products each holds."""
-    data = Dataset(spark, data_dir)
-    return reports.sizes(data.clean_products(), data.models["current"])
+    return reports.sizes(*_catalogue_and_model(Dataset(spark, data_dir)))
 
 
 def cluster_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products closest to each centre, by which people can name the clusters."""
-    data = Dataset(spark, data_dir)
-    products = data.clean_products("product_name")
-    return reports.representatives(products, data.models["current"], keep=["product_name"])
+    products, model = _catalogue_and_model(Dataset(spark, data_dir), "product_name")
+    return reports.representatives(products, model, keep=["product_name"])
 
 
 def cluster_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred products farthest from every centre, likely entry errors within the range."""
-    data = Dataset(spark, data_dir)
-    return reports.anomalies(data.clean_products(), data.models["current"])
+    return reports.anomalies(*_catalogue_and_model(Dataset(spark, data_dir)))
 
 
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each cleaned nutrient has moved from the current model's training statistics."""
-    data = Dataset(spark, data_dir)
-    return reports.feature_drift(data.clean_products(), data.models["current"].scaler)
+    products, model = _catalogue_and_model(Dataset(spark, data_dir))
+    return reports.feature_drift(products, model.scaler)
 
 
 def cleaning_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +44,7 @@ def cleaning_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored labels compare with those that the current model would give today."""
     data = Dataset(spark, data_dir)
-    fresh = scoring.label(data.clean_products(), data.models["current"], KEY)
+    fresh = scoring.label(*_catalogue_and_model(data), KEY)
     return comparison.staleness(data.table("products_clusters"), fresh)
 
 
@@ -99,3 +97,9 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike any two saved models group the training rows, whatever their cluster numbers."""
     data = Dataset(spark, data_dir)
     return comparison.agreement(data.table("processed_products"), data.models)
+
+
+def _catalogue_and_model(data: Dataset, *keep: str) -> tuple[DataFrame, ClusterModel]:
+    """The current model, and the cleaned catalogue as its inputs."""
+    model = data.models["current"]
+    return clean_vectors(data.table("products_raw"), model.inputs, [KEY, *keep]), model

@@ -5,7 +5,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pantrylens.catalogue import KEY
 from pantrylens.clustering.model import ClusterModel
 from pantrylens.operators.cleaning import clean, select_by_suffix
 from pantrylens.plans.predictions import import_labels
@@ -35,9 +34,9 @@ class Dataset:
         """A log of deliveries, ready for parsing."""
         return read_feed(self.spark, self.location(name), schema)
 
-    def clean_products(self, *keep: str) -> DataFrame:
-        """The key, the kept columns and the nutrients, cleaned with exact medians."""
-        return clean(select_by_suffix(self.table("products_raw"), keep=[KEY, *keep]))
+    def clean_products(self) -> DataFrame:
+        """The key and the nutrients of the raw products, cleaned with exact medians."""
+        return clean(select_by_suffix(self.table("products_raw")))
 
     @cached_property
     def models(self) -> dict[str, ClusterModel]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.catalogue import KEY
 from pantrylens.operators import label_reports
+from pantrylens.operators.merging import join_large
 from pantrylens.plans import mart, scoring, training
 from pantrylens.queries.dataset import Dataset
 from pantrylens.sources.collections import read_collection
@@ -94,4 +95,4 @@ def _products_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def _with_previous(data: Dataset, store: str) -> DataFrame:
     earlier = data.table("products_clusters").withColumnRenamed("cluster", "previous_cluster")
-    return LabelStore(data.spark, store).read().join(earlier, KEY, "left")
+    return join_large(LabelStore(data.spark, store).read(), earlier, KEY, "left")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.catalogue import KEY
-from pantrylens.operators.merging import newest_per_key
+from pantrylens.operators.merging import join_large, newest_per_key
 from pantrylens.sources.collections import is_database, read_collection
 from pantrylens.sources.store import COMMIT_ORDER, StoredTable
 
@@ -68,7 +68,7 @@ class LabelStore(StoredTable):
             "n_writes": F.coalesce("n_writes", F.lit(0)),
         }
         self.replace(
-            stored.join(labels.select(KEY, F.col("cluster").alias("fresh")), KEY, "full")
+            join_large(stored, labels.select(KEY, F.col("cluster").alias("fresh")), KEY, "full")
             .observe(counts, F.count_if(applies).alias("applied"))
             .withColumns(updated)
             .select(stored.columns)

@@ -26,7 +26,7 @@ from pantrylens.sources.workspace import cached
 from pantrylens.streaming.runner import CATCH_UP, Pace, follow_new_versions, start_stream
 
 STARTING_WEIGHT = 100.0
-VERSIONS_PER_TASK = 50_000
+VERSIONS_PER_TASK = 20_000
 HISTORY_COLUMNS = (
     "day date, cluster int, opening array<double>, centre array<double>, weight double, "
     "n_versions bigint"
@@ -111,7 +111,7 @@ def follow_centres(
     def commit(versions: DataFrame, batch: Batch) -> None:
         state, changed = _resume(table, start, starting_weight), {}
         sizes = dict(versions.groupBy("day").count().collect())
-        tasks = max(sizes.values(), default=0) // VERSIONS_PER_TASK + 1
+        tasks = sum(sizes.values()) // VERSIONS_PER_TASK + 1
         # In sorted order, the cache skips the rows of other days by their minimum and maximum.
         with cached(versions.repartition(tasks).sortWithinPartitions("day")) as by_day:
             for day in sorted(sizes):

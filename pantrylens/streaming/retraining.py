@@ -16,8 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pantrylens.catalogue import KEY, SEED
 from pantrylens.clustering.model import ClusterModel
 from pantrylens.clustering.scoring import nearest_centre
-from pantrylens.functions.sql import quoted, select_columns
-from pantrylens.operators.cleaning import clean
+from pantrylens.operators.cleaning import clean_vectors
 from pantrylens.operators.documents import VERSION_ORDER, decode_versions, malformed_versions
 from pantrylens.operators.merging import newest_per_key, upsert
 from pantrylens.plans.training import retrain
@@ -89,12 +88,6 @@ class Workshop:
         rows = self.log.read().orderBy(F.desc("step")).take(1) if self.log.exists() else []
         return Status(*rows[0]) if rows else Status()
 
-    def with_edits(self, cleaned: DataFrame, inputs: tuple[str, ...]) -> DataFrame:
-        """The key and inputs of clean products, with each edited one in its newest version."""
-        amounts = (f"features[{index}] AS {quoted(name)}" for index, name in enumerate(inputs))
-        edited = self.edits.read().selectExpr(KEY, *amounts)
-        return upsert(select_columns(cleaned, [KEY, *inputs]), edited, KEY)
-
 
 def follow_and_retrain(
     spark: SparkSession,
@@ -126,6 +119,7 @@ def follow_and_retrain(
         min_versions: Measure the misfit only over at least this many versions.
     """
     repairs, first_model = read_rules(spark, rules), load_model(spark, model)
+    inputs = first_model.inputs
     shop, labels = Workshop(spark, workshop), LabelStore(spark, store)
     if not shop.log.exists():
         save_model(spark, first_model, shop.model_folder(0))
@@ -147,12 +141,13 @@ def follow_and_retrain(
         shop.log.append(small_table(spark, [astuple(status)], LOG_COLUMNS), batch)
 
     def next_model(generation: int) -> ClusterModel:
-        cleaned = clean(read_collection(spark, collection), repairs)
-        products = shop.with_edits(cleaned, first_model.inputs)
-        return retrain(products, shop.model_folder(generation), labels, first_model.k, SEED).model
+        cleaned = clean_vectors(read_collection(spark, collection), inputs, rules=repairs)
+        products = upsert(cleaned, shop.edits.read().select(KEY, "features"), KEY)
+        folder = shop.model_folder(generation)
+        return retrain(products, inputs, folder, labels, first_model.k, SEED).model
 
     new_versions = follow_new_versions(spark, documents, pace)
-    stream = decode_versions(new_versions, repairs, first_model.inputs)
+    stream = decode_versions(new_versions, repairs, inputs)
     return start_stream(stream, commit, checkpoint, pace)
 
 

@@ -69,7 +69,7 @@ def follow_moments(
         table.upsert(cell_moments(vector_cells(versions, F.col("features")), list(repairs)), batch)
 
     new_versions = follow_new_versions(spark, documents, pace)
-    stream = usable_versions(new_versions, repairs).select("features")
+    stream = usable_versions(new_versions, repairs, list(repairs)).select("features")
     return start_stream(stream, commit, checkpoint, pace)
 
 
