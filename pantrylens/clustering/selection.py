@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.catalogue import CLUSTER_COUNT, CLUSTER_COUNTS_TO_TRY, SEED
@@ -34,12 +35,22 @@ class Selection:
         """The model of the best trial, with its scaler."""
         return self.fits[self.best].model
 
-    def curves(self) -> list[dict[str, float | None]]:
-        """The elbow and silhouette curves: k, wssse and silhouette of each trial."""
-        return [
-            {"k": trial.k, "wssse": fit.clusters.wssse, "silhouette": self.silhouettes.get(trial)}
+    @property
+    def elbow(self) -> Trial:
+        """The trial whose cost lies farthest below the line from the first trial to the last."""
+        trials = sorted(self.fits)
+        ks = [trial.k for trial in trials]
+        costs = [self.fits[trial].clusters.wssse for trial in trials]
+        line = np.interp(ks, [ks[0], ks[-1]], [costs[0], costs[-1]])
+        return trials[np.argmax(line - costs)]
+
+    def curves(self, spark: SparkSession) -> DataFrame:
+        """The elbow and silhouette curves, as one row (k, wssse, silhouette) per trial."""
+        rows = [
+            (trial.k, fit.clusters.wssse, self.silhouettes.get(trial))
             for trial, fit in self.fits.items()
         ]
+        return small_table(spark, rows, "k int, wssse double, silhouette double")
 
     def clusters(self, spark: SparkSession) -> DataFrame:
         """One row per trial and cluster, with the figures of the trial in each of its rows."""

@@ -33,10 +33,11 @@ def doubles_sql(table: DataFrame, features: Sequence[str]) -> dict[str, str]:
 
 
 def doubles(table: DataFrame, features: Sequence[str]) -> Column:
-    """The features as one array of doubles, from their own columns or from an `assembled` one."""
-    for field in table.schema:
-        if field.metadata.get(ASSEMBLED_FROM) == list(features):
-            return F.col(quoted(field.name))
+    """The features as one array of doubles, from their own columns or else an `assembled` one."""
+    if set(table.columns).isdisjoint(features):
+        for field in table.schema:
+            if field.metadata.get(ASSEMBLED_FROM) == list(features):
+                return F.col(quoted(field.name))
     return array_of(doubles_sql(table, features).values())
 
 

@@ -18,12 +18,15 @@ from pantrylens.sources.delimited import read_tsv
 from pantrylens.sources.store import StoredTable
 from pantrylens.sources.workspace import materialize
 
+STATISTICS = "statistics"
+CURVES = "curves"
+CLUSTERS = "clusters"
+
 
 def explore_export(
     spark: SparkSession,
     export: str,
-    statistics: str,
-    trials: str,
+    output: str,
     first_nutrient: int = FIRST_NUTRIENT_POSITION,
     min_k: int = min(CLUSTER_COUNTS_TO_TRY),
     max_k: int = max(CLUSTER_COUNTS_TO_TRY),
@@ -35,8 +38,8 @@ def explore_export(
 
     Args:
         export: A tab-separated file with a header line, or a folder of such files.
-        statistics: The table that receives column statistics before and after outlier replacement.
-        trials: The table that receives the centres, cost and silhouette for every k.
+        output: The folder for three tables: `statistics` of each column before and after outlier
+            replacement, `curves` with cost and silhouette by k, and the `clusters` of every k.
         first_nutrient: The position of the first nutrient column, counted from 0.
         min_k: The fewest clusters to try.
         max_k: The most clusters to try.
@@ -48,8 +51,9 @@ def explore_export(
     # Medians, statistics and the fit all read this table, so the text is parsed just once.
     filled = materialize(fill_missing(stated, features), "filled")
     rules = median_rules(filled, features)
-    StoredTable(spark, statistics).replace(describe_repair(filled, rules))
+    StoredTable(spark, f"{output}/{STATISTICS}").replace(describe_repair(filled, rules))
     with standardized(replace_outliers(filled, rules), features) as training:
         selection = sweep_cluster_counts(training, range(min_k, max_k + 1), seed)
-    StoredTable(spark, trials).replace(selection.clusters(spark))
-    return report("explore", best_k=selection.best.k, curves=selection.curves())
+    StoredTable(spark, f"{output}/{CURVES}").replace(selection.curves(spark))
+    StoredTable(spark, f"{output}/{CLUSTERS}").replace(selection.clusters(spark))
+    return report("explore", k_by_silhouette=selection.best.k, k_by_elbow=selection.elbow.k)

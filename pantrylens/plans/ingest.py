@@ -11,8 +11,9 @@ from pantrylens.operators.documents import (
 from pantrylens.operators.exports import faulty_lines, with_new_ids
 from pantrylens.operators.schemas import with_inferred_types
 from pantrylens.plans.reporting import Report, report
-from pantrylens.sources.collections import is_parquet, open_collection, read_collection
+from pantrylens.sources.collections import open_collection, read_collection
 from pantrylens.sources.delimited import find_lines, read_tsv
+from pantrylens.sources.files import Folder
 from pantrylens.sources.store import StoredTable, open_quarantine
 from pantrylens.sources.tables import DOCUMENT_FEED, read_feed, spread
 from pantrylens.sources.workspace import materialize
@@ -45,10 +46,10 @@ def audit_export(spark: SparkSession, export: str, quarantine: str) -> Report:
     """Set aside the export lines that ingestion would skip, pad, cut or partly leave unusable.
 
     Args:
-        export: Tab-separated files, or a .parquet table of their rows (file_name, line_no, line).
+        export: Tab-separated files, or a Parquet table of their rows (file_name, line_no, line).
         quarantine: The table that receives the faulty lines, with their text and their problem.
     """
-    if is_parquet(export):
+    if Folder(spark, export).has_suffix(".parquet"):
         faulty = faulty_lines(spread(spark.read.parquet(export)))
     else:
         faulty = find_lines(spark, export, faulty_lines)

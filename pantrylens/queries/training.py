@@ -54,9 +54,9 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters, cost and silhouette for every k from 2 to 14, straight from the exports."""
     data = Dataset(spark, data_dir)
-    trials = data.output("trials")
-    exploration.explore_export(spark, data.export_files(), data.output("statistics"), trials)
-    return read_collection(spark, trials).select(*CURVE_COLUMNS)
+    exploration.explore_export(spark, data.export_files(), data.output("findings"))
+    clusters = read_collection(spark, data.output(f"findings/{exploration.CLUSTERS}"))
+    return clusters.select(*CURVE_COLUMNS)
 
 
 def select_model_by_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

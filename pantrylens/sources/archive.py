@@ -24,10 +24,12 @@ def restore_exports(
         "file_name", F.expr(f"line_no div {lines_per_volume}").alias("volume"), "line_no", "line"
     )
     later_lines = numbered.where(F.col("line_no") >= lines_per_volume)
-    headers = numbered.where("line_no = 0").drop("volume")
-    later_headers = later_lines.select("file_name", "volume").distinct().join(headers, "file_name")
+    later_volumes = later_lines.select("file_name", "volume").distinct()
+    headers = numbered.where("line_no = 0").distinct()
     (
-        numbered.unionByName(later_headers)
+        numbered.where("line_no != 0")
+        .unionByName(headers)
+        .unionByName(later_volumes.join(headers.drop("volume"), "file_name"))
         .withColumn("export", F.concat(F.url_encode("file_name"), F.lit(".d")))
         .repartition("export", "volume")
         .sortWithinPartitions("export", "volume", "line_no")

@@ -10,7 +10,6 @@ from pantrylens.sources.store import StoredTable
 from pantrylens.sources.tables import write_counted
 
 MONGODB_SCHEMES = ("mongodb://", "mongodb+srv://")
-JSON_SUFFIXES = (".json", ".jsonl")
 
 # Makes the MongoDB connector replace the document with the same _id, or insert it.
 MONGODB_UPSERT = {"operationType": "replace", "upsertDocument": "true", "idFieldList": "_id"}
@@ -48,11 +47,6 @@ def is_database(location: str) -> bool:
     return location.startswith(MONGODB_SCHEMES)
 
 
-def is_parquet(location: str) -> bool:
-    """Whether a location is named like a Parquet table."""
-    return location.rstrip("/").endswith(".parquet")
-
-
 def open_collection(spark: SparkSession, location: str) -> StoredTable | ConnectorCollection:
     """The writable collection at a folder or a connection string."""
     if is_database(location):
@@ -61,17 +55,18 @@ def open_collection(spark: SparkSession, location: str) -> StoredTable | Connect
 
 
 def read_collection(spark: SparkSession, location: str) -> DataFrame:
-    """Read a collection, or else JSON lines if the name says so, or else plain Parquet."""
+    """Read a stored or a database collection, or else plain files of JSON lines or Parquet."""
     collection = open_collection(spark, location)
     if isinstance(collection, ConnectorCollection) or collection.exists():
         return collection.read()
-    if location.rstrip("/").endswith(JSON_SUFFIXES):
+    if collection.folder.has_suffix(".json", ".jsonl"):
         return spark.read.json(location)
     return spark.read.parquet(location)
 
 
 def read_training_table(spark: SparkSession, location: str) -> DataFrame:
-    """Read a stored table, or else Parquet if the name says so, or else tab-separated files."""
-    if is_parquet(location) or StoredTable(spark, location).exists():
+    """Read a stored table or Parquet files, or else tab-separated files."""
+    table = StoredTable(spark, location)
+    if table.exists() or table.folder.has_suffix(".parquet"):
         return read_collection(spark, location)
     return read_feature_tsv(spark, location)

@@ -35,17 +35,23 @@ class Folder:
         """Whether the location turns out to be a file."""
         return self._system.isFile(self._new_path(self.location))
 
+    def has_suffix(self, *suffixes: str) -> bool:
+        """Whether the location, or else the last file in it, is named with one of the suffixes."""
+        if self.location.rstrip("/").endswith(suffixes):
+            return True
+        return (self.last_entry("") or "").endswith(suffixes)
+
     def subfolders(self, name: str) -> list[str]:
         """The names of the folders inside `name`."""
         entries = self._system.listStatus(self._path(name)) if self.holds(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def last_entry(self, name: str) -> str | None:
-        """The entry of the folder `name` that sorts last, or None if there is none."""
+        """The visible entry of the folder `name` that sorts last, or None if there is none."""
         if self.is_file():
             return None
         literal = re.sub(GLOB_CHARACTERS, r"\\\g<0>", self.child(name))
-        in_order = self._system.globStatus(self._new_path(f"{literal}/*"))
+        in_order = self._system.globStatus(self._new_path(posixpath.join(literal, "[^._]*")))
         return in_order[-1].getPath().getName() if in_order else None
 
     def read_json(self, name: str) -> Any:

@@ -7,6 +7,7 @@ the weighted mean of itself and its versions, and its weight grows by their numb
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,10 @@ from pantrylens.streaming.runner import CATCH_UP, Pace, follow_new_versions, sta
 
 STARTING_WEIGHT = 100.0
 VERSIONS_PER_TASK = 20_000
+
+# Small days are stored together, because a commit costs more than taking them again.
+VERSIONS_PER_COMMIT = 50_000
+
 HISTORY_COLUMNS = (
     "day date, cluster int, opening array<double>, centre array<double>, weight double, "
     "n_versions bigint"
@@ -109,17 +114,7 @@ def follow_centres(
     start, table = load_model(spark, model), centre_history(spark, history)
 
     def commit(versions: DataFrame, batch: Batch) -> None:
-        state, changed = _resume(table, start, starting_weight), {}
-        sizes = dict(versions.groupBy("day").count().collect())
-        tasks = sum(sizes.values()) // VERSIONS_PER_TASK + 1
-        # In sorted order, the cache skips the rows of other days by their minimum and maximum.
-        with cached(versions.repartition(tasks).sortWithinPartitions("day")) as by_day:
-            for day in sorted(sizes):
-                of_day = by_day.where(F.col("day") == day)
-                state = state.followed_by(day).after(of_day, start.scaler, tasks)
-                changed[state.day] = state
-        rows = [row for state in changed.values() for row in state.rows()]
-        table.upsert(small_table(spark, rows, HISTORY_COLUMNS), batch)
+        _take_days(versions, batch, table, _resume(table, start, starting_weight), start.scaler)
 
     new_versions = follow_new_versions(spark, documents, pace)
     usable = usable_versions(new_versions, read_rules(spark, rules), start.inputs)
@@ -127,6 +122,30 @@ def follow_centres(
     return start_stream(stream, commit, checkpoint, pace)
 
 
+def _take_days(
+    versions: DataFrame, batch: Batch, history: StoredTable, state: _Day, scaler: Scaler
+) -> None:
+    """Take a batch day by day. Finished days are stored on the way, and skipped in a replay."""
+
+    def step(day: date) -> Batch:
+        return Batch(batch.stream, batch.number * date.max.toordinal() + day.toordinal())
+
+    sizes, stored = dict(versions.groupBy("day").count().collect()), history.version()
+    days = [day for day in sorted(sizes) if not stored.includes(step(day))]
+    tasks = sum(sizes.values()) // VERSIONS_PER_TASK + 1
+    unsaved, unsaved_versions = {}, 0
+    # In sorted order, the cache skips the rows of other days by their minimum and maximum.
+    with cached(versions.repartition(tasks).sortWithinPartitions("day")) as by_day:
+        for day in days:
+            state = state.followed_by(day).after(by_day.where(F.col("day") == day), scaler, tasks)
+            unsaved[state.day] = state.rows()
+            unsaved_versions += sizes[day]
+            if unsaved_versions >= VERSIONS_PER_COMMIT or day == days[-1]:
+                rows = small_table(history.spark, chain(*unsaved.values()), HISTORY_COLUMNS)
+                history.upsert(rows, step(day))
+                unsaved, unsaved_versions = {}, 0
+
+
 def _resume(history: StoredTable, start: ClusterModel, weight: float) -> _Day:
     rows = history.exists() and history.read().orderBy(F.desc("day"), "cluster").take(start.k)
     if not rows:

@@ -31,10 +31,26 @@ def test_planted_groups_are_found_and_their_number_is_chosen(spark):
     model = selection.best_model
     found = nearest(model.scaler.standardize(values), model.centres)
     assert len(set(zip(groups, found, strict=True))) == 5
-    costs = [point["wssse"] for point in selection.curves()]
+    costs = [point.wssse for point in sorted(selection.curves(spark).collect())]
     assert costs[:4] == sorted(costs[:4], reverse=True)
 
 
+def test_the_elbow_is_where_the_cost_stops_falling(spark):
+    with standardized(*matrix_table(spark, blobs([100, 100, 100])[0])) as training:
+        assert sweep_cluster_counts(training, range(1, 7)).elbow.k == 3
+
+
+def test_a_fit_survives_the_loss_of_its_cached_blocks(spark):
+    table, features = matrix_table(spark, blobs([300, 200, 100])[0])
+    with standardized(table.repartition(5), features) as training:
+        before = kmeans.fit(training, k=3).model.to_record()
+        context = spark.sparkContext._jsc
+        assert context.getPersistentRDDs()
+        for cache_id in context.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(cache_id, True)
+        assert kmeans.fit(training, k=3).model.to_record() == before
+
+
 def test_the_held_out_cost_collapses_at_the_planted_number_of_groups(spark):
     table, features = matrix_table(spark, blobs([300, 200, 100])[0])
     two, three = sorted(holdout_costs(table, features, "row_id", [2, 3]).collect())

@@ -169,13 +169,17 @@ def test_daily_counts_use_the_utc_day_of_the_edit(spark, starter, documents, rul
     ]
 
 
-def test_a_day_that_spans_batches_keeps_its_opening_centres(spark, starter, rules, model, at):
+@pytest.mark.parametrize(("per_commit", "commit"), [(99, 2), (1, 3)], ids=["batches", "days"])
+def test_a_day_that_spans_batches_keeps_its_opening_centres(
+    spark, starter, rules, model, at, monkeypatch, per_commit, commit
+):
+    monkeypatch.setattr(centres, "VERSIONS_PER_COMMIT", per_commit)
     deliver(at("documents"), [version(1, "a", 0, 1, 4)], DOCUMENT_FEED)
     rest = [version(3, "a", 0, 25, 4.9), version(2, "a", 0, 2, 5.5), version(1, "a", 0, 1, 4)]
     deliver(at("documents"), rest, DOCUMENT_FEED)
     feed = deliver(at("documents"), rest, DOCUMENT_FEED)
     start = starter(centres.follow_centres, feed, rules, model, at("history"), starting_weight=1)
-    run_with_a_stop(start, commit=2)
+    run_with_a_stop(start, commit)
     history = centres.centre_history(spark, at("history")).read()
     by_day = history.selectExpr("day(day)", "cluster", "centre[0]", "weight", "n_versions")
     assert rows_of(by_day) == [
