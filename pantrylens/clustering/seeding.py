@@ -1,9 +1,9 @@
 """Starting centres for k-means, after "Scalable K-Means++" (Bahmani et al., 2012).
 
 Two passes draw candidate vectors, favouring those far from the candidates so far. A third pass
-gives every row to its nearest candidate. That leaves a few dozen weighted points which stand for
-the whole table, and those are clustered in memory. Fits with the same seed share the candidates,
-and all seeds share the passes.
+gives every row to its nearest candidate. That leaves some weighted points per centre which stand
+for the whole table, and those are clustered in memory. Fits with the same seed share the
+candidates, and all seeds share the passes.
 """
 
 from collections.abc import Iterator, Mapping
@@ -13,13 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from pantrylens.clustering.geometry import cluster_sums, nearest, squared_norms, sums_by_label
-from pantrylens.clustering.training_set import Block, TrainingSet
+from pantrylens.clustering.blocks import Block
+from pantrylens.clustering.geometry import cluster_sums, nearest, squared_norms
+from pantrylens.clustering.training_set import TrainingSet
 from pantrylens.functions.vectors import to_matrix, to_vectors
 from pantrylens.operators.ordering import top_per_group
 
 DRAWS = 2
-CANDIDATES_PER_CENTRE = 4
+CANDIDATES_PER_CENTRE = 8
+ATTEMPTS = 16
 LOCAL_ITERATIONS = 30
 
 
@@ -32,22 +34,38 @@ class Sketch:
     means: np.ndarray
 
     def starting_centres(self, k: int, seed: int) -> np.ndarray:
-        """Weighted k-means++ on the means. Gives fewer than `k` only with fewer candidates."""
+        """The best of several k-means++ fits to the weighted means, which cost next to nothing.
+
+        There are fewer than `k` centres only if there are fewer candidates.
+        """
         if len(self.means) <= k:
             return self.means
         random = np.random.default_rng([seed, k])
+        return min((self._settle(self._pick(k, random)) for _ in range(ATTEMPTS)), key=self._cost)
+
+    def _pick(self, k: int, random: np.random.Generator) -> np.ndarray:
         chosen, gaps, odds = [], np.inf, self.weights
         while len(chosen) < k and odds.any():
             chosen.append(self.means[random.choice(len(odds), p=odds / odds.sum())])
             gaps = np.minimum(gaps, squared_norms(self.means - chosen[-1]))
             odds = self.weights * gaps
-        centres = np.array(chosen)
-        weighted = np.column_stack([self.means * self.weights[:, None], self.weights])
+        return np.array(chosen)
+
+    def _settle(self, centres: np.ndarray) -> np.ndarray:
+        earlier = None
         for _ in range(LOCAL_ITERATIONS):
-            sums = sums_by_label(weighted, nearest(self.means, centres), len(centres))
-            np.divide(sums[:, :-2], sums[:, [-2]], out=centres, where=sums[:, [-2]] > 0)
+            labels = nearest(self.means, centres)
+            if np.array_equal(labels, earlier):
+                break
+            shares = self.weights * (labels == np.arange(len(centres))[:, None])
+            totals = shares.sum(axis=1, keepdims=True)
+            np.divide(shares @ self.means, totals, out=centres, where=totals > 0)
+            earlier = labels
         return centres
 
+    def _cost(self, centres: np.ndarray) -> float:
+        return self.weights @ squared_norms(self.means - centres[nearest(self.means, centres)])
+
 
 def sketch(training: TrainingSet, seeds: set[int], max_k: int) -> dict[int, Sketch]:
     """A sketch of the training set for each seed, large enough for `max_k` centres."""

@@ -1,5 +1,6 @@
 """Size, mean and spread of clusters, from which silhouettes follow without comparing rows."""
 
+import math
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -33,7 +34,7 @@ class Clusters:
     @property
     def wssse(self) -> float:
         """The summed squared distance of all rows to their nearest centre."""
-        return float(self.costs.sum())
+        return math.fsum(self.costs)
 
     @property
     def n_rows(self) -> int:

@@ -37,6 +37,7 @@ def brand_mix(raw: DataFrame, labels: DataFrame) -> DataFrame:
     labelled products. Totals are joined in, since a window would put all brands into one task.
     """
     products = raw.select(KEY, brand_name(F.col("brands")).alias("brand"))
+    # The filter makes all four uses of the counts the same plan, so Spark computes them once.
     counts = (
         join_large(products, labels, KEY)
         .where("cluster IS NOT NULL")

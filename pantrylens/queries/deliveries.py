@@ -49,6 +49,12 @@ def slice_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.audit_deliveries(Dataset(spark, data_dir).feed("slice_payloads", SLICE_FEED))
 
 
+def posted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every label of every accepted upload, decoded against the prediction schema."""
+    uploads = Dataset(spark, data_dir).feed("prediction_posts", POST_FEED)
+    return posts.accepted_predictions(posts.decode_posts(uploads)).drop("received_at").distinct()
+
+
 def store_posted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label store after all well-formed uploads have been applied to it."""
     data = Dataset(spark, data_dir)

@@ -44,6 +44,8 @@ FROM runs LEFT JOIN products USING (run_id)
 GROUP BY run_id, n_fetches, n_failed, arrived
 """
 
+POSTED_PREDICTIONS = f"WITH {POSTS} SELECT post_id, position, _id, cluster FROM writes"
+
 STORE_POSTED_PREDICTIONS = f"""
 WITH {POSTS}
 SELECT _id, last(cluster ORDER BY received_at, post_id, position) AS cluster

@@ -81,6 +81,11 @@ def apply_product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tokenize_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every white-space-separated word of the text files, one row per occurrence."""
+    return words.tokenize(read_lines(spark, Dataset(spark, data_dir).text_files()))
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each white-space-separated word occurs in the text files."""
     return words.count_words(read_lines(spark, Dataset(spark, data_dir).text_files()))

@@ -6,7 +6,7 @@ from pantrylens.queries.shared_sql import (
     JSON_NUMBER,
     NUMERIC_TEXT,
     RAW_CELLS,
-    word_counts,
+    words,
 )
 
 EXPORT_SCHEMA = rf"""
@@ -96,4 +96,6 @@ FROM products_raw JOIN raw_cells USING (_id) ANTI JOIN newest_versions USING (_i
 GROUP BY _id, product_name, brands, fat_100g
 """
 
-WORD_COUNT = word_counts("text_files", "content")
+TOKENIZE_TEXTS = words("text_files", "content")
+
+WORD_COUNT = f"SELECT word, count(*) AS count FROM ({TOKENIZE_TEXTS}) GROUP BY word"

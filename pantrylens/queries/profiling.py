@@ -35,6 +35,19 @@ def preview_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(raw.select(*PREVIEW_COLUMNS), PREVIEW_ROWS, KEY)
 
 
+def numeric_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key and the nutrients of every product as doubles, with gaps and outliers left in."""
+    raw, nutrients = _raw_and_nutrients(spark, data_dir)
+    return cleaning.cast_numeric(cleaning.select_by_suffix(raw), nutrients)
+
+
+def filled_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same without the empty products and with 0 in the gaps, but with outliers still in."""
+    raw, nutrients = _raw_and_nutrients(spark, data_dir)
+    usable = cleaning.drop_empty_rows(cleaning.select_by_suffix(raw), nutrients)
+    return cleaning.fill_missing(usable, nutrients)
+
+
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and all cleaned nutrients of every usable product."""
     return Dataset(spark, data_dir).clean_products()

@@ -28,6 +28,14 @@ SELECT _id, code, product_name, brands, ingredients_text, energy_kcal_100g, suga
 FROM products_raw ORDER BY _id LIMIT 5
 """
 
+NUMERIC_NUTRIENTS = "SELECT _id, TRY_CAST(COLUMNS('_100g$') AS DOUBLE) FROM products_raw"
+
+FILLED_NUTRIENTS = f"""
+WITH {CLEANED}
+SELECT * FROM (SELECT _id, feature, value FROM filled)
+PIVOT (max(value) FOR feature IN ({_NUTRIENT_NAMES}))
+"""
+
 CLEAN_PRODUCTS = f"""
 WITH {CLEANED}
 SELECT * FROM cleaned PIVOT (max(value) FOR feature IN ({_NUTRIENT_NAMES}))

@@ -187,8 +187,8 @@ labelled AS (SELECT * EXCLUDE (place) FROM ranked WHERE place = 1)
 """
 
 
-def word_counts(table: str, content: str) -> str:
-    """A statement that counts the words of the whole texts in a column."""
+def words(table: str, content: str) -> str:
+    """A statement that lists the words of the whole texts in a column."""
     return rf"""
 WITH lines AS (
     SELECT unnest(
@@ -196,7 +196,5 @@ WITH lines AS (
     ) AS line
     FROM {table} WHERE {content} <> ''
 )
-SELECT word, count(*) AS count
-FROM (SELECT unnest(regexp_split_to_array(line, '{WHITE_SPACE}+')) AS word FROM lines)
-GROUP BY word
+SELECT unnest(regexp_split_to_array(line, '{WHITE_SPACE}+')) AS word FROM lines
 """

@@ -1,7 +1,7 @@
 """DuckDB statements for the final results of the queries in `streams`."""
 
 from pantrylens.queries.labels_sql import FETCHED_STORE
-from pantrylens.queries.shared_sql import CLEAN_VERSIONS, EXPORT_ROWS, POSTS, labelled, word_counts
+from pantrylens.queries.shared_sql import CLEAN_VERSIONS, EXPORT_ROWS, POSTS, labelled, words
 
 STREAM_INGEST_EXPORTS = f"""
 WITH {EXPORT_ROWS},
@@ -52,4 +52,6 @@ SELECT CAST(modified_at AS DATE) AS day, cluster, count(*) AS n_versions,
 FROM labelled JOIN versions USING (update_id) GROUP BY day, cluster
 """
 
-STREAM_WORD_COUNT = word_counts("documents", "text")
+STREAM_WORD_COUNT = f"""
+SELECT word, count(*) AS count FROM ({words("documents", "text")}) GROUP BY word
+"""

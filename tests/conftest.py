@@ -1,10 +1,13 @@
 """A local Spark session, and the sample tables in Spark and in DuckDB."""
 
 import os
+import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from pantrylens.queries.index import all_queries
 from pantrylens.session import build_session
 from tests.support import duckdb_over
 
@@ -40,6 +43,27 @@ def duck(data_dir):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """Gives the result of a query on the sample tables.
+
+    One small query leaves most cores idle, so those that the module's selected tests are named
+    after are run ahead, a few at a time.
+    """
+
+    def run(query):
+        result = query(spark, data_dir)
+        return spark.createDataFrame(result.toArrow(), result.schema)
+
+    queries = all_queries()
+    tests = [item.name for item in request.session.items if item.module is request.module]
+    names = [re.sub(r".*\[|\]|^test_", "", name) for name in tests]
+    with ThreadPoolExecutor(4) as pool:
+        runs = {name: pool.submit(run, queries[name]) for name in names if name in queries}
+        yield lambda query: runs[query.__name__].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def at(tmp_path):
     """Gives the location of a name inside the test's own folder."""

@@ -96,7 +96,7 @@ def export_amounts(data_dir):
     return [[plain.to_number(cell) for cell in row[88:]] for row in rows]
 
 
-def test_ingest_products(spark, data_dir):
+def test_ingest_products(result_of, data_dir):
     header, rows = plain.export_rows(data_dir)
     expected = Counter()
     for row in rows:
@@ -106,23 +106,23 @@ def test_ingest_products(spark, data_dir):
         filled = len(row) - row.count(None)
         fat = None if fat is None or np.isnan(fat) else fat
         expected[cells["product_name"], cells["brands"], created, fat, filled] += 1
-    result = ingestion.ingest_products(spark, data_dir).collect()
+    result = result_of(ingestion.ingest_products).collect()
     assert Counter(row[1:] for row in result) == expected
     assert len({row["_id"] for row in result}) == len(rows)
 
 
-def test_export_nutrients(spark, data_dir):
+def test_export_nutrients(result_of, data_dir):
     def as_text(rows):
         return Counter(str([plain.to_number(cell) for cell in row]) for row in rows)
 
-    result = ingestion.export_nutrients(spark, data_dir)
+    result = result_of(ingestion.export_nutrients)
     assert result.columns == plain.export_rows(data_dir)[0][88:]
     assert as_text(result.collect()) == as_text(export_amounts(data_dir))
 
 
-def test_publish_mart_slices(spark, data_dir, raw):
+def test_publish_mart_slices(result_of, raw):
     keys, names, values = raw
-    result = deliveries.publish_mart_slices(spark, data_dir).toPandas().sort_values("_id")
+    result = result_of(deliveries.publish_mart_slices).toPandas().sort_values("_id")
     shown = [names.index(name) for name in deliveries.SHOWN_NUTRIENTS]
     assert_array_equal(result["_id"], keys)
     assert_array_equal(result.iloc[:, 3:], plain.repair(plain.fill(values))[:, shown])
@@ -132,22 +132,22 @@ def test_publish_mart_slices(spark, data_dir, raw):
     assert np.abs(sizes - even).max() <= 6 * even**0.5 + 10
 
 
-def test_slice_balance_report(spark, data_dir, raw):
+def test_slice_balance_report(result_of, raw):
     keys, names, values = raw
     records = [
         {"_id": key, **dict(zip(names, row, strict=True))}
         for key, row in zip(keys, plain.repair(plain.fill(values)), strict=True)
     ]
-    result = deliveries.slice_balance_report(spark, data_dir).toPandas()
+    result = result_of(deliveries.slice_balance_report).toPandas()
     assert sorted(result.slice_index) == list(range(30))
     assert result.n_products.sum() == len(keys)
     # Python and Java spell very small numbers differently.
     assert_allclose(result.json_bytes.sum(), len(json.dumps(records, separators=",:")), rtol=1e-3)
 
 
-def test_suggest_nutrient_rules(spark, data_dir, raw):
+def test_suggest_nutrient_rules(result_of, raw):
     _, names, values = raw
-    result = profiling.suggest_nutrient_rules(spark, data_dir).collect()
+    result = result_of(profiling.suggest_nutrient_rules).collect()
     assert sorted(row.feature for row in result) == sorted(names)
     for feature, lower, upper, replacement in result:
         column = values[:, names.index(feature)]
@@ -158,18 +158,18 @@ def test_suggest_nutrient_rules(spark, data_dir, raw):
         assert max((finite < lower).sum(), (finite > upper).sum()) <= 0.011 * len(finite) + 1
 
 
-def test_column_medians_approx(spark, data_dir, raw):
+def test_column_medians_approx(result_of, raw):
     keys, names, values = raw
-    result = profiling.column_medians_approx(spark, data_dir).collect()
+    result = result_of(profiling.column_medians_approx).collect()
     assert sorted(row.feature for row in result) == sorted(names)
     for feature, n, median in result:
         assert n == len(keys)
         assert plain.is_near_rank(plain.fill(values[:, names.index(feature)]), median, 0.5)
 
 
-def test_nutrient_quantiles_approx(spark, data_dir, raw):
+def test_nutrient_quantiles_approx(result_of, raw):
     _, names, values = raw
-    result = profiling.nutrient_quantiles_approx(spark, data_dir).collect()
+    result = result_of(profiling.nutrient_quantiles_approx).collect()
     assert len({row[:2] for row in result}) == len(result) == 5 * len(names)
     for feature, percent, n, amount in result:
         column = values[:, names.index(feature)]
@@ -178,9 +178,9 @@ def test_nutrient_quantiles_approx(spark, data_dir, raw):
         assert plain.is_near_rank(finite, amount, percent / 100) if n else amount is None
 
 
-def test_column_cardinality_approx(spark, data_dir):
+def test_column_cardinality_approx(result_of, data_dir):
     table = plain.read_table(data_dir, "products_raw")
-    result = sorted(profiling.column_cardinality_approx(spark, data_dir).collect())
+    result = sorted(result_of(profiling.column_cardinality_approx).collect())
     assert [row[:2] for row in result] == list(enumerate(table.column_names))
     for _, name, n_filled, n_distinct in result:
         exact = pc.count_distinct(table[name]).as_py()
@@ -189,11 +189,11 @@ def test_column_cardinality_approx(spark, data_dir):
         assert (n_distinct == 0) == (n_filled == 0)
 
 
-def test_cluster_medians_approx(spark, data_dir, train, models):
+def test_cluster_medians_approx(result_of, train, models):
     names, values = train
     model = models["current"]
     nearest = plain.distances(scores_by(model, *train), model["centres"]).argmin(axis=1)
-    result = clusters.cluster_medians_approx(spark, data_dir).collect()
+    result = result_of(clusters.cluster_medians_approx).collect()
     assert sorted(row[:2] for row in result) == sorted((c, f) for c in set(nearest) for f in names)
     for cluster, feature, n_rows, median in result:
         column = values[nearest == cluster, names.index(feature)]
@@ -201,9 +201,9 @@ def test_cluster_medians_approx(spark, data_dir, train, models):
         assert plain.is_near_rank(column, median, 0.5)
 
 
-def test_train_cluster_model(spark, data_dir, train, points):
+def test_train_cluster_model(result_of, train, points):
     names, values = train
-    result = training.train_cluster_model(spark, data_dir).toPandas()
+    result = result_of(training.train_cluster_model).toPandas()
     first = result[result.cluster == 0].sort_values("position")
     centres = centres_of(result, names)
     assert list(first.feature) == names
@@ -213,30 +213,30 @@ def test_train_cluster_model(spark, data_dir, train, points):
     assert plain.is_settled(points, centres)
 
 
-def test_mllib_model_labels(spark, data_dir, points):
-    result = training.mllib_model_labels(spark, data_dir).toPandas().sort_values("row_id")
+def test_mllib_model_labels(result_of, points):
+    result = result_of(training.mllib_model_labels).toPandas().sort_values("row_id")
     assert set(result.cluster) == set(range(5))
     assert plain.labels_are_settled(points, result.cluster.to_numpy())
 
 
-def test_explore_cluster_counts(spark, data_dir):
+def test_explore_cluster_counts(result_of, data_dir):
     stated = [row for row in export_amounts(data_dir) if row.count(None) < len(row)]
     points = plain.standardize(plain.repair(plain.fill(np.array(stated, dtype=float))))
-    result = training.explore_cluster_counts(spark, data_dir).toPandas()
+    result = result_of(training.explore_cluster_counts).toPandas()
     assert set(result.k) == set(range(2, 15))
     for k, trial in result.groupby("k"):
         check_trial(trial, points, k)
 
 
-def test_select_model_by_silhouette(spark, data_dir, points):
-    result = training.select_model_by_silhouette(spark, data_dir).toPandas()
+def test_select_model_by_silhouette(result_of, points):
+    result = result_of(training.select_model_by_silhouette).toPandas()
     assert set(result.k) == set(range(2, 15))
     for k, trial in result.groupby("k"):
         check_trial(trial, points, k)
     assert_array_equal(result.is_best, result.k == result.groupby("k").silhouette.max().idxmax())
 
 
-def test_cluster_count_holdout_check(spark, data_dir, train):
+def test_cluster_count_holdout_check(result_of, spark, data_dir, train):
     names, values = train
     table = spark.read.parquet(f"{data_dir}/processed_products.parquet")
     drawn = is_drawn("row_id", 0.2, 42)
@@ -245,13 +245,13 @@ def test_cluster_count_holdout_check(spark, data_dir, train):
         centres = fit_many(seen, [Trial(14)])[Trial(14)].model.centres
     points = plain.standardize(values, *plain.moments(values[~held_out]))
     costs = plain.distances(points, centres).min(axis=1)
-    result = sorted(training.cluster_count_holdout_check(spark, data_dir).collect())
+    result = sorted(result_of(training.cluster_count_holdout_check).collect())
     assert [row[:3] for row in result] == [(k, sum(~held_out), sum(held_out)) for k in range(2, 15)]
     assert_allclose(result[-1][3:], [costs[~held_out].mean(), costs[held_out].mean()], rtol=1e-8)
 
 
-def test_kmeans_best_of_restarts(spark, data_dir, points):
-    result = training.kmeans_best_of_restarts(spark, data_dir).toPandas()
+def test_kmeans_best_of_restarts(result_of, points):
+    result = result_of(training.kmeans_best_of_restarts).toPandas()
     assert set(result.seed) == set(range(42, 47))
     for _, trial in result.groupby("seed"):
         check_trial(trial, points, 5)
@@ -259,20 +259,20 @@ def test_kmeans_best_of_restarts(spark, data_dir, points):
     assert_array_equal(result.is_best, result.seed == result.groupby("seed").wssse.max().idxmin())
 
 
-def test_kmeans_warm_start(spark, data_dir, train, models):
+def test_kmeans_warm_start(result_of, train, models):
     model = models["current"]
     points, centres = scores_by(model, *train), np.array(model["centres"])
     iterations, move = 0, np.inf
     while iterations < 20 and move > 1e-4:
         centres, before = plain.move_centres(points, centres), centres
         iterations, move = iterations + 1, np.linalg.norm(centres - before, axis=1).max()
-    result = training.kmeans_warm_start(spark, data_dir).toPandas()
+    result = result_of(training.kmeans_warm_start).toPandas()
     assert_allclose(centres_of(result, model["input_cols"]), centres, rtol=1e-9, atol=1e-12)
     assert_array_equal(result.groupby("cluster").n_rows.max(), sizes_of(points, centres))
     assert set(result["rounds"]) == {iterations}
 
 
-def test_kmeans_convergence_trace(spark, data_dir, train, models):
+def test_kmeans_convergence_trace(result_of, train, models):
     model = models["candidate"]
     points, centres = scores_by(model, *train), np.array(model["centres"])
     expected, earlier = [], -1
@@ -281,18 +281,18 @@ def test_kmeans_convergence_trace(spark, data_dir, train, models):
         changed, empty = (nearest != earlier).sum(), len(centres) - len(set(nearest))
         expected.append((len(expected) + 1, plain.cost(points, centres), changed, empty))
         centres, earlier = plain.move_centres(points, centres), nearest
-    result = sorted(training.kmeans_convergence_trace(spark, data_dir).collect())
+    result = sorted(result_of(training.kmeans_convergence_trace).collect())
     assert_allclose(result, expected, rtol=1e-9)
 
 
-def test_kmeans_repeatable_fit(spark, data_dir, points):
-    result = training.kmeans_repeatable_fit(spark, data_dir).toPandas().sort_values("row_id")
+def test_kmeans_repeatable_fit(result_of, points):
+    result = result_of(training.kmeans_repeatable_fit).toPandas().sort_values("row_id")
     assert list(result.cluster.unique()) == list(range(5))
     assert plain.labels_are_settled(points, result.cluster.to_numpy())
 
 
-def test_kmeans_sample_fit(spark, data_dir, points):
-    result = training.kmeans_sample_fit(spark, data_dir).toPandas().sort_values("row_id")
+def test_kmeans_sample_fit(result_of, points):
+    result = result_of(training.kmeans_sample_fit).toPandas().sort_values("row_id")
     drawn, nearest = result.in_sample.to_numpy(), result.cluster.to_numpy()
     assert abs(drawn.sum() - len(points) / 10) <= 2 * len(points) ** 0.5
     centres = [points[drawn & (nearest == cluster)].mean(axis=0) for cluster in range(5)]
@@ -300,11 +300,11 @@ def test_kmeans_sample_fit(spark, data_dir, points):
     assert_allclose(result.sq_distance, plain.distances(points, centres).min(axis=1), atol=1e-7)
 
 
-def test_split_largest_cluster(spark, data_dir, train, models):
+def test_split_largest_cluster(result_of, train, models):
     points = scores_by(models["current"], *train)
     nearest = plain.distances(points, models["current"]["centres"]).argmin(axis=1)
     in_largest = nearest == np.bincount(nearest).argmax()
-    result = training.split_largest_cluster(spark, data_dir).toPandas().sort_values("row_id")
+    result = result_of(training.split_largest_cluster).toPandas().sort_values("row_id")
     assert_array_equal(result.cluster, nearest)
     assert_array_equal(result.is_split, in_largest)
     assert_array_equal(result.subcluster.notna(), in_largest)
@@ -312,10 +312,10 @@ def test_split_largest_cluster(spark, data_dir, train, models):
     assert plain.labels_are_settled(points[in_largest], result.subcluster.to_numpy()[in_largest])
 
 
-def test_cluster_catalogue_end_to_end(spark, data_dir):
+def test_cluster_catalogue_end_to_end(result_of, data_dir):
     values = np.array(export_amounts(data_dir), dtype=float)
     points = plain.standardize(plain.repair(plain.fill(values[~np.isnan(values).all(axis=1)])))
-    result = training.cluster_catalogue_end_to_end(spark, data_dir).toPandas()
+    result = result_of(training.cluster_catalogue_end_to_end).toPandas()
     result = result.sort_values("cluster")
     centres = np.stack(result.centre)
     assert list(result.cluster) == list(range(5))
@@ -324,9 +324,9 @@ def test_cluster_catalogue_end_to_end(spark, data_dir):
     assert plain.is_settled(points, centres)
 
 
-def test_retrain_and_relabel(spark, data_dir, raw, stored):
+def test_retrain_and_relabel(result_of, raw, stored):
     keys, _, values = raw
-    result = labels.retrain_and_relabel(spark, data_dir).toPandas().set_index("_id").sort_index()
+    result = result_of(labels.retrain_and_relabel).toPandas().set_index("_id").sort_index()
     rescored, others = result[result.rescored], result[~result.rescored]
     assert_array_equal(rescored.index, keys)
     assert result.previous_cluster.dropna().to_dict() == stored.to_dict()
@@ -336,7 +336,7 @@ def test_retrain_and_relabel(spark, data_dir, raw, stored):
     assert (nearest == earlier).sum() == plain.most_labels_kept(nearest, earlier, 5)
 
 
-def test_stream_update_centres(spark, data_dir, models, versions):
+def test_stream_update_centres(result_of, models, versions):
     model = models["current"]
     centres, weights = np.array(model["centres"]), np.full(5, 100.0)
     for day in sorted({row["received_at"].date() for row in versions}):
@@ -348,19 +348,19 @@ def test_stream_update_centres(spark, data_dir, models, versions):
             total = weights[cluster] * centres[cluster] + own.sum(axis=0)
             weights[cluster] += len(own)
             centres[cluster] = total / weights[cluster]
-    result = streams.stream_update_centres(spark, data_dir).toPandas()
+    result = result_of(streams.stream_update_centres).toPandas()
     assert_allclose(centres_of(result, model["input_cols"]), centres, rtol=1e-9, atol=1e-12)
     assert_array_equal(result.groupby("cluster").n_versions.max(), weights - 100)
 
 
-def test_stream_retrain_on_drift(spark, data_dir, raw, models, stored, versions):
+def test_stream_retrain_on_drift(result_of, raw, models, stored, versions):
     model = models["current"]
     values = np.array([row["values"] for row in versions])
     cost = plain.cost(plain.standardize(values, model["means"], model["stds"]), model["centres"])
     decayed = len(values) >= 100 and cost / len(values) / np.count_nonzero(model["stds"]) > 2
     in_order = sorted(versions, key=lambda row: (row["modified_at"], row["update_id"]))
     newest = {row["_id"]: row["update_id"] for row in in_order}
-    result = streams.stream_retrain_on_drift(spark, data_dir).toPandas().set_index("_id")
+    result = result_of(streams.stream_retrain_on_drift).toPandas().set_index("_id")
     untouched = result[result.source == "import"]
     scored = set(newest) | set(raw[0] if decayed else [])
     assert set(result.n_retrainings) == {int(decayed)}

@@ -18,6 +18,8 @@ from pantrylens.queries import (
     training,
     training_sql,
 )
+from pantrylens.queries.index import all_queries
+from tests import test_queries_by_brute_force as by_brute_force
 from tests.support import assert_matches_sql
 
 STATEMENTS_OF = {
@@ -39,5 +41,10 @@ CASES = [
 
 
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_its_sql(spark, duck, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), duck, statement)
+def test_query_matches_its_sql(result_of, duck, query, statement):
+    assert_matches_sql(result_of(query), duck, statement)
+
+
+def test_every_other_query_is_checked_by_brute_force():
+    others = set(all_queries()) - {case.id for case in CASES}
+    assert [name for name in others if not hasattr(by_brute_force, f"test_{name}")] == []
