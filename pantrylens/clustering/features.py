@@ -1,6 +1,7 @@
 """Assembling and standardizing feature vectors as table columns."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from pantrylens.clustering.model import Scaler, reject_invalid
 from pantrylens.functions.numbers import assembled, doubles, doubles_sql
 from pantrylens.functions.sql import double_literal, let, lookup, rewrite_columns
-from pantrylens.functions.vectors import merge_sums, vector_sums
+from pantrylens.functions.vectors import collect_sums, vector_sums
 from pantrylens.operators.cells import feature_cells
 from pantrylens.operators.moments import cell_moments
+from pantrylens.sources.tables import small_table
 
 
 def assemble(table: DataFrame, features: Sequence[str], name: str = "features") -> DataFrame:
@@ -47,32 +49,31 @@ def standardize(table: DataFrame, scaler: Scaler) -> DataFrame:
 def correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's coefficient as rows (feature_a, feature_b, correlation), a before b.
 
-    It is the mean product of two features' standard scores, so one pass fits the scaler and one
-    sums all products. It is null for a constant feature, and with fewer than two rows.
+    One pass fits a scaler, and one sums the products of all standard scores in a single matrix
+    product per block. The coefficient is null for a constant feature, and with fewer than two rows.
     """
     width = len(features)
     rows, scaler = _count_and_fit(table, features)
 
-    def products(values: np.ndarray) -> np.ndarray:
+    def products_and_sums(values: np.ndarray) -> np.ndarray:
         scores = scaler.standardize(values)
-        return scores.T @ scores
-
-    sums = merge_sums(vector_sums(table, doubles(table, features), width, products))
-    pairs = table.sparkSession.range(width * width).selectExpr(
-        "id AS slot", f"int(id div {width}) AS a", f"int(id % {width}) AS b"
-    )
-    varies = (scaler.stds > 0).tolist()
-    coefficient = F.greatest(F.least(F.col("partial") / max(rows - 1, 1), F.lit(1.0)), F.lit(-1.0))
-    is_defined = lookup(varies, "a", "boolean") & lookup(varies, "b", "boolean")
-    return (
-        pairs.where("a < b")
-        .join(sums, "slot", "left")
-        .select(
-            lookup(features, "a", "string").alias("feature_a"),
-            lookup(features, "b", "string").alias("feature_b"),
-            F.when(is_defined, coefficient).alias("correlation"),
-        )
-    )
+        return np.vstack([scores.T @ scores, scores.sum(axis=0)])
+
+    partials = vector_sums(table, doubles(table, features), width, products_and_sums)
+    totals = collect_sums(partials, (width + 1, width))
+    # The sums would be 0 but for the last digits of the means, which this corrects for.
+    covariances = totals[:-1] - np.outer(totals[-1], totals[-1]) / max(rows, 1)
+    lengths = np.sqrt(np.diag(covariances))
+
+    def coefficient(a: int, b: int) -> float | None:
+        scale = lengths[a] * lengths[b]
+        return max(-1.0, min(1.0, covariances[a, b] / scale)) if scale > 0 else None
+
+    pairs = [
+        (features[a], features[b], coefficient(a, b)) for a, b in combinations(range(width), 2)
+    ]
+    columns = "feature_a string, feature_b string, correlation double"
+    return small_table(table.sparkSession, pairs, columns)
 
 
 def _count_and_fit(table: DataFrame, features: Sequence[str]) -> tuple[int, Scaler]:

@@ -28,6 +28,7 @@ def nearest_of_each(points: np.ndarray, centre_sets: Sequence[np.ndarray]) -> li
 
     One matrix product decides nearly all points. Its last digits depend on the shape of the block,
     so close calls are settled from the differences, and equal points always get equal labels.
+    Points for which the product overflows take the same route.
     """
     stacked = np.vstack(centre_sets)
     centre_norms = squared_norms(stacked)
@@ -35,7 +36,8 @@ def nearest_of_each(points: np.ndarray, centre_sets: Sequence[np.ndarray]) -> li
     margin = CLOSE_CALL * (squared_norms(points) + centre_norms.max())
     all_labels = []
     for centres, scores in zip(centre_sets, split_by_set(all_scores, centre_sets), strict=True):
-        contenders = scores <= scores.min(axis=0) + margin
+        with np.errstate(invalid="ignore"):
+            contenders = scores <= scores.min(axis=0) + margin
         labels = contenders.argmax(axis=0).astype(np.int32)
         close = contenders.sum(axis=0, dtype=np.int32) != 1
         if close.any():

@@ -80,19 +80,17 @@ def vector_sums(table: DataFrame, vector: Column, width: int, summarize: Summari
     )
 
 
-def merge_sums(partials: DataFrame) -> DataFrame:
-    """One row per slot. The shuffle spreads evenly over the slots, however skewed the data is."""
-    return partials.groupBy("slot").agg(F.sum("partial").alias("partial"))
-
-
 def collect_sums(
     partials: DataFrame, shape: tuple[int, ...], tasks: float = math.inf
 ) -> np.ndarray:
     """The total of `task_sums` as an array of `shape`, which is all zero for an empty table.
 
-    The partial sums of a known, small number of `tasks` are fetched without a shuffle.
+    A grouped sum merges the tasks' arrays, and spreads evenly over the slots however skewed the
+    data is. Only the arrays of a known, small number of `tasks` are fetched as they are.
     """
-    rows = (partials if tasks <= FEW_TASKS else merge_sums(partials)).toArrow()
+    if tasks > FEW_TASKS:
+        partials = partials.groupBy("slot").agg(F.sum("partial").alias("partial"))
+    rows = partials.toArrow()
     total = np.zeros(math.prod(shape))
     np.add.at(total, rows["slot"].to_numpy(), rows["partial"].to_numpy())
     return total.reshape(shape)

@@ -15,7 +15,7 @@ from pantrylens.functions.numbers import amount, assembled, has_amount
 from pantrylens.functions.sql import quoted, with_computed
 from pantrylens.functions.strict_json import kind_of, parse_fields, parse_object
 from pantrylens.operators.cleaning import Rules, cast_numeric, clean_vectors, repaired_vector
-from pantrylens.operators.merging import newest_per_key, upsert
+from pantrylens.operators.merging import join_large, newest_per_key, upsert
 
 VERSION_ORDER = ("modified_at", "update_id")
 VERSION_COLUMNS = ("update_id", KEY, "modified_at", "received_at")
@@ -113,7 +113,7 @@ def newer_versions(collection: DataFrame, checked: DataFrame) -> DataFrame:
         KEY, F.struct(*VERSION_ORDER).alias("stored")
     )
     is_newer = F.col("stored").isNull() | (F.struct(*VERSION_ORDER) > F.col("stored"))
-    return newest.join(stored, KEY, "left").where(is_newer).drop("stored")
+    return join_large(newest, stored, KEY, "left").where(is_newer).drop("stored")
 
 
 def replace_documents(collection: DataFrame, newer: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions.sql import quoted, select_columns
 
-MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 # What a key takes in a broadcast hash table, beyond its own text.
 BYTES_PER_ENTRY = 100
