@@ -16,6 +16,9 @@ from pantrylens.sources.workspace import cached
 # Most amounts are 0, so compression shrinks both the cache and what each pass sends to Python.
 CODEC = "lz4"
 
+MAX_IMBALANCE = 2
+MIN_BLOCKS_PER_TASK = 8
+
 # A hash of each vector, and the matrix of those vectors.
 Block = tuple[np.ndarray, np.ndarray]
 
@@ -50,7 +53,11 @@ class Blocks:
 
 @contextmanager
 def cached_blocks(table: DataFrame, features: Sequence[str]) -> Iterator[Blocks]:
-    """Pack and cache the features of a table for the length of a `with` block."""
+    """Pack and cache the features of a table for the length of a `with` block.
+
+    Every pass waits for its slowest task. So if one partition holds far more than a core's share,
+    as a file that cannot be split does, the blocks are dealt out evenly first.
+    """
     width = len(features)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +70,21 @@ def cached_blocks(table: DataFrame, features: Sequence[str]) -> Iterator[Blocks]
     vectors = table.select(doubles(table, features).alias("vector"))
     hashed = vectors.withColumn("fingerprint", F.xxhash64("vector"))
     with cached(hashed.mapInArrow(pack, "fingerprints binary, matrix binary")) as blocks:
-        yield Blocks(blocks, width, blocks.rdd.getNumPartitions())
+        partitions, total, largest = _layout(blocks)
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        useful_tasks = min(cores, total // MIN_BLOCKS_PER_TASK)
+        if largest * useful_tasks <= MAX_IMBALANCE * total:
+            yield Blocks(blocks, width, partitions)
+        else:
+            with cached(blocks.repartition(useful_tasks)) as balanced:
+                yield Blocks(balanced, width, useful_tasks)
+
+
+def _layout(blocks: DataFrame) -> tuple[int, int, int]:
+    """The number of partitions with blocks, of all blocks, and of those in the largest one."""
+    sizes = blocks.groupBy(F.spark_partition_id()).count()
+    partitions, total, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    return partitions, total or 0, largest or 0
 
 
 def _unpack(batch: pa.RecordBatch, width: int) -> Iterator[Block]:

@@ -11,7 +11,7 @@ from pantrylens.plans.predictions import import_labels
 from pantrylens.sources.archive import restore_exports, restore_texts
 from pantrylens.sources.delimited import write_tsv
 from pantrylens.sources.models import read_registry, save_model
-from pantrylens.sources.tables import read_feed
+from pantrylens.sources.tables import read_feed, spread
 from pantrylens.sources.workspace import new_folder
 
 
@@ -68,7 +68,7 @@ class Dataset:
     def training_files(self) -> str:
         """Write the training table as tab-separated files."""
         folder = self.output("training")
-        write_tsv(self.table("processed_products"), folder)
+        write_tsv(spread(self.table("processed_products")), folder)
         return folder
 
     def text_files(self) -> str:

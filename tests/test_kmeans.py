@@ -40,6 +40,13 @@ def test_the_elbow_is_where_the_cost_stops_falling(spark):
         assert sweep_cluster_counts(training, range(1, 7)).elbow.k == 3
 
 
+def test_one_oversized_partition_is_dealt_out(spark):
+    table = spark.range(0, 100_000, numPartitions=1)
+    with standardized(table, ["id"]) as training:
+        assert training.blocks.partitions > 1 or spark.sparkContext.defaultParallelism <= 2
+        assert training.scaler.means == pytest.approx([49_999.5])
+
+
 def test_a_fit_survives_the_loss_of_its_cached_blocks(spark):
     table, features = matrix_table(spark, blobs([300, 200, 100])[0])
     with standardized(table.repartition(5), features) as training:
