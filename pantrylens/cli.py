@@ -12,7 +12,16 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pantrylens.plans import end_to_end, exploration, ingest, mart, predictions, scoring, training
+from pantrylens.plans import (
+    end_to_end,
+    exploration,
+    ingest,
+    inspection,
+    mart,
+    predictions,
+    scoring,
+    training,
+)
 from pantrylens.plans.reporting import Report, logger, report
 from pantrylens.queries.index import find_query
 from pantrylens.session import build_session
@@ -77,6 +86,9 @@ COMMANDS: dict[str, Callable[..., Report | StreamingQuery]] = {
     "store-posts": predictions.store_posts,
     "export-payloads": predictions.export_payloads,
     "cluster-catalogue": end_to_end.cluster_catalogue,
+    "profile": inspection.profile_collection,
+    "describe-clusters": inspection.describe_clusters,
+    "audit-labels": inspection.audit_labels,
     "follow-exports": exports.follow_exports,
     "follow-fetches": labels.follow_fetches,
     "follow-posts": labels.follow_posts,
@@ -120,7 +132,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session(f"pantrylens {options['command']}", options.pop("master"))
-    print(json.dumps(run_command(spark, **options)))
+    try:
+        print(json.dumps(run_command(spark, **options)))
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(f"pantrylens {options['command']}: {error}") from error
 
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:

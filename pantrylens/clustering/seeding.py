@@ -87,11 +87,11 @@ def sketch(training: TrainingSet, seeds: set[int], max_k: int) -> dict[int, Sket
 def _draw(
     training: TrainingSet, candidates: Mapping[int, np.ndarray], draw: int, count: int
 ) -> dict[int, np.ndarray]:
-    """For each seed `count` distinct vectors, with odds by their squared distance to the nearest
-    of its candidates and the origin.
+    """Draw `count` distinct vectors for each seed.
 
-    Each vector gets a priority from its distance and its hash, and the highest priorities win. So
-    the draw has a fixed size and ignores the order of the rows.
+    A vector's odds grow with its squared distance to the nearest candidate, or to the origin. That
+    distance and the vector's hash make a priority, and the highest priorities win. So the draw has
+    a fixed size and ignores the order of the rows.
     """
     width, to_points = training.blocks.width, training.to_points
     anchors = {seed: np.vstack([np.zeros(width), known]) for seed, known in candidates.items()}

@@ -19,10 +19,6 @@ from pantrylens.sources.store import Batch, StoredTable, open_quarantine
 from pantrylens.sources.tables import SLICE_FEED, read_feed
 from pantrylens.sources.workspace import cached
 
-# Tables inside a label store's folder that record how far its scoring jobs have come.
-SCORED_FETCHES = "scored_fetches"
-SCORED_SLICES = "scored_slices"
-
 RECORD_KEYS = ("payload_id", "position")
 
 
@@ -89,8 +85,8 @@ def score_mart(
     """
     scorer, labels = load_model(spark, model), LabelStore(spark, store)
     snapshot = Mart(spark, mart).snapshot()
-    run = f"{snapshot.name}-{scorer.digest}"
-    scored = StoredTable(spark, labels.folder.child(f"{SCORED_SLICES}/{run}"))
+    run = f"mart-{snapshot.name}-{scorer.digest}"
+    scored = labels.progress(run)
     done = scored.version().last_batches.get(run, -1)
     pending = [index for index in snapshot.slices() if index > done]
     for start in range(0, len(pending), slices_per_step):
@@ -116,7 +112,7 @@ def score_fetches(
         quarantine: The table that receives unusable fetches and records, with the reason.
     """
     scorer, labels = load_model(spark, model), LabelStore(spark, store)
-    done = StoredTable(spark, labels.folder.child(f"{SCORED_FETCHES}/{scorer.digest}"))
+    done = labels.progress(f"fetches-{scorer.digest}")
     pending = read_feed(spark, fetches, SLICE_FEED)
     if done.exists():
         pending = without_keys(pending, done.read(), "payload_id")

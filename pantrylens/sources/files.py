@@ -65,7 +65,7 @@ class Folder:
     def write_json(self, name: str, content: Any, *, replace: bool = False) -> None:
         """Write a JSON file that appears whole or not at all, by renaming a hidden draft."""
         if not replace and self.holds(name):
-            raise FileExistsError(self.child(name))
+            raise FileExistsError(f"another writer has written {self.child(name)}")
         draft = self._path(f".draft-{uuid.uuid4().hex}")
         target = self._path(name)
         stream = self._system.create(draft, False)
@@ -77,7 +77,7 @@ class Folder:
         if self._system.rename(draft, target):
             return
         if not replace:
-            raise FileExistsError(self.child(name))
+            raise FileExistsError(f"another writer has written {self.child(name)}")
         self._rename_over(draft, target)
 
     def _rename_over(self, draft: Any, target: Any) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pantrylens.catalogue import KEY
 from pantrylens.operators.merging import join_large, newest_per_key
 from pantrylens.sources.collections import is_database, read_collection
-from pantrylens.sources.store import COMMIT_ORDER, StoredTable
+from pantrylens.sources.store import COMMIT_ORDER, Batch, StoredTable
 
 # Of several writes to one product, the one that is greatest in these columns wins. Imported labels
 # have none of them and lose against any write.
@@ -14,6 +14,9 @@ WRITE_ORDER = ("written_at", "source_id", "position")
 
 CATALOGUE_SOURCE = "catalogue"
 
+# How often a store was started afresh is counted like the batches of a stream with this name.
+STARTS = "starts"
+
 
 def label_writes(
     rows: DataFrame,
@@ -48,7 +51,11 @@ class LabelStore(StoredTable):
 
     def start_from(self, labels: DataFrame, source: str = "import") -> int:
         """Make labels (_id, cluster), one per product, the whole store. Returns their number."""
-        return self.replace(label_writes(labels, source))
+        return self.replace(label_writes(labels, source), Batch(STARTS, self._starts() + 1))
+
+    def progress(self, job: str) -> StoredTable:
+        """A table in which a job notes how far it has come. It is new after every `start_from`."""
+        return StoredTable(self.spark, self.folder.child(f"progress/{self._starts()}/{job}"))
 
     def relabel(self, labels: DataFrame, keep_existing: bool = False) -> int:
         """Upsert labels (_id, cluster) computed from the catalogue. Returns how many were applied.
@@ -79,6 +86,9 @@ class LabelStore(StoredTable):
         """The stored labels as rows (_id, cluster)."""
         return self.read().select(KEY, "cluster")
 
+    def _starts(self) -> int:
+        return self.version().last_batches.get(STARTS, 0)
+
 
 def read_labels(spark: SparkSession, location: str) -> DataFrame:
     """Rows (_id, cluster) from a label store, a database collection or a plain table."""

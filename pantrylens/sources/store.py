@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pantrylens.functions.sql import select_columns
 from pantrylens.sources.files import Folder
 from pantrylens.sources.tables import write_counted
 
@@ -149,13 +150,16 @@ class StoredTable(VersionedFolder):
         return self._write(base, [], merged, batch).parts[-1].rows
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Add `rows` without reading the table, leaving the merge to its readers."""
+        """Add `rows` without reading the table, leaving the merge to its readers.
+
+        Columns that only the old or only the new rows have are null in the others.
+        """
         base = self.version()
         if base.includes(batch):
             return 0
         rows = self._combine([rows])
-        if base.parts and _types(StructType.fromJson(base.schema)) != _types(rows.schema):
-            raise ValueError(f"the new rows do not have the columns of {self.folder.location}")
+        if base.parts:
+            rows = _with_columns_of(rows, StructType.fromJson(base.schema))
         version = self._write(base, [part for part in base.parts if part.rows], rows, batch)
         if len(version.parts) > MAX_PARTS:
             self._compact(version)
@@ -196,5 +200,12 @@ def open_quarantine(spark: SparkSession, location: str, keys: Sequence[str]) ->
     return StoredTable(spark, location, merge=lambda rows: rows.dropDuplicates(list(keys)))
 
 
-def _types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+def _with_columns_of(rows: DataFrame, stored: StructType) -> DataFrame:
+    """The rows with the stored columns first, followed by those that are new."""
+    old, new = {field.name: field.dataType.simpleString() for field in stored}, dict(rows.dtypes)
+    if old == new:
+        return rows
+    if changed := [name for name in old if new.get(name, old[name]) != old[name]]:
+        raise ValueError(f"these columns are stored with other types: {', '.join(changed)}")
+    absent = {name: F.lit(None).cast(stored[name].dataType) for name in old if name not in new}
+    return select_columns(rows.withColumns(absent), old | new)

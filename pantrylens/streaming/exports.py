@@ -22,7 +22,8 @@ def follow_exports(
     """Append every line of every arriving export once, with its `file_name` and a new `_id`.
 
     All columns are declared as text, since a later file may hold what no earlier type would fit.
-    A file with another header stops the stream.
+    So a collection that was ingested before must have been loaded without inferred types. A file
+    with another header stops the stream.
 
     Args:
         exports: The folder in which tab-separated files arrive.

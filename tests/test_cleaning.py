@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pantrylens.functions.numbers import doubles
 from pantrylens.operators import cleaning
 from pantrylens.operators.cleaning import RepairRule
 from pantrylens.plans.mart import freeze_rules
@@ -35,6 +36,14 @@ def test_clean_drops_fills_and_repairs(dirty, accuracy):
     assert rows_of(cleaning.clean(dirty, accuracy=accuracy).drop("note")) == CLEAN
 
 
+def test_clean_vectors_hold_the_same_amounts_and_stand_in_for_the_columns(dirty):
+    vectors = cleaning.clean_vectors(dirty, FEATURES[::-1])
+    assert rows_of(vectors) == [(key, [b, a]) for key, a, b in CLEAN]
+    assert vectors.select("_id", doubles(vectors, FEATURES[::-1])).columns == vectors.columns
+    with pytest.raises(ValueError, match="lacks these columns"):
+        doubles(vectors, FEATURES)
+
+
 def test_clean_does_not_depend_on_ansi_mode(spark, dirty):
     with settings(spark, {"spark.sql.ansi.enabled": "false"}):
         assert rows_of(cleaning.clean(dirty).drop("note")) == CLEAN

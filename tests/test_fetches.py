@@ -82,6 +82,13 @@ def test_a_new_model_scores_everything_again(spark, job, at):
     assert dict(read_labels(spark, at("store")).collect()) == {"a": 1, "b": 1, "c": 0, "kept": 4}
 
 
+def test_a_store_that_is_started_afresh_is_scored_again(spark, job, at):
+    job()
+    label_store(spark, at("store"), {"kept": 4})
+    job()
+    assert dict(read_labels(spark, at("store")).collect()) == SCORED
+
+
 @pytest.mark.parametrize("commit", [2, 3])
 def test_a_stopped_run_loses_no_labels(spark, job, at, commit):
     with stop_before_commit(commit), pytest.raises(Stop):

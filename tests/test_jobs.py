@@ -8,7 +8,8 @@ import pytest
 from pantrylens import cli
 from pantrylens.clustering.scoring import label
 from pantrylens.operators.slicing import assign_slices, slice_pages
-from pantrylens.plans import end_to_end, mart, scoring, training
+from pantrylens.plans import end_to_end, inspection, mart, scoring, training
+from pantrylens.queries.labels_sql import LABEL_COVERAGE_AUDIT
 from pantrylens.sources.collections import read_collection
 from pantrylens.sources.labels import read_labels
 from pantrylens.sources.mart import Mart, read_json_records
@@ -16,6 +17,7 @@ from pantrylens.sources.models import load_model, save_model
 from pantrylens.sources.store import StoredTable
 from tests.support import (
     Stop,
+    assert_matches_sql,
     deliver,
     label_store,
     make_model,
@@ -171,6 +173,26 @@ def test_commands_lead_from_an_export_to_predictions(spark, export, at, capsys):
     assert done["last_batch"] == 1
 
 
+def test_a_usage_error_ends_a_command_with_a_plain_message(spark, at):
+    with pytest.raises(SystemExit, match="pantrylens predict: .* holds no model"):
+        cli.main(["predict", "--files", at("x"), "--model", at("none"), "--output", at("y")])
+
+
+def test_reports_on_a_collection_and_its_clusters(spark, raw, model, at):
+    profile = inspection.profile_collection(spark, raw, at("reports"))
+    assert profile == {"shape": 3, "quality": 2, "statistics": 4, "dropped": 1, "outliers": 0}
+    assert inspection.describe_clusters(spark, raw, model, at("reports"))["anomalies"] == 40
+    assert rows_of(read_collection(spark, at("reports/sizes"))) == [(0, 20, 0.5), (1, 20, 0.5)]
+    assert read_collection(spark, at("reports/silhouette")).first().silhouette == 1
+
+
+def test_reports_on_stored_labels(spark, duck, data_dir, at):
+    tables = f"{data_dir}/products_raw.parquet", f"{data_dir}/products_clusters.parquet"
+    inspection.audit_labels(spark, *tables, at("reports"))
+    coverage = read_collection(spark, at("reports/coverage"))
+    assert_matches_sql(coverage, duck, LABEL_COVERAGE_AUDIT)
+
+
 @pytest.mark.parametrize("command", cli.COMMANDS)
 def test_every_parameter_of_a_job_is_an_option(command, capsys):
     with pytest.raises(SystemExit):

@@ -34,6 +34,11 @@ def test_cleaning_and_scoring_need_no_shuffle_and_read_only_nutrients(spark, dat
     assert len(columns.split(",")) == 123
 
 
+@pytest.mark.parametrize("query", [labels.cluster_top_words, labels.cluster_category_purity])
+def test_growing_tables_are_not_broadcast_while_they_are_small(spark, data_dir, query):
+    assert "Broadcast" not in plan_of(query(spark, data_dir))
+
+
 @pytest.mark.parametrize("query", [clusters.cluster_representatives, labels.cluster_top_words])
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, data_dir)))

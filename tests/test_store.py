@@ -95,7 +95,7 @@ def test_misuse_is_reported(spark, counts, at):
     with pytest.raises(FileNotFoundError, match="nothing has been committed"):
         plain.read()
     plain.append(counts(a=1))
-    with pytest.raises(ValueError, match="do not have the columns"):
+    with pytest.raises(ValueError, match="stored with other types: n"):
         plain.append(counts(a=1).withColumn("n", F.lit("text")))
 
 

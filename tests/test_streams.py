@@ -15,6 +15,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pantrylens.clustering.scoring import label
+from pantrylens.plans import ingest
 from pantrylens.sources.collections import read_collection
 from pantrylens.sources.labels import LabelStore
 from pantrylens.sources.models import load_model, save_model
@@ -110,6 +111,22 @@ def test_each_export_is_appended_once(spark, starter, at):
     assert after[0][1:3] == ("007", "1")
 
 
+def test_ingestion_updates_and_arriving_exports_share_a_collection(spark, starter, documents, at):
+    Path(at("exports")).mkdir()
+    Path(at("exports/one.tsv")).write_text("code\tx_100g\n007\t3\n")
+    ingest.ingest_export(spark, at("exports"), at("raw"), infer_types=False)
+    ingest.apply_updates(spark, documents, at("raw"), at("refused"))
+    start = starter(exports.follow_exports, at("exports"), at("raw"), header_file=at("exports"))
+    start().awaitTermination()
+    assert rows_of(read_collection(spark, at("raw")).select("file_name", "update_id", "code")) == [
+        (None, None, "007"),
+        (None, 3, None),
+        (None, 5, None),
+        (None, 7, None),
+        ("one.tsv", None, "007"),
+    ]
+
+
 def test_a_late_slice_does_not_displace_a_newer_label(spark, starter, model, store, at):
     deliver(at("fetches"), [(2, 1, 0, hour(2), 200, '[{"_id":"a","x_100g":9},{}]')], SLICE_FEED)
     late = '[{"_id":"a","x_100g":1},{"_id":"b","x_100g":1}]'
