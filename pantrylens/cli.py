@@ -23,7 +23,7 @@ from pantrylens.plans import (
     training,
 )
 from pantrylens.plans.reporting import Report, logger, report
-from pantrylens.queries.index import find_query
+from pantrylens.queries.index import all_queries, find_query
 from pantrylens.session import build_session
 from pantrylens.sources.store import StoredTable, VersionedFolder
 from pantrylens.streaming import centres, exports, labels, retraining, statistics
@@ -38,7 +38,7 @@ def run_query(
     """Run one of the ready-made queries over a data folder.
 
     Args:
-        name: The query, such as cluster_sizes. An unknown name lists the known ones.
+        name: The query, one of those listed below.
         data_dir: The folder with one Parquet table per name.
         output: The table that receives the result. Without it, the first rows are printed.
         show: How many rows to print.
@@ -111,7 +111,12 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job).split("\nArgs:")[0]
         summary = description.splitlines()[0]
-        _add_options(commands.add_parser(name, help=summary, description=description), job)
+        command = commands.add_parser(name, help=summary, description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
+        _add_options(command, job)
+    commands.choices["query"].epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in all_queries().items()
+    )
     return parser
 
 

@@ -56,7 +56,8 @@ def cached_blocks(table: DataFrame, features: Sequence[str]) -> Iterator[Blocks]
     """Pack and cache the features of a table for the length of a `with` block.
 
     Every pass waits for its slowest task. So if one partition holds far more than a core's share,
-    as a file that cannot be split does, the blocks are dealt out evenly first.
+    as a file that cannot be split does, the blocks are dealt out evenly first. Partitions too
+    small to be worth a task are merged.
     """
     width = len(features)
 
@@ -72,12 +73,13 @@ def cached_blocks(table: DataFrame, features: Sequence[str]) -> Iterator[Blocks]
     with cached(hashed.mapInArrow(pack, "fingerprints binary, matrix binary")) as blocks:
         partitions, total, largest = _layout(blocks)
         cores = table.sparkSession.sparkContext.defaultParallelism
-        useful_tasks = min(cores, total // MIN_BLOCKS_PER_TASK)
-        if largest * useful_tasks <= MAX_IMBALANCE * total:
-            yield Blocks(blocks, width, partitions)
+        useful_tasks = max(1, total // MIN_BLOCKS_PER_TASK)
+        tasks = min(cores, useful_tasks)
+        if largest * tasks <= MAX_IMBALANCE * total:
+            yield Blocks(blocks.coalesce(useful_tasks), width, min(partitions, useful_tasks))
         else:
-            with cached(blocks.repartition(useful_tasks)) as balanced:
-                yield Blocks(balanced, width, useful_tasks)
+            with cached(blocks.repartition(tasks)) as balanced:
+                yield Blocks(balanced, width, tasks)
 
 
 def _layout(blocks: DataFrame) -> tuple[int, int, int]:

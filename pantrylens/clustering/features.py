@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.clustering.model import Scaler, reject_invalid
+from pantrylens.errors import EmptyInputError
 from pantrylens.functions.numbers import assembled, doubles, doubles_sql
 from pantrylens.functions.sql import double_literal, let, lookup, rewrite_columns
 from pantrylens.functions.vectors import collect_sums, vector_sums
@@ -32,7 +33,7 @@ def fit_scaler(table: DataFrame, features: Sequence[str]) -> Scaler:
     """The mean and sample standard deviation of each feature, from one pass over the table."""
     rows, scaler = _count_and_fit(table, features)
     if rows == 0:
-        raise ValueError("there are no rows to fit a scaler on")
+        raise EmptyInputError("there are no rows to fit a scaler on")
     return scaler
 
 

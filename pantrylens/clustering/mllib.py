@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 
 from pantrylens.catalogue import CLUSTER_COUNT, SEED
 from pantrylens.clustering.model import ClusterModel, Scaler
+from pantrylens.errors import EmptyInputError
 
 
 def fit_mllib(
     table: DataFrame, features: Sequence[str], k: int = CLUSTER_COUNT, seed: int = SEED
 ) -> PipelineModel:
     """Fit MLlib's assembler, scaler and k-means. Its labels depend on the table's partitioning."""
+    if table.isEmpty():
+        raise EmptyInputError("there are no rows to train on")
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="amounts"),
         StandardScaler(inputCol="amounts", outputCol="scores", withMean=True),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pantrylens.clustering.blocks import Block
 from pantrylens.clustering.geometry import cluster_sums, nearest, squared_norms
 from pantrylens.clustering.training_set import TrainingSet
+from pantrylens.errors import EmptyInputError
 from pantrylens.functions.vectors import to_matrix, to_vectors
 from pantrylens.operators.ordering import top_per_group
 
@@ -116,7 +117,7 @@ def _draw(
     ).dropDuplicates(["seed", "fingerprint"])
     winners = top_per_group(entrants, "seed", [F.desc("priority"), "fingerprint"], count).toArrow()
     if winners.num_rows == 0:
-        raise ValueError("there are no rows to train on")
+        raise EmptyInputError("there are no rows to train on")
     points = to_matrix(winners["point"].combine_chunks(), width)
     return {seed: points[winners["seed"].to_numpy() == seed] for seed in anchors}
 

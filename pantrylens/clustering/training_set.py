@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pantrylens.clustering.blocks import Block, Blocks, cached_blocks
 from pantrylens.clustering.geometry import split_by_set
 from pantrylens.clustering.model import Scaler, reject_invalid
+from pantrylens.errors import EmptyInputError
 from pantrylens.functions.vectors import Summarize
 
 
@@ -102,7 +103,7 @@ def _ranges(blocks: Blocks, features: Sequence[str]) -> tuple[int, np.ndarray, n
     per_block = blocks.scan(range_of_each, "position bigint, n bigint, low double, high double")
     ranges = per_block.groupBy("position").agg(F.sum("n"), F.min("low"), F.max("high")).collect()
     if not ranges:
-        raise ValueError("there are no rows to train on")
+        raise EmptyInputError("there are no rows to train on")
     _, counts, lows, highs = np.array(sorted(ranges)).T
     reject_invalid(features, ~np.isfinite([lows, highs]).all(axis=0))
     return int(counts[0]), lows, highs

@@ -1,19 +1,39 @@
 """The tables of a data folder, and working copies of them in the form that the jobs read."""
 
 import posixpath
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.clustering.model import ClusterModel
+from pantrylens.errors import EmptyInputError
 from pantrylens.operators.cleaning import clean, select_by_suffix
 from pantrylens.plans.predictions import import_labels
 from pantrylens.sources.archive import restore_exports, restore_texts
 from pantrylens.sources.delimited import write_tsv
 from pantrylens.sources.models import read_registry, save_model
-from pantrylens.sources.tables import read_feed, spread
+from pantrylens.sources.tables import read_feed, small_table, spread
 from pantrylens.sources.workspace import new_folder
 
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def empty_without_input(columns: str) -> Callable[[Query], Query]:
+    """Have a query answer with no rows of these `columns` where its job refuses an empty input."""
+
+    def decorate(query: Query) -> Query:
+        @wraps(query)
+        def tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+            try:
+                return query(spark, data_dir)
+            except EmptyInputError:
+                return small_table(spark, [], columns)
+
+        return tolerant
+
+    return decorate
+
 
 class Dataset:
     """One use of a data folder. All that it writes goes into one new working folder."""

@@ -1,13 +1,9 @@
 """Looking up the ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.queries import clusters, deliveries, ingestion, labels, profiling, streams, training
-
-Query = Callable[[SparkSession, str], DataFrame]
+from pantrylens.queries.dataset import Query
 
 
 def all_queries() -> dict[str, Query]:

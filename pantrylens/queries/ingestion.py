@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.catalogue import KEY, nutrient_columns
+from pantrylens.catalogue import KEY, NUTRIENTS, nutrient_columns
 from pantrylens.functions.numbers import amount, count_amounts, whole_number
 from pantrylens.functions.sql import count_filled
 from pantrylens.operators import documents, schemas, words
 from pantrylens.operators.cleaning import select_from_position
 from pantrylens.plans import ingest
-from pantrylens.queries.dataset import Dataset
+from pantrylens.queries.dataset import Dataset, empty_without_input
 from pantrylens.sources.collections import read_collection
 from pantrylens.sources.delimited import read_lines, read_tsv
 from pantrylens.sources.tables import DOCUMENT_FEED
 
 
+@empty_without_input(
+    "_id string, product_name string, brands string, created_t bigint, fat_100g double, "
+    "n_filled int"
+)
 def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the exports and list the stored documents, with how many columns each fills."""
     data = Dataset(spark, data_dir)
@@ -30,11 +34,13 @@ def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_input("position int, column_name string, n_filled bigint, inferred_type string")
 def export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position, fill count and inferred type of every column of the exports."""
     return schemas.infer_types(read_tsv(spark, Dataset(spark, data_dir).export_files()))
 
 
+@empty_without_input(", ".join(f"{name} string" for name in NUTRIENTS))
 def export_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nutrient columns of the exports, picked by position and typed by inference."""
     export = read_tsv(spark, Dataset(spark, data_dir).export_files())

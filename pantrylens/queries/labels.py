@@ -1,9 +1,12 @@
 """Queries that score products into the label store, and that assess the stored labels."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.catalogue import KEY
+from pantrylens.errors import EmptyInputError
 from pantrylens.operators import label_reports
 from pantrylens.operators.merging import join_large
 from pantrylens.plans import mart, scoring, training
@@ -57,8 +60,10 @@ def score_unlabelled_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label store after retraining on the catalogue, beside the earlier labels."""
     data = Dataset(spark, data_dir)
-    store = data.label_store()
-    training.retrain_catalogue(spark, data.location("products_raw"), data.output("model"), store)
+    store, model = data.label_store(), data.output("model")
+    # Without usable products there is nothing to retrain on, and the store stays as it is.
+    with suppress(EmptyInputError):
+        training.retrain_catalogue(spark, data.location("products_raw"), model, store)
     rescored = (F.col("source") == CATALOGUE_SOURCE).alias("rescored")
     return _with_previous(data, store).select(KEY, "cluster", "previous_cluster", rescored)
 

@@ -10,7 +10,7 @@ from pantrylens.clustering.training_set import scaled_by
 from pantrylens.functions.sql import lookup
 from pantrylens.plans import end_to_end, exploration, training
 from pantrylens.plans.reporting import Report
-from pantrylens.queries.dataset import Dataset
+from pantrylens.queries.dataset import Dataset, empty_without_input
 from pantrylens.sources.collections import read_collection
 from pantrylens.sources.labels import read_labels
 from pantrylens.sources.models import load_model
@@ -19,6 +19,7 @@ from pantrylens.sources.tables import small_table
 CURVE_COLUMNS = ("k", "cluster", "centre", "n_rows", "wssse", "silhouette")
 
 
+@empty_without_input("row_id bigint, scaled_features array<double>")
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's vector of standard scores, by the table's own means and deviations."""
     table = Dataset(spark, data_dir).table("processed_products")
@@ -27,6 +28,10 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.assemble(scaled, names, "scaled_features").select(ROW_KEY, "scaled_features")
 
 
+@empty_without_input(
+    "cluster int, feature string, position int, mean double, std double, centre double, "
+    "n_rows bigint"
+)
 def train_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the five-cluster model from the training files, and list it as it was saved."""
     data = Dataset(spark, data_dir)
@@ -36,6 +41,7 @@ def train_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_input("row_id bigint, cluster int")
 def mllib_model_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save stock MLlib stages, load that folder, and label every training row with it."""
     data = Dataset(spark, data_dir)
@@ -51,6 +57,9 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_parameters(spark, reloaded)
 
 
+@empty_without_input(
+    "k int, cluster int, centre array<double>, n_rows bigint, wssse double, silhouette double"
+)
 def explore_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters, cost and silhouette for every k from 2 to 14, straight from the exports."""
     data = Dataset(spark, data_dir)
@@ -59,6 +68,10 @@ def explore_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.select(*CURVE_COLUMNS)
 
 
+@empty_without_input(
+    "k int, cluster int, centre array<double>, n_rows bigint, wssse double, silhouette double, "
+    "is_best boolean"
+)
 def select_model_by_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every k from 2 to 14 on the training table, with the one marked whose model was saved."""
     data = Dataset(spark, data_dir)
@@ -67,12 +80,18 @@ def select_model_by_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_collection(spark, trials).select(*CURVE_COLUMNS, "is_best")
 
 
+@empty_without_input(
+    "k int, n_train bigint, n_holdout bigint, train_cost double, holdout_cost double"
+)
 def cluster_count_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of every k on rows that the fit has not seen, beside its cost on those it has."""
     table = Dataset(spark, data_dir).table("processed_products")
     return selection.holdout_costs(table, feature_columns(table.columns), ROW_KEY)
 
 
+@empty_without_input(
+    "seed int, cluster int, centre array<double>, n_rows bigint, wssse double, is_best boolean"
+)
 def kmeans_best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five fits from different random starts, with the one marked whose model was saved."""
     data = Dataset(spark, data_dir)
@@ -102,18 +121,21 @@ def kmeans_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, steps, "round_no int, cost double, n_changed bigint, n_empty int")
 
 
+@empty_without_input("row_id bigint, cluster int")
 def kmeans_repeatable_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels for the training rows that do not depend on how the rows are ordered or split."""
     table = Dataset(spark, data_dir).table("processed_products")
     return labelling.repeatable_labels(table, feature_columns(table.columns), ROW_KEY)
 
 
+@empty_without_input("row_id bigint, in_sample boolean, cluster int, sq_distance double")
 def kmeans_sample_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels for all training rows, from centres that were fitted on a random tenth of them."""
     table = Dataset(spark, data_dir).table("processed_products")
     return labelling.labels_from_sample(table, feature_columns(table.columns), ROW_KEY)
 
 
+@empty_without_input("row_id bigint, cluster int, is_split boolean, subcluster int")
 def split_largest_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's labels, with its largest cluster divided into five subclusters."""
     data = Dataset(spark, data_dir)
@@ -121,6 +143,9 @@ def split_largest_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelling.split_largest(table, data.models["current"], ROW_KEY)
 
 
+@empty_without_input(
+    "cluster int, centre array<double>, n_products bigint, n_ingested bigint, n_labelled bigint"
+)
 def cluster_catalogue_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the exports to stored labels, and report the clusters found."""
     data = Dataset(spark, data_dir)

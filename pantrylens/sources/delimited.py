@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from pantrylens.catalogue import feature_columns, require_columns
+from pantrylens.errors import EmptyInputError
 from pantrylens.sources.tables import write_counted
 
 # Short lines are padded with nulls, extra fields are dropped, and blank lines give no row. A
@@ -37,7 +39,12 @@ def read_tsv(spark: SparkSession, location: str, schema: StructType | None = Non
 
     `operators.schemas.with_inferred_types` gives such text columns their types.
     """
-    return spark.read.options(**TSV_OPTIONS).csv(location, schema=schema)
+    try:
+        return spark.read.options(**TSV_OPTIONS).csv(location, schema=schema)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise EmptyInputError(f"{location} holds no files") from error
+        raise
 
 
 def read_feature_tsv(

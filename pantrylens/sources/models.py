@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from pantrylens.clustering.mllib import from_mllib
 from pantrylens.clustering.model import ClusterModel
+from pantrylens.errors import ModelFolderError
 from pantrylens.sources.files import Folder
 
 MODEL_FILE = "model.json"
@@ -17,10 +18,6 @@ REGISTRY_COLUMNS = (
 )
 
 
-class ModelFolderError(ValueError):
-    """A folder does not hold a complete, usable model."""
-
-
 def save_model(spark: SparkSession, model: ClusterModel, location: str) -> None:
     """Save a model in place of any earlier one. Readers see the old model or the new, whole."""
     folder = Folder(spark, location)

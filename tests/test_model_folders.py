@@ -9,7 +9,8 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 
 from pantrylens.clustering import evaluation, scoring
 from pantrylens.clustering.mllib import fit_mllib
-from pantrylens.sources.models import ModelFolderError, load_model, save_model
+from pantrylens.errors import ModelFolderError
+from pantrylens.sources.models import load_model, save_model
 from tests.support import make_model, matrix_table, rows_of
 
 MODEL = make_model(["b-1", "a"], [[0.1, 1 / 3], [-1e-300, 2]], [1e-7, 5], [0, 2**0.5])
