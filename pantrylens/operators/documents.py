@@ -88,12 +88,12 @@ def malformed_versions(checked: DataFrame) -> DataFrame:
 
 def prepare_for_updates(collection: DataFrame) -> DataFrame:
     """Give a collection room for documents: their version, and fractions in every nutrient."""
-    whole_numbered = [
+    numeric = [
         field.name
         for field in collection.schema
         if field.name.endswith(NUTRIENT_SUFFIX) and isinstance(field.dataType, NumericType)
     ]
-    widened = cast_numeric(collection, whole_numbered) if whole_numbered else collection
+    widened = cast_numeric(collection, numeric) if numeric else collection
     if "update_id" in collection.columns:
         return widened
     return widened.select(

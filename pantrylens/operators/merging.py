@@ -45,17 +45,18 @@ def join_large(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     return left.join(right.hint("merge"), key, how)
 
 
-def without_keys(table: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not among those of `others`.
-
-    Those keys are measured first. If they are few, they are sent to every executor and the table
-    is not shuffled at all. Otherwise both sides are shuffled by key.
-    """
-    keys = others.select(key)
+def broadcast_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """Measure the keys of `rows`, and mark them for broadcast. None if they are too large."""
     key_bytes = F.octet_length(F.col(key).cast("string")) + BYTES_PER_ENTRY
-    if (keys.agg(F.sum(key_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        return table.join(F.broadcast(keys), key, "left_anti")
-    return join_large(table, keys, key, "left_anti")
+    total = rows.agg(F.sum(key_bytes)).first()[0] or 0
+    return F.broadcast(rows.select(key)) if total <= MAX_BROADCAST_BYTES else None
+
+
+def without_keys(table: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key `others` lacks. The table is shuffled only if there are many others."""
+    if (few := broadcast_keys(others, key)) is not None:
+        return table.join(few, key, "left_anti")
+    return join_large(table, others.select(key), key, "left_anti")
 
 
 def upsert(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -27,7 +27,8 @@ def import_labels(spark: SparkSession, labels: str, store: str) -> Report:
 def store_posts(spark: SparkSession, posts: str, store: str, quarantine: str) -> Report:
     """Upsert uploaded label lists into the label store, refusing every post with a bad element.
 
-    Of several labels for one product the newest wins, so running this again changes nothing.
+    Of several labels for one product the newest wins, so running this again changes nothing. Only
+    the new labels are written, in one commit, so the work does not grow with the store.
 
     Args:
         posts: The feed of uploads.
@@ -36,8 +37,8 @@ def store_posts(spark: SparkSession, posts: str, store: str, quarantine: str) ->
     """
     with cached(decode_posts(read_feed(spark, posts, POST_FEED))) as decoded:
         refused = open_quarantine(spark, quarantine, ["post_id"]).append(refused_posts(decoded))
-        stored = LabelStore(spark, store).upsert(posted_writes(decoded))
-    return report("posts", posts_refused=refused, labels_in_store=stored)
+        named = LabelStore(spark, store).append(posted_writes(decoded))
+    return report("posts", posts_refused=refused, products_named=named)
 
 
 def export_payloads(

@@ -118,7 +118,7 @@ def score_fetches(
         pending = without_keys(pending, done.read(), "payload_id")
     with cached(scored_records(pending, scorer)) as scored:
         refused = open_quarantine(spark, quarantine, RECORD_KEYS).append(refused_records(scored))
-        labels.upsert(fetched_writes(scored))
+        labels.append(fetched_writes(scored))
         slices = done.append(scored.where("coalesce(position, 0) = 0").select("payload_id"))
         rows = scored.where("cluster IS NOT NULL").count()
     return report("scoring", slices_done=slices, rows_done=rows, set_aside=refused)

@@ -47,7 +47,7 @@ class LabelStore(StoredTable):
     """Holds one row per product. Batch jobs and streams can take turns writing to one store."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location, merge=_newest_labels)
+        super().__init__(spark, location, merge=_newest_labels, key=KEY)
 
     def start_from(self, labels: DataFrame, source: str = "import") -> int:
         """Make labels (_id, cluster), one per product, the whole store. Returns their number."""

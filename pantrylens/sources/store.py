@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pantrylens.functions.sql import select_columns
+from pantrylens.operators.merging import broadcast_keys
 from pantrylens.sources.files import Folder
 from pantrylens.sources.tables import write_counted
 
@@ -31,6 +32,9 @@ COMMIT_ORDER = "_commit_order"
 # Beyond this many parts, the newest are combined so that reading stays cheap.
 MAX_PARTS = 16
 
+# Changes to at most this share of the rows are worth a second scan that saves the shuffle.
+SMALL_CHANGE = 0.1
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -115,12 +119,16 @@ class StoredTable(VersionedFolder):
     """A versioned Parquet table.
 
     With `merge`, the table is keyed: `merge` reduces any set of rows to one per key, and must give
-    the same result when it is applied in stages. Without it, rows simply accumulate.
+    the same result when it is applied in stages. Without it, rows simply accumulate. Naming the
+    `key` column, if there is just one, lets a few changes be merged without shuffling the rest.
     """
 
-    def __init__(self, spark: SparkSession, location: str, merge: Merge | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, merge: Merge | None = None, key: str | None = None
+    ) -> None:
         super().__init__(spark, location)
         self._merge = merge
+        self._key = key
         self.is_keyed = merge is not None
 
     def declare(self, schema: StructType) -> None:
@@ -134,7 +142,16 @@ class StoredTable(VersionedFolder):
         scans = self._scan(version, version.parts)
         if not scans:
             return self.spark.createDataFrame([], StructType.fromJson(version.schema))
-        return scans[0] if len(scans) == 1 else self._combine(scans)
+        oldest, *changes = scans
+        if not changes:
+            return oldest
+        changed_rows = sum(part.rows for part in version.parts[1:])
+        if self._key and changed_rows <= SMALL_CHANGE * version.parts[0].rows:
+            keys = broadcast_keys(reduce(DataFrame.unionByName, changes), self._key)
+            if keys is not None:
+                touched = self._combine([oldest.join(keys, self._key, "left_semi"), *changes])
+                return oldest.join(keys, self._key, "left_anti").unionByName(touched)
+        return self._combine(scans)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Make `rows`, which hold no key twice, the whole table. Returns the rows written."""
@@ -142,7 +159,7 @@ class StoredTable(VersionedFolder):
         return 0 if base.includes(batch) else self._write(base, [], rows, batch).parts[-1].rows
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Merge `rows` in by rewriting the table, which suits large changes and small tables."""
+        """Merge `rows` in by rewriting the table, which suits small tables that are read often."""
         base = self.version()
         if base.includes(batch):
             return 0

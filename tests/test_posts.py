@@ -95,7 +95,7 @@ def test_the_newest_label_wins_and_a_rerun_changes_nothing(spark, at):
     deliver(at("posts"), posts * 2, POST_FEED)
     for _ in range(2):
         figures = store_posts(spark, at("posts"), store, at("refused"))
-        assert figures == {"posts_refused": 1, "labels_in_store": 4}
+        assert figures == {"posts_refused": 1, "products_named": 3}
         assert dict(read_labels(spark, store).collect()) == {"a": 1, "A": -1, "b": 2, "kept": 3}
     refused = open_quarantine(spark, at("refused"), ["post_id"]).read()
     assert rows_of(refused) == [(4, hour(3), "bad_element", 1, posts[-1][2])]

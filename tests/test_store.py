@@ -22,7 +22,16 @@ from pantrylens.sources.labels import LabelStore, label_writes
 from pantrylens.sources.models import save_model
 from pantrylens.sources.store import Batch, StoredTable
 from pantrylens.sources.tables import small_table
-from tests.support import LABELS, Stop, make_model, plan_of, rows_of, settings, stop_before_commit
+from tests.support import (
+    LABELS,
+    Stop,
+    label_store,
+    make_model,
+    plan_of,
+    rows_of,
+    settings,
+    stop_before_commit,
+)
 
 
 @pytest.fixture
@@ -121,6 +130,17 @@ def test_relabelling_overrides_deliveries_but_remembers_them(spark, at):
     assert dict(labels.labels().collect()) == {"a": 2, "b": 3, "c": 2, "d": 4}
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(2**20, True), (100, False)])
+def test_few_changes_are_merged_apart_from_the_rest(spark, at, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(merging, "MAX_BROADCAST_BYTES", limit)
+    before = {f"p{number}": 0 for number in range(50)}
+    labels = LabelStore(spark, label_store(spark, at("labels"), before))
+    for changes in ({"p1": 1, "new": 1}, {"p1": 2}):
+        labels.append(label_writes(small_table(spark, changes.items(), LABELS), "post"))
+    assert ("Broadcast" in plan_of(labels.read())) == is_broadcast
+    assert rows_of(labels.labels()) == sorted((before | {"p1": 2, "new": 1}).items())
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(2**20, True), (100, False)])
 def test_upsert_broadcasts_only_few_keys(spark, counts, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(merging, "MAX_BROADCAST_BYTES", limit)
