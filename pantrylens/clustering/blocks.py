@@ -73,13 +73,14 @@ def cached_blocks(table: DataFrame, features: Sequence[str]) -> Iterator[Blocks]
     with cached(hashed.mapInArrow(pack, "fingerprints binary, matrix binary")) as blocks:
         partitions, total, largest = _layout(blocks)
         cores = table.sparkSession.sparkContext.defaultParallelism
-        useful_tasks = max(1, total // MIN_BLOCKS_PER_TASK)
-        tasks = min(cores, useful_tasks)
-        if largest * tasks <= MAX_IMBALANCE * total:
-            yield Blocks(blocks.coalesce(useful_tasks), width, min(partitions, useful_tasks))
-        else:
+        tasks = min(cores, max(1, total // MIN_BLOCKS_PER_TASK))
+        if largest * tasks > MAX_IMBALANCE * total:
             with cached(blocks.repartition(tasks)) as balanced:
                 yield Blocks(balanced, width, tasks)
+        elif tasks < cores:
+            yield Blocks(blocks.coalesce(tasks), width, min(partitions, tasks))
+        else:
+            yield Blocks(blocks, width, partitions)
 
 
 def _layout(blocks: DataFrame) -> tuple[int, int, int]:

@@ -11,13 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 # A matrix of this many vectors stays in the processor's cache while it is worked on.
 BLOCK_ROWS = 1024
 
 FEW_TASKS = 32
-PARTIAL_SUMS = StructType().add("slot", IntegerType()).add("partial", DoubleType())
+PARTIAL_SUMS = StructType().add("sums", ArrayType(DoubleType()))
 
 Summarize = Callable[[np.ndarray], np.ndarray]
 
@@ -61,13 +61,12 @@ def map_vectors(
 def task_sums(
     table: DataFrame, arrays_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 ) -> DataFrame:
-    """Have each task add up arrays of one shape, and emit a row (slot, partial) per element."""
+    """Have each task add up arrays of one shape, and emit their flattened sum as one row."""
 
     def sum_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(array for batch in batches for array in arrays_of(batch))
         if isinstance(total, np.ndarray):
-            slots = np.arange(total.size, dtype=np.int32)
-            yield pa.record_batch({"slot": slots, "partial": total.ravel().astype(np.float64)})
+            yield pa.record_batch({"sums": to_vectors(total.reshape(1, -1).astype(np.float64))})
 
     return table.mapInArrow(sum_of_task, PARTIAL_SUMS)
 
@@ -88,9 +87,11 @@ def collect_sums(
     A grouped sum merges the tasks' arrays, and spreads evenly over the slots however skewed the
     data is. Only the arrays of a known, small number of `tasks` are fetched as they are.
     """
-    if tasks > FEW_TASKS:
-        partials = partials.groupBy("slot").agg(F.sum("partial").alias("partial"))
-    rows = partials.toArrow()
     total = np.zeros(math.prod(shape))
-    np.add.at(total, rows["slot"].to_numpy(), rows["partial"].to_numpy())
+    if tasks <= FEW_TASKS:
+        total += to_matrix(partials.toArrow()["sums"].combine_chunks(), total.size).sum(axis=0)
+    else:
+        slots = partials.select(F.posexplode("sums").alias("slot", "partial"))
+        merged = slots.groupBy("slot").agg(F.sum("partial").alias("total")).toArrow()
+        total[merged["slot"].to_numpy()] = merged["total"].to_numpy()
     return total.reshape(shape)
