@@ -27,6 +27,10 @@ class Folder:
         """The location of `name` inside this folder."""
         return posixpath.join(self.location, name)
 
+    def uri(self) -> str:
+        """The folder's full address, with its scheme."""
+        return self._system.makeQualified(self._path()).toUri().toString()
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name exists here."""
         return self._system.exists(self._path(name))
