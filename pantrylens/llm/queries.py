@@ -1,21 +1,59 @@
 """The corpus operators applied to a folder of Parquet tables, as functions of (spark, data_dir).
 
 The tables are `documents` (doc_id, text, source), `labels` (doc_id, quality, toxic), `pages`
-(page_id, url, html) and `embeddings` (vec_id, embedding).
+(page_id, url, html) and `embeddings` (vec_id, embedding). Vocabularies are read from the folder
+that the environment variable `TOKENIZER_DIR` names, unless another is given.
 """
 
+import os
 import posixpath
+import zlib
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.llm import near_dedup, substring_dedup
+from pantrylens.llm import (
+    compression_classifier,
+    mixing,
+    near_dedup,
+    packing,
+    quality_rules,
+    substring_dedup,
+    token_counts,
+    top_k,
+    toxicity,
+    warc,
+)
+from pantrylens.llm.words import bounds_of
 from pantrylens.sources.tables import spread
+from pantrylens.sources.workspace import new_folder
 
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+PACKING_VOCABULARY = "word_bpe_49k.json"
+CONTEXT_TOKENS = 4096
+END_OF_DOCUMENT = 2
+SOURCE_WEIGHTS = (1, 2, 3)
+LEAST_QUALITY = 0.3
+LEAST_TOXICITY = 0.5
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and report what the archives hold for each when they are read back."""
+    location = new_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), location)
+    pages = warc.read_pages(spark, location, payloads=False)
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is good, learned without the labels that are held out."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = training_labels(spark, data_dir, "quality")
+    classifier = compression_classifier.fit_classifier(docs, labels)
+    scored = compression_classifier.score_quality(_texts(spark, data_dir), classifier)
+    return scored.select(*_verdict(LEAST_QUALITY), "saving")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +61,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(_texts(spark, data_dir))
 
 
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, whether it is too short or repetitive, and if it passes all rules."""
+    base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
+    return quality_rules.apply_rules(_texts(spark, data_dir)).select(
+        "doc_id",
+        *quality_rules.COUNTS,
+        base_failed.alias("base_failed"),
+        (F.col("kept") & ~base_failed).alias("kept"),
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of the others."""
     cut = substring_dedup.remove_repeats(_texts(spark, data_dir))
@@ -31,5 +81,95 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, and where, learned without the held-out labels."""
+    scored = toxicity.score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir))
+    offsets = F.transform("spans", lambda span: F.concat_ws("-", span["start"], span["end"]))
+    return scored.select(*_verdict(LEAST_TOXICITY), F.array_join(offsets, ",").alias("offsets"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is a multiple of 100, the ten with the highest inner products."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", top_k.quantize(F.col("embedding")).alias("vector")
+    )
+    return top_k.top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The bytes and tokens of each document, and whether it overflows a model's context."""
+    model_file = _vocabulary(COUNTING_VOCABULARY, tokenizer_dir)
+    counted = token_counts.count_tokens(_texts(spark, data_dir), model_file)
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_direct")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    docs = read_table(spark, data_dir, "documents")
+    return training_sequences(docs, tokenizer_dir).drop("ids")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources weigh 1, 2, 3, 1, 2, ..."""
+    mix = weighted_mix(spread(read_table(spark, data_dir, "documents")))
+    return mix.taken().select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data folder."""
+    return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for evaluation. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+
+
+def training_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The labels of one kind that a model may learn from."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return labels.select("doc_id", F.col(kind).alias("label"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A span tagger fitted on the folder's labelled documents."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.fit_on_documents(docs, training_labels(spark, data_dir, "toxic"))
+
+
+def weighted_mix(docs: DataFrame) -> mixing.Mix:
+    """The mix of the documents' sources by `SOURCE_WEIGHTS`."""
+    return mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces in sequences of `CONTEXT_TOKENS`, with their ids and a checksum."""
+    settings = packing.Packing(END_OF_DOCUMENT, CONTEXT_TOKENS)
+    pieces = packing.pack_documents(docs, _vocabulary(PACKING_VOCABULARY, tokenizer_dir), settings)
+    checksum = F.arrow_udf(_checksums, "bigint")("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _vocabulary(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def _verdict(least_score: float) -> list[Column | str]:
+    predicted = (F.col("score") >= least_score).cast("int")
+    return ["doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")]
+
+
+def _checksums(pieces: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids, written as little-endian unsigned 32-bit integers."""
+    ids = pieces.flatten().to_numpy().astype("<u4")
+    bounds = bounds_of(pieces.value_lengths().to_numpy()).tolist()
+    return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)], pa.int64())

@@ -25,6 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pantrylens.functions.sql import select_columns
 from pantrylens.llm.batches import (
     Columns,
     list_array,
@@ -76,6 +77,13 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, group_size: int = 1 <<
     return with_text_results(joined, ["text", found["ranges"]], _cut, RESULT_COLUMNS).drop(name)
 
 
+def without_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
+    """The rows with their repeats cut and no column added, less those that lose all their words."""
+    wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
+    left = remove_repeats(wrapped, min_words).where("n_removed = 0 OR n_removed < n_words")
+    return select_columns(left.select("row.*", "text"), docs.columns)
+
+
 def find_repeats(docs: DataFrame, min_words: int = 20, group_size: int = 1 << 20) -> DataFrame:
     """The later occurrences of maximal repeats, in words, each with an earlier source.
 
