@@ -37,8 +37,9 @@ from pantrylens.llm.batches import (
 )
 from pantrylens.llm.prefixes import Placement, PrefixPartition, Suffixes, partition_suffixes
 from pantrylens.llm.suffix_tree import Leaf, Place, deep_repeats
-from pantrylens.llm.tables import broadcast_if_small, settle, text_version, unused_name
+from pantrylens.llm.tables import settle, text_version, unused_name
 from pantrylens.llm.words import Words, scramble
+from pantrylens.operators.merging import join_large
 
 HALF = np.uint64(32)
 LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -71,9 +72,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, group_size: int = 1 <<
         .select(F.struct("*").alias(name))
     )
     found = F.col(name)
-    cuts = broadcast_if_small(settle(cuts, "repeats"), 64 + 32 * F.size(found["ranges"]))
     same_text = (F.col("doc_id") == found["doc_id"]) & (text_version() == found["version"])
-    joined = docs.join(cuts, same_text, "left")
+    joined = docs.join(settle(cuts, "repeats").hint("merge"), same_text, "left")
     return with_text_results(joined, ["text", found["ranges"]], _cut, RESULT_COLUMNS).drop(name)
 
 
@@ -104,7 +104,7 @@ def find_repeats(docs: DataFrame, min_words: int = 20, group_size: int = 1 << 20
     heads = map_groups(marks, ["group"], _name_heads, "doc_id bigint, head bigint")
     heads = settle(heads.groupBy("doc_id").agg(F.collect_set("head").alias("heads")), "heads")
     leaves = map_batches(
-        texts.join(broadcast_if_small(heads, 48 + 8 * F.size("heads")), "doc_id", "left"),
+        join_large(texts, heads, "doc_id", "left"),
         lambda batches: _spell_heads(batches, partition),
         f"group int, words binary, {REPEAT_COLUMNS}",
     )
