@@ -12,6 +12,8 @@ from pantrylens.llm.calibration import calibrated, fit_calibration
 from pantrylens.llm.dictionaries import DICTIONARY_BYTES, train_dictionary
 from pantrylens.llm.sampling import sample_labelled
 
+# A long text soon becomes its own best dictionary. Compressed in chunks, all of it counts alike.
+CHUNK_BYTES = 1024
 # Added to every length, so that a byte or two cannot decide about a very short text.
 SMOOTHING_BYTES = 64
 # Savings beyond this count logarithmically, so that blatant cases do not flatten the curve.
@@ -38,7 +40,12 @@ class CompressionClassifier:
 
     def _compressed_sizes(self, texts: list[bytes], dictionary: bytes) -> np.ndarray:
         compressor = zstandard.ZstdCompressor(self.level, zstandard.ZstdCompressionDict(dictionary))
-        return np.array([len(compressor.compress(text)) for text in texts], float)
+
+        def size(text: bytes) -> int:
+            starts = range(0, len(text), CHUNK_BYTES)
+            return sum(len(compressor.compress(text[at : at + CHUNK_BYTES])) for at in starts)
+
+        return np.fromiter(map(size, texts), float)
 
 
 def fit_classifier(
