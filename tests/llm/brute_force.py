@@ -57,3 +57,42 @@ def words_without_repeats(texts, width=20):
             seen.add(window)
         kept[doc_id] = [word for position, word in enumerate(words) if position not in removed]
     return kept
+
+
+def text_counts(text):
+    """Words, their characters, symbols, duplicate lines, and words in repeated runs of three."""
+    words = words_of(text)
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+    runs = windows(words, 3)
+    times = Counter(runs)
+    repeated = {start + n for start, run in enumerate(runs) if times[run] > 1 for n in range(3)}
+    symbols = sum(character in "#*$%&|<>" for character in text or "")
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def capped_targets(sizes, weights, budget, max_epochs=3):
+    """Share a budget by weight, and share again whatever exceeds a cap."""
+    capped = {}
+    while free := {source: weight for source, weight in weights.items() if source not in capped}:
+        level = (budget - sum(capped.values())) / sum(free.values())
+        over = [source for source in free if level * free[source] > max_epochs * sizes[source]]
+        if not over:
+            return capped | {source: level * weight for source, weight in free.items()}
+        capped |= {source: max_epochs * sizes[source] for source in over}
+    return capped
+
+
+def unpack(pieces, length):
+    """The (doc_id, ids) of packed documents in order, checking that the pieces fit together."""
+    documents, filled = [], Counter()
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.start == 0:
+            documents.append((piece.doc_id, [], piece.doc_tokens))
+        doc_id, ids, total = documents[-1]
+        assert (piece.doc_id, piece.start, piece.doc_tokens) == (doc_id, len(ids), total)
+        assert piece.offset == filled[piece.sequence_id] and piece.length == len(piece.ids) > 0
+        ids += piece.ids
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values(), default=0) <= length
+    assert all(len(ids) == total for _, ids, total in documents)
+    return [(doc_id, ids) for doc_id, ids, _ in documents]
