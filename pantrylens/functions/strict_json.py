@@ -5,6 +5,7 @@ first value, and read a lone object as an array of one. A delivery with any of t
 be refused, so each text is parsed inside an envelope that only closes around one whole value.
 """
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -13,10 +14,14 @@ from pyspark.sql import functions as F
 from pantrylens.functions.sql import let, struct_type
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+ANY_FIELDS = "map<string, variant>"
 
+# For each type of a record's field, how the names of the variant types begin that it accepts.
+VARIANT_TYPES = {"double": ["DECIMAL", "BIGINT", "DOUBLE"], "int": ["BIGINT"], "variant": [""]}
 
-def parse_value(text: Column, sql_type: str) -> Column:
-    """Read JSON of unknown content as an array or map of variants. Null if it is anything else."""
+
+def parse_fields(text: Column) -> Column:
+    """All top-level fields of a JSON object, as a map of variants. Null for any other text."""
     seal = F.xxhash64(text)
     envelope = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     return let(
@@ -24,16 +29,11 @@ def parse_value(text: Column, sql_type: str) -> Column:
         lambda parsed: F.when(
             (F.try_variant_get(parsed, "$[1]", "bigint") == seal)
             & F.try_variant_get(parsed, "$[2]", "variant").isNull(),
-            F.try_variant_get(parsed, "$[0]", sql_type),
+            F.try_variant_get(parsed, "$[0]", ANY_FIELDS),
         ),
     )
 
 
-def parse_fields(text: Column) -> Column:
-    """All top-level fields of a JSON object, as a map of variants. Null for any other text."""
-    return parse_value(text, "map<string, variant>")
-
-
 def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
     """The named fields of a JSON object, as a struct. Null for any other text.
 
@@ -46,15 +46,28 @@ def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
 def parse_records(text: Column, fields: Mapping[str, str]) -> Column:
     """A JSON array as one struct per element. Null for any other text.
 
-    A field is null where it is absent or of another JSON kind than its type, as is every field of
-    an element that is no object. Arrays without such misfits are parsed once; only the others are
-    parsed again, element by element.
+    The types in `fields` are those of `VARIANT_TYPES`. A field is null where it is absent or of
+    another JSON kind than its type, as is every field of an element that is no object. Arrays
+    without such misfits are parsed once. The others are parsed again into one variant per element,
+    so that neither the length of an array nor an element's neighbours affect what it reads as.
     """
     record = struct_type(fields)
-    one_by_one = F.transform(
-        parse_value(text, "array<variant>"),
-        lambda element: F.from_json(F.to_json(element), record, STRICT),
+    accepted = {name: VARIANT_TYPES[kind] for name, kind in fields.items()}
+    accepted_by_name = F.from_json(F.lit(json.dumps(accepted)), "map<string, array<string>>")
+
+    def fits(name: Column, value: Column) -> Column:
+        return F.exists(accepted_by_name[name], lambda kind: F.schema_of_variant(value).startswith(kind))
+
+    def fitting_fields(element: Column) -> Column:
+        fitting = F.map_filter(F.try_variant_get(element, "$", ANY_FIELDS), fits)
+        return F.try_variant_get(F.to_variant_object(fitting), "$", record)
+
+    # A variant cannot hold an object that repeats a name, but it can hold each of its values.
+    untyped = _parse_flawless(text, f"array<{struct_type(dict.fromkeys(fields, 'variant'))}>")
+    elements = F.coalesce(
+        _parse_flawless(text, "array<variant>"), F.transform(untyped, F.to_variant_object)
     )
+    one_by_one = F.transform(elements, fitting_fields)
     return F.coalesce(_parse_flawless(text, f"array<{record}>"), one_by_one)
 
 
@@ -77,16 +90,21 @@ def string_of(value: Column) -> Column:
 
 
 def _parse_flawless(text: Column, sql_type: str) -> Column:
-    """The text as `sql_type`, or null if it is malformed or any part of it does not fit."""
+    """The text as `sql_type`, or null if it is malformed or any part of it does not fit.
+
+    The envelope is a map of two lists. A text that breaks out of the first list adds a key, and one
+    that ends the map early would have to contain its own hash, which is the second key.
+    """
+    seal = F.xxhash64(text).cast("string")
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}')),
-        f"content array<{sql_type}>, closed boolean, fault string",
+        F.concat(F.lit('{"sealed":{"":['), text, F.lit('],"'), seal, F.lit('":[]}}')),
+        f"sealed map<string, array<{sql_type}>>, fault string",
         STRICT | {"columnNameOfCorruptRecord": "fault"},
     )
-    return let(
-        envelope,
-        lambda parsed: F.when(
-            parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["content"]) == 1),
-            parsed["content"][0],
-        ),
-    )
+
+    def content(parsed: Column) -> Column:
+        is_sealed = F.map_keys(parsed["sealed"]) == F.array(F.lit(""), seal)
+        values = parsed["sealed"][""]
+        return F.when(is_sealed & parsed["fault"].isNull() & (F.size(values) == 1), values[0])
+
+    return let(envelope, content)

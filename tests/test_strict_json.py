@@ -3,6 +3,7 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pantrylens.functions.strict_json import parse_fields, parse_object, parse_records, string_of
@@ -55,3 +56,46 @@ def test_arrays(spark):
         value = parsed(source)
         expected = [*map(expected_record, value)] if isinstance(value, list) else None
         assert found == expected, source
+
+
+def records_of(table):
+    records = F.explode_outer(parse_records(F.col("text"), FIELDS)).alias("record")
+    return table.select(records).select(string_of(F.col("record.id")), "record.amount")
+
+
+def test_text_that_closes_its_envelope_is_refused(spark):
+    # These texts are made up to break out of the brackets that decoding puts around them.
+    tails = ['],"x":[1', '],"":[', '],"more":[', '],"closed":true}', '],"0":[]}}', "]}}", ",[]"]
+    texts = [(start + tail,) for start in ('[{"id":"a","amount":1}]', '{"id":1}') for tail in tails]
+    text = F.col("text")
+    verdicts = parse_records(text, FIELDS), parse_object(text, {"id": "string"}), parse_fields(text)
+    found = small_table(spark, texts, "text string").select(*map(F.isnull, verdicts)).collect()
+    assert set(found) == {(True, True, True)}
+
+
+@pytest.mark.parametrize("neighbour", ['{"amount":"NaN"}', '{"amount":[1]}', "7"])
+def test_a_record_reads_the_same_beside_a_misfit(spark, neighbour):
+    amounts = ["1e999", "-1e-999", "0.1", "12345678901234567890123456789012345678901", "3", "1.10"]
+    body = ",".join(f'{{"id":"a","amount":{amount}}}' for amount in amounts)
+    alone, beside = (
+        records_of(small_table(spark, [(text,)], "text string")).collect()
+        for text in (f"[{body}]", f"[{body},{neighbour}]")
+    )
+    assert alone == beside[:-1] == [("a", float(amount)) for amount in amounts]
+    assert beside[-1] == (None, None)
+
+
+def test_a_repeated_name_beside_a_misfit_does_not_void_the_array(spark):
+    body = '[{"id":"a","amount":1,"amount":1},{"id":"b","amount":"NaN"}]'
+    assert records_of(small_table(spark, [(body,)], "text string")).collect() == [
+        ("a", 1),
+        ("b", None),
+    ]
+
+
+def test_a_body_too_large_for_one_variant_keeps_its_good_records(spark):
+    record = json.dumps({"id": "a", "amount": 1, "note": "x" * 10_000})
+    repeated = F.repeat(F.lit(f"{record},"), F.col("id").cast("int"))
+    body = F.concat(F.lit("["), repeated, F.lit('{"id":"b","amount":"NaN"}]')).alias("text")
+    records = records_of(spark.range(14_000, 14_001, numPartitions=1).select(body))
+    assert records.agg(F.count("*"), F.sum("amount")).first() == (14_001, 14_000)
