@@ -1,12 +1,13 @@
 """The same model as stock MLlib stages, for teams that have such models or want to keep them."""
 
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.catalogue import CLUSTER_COUNT, SEED
 from pantrylens.clustering.model import ClusterModel, Scaler
@@ -27,6 +28,34 @@ def fit_mllib(
     return Pipeline(stages=stages).fit(table)
 
 
+def to_mllib(spark: SparkSession, model: ClusterModel) -> PipelineModel:
+    """A model as fitted MLlib stages that label alike.
+
+    PySpark can only obtain such stages by fitting, so these are constructed in the JVM.
+    """
+    gateway = spark.sparkContext._gateway
+    java = gateway.jvm.org.apache.spark
+
+    def vector(values: np.ndarray) -> object:
+        return java.mllib.linalg.Vectors.parse(str(values.tolist()).replace(" ", ""))
+
+    centres = gateway.new_array(java.mllib.linalg.Vector, model.k)
+    for cluster, centre in enumerate(model.centres):
+        centres[cluster] = vector(centre)
+    stds, means = vector(model.scaler.stds).asML(), vector(model.scaler.means).asML()
+    name = uuid.uuid4().hex[:12]
+    scaling = java.ml.feature.StandardScalerModel(f"StandardScaler_{name}", stds, means)
+    scaling.set(scaling.withMean(), True).setInputCol("amounts").setOutputCol("scores")
+    fitted = java.mllib.clustering.KMeansModel(centres)
+    clustering = java.ml.clustering.KMeansModel(f"KMeans_{name}", fitted)
+    clustering.set(clustering.k(), max(model.k, 2))
+    clustering.setFeaturesCol("scores").setPredictionCol("cluster")
+    assembler = VectorAssembler(inputCols=list(model.inputs), outputCol="amounts")
+    return PipelineModel(
+        [assembler, StandardScalerModel._from_java(scaling), KMeansModel._from_java(clustering)]
+    )
+
+
 def from_mllib(fitted: PipelineModel) -> ClusterModel:
     """The inputs, scaler and centres of fitted MLlib stages, as a model for the scoring jobs."""
     kinds = [type(stage) for stage in fitted.stages]

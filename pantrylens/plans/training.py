@@ -28,13 +28,19 @@ from pantrylens.operators.cleaning import clean_vectors
 from pantrylens.plans.reporting import Report, report
 from pantrylens.sources.collections import read_collection, read_training_table
 from pantrylens.sources.labels import LabelStore
-from pantrylens.sources.models import load_model, save_model
+from pantrylens.sources.models import load_model, save_model, save_pipeline
+from pantrylens.sources.rules import supplied_rules
 from pantrylens.sources.store import StoredTable
 from pantrylens.sources.workspace import cached
 
 
 def train_model(
-    spark: SparkSession, table: str, model: str, k: int = CLUSTER_COUNT, seed: int = SEED
+    spark: SparkSession,
+    table: str,
+    model: str,
+    k: int = CLUSTER_COUNT,
+    seed: int = SEED,
+    as_pipeline: bool = False,
 ) -> Report:
     """Fit the scaler and k-means on a clean table, and save them as one model.
 
@@ -45,11 +51,13 @@ def train_model(
         model: The model's folder. An earlier model is replaced.
         k: The number of clusters.
         seed: Decides the starting centres.
+        as_pipeline: Save three MLlib stages, which Spark alone can load. A folder that holds such
+            stages already always gets them.
     """
     rows = read_training_table(spark, table)
     with standardized(rows, feature_columns(rows.columns)) as training:
         fit = kmeans.fit(training, k, seed)
-    save_model(spark, fit.model, model)
+    save_model(spark, fit.model, model, as_pipeline)
     return _fit_report("train", fit)
 
 
@@ -60,13 +68,13 @@ def train_mllib_model(
 
     Args:
         table: Tab-separated files with a header, or a Parquet table.
-        model: A folder that does not exist yet.
+        model: The model's folder. An earlier model is replaced.
         k: The number of clusters.
         seed: Decides the starting centres, together with the table's partitioning.
     """
     rows = read_training_table(spark, table)
     fitted = fit_mllib(rows, feature_columns(rows.columns), k, seed)
-    fitted.save(model)
+    save_pipeline(spark, fitted, model)
     summary = fitted.stages[-1].summary
     return report("train", iterations=summary.numIter, wssse=summary.trainingCost)
 
@@ -143,6 +151,7 @@ def retrain_catalogue(
     store: str,
     k: int = CLUSTER_COUNT,
     seed: int = SEED,
+    rules: str | None = None,
 ) -> Report:
     """Train on the cleaned collection and relabel it, changing as few stored labels as possible.
 
@@ -152,12 +161,12 @@ def retrain_catalogue(
         store: The folder of the label store.
         k: The number of clusters.
         seed: Decides the starting centres.
+        rules: A table of bounds and replacements per nutrient, to use instead of medians.
     """
     raw = read_collection(spark, collection)
     nutrients = nutrient_columns(raw.columns)
-    fit = retrain(
-        clean_vectors(raw, nutrients), nutrients, model, LabelStore(spark, store), k, seed
-    )
+    products = clean_vectors(raw, nutrients, rules=supplied_rules(spark, rules))
+    fit = retrain(products, nutrients, model, LabelStore(spark, store), k, seed)
     return _fit_report("retrain", fit)
 
 
@@ -176,6 +185,7 @@ def retrain(
             numbers = matching_numbers(labels, store.labels(), fit.model.k)
         renumbered = fit.renumbered(numbers)
         save_model(products.sparkSession, renumbered.model, model)
+        store.note_scorer(renumbered.model.digest)
         store.relabel(labels.withColumn("cluster", lookup(numbers, "cluster", "int")))
     return renumbered
 

@@ -13,7 +13,7 @@ from pantrylens.plans.reporting import Report
 from pantrylens.queries.dataset import Dataset, empty_without_input
 from pantrylens.sources.collections import read_collection
 from pantrylens.sources.labels import read_labels
-from pantrylens.sources.models import load_model
+from pantrylens.sources.models import load_model, save_model
 from pantrylens.sources.tables import small_table
 
 CURVE_COLUMNS = ("k", "cluster", "centre", "n_rows", "wssse", "silhouette")
@@ -50,6 +50,22 @@ def mllib_model_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.label(data.table("processed_products"), model, ROW_KEY)
 
 
+@empty_without_input("row_id bigint, old_cluster int, cluster int, sq_distance double")
+def retrain_into_model_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels by the pipeline in a model folder, before and after a new one is trained into it."""
+    data = Dataset(spark, data_dir)
+    table, folder = data.table("processed_products"), data.output("deployed")
+    save_model(spark, data.models["candidate"], folder, as_pipeline=True)
+    old = load_model(spark, folder)
+    training.train_model(spark, data.location("processed_products"), folder)
+    new = load_model(spark, folder)
+    return table.select(
+        ROW_KEY,
+        scoring.cluster_of(old, scoring.model_inputs(table, old)).alias("old_cluster"),
+        scoring.nearest_centre(new, scoring.model_inputs(table, new)).alias("fit"),
+    ).select(ROW_KEY, "old_cluster", "fit.*")
+
+
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every registered model as a folder, and list its parameters after loading it again."""
     data = Dataset(spark, data_dir)
@@ -152,9 +168,11 @@ def cluster_catalogue_end_to_end(spark: SparkSession, data_dir: str) -> DataFram
     figures = end_to_end.cluster_catalogue(spark, data.export_files(), data.output("run"))
     model = load_model(spark, data.output(f"run/{end_to_end.MODEL}"))
     labels = read_labels(spark, data.output(f"run/{end_to_end.LABELS}"))
-    return labels.groupBy("cluster").agg(
-        lookup(model.centres.tolist(), "cluster", "array<double>").alias("centre"),
-        F.count("*").alias("n_products"),
+    centres = small_table(spark, enumerate(model.centres), "cluster int, centre array<double>")
+    return centres.join(labels.groupBy("cluster").count(), "cluster", "left").select(
+        "cluster",
+        "centre",
+        F.coalesce("count", F.lit(0)).alias("n_products"),
         F.lit(figures["ingest"]["rows_read"]).cast("bigint").alias("n_ingested"),
         F.lit(figures["score"]["rows_labelled"]).cast("bigint").alias("n_labelled"),
     )

@@ -14,14 +14,15 @@ GLOB_CHARACTERS = r"[*?\[\]{}\\]"
 class Folder:
     """A folder on local disk, HDFS or an object store, reached through Hadoop's client."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, checksums: bool = False) -> None:
+        """`checksums` is for replacing a file that Spark wrote, and will check when it reads it."""
         self.location = str(location)
         self._gateway = spark.sparkContext._gateway
         self._new_path = self._java("org.apache.hadoop.fs.Path")
         system = self._path().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         # On local disk Hadoop keeps checksums in side files, which one rename cannot move along.
         is_local = system.getUri().getScheme() == "file"
-        self._system = system.getRawFileSystem() if is_local else system
+        self._system = system.getRawFileSystem() if is_local and not checksums else system
 
     def child(self, name: str) -> str:
         """The location of `name` inside this folder."""

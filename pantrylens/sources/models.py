@@ -1,29 +1,62 @@
 """Model folders: the inputs, the scaler and the centres of a model, saved together."""
 
+import time
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from pantrylens.clustering.mllib import from_mllib
+from pantrylens.clustering.mllib import from_mllib, to_mllib
 from pantrylens.clustering.model import ClusterModel
 from pantrylens.errors import ModelFolderError
 from pantrylens.sources.files import Folder
 
 MODEL_FILE = "model.json"
 MLLIB_STAGES = "stages"
+MLLIB_LISTING = "metadata"
 REGISTRY_COLUMNS = (
     "model_name string, input_cols array<string>, means array<double>, stds array<double>, "
     "centres array<array<double>>"
 )
 
 
-def save_model(spark: SparkSession, model: ClusterModel, location: str) -> None:
-    """Save a model in place of any earlier one. Readers see the old model or the new, whole."""
+def save_model(
+    spark: SparkSession, model: ClusterModel, location: str, as_pipeline: bool = False
+) -> None:
+    """Save a model in place of any earlier one. Readers see the old model or the new, whole.
+
+    With `as_pipeline`, or where the folder holds a pipeline already, it is saved as MLlib stages,
+    which `PipelineModel.load` reads without this library. Otherwise it is one JSON file.
+    """
+    folder = Folder(spark, location)
+    if as_pipeline or folder.holds(MLLIB_STAGES):
+        save_pipeline(spark, to_mllib(spark, model), location)
+    else:
+        folder.write_json(MODEL_FILE, model.to_record(), replace=True)
+
+
+def save_pipeline(spark: SparkSession, fitted: PipelineModel, location: str) -> None:
+    """Save fitted MLlib stages in place of any earlier model, in either layout.
+
+    MLlib's own overwriting empties the folder first, so that a failed save leaves no model at all.
+    Here the stages are written beside the earlier ones, and then the list of stages is switched.
+    """
     folder = Folder(spark, location)
-    if folder.holds(MLLIB_STAGES):
-        raise ModelFolderError(f"{location} holds an MLlib model; save to another folder")
-    folder.write_json(MODEL_FILE, model.to_record(), replace=True)
+    for number, stage in enumerate(fitted.stages):
+        stage.save(folder.child(f"{MLLIB_STAGES}/{number}_{stage.uid}"))
+    listing = {
+        "class": "org.apache.spark.ml.PipelineModel",
+        "timestamp": int(time.time() * 1000),
+        "sparkVersion": spark.version,
+        "uid": fitted.uid,
+        "paramMap": {"stageUids": [stage.uid for stage in fitted.stages]},
+        "defaultParamMap": {},
+    }
+    listing_file = f"{MLLIB_LISTING}/{folder.last_entry(MLLIB_LISTING) or 'part-00000'}"
+    Folder(spark, location, checksums=True).write_json(listing_file, listing, replace=True)
+    if folder.holds(MODEL_FILE):
+        folder.write_json(MODEL_FILE, from_mllib(fitted).to_record(), replace=True)
 
 
 def load_model(spark: SparkSession, location: str) -> ClusterModel:

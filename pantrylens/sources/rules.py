@@ -27,6 +27,11 @@ def read_rules(spark: SparkSession, location: str, own_bounds: bool = False) ->
     return rules
 
 
+def supplied_rules(spark: SparkSession, location: str | None) -> Rules | None:
+    """The rules, with their own bounds, that a batch job was given. None stands for medians."""
+    return read_rules(spark, location, own_bounds=True) if location else None
+
+
 def write_rules(spark: SparkSession, rules: Rules, location: str) -> int:
     """Store rules in place of earlier ones. Returns their number."""
     rows = [(name, rule.lower, rule.upper, rule.replacement) for name, rule in rules.items()]

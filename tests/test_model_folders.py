@@ -5,11 +5,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 
 from pantrylens.clustering import evaluation, scoring
 from pantrylens.clustering.mllib import fit_mllib
 from pantrylens.errors import ModelFolderError
+from pantrylens.plans.training import train_mllib_model, train_model
 from pantrylens.sources.models import load_model, save_model
 from tests.support import make_model, matrix_table, rows_of
 
@@ -47,8 +49,34 @@ def test_an_mllib_folder_without_its_stages_is_reported(spark, tmp_path):
     (tmp_path / "stages").mkdir()
     with pytest.raises(ModelFolderError, match="incomplete"):
         load_model(spark, str(tmp_path))
-    with pytest.raises(ModelFolderError, match="holds an MLlib model"):
-        save_model(spark, MODEL, str(tmp_path))
+
+
+@pytest.mark.parametrize("new_layout", ["json", "pipeline"])
+@pytest.mark.parametrize("old_layout", ["json", "pipeline"])
+def test_a_model_replaces_one_of_either_layout(spark, at, old_layout, new_layout):
+    table, features = matrix_table(spark, [[0], [1], [10], [11], [20], [21]])
+    table.write.parquet(at("rows.parquet"))
+    if old_layout == "json":
+        save_model(spark, MODEL, at("model"))
+    else:
+        fit_mllib(table, features, k=2).save(at("model"))
+    train = train_model if new_layout == "json" else train_mllib_model
+    train(spark, at("rows.parquet"), at("model"), k=3)
+    loaded = load_model(spark, at("model"))
+    assert (loaded.k, loaded.inputs) == (3, ("x0",))
+    if "pipeline" in (old_layout, new_layout):
+        by_spark = PipelineModel.load(at("model")).transform(table).select("row_id", "cluster")
+        assert rows_of(by_spark) == rows_of(scoring.label(table, loaded, "row_id"))
+
+
+def test_a_pipeline_keeps_every_digit_and_survives_a_failed_training(spark, at):
+    save_model(spark, make_model(["x"], [[1], [2], [3]]), at("model"), as_pipeline=True)
+    save_model(spark, MODEL, at("model"))
+    matrix_table(spark, [[0], [np.nan]])[0].write.parquet(at("rows.parquet"))
+    with pytest.raises(ValueError, match="x0"):
+        train_model(spark, at("rows.parquet"), at("model"))
+    assert not Path(at("model/model.json")).exists()
+    assert load_model(spark, at("model")).to_record() == MODEL.to_record()
 
 
 def test_a_loaded_mllib_model_gives_the_labels_cost_and_silhouette_of_mllib(spark, at):
