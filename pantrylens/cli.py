@@ -70,6 +70,7 @@ COMMANDS: dict[str, Callable[..., Report | StreamingQuery]] = {
     "write-training-files": mart.write_training_files,
     "freeze-rules": mart.freeze_rules,
     "publish-mart": mart.publish_mart,
+    "fetch-slice": mart.fetch_slice,
     "explore": exploration.explore_export,
     "train": training.train_model,
     "train-mllib": training.train_mllib_model,
@@ -84,6 +85,7 @@ COMMANDS: dict[str, Callable[..., Report | StreamingQuery]] = {
     "score-unlabelled": scoring.score_unlabelled,
     "import-labels": predictions.import_labels,
     "store-posts": predictions.store_posts,
+    "upsert-labels": predictions.upsert_labels,
     "export-payloads": predictions.export_payloads,
     "cluster-catalogue": end_to_end.cluster_catalogue,
     "profile": inspection.profile_collection,

@@ -12,10 +12,10 @@ from pyspark.sql.types import NumericType, StringType, StructField
 
 from pantrylens.catalogue import KEY, NUTRIENT_SUFFIX
 from pantrylens.functions.numbers import amount, assembled, has_amount
-from pantrylens.functions.sql import quoted, with_computed
+from pantrylens.functions.sql import quoted, select_columns, with_computed
 from pantrylens.functions.strict_json import kind_of, parse_fields, parse_object
 from pantrylens.operators.cleaning import Rules, cast_numeric, clean_vectors, repaired_vector
-from pantrylens.operators.merging import join_large, newest_per_key, upsert
+from pantrylens.operators.merging import join_large, newest_per_key
 
 VERSION_ORDER = ("modified_at", "update_id")
 VERSION_COLUMNS = ("update_id", KEY, "modified_at", "received_at")
@@ -116,17 +116,16 @@ def newer_versions(collection: DataFrame, checked: DataFrame) -> DataFrame:
     return join_large(newest, stored, KEY, "left").where(is_newer).drop("stored")
 
 
-def replace_documents(collection: DataFrame, newer: DataFrame) -> DataFrame:
-    """Put the result of `newer_versions` in place of whole products, or insert it.
+def as_products(newer: DataFrame, prepared: DataFrame) -> DataFrame:
+    """The result of `newer_versions` as whole rows of a collection that is prepared for updates.
 
     Columns that a document lacks become null, and fields that are no column are ignored.
     """
-    collection = prepare_for_updates(collection)
-    columns = [field for field in collection.schema if field.name not in (KEY, *VERSION_ORDER)]
+    columns = [field for field in prepared.schema if field.name not in (KEY, *VERSION_ORDER)]
     types = {field.name: "variant" if _is_plain_text(field) else "string" for field in columns}
     parsed = newer.select(KEY, *VERSION_ORDER, parse_object(F.col("doc"), types).alias("fields"))
     values = [f"{_stored_value(field)} AS {quoted(field.name)}" for field in columns]
-    return upsert(collection, parsed.selectExpr(KEY, *VERSION_ORDER, *values), KEY)
+    return select_columns(parsed.selectExpr(KEY, *VERSION_ORDER, *values), prepared.columns)
 
 
 def _stated_text(versions: DataFrame, rules: Rules) -> DataFrame:

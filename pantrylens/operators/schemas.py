@@ -4,16 +4,21 @@ Spark's own inference reads '1,5' as the number 15 and a bare time of day as a t
 here are narrower, so converting a column to its inferred type never voids a value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.functions.numbers import NUMERIC_TEXT
-from pantrylens.functions.sql import array_of, quoted, rewrite_columns
+from pantrylens.functions.sql import array_of, quoted, rewrite_columns, select_columns
 from pantrylens.operators.cells import aggregate_cells, vector_cells
 
 # A column gets the first of these types that fits all of its values.
 TYPES = ("int", "bigint", "double", "boolean", "date", "timestamp")
 
+# Text of any of these types begins with one of these characters, so most text needs no pattern.
+TYPED_BEGINNINGS = "0123456789+-.INtTfF \t\n\v\f\r"
+
 INTEGER_TEXT = r"\A[+-]?\d++\z"
 BOOLEAN_TEXT = r"\A(?i:true|false)\z"
 DATE_TEXT = r"\A\d{4}-\d\d-\d\d\z"
@@ -38,10 +43,20 @@ def infer_types(table: DataFrame) -> DataFrame:
     )
 
 
-def with_inferred_types(table: DataFrame) -> DataFrame:
-    """Convert each column of an all-text table to its inferred type. Scans the table once."""
-    typed = infer_types(table).where("inferred_type != 'string'")
+def with_inferred_types(
+    table: DataFrame, columns: Sequence[str] | None = None, narrow_integers: bool = True
+) -> DataFrame:
+    """Convert text columns, by default all, to their inferred types. Scans those columns once.
+
+    Without `narrow_integers` whole numbers are always bigint, whatever their range happens to be.
+    """
+    texts = table if columns is None else select_columns(table, columns)
+    if not texts.columns:
+        return table
+    typed = infer_types(texts).where("inferred_type != 'string'")
     types = dict(typed.select("column_name", "inferred_type").collect())
+    if not narrow_integers:
+        types |= {name: "bigint" for name, kind in types.items() if kind == "int"}
     return rewrite_columns(
         table, {name: f"CAST({quoted(name)} AS {kind})" for name, kind in types.items()}
     )
@@ -63,7 +78,8 @@ def _fitting_types(text: Column) -> Column:
     is_date = text.rlike(DATE_TEXT) & text.try_cast("date").isNotNull()
     is_timestamp = text.rlike(TIMESTAMP_TEXT) & text.try_cast("timestamp").isNotNull()
     return (
-        F.when(text.rlike(INTEGER_TEXT), integer_types)
+        F.when(~F.lit(TYPED_BEGINNINGS).contains(text.substr(1, 1)), 0)
+        .when(text.rlike(INTEGER_TEXT), integer_types)
         .when(text.rlike(NUMERIC_TEXT), _bits("double"))
         .when(text.rlike(BOOLEAN_TEXT), _bits("boolean"))
         .when(is_date, _bits("date", "timestamp"))

@@ -1,6 +1,6 @@
 """A first look at an export: its statistics, and how many clusters it supports."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.catalogue import CLUSTER_COUNTS_TO_TRY, FIRST_NUTRIENT_POSITION, SEED
 from pantrylens.clustering.selection import sweep_cluster_counts
@@ -14,7 +14,7 @@ from pantrylens.operators.cleaning import (
 )
 from pantrylens.operators.profiling import describe_repair
 from pantrylens.plans.reporting import Report, report
-from pantrylens.sources.delimited import read_tsv
+from pantrylens.sources.delimited import process_tsv
 from pantrylens.sources.store import StoredTable
 from pantrylens.sources.workspace import materialize
 
@@ -45,11 +45,15 @@ def explore_export(
         max_k: The most clusters to try.
         seed: Decides the starting centres.
     """
-    nutrients = select_from_position(read_tsv(spark, export), first_nutrient)
-    features = nutrients.columns
-    stated = drop_empty_rows(nutrients, features, nan_is_missing=False)
+
+    def fill(rows: DataFrame) -> DataFrame:
+        nutrients = select_from_position(rows, first_nutrient)
+        stated = drop_empty_rows(nutrients, nutrients.columns, nan_is_missing=False)
+        return materialize(fill_missing(stated, nutrients.columns), "filled")
+
     # Medians, statistics and the fit all read this table, so the text is parsed just once.
-    filled = materialize(fill_missing(stated, features), "filled")
+    filled = process_tsv(spark, export, fill)
+    features = filled.columns
     rules = median_rules(filled, features)
     StoredTable(spark, f"{output}/{STATISTICS}").replace(describe_repair(filled, rules))
     with standardized(replace_outliers(filled, rules), features) as training:

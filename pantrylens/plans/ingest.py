@@ -1,22 +1,25 @@
 """Jobs that fill and update the raw collection."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from pantrylens.catalogue import KEY
 from pantrylens.operators.documents import (
+    as_products,
     check_versions,
     malformed_versions,
     newer_versions,
-    replace_documents,
+    prepare_for_updates,
 )
 from pantrylens.operators.exports import faulty_lines, with_new_ids
+from pantrylens.operators.merging import upsert, without_keys
 from pantrylens.operators.schemas import with_inferred_types
 from pantrylens.plans.reporting import Report, report
-from pantrylens.sources.collections import open_collection, read_collection
-from pantrylens.sources.delimited import find_lines, read_tsv
+from pantrylens.sources.collections import StoredCollection, open_collection, read_collection
+from pantrylens.sources.delimited import find_lines, process_tsv
 from pantrylens.sources.files import Folder
 from pantrylens.sources.store import StoredTable, open_quarantine
 from pantrylens.sources.tables import DOCUMENT_FEED, read_feed, spread
-from pantrylens.sources.workspace import materialize
+from pantrylens.sources.workspace import cached, materialize
 
 
 def ingest_export(
@@ -32,14 +35,17 @@ def ingest_export(
         infer_types: Give columns the type that fits all their values. Barcodes then lose leading
             zeros; without it, all columns stay text.
     """
-    rows = read_tsv(spark, export)
-    if infer_types:
-        rows = with_inferred_types(rows)
     target = open_collection(spark, collection)
-    # A database assigns its own keys.
-    if isinstance(target, StoredTable):
-        rows = with_new_ids(rows, load_number=target.version().number + 1)
-    return report("ingest", rows_read=target.replace(rows))
+
+    def load(rows: DataFrame) -> int:
+        if infer_types:
+            rows = with_inferred_types(rows)
+        # A database assigns its own keys.
+        if isinstance(target, StoredTable):
+            rows = with_new_ids(rows, load_number=target.version().number + 1)
+        return target.replace(rows)
+
+    return report("ingest", rows_read=process_tsv(spark, export, load))
 
 
 def audit_export(spark: SparkSession, export: str, quarantine: str) -> Report:
@@ -67,7 +73,8 @@ def apply_updates(
     """Upsert new and edited product documents into the raw collection, replacing whole products.
 
     The collection remembers each product's version, so documents can be applied in any order and
-    any number of times.
+    any number of times. It is written in full only at its start, or to widen nutrients that were
+    ingested as integers. After that, a run writes just the documents that are newer.
 
     Args:
         documents: The feed of delivered versions.
@@ -75,11 +82,25 @@ def apply_updates(
         quarantine: The table that receives malformed documents.
         start_from: The products to begin with, if the collection does not exist yet.
     """
-    target = StoredTable(spark, collection)
-    is_first_run = start_from is not None and not target.exists()
-    products = read_collection(spark, start_from) if is_first_run else target.read()
-    checked = check_versions(read_feed(spark, documents, DOCUMENT_FEED))
-    refused = open_quarantine(spark, quarantine, ["update_id"]).append(malformed_versions(checked))
-    newer = materialize(newer_versions(products, checked), "updates")
-    stored = target.replace(replace_documents(products, newer))
-    return report("updates", products=stored, malformed_documents=refused)
+    target = StoredCollection(spark, collection)
+    base = target.version() if start_from else target.written_version()
+    products = target.read(base) if base.number else read_collection(spark, start_from)
+    with cached(check_versions(read_feed(spark, documents, DOCUMENT_FEED))) as checked:
+        refused = _set_aside(malformed_versions(checked), quarantine)
+        newer = materialize(newer_versions(products, checked), "updates")
+    prepared, written = prepare_for_updates(products), 0
+    changes = as_products(newer, prepared)
+    if not base.number or not set(products.dtypes) <= set(prepared.dtypes):
+        written = target.replace(upsert(prepared, changes, KEY), base=base)
+    elif not newer.isEmpty():
+        written = target.append(changes, base=base)
+    return report("updates", products_written=written, malformed_documents=refused)
+
+
+def _set_aside(malformed: DataFrame, location: str) -> int:
+    """Add the versions that a quarantine does not hold yet. Returns their number."""
+    quarantine = open_quarantine(malformed.sparkSession, location, ["update_id"])
+    if not quarantine.exists():
+        return quarantine.append(malformed)
+    new = without_keys(malformed, quarantine.read(), "update_id")
+    return 0 if new.isEmpty() else quarantine.append(new)

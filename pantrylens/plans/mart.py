@@ -8,8 +8,9 @@ from pantrylens.plans.reporting import Report, report
 from pantrylens.sources.collections import read_collection
 from pantrylens.sources.delimited import write_tsv
 from pantrylens.sources.mart import Mart
-from pantrylens.sources.rules import read_rules, write_rules
+from pantrylens.sources.rules import supplied_rules, write_rules
 from pantrylens.sources.store import StoredTable
+from pantrylens.sources.tables import write_counted
 
 
 def publish_mart(
@@ -33,6 +34,19 @@ def publish_mart(
     return report("mart", rows_read=rows_read, rows_published=published, slices=slices)
 
 
+def fetch_slice(spark: SparkSession, mart: str, index: int, records: str) -> Report:
+    """Deliver one slice of the published mart as JSON records, reading no other slice.
+
+    Args:
+        mart: The folder of the snapshot.
+        index: The number of the slice. One that the snapshot does not have gives no records.
+        records: A folder that does not exist yet. It gets one JSON object per line.
+    """
+    fetched = Mart(spark, mart).snapshot().fetch([index])
+    delivered = write_counted(fetched, lambda writer: writer.json(records))
+    return report("fetch", slice_index=index, records=delivered)
+
+
 def write_clean_table(
     spark: SparkSession, collection: str, features: str, rules: str | None = None
 ) -> Report:
@@ -77,5 +91,4 @@ def freeze_rules(spark: SparkSession, collection: str, rules: str, widen: bool =
 
 
 def _cleaned(raw: DataFrame, rules: str | None) -> DataFrame:
-    supplied = read_rules(raw.sparkSession, rules, own_bounds=True) if rules else None
-    return clean(select_by_suffix(raw), supplied)
+    return clean(select_by_suffix(raw), supplied_rules(raw.sparkSession, rules))

@@ -1,17 +1,25 @@
 """Jobs that move labels into and out of the label store."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pantrylens.catalogue import KEY
+from pantrylens.operators.merging import newest_per_key
 from pantrylens.operators.posts import accepted_predictions, decode_posts, refused_posts
 from pantrylens.operators.slicing import LABELS_PER_PAYLOAD, label_payloads
 from pantrylens.plans.reporting import Report, report
-from pantrylens.sources.labels import LabelStore, label_writes, read_labels
-from pantrylens.sources.store import open_quarantine
-from pantrylens.sources.tables import POST_FEED, read_feed, write_counted
+from pantrylens.plans.scoring import RECORD_KEYS, fetched_writes, refused_records, scored_records
+from pantrylens.sources.collections import named_collection
+from pantrylens.sources.labels import LabelStore, label_writes, open_labels, read_labels
+from pantrylens.sources.models import load_model
+from pantrylens.sources.store import StoredTable, open_quarantine
+from pantrylens.sources.tables import POST_FEED, SLICE_FEED, read_feed, write_counted
 from pantrylens.sources.workspace import cached
 
 PAYLOAD_RECORD = "payload_no bigint, labels array<struct<_id: string, cluster: int>>"
+WINNERS = "winners"
 
 
 def import_labels(spark: SparkSession, labels: str, store: str) -> Report:
@@ -32,15 +40,55 @@ def store_posts(spark: SparkSession, posts: str, store: str, quarantine: str) ->
 
     Args:
         posts: The feed of uploads.
-        store: The folder of the label store.
+        store: The folder of the label store, or a MongoDB connection string.
         quarantine: The table that receives refused posts, with the reason.
     """
     with cached(decode_posts(read_feed(spark, posts, POST_FEED))) as decoded:
         refused = open_quarantine(spark, quarantine, ["post_id"]).append(refused_posts(decoded))
-        named = LabelStore(spark, store).append(posted_writes(decoded))
+        named = open_labels(spark, store).append(posted_writes(decoded))
     return report("posts", posts_refused=refused, products_named=named)
 
 
+def upsert_labels(
+    spark: SparkSession,
+    posts: str,
+    fetches: str,
+    model: str,
+    connection: str,
+    database: str,
+    collection: str,
+    journal: str,
+) -> Report:
+    """Send each product's latest label, uploaded or scored from a slice, to a document collection.
+
+    At equal times an upload beats a slice. One document (_id, cluster) is sent per product that a
+    feed names, and no other document is touched. Running this again sends the same documents.
+
+    Args:
+        posts: The feed of uploads.
+        fetches: The feed of fetched slices.
+        model: The model's folder.
+        connection: A MongoDB connection string, or a folder that stands in for the server.
+        database: The name of the database.
+        collection: The name of the collection.
+        journal: The folder for the tables `refused_posts`, `refused_records` and `winners`.
+    """
+    refused_uploads = open_quarantine(spark, posixpath.join(journal, "refused_posts"), ["post_id"])
+    refused_slices = open_quarantine(spark, posixpath.join(journal, "refused_records"), RECORD_KEYS)
+    winners = StoredTable(spark, posixpath.join(journal, WINNERS))
+    records = scored_records(read_feed(spark, fetches, SLICE_FEED), load_model(spark, model))
+    with cached(decode_posts(read_feed(spark, posts, POST_FEED))) as decoded, cached(records):
+        set_aside = refused_uploads.append(refused_posts(decoded))
+        set_aside += refused_slices.append(refused_records(records))
+        writes = posted_writes(decoded).unionByName(fetched_writes(records))
+        ranked = writes.withColumn("is_post", F.col("source") == "post")
+        newest = newest_per_key(ranked, [KEY], ["written_at", "is_post", "source_id", "position"])
+        winners.replace(newest.drop("is_post", "n_writes"))
+    target = named_collection(spark, connection, database, collection)
+    sent = target.upsert(winners.read().select(KEY, "cluster"))
+    return report("upsert", documents_sent=sent, set_aside=set_aside)
+
+
 def export_payloads(
     spark: SparkSession, store: str, payloads: str, size: int = LABELS_PER_PAYLOAD
 ) -> Report:

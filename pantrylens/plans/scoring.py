@@ -3,39 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.catalogue import KEY, SLICE_COUNT
+from pantrylens.catalogue import KEY, nutrient_columns
 from pantrylens.clustering.model import ClusterModel
 from pantrylens.clustering.scoring import cluster_of, label, predict
-from pantrylens.operators.cleaning import clean_vectors
+from pantrylens.operators.cleaning import clean_vectors, median_rules, select_by_suffix
 from pantrylens.operators.fetches import FETCH_COLUMNS, decode_fetches
 from pantrylens.operators.merging import without_keys
+from pantrylens.operators.schemas import with_inferred_types
 from pantrylens.plans.reporting import Report, report
-from pantrylens.sources.collections import is_database, open_collection, read_collection
+from pantrylens.sources.collections import read_collection
 from pantrylens.sources.delimited import read_feature_tsv
-from pantrylens.sources.labels import LabelStore, label_writes
+from pantrylens.sources.labels import LabelStore, label_writes, open_labels
 from pantrylens.sources.mart import Mart
 from pantrylens.sources.models import load_model
+from pantrylens.sources.rules import supplied_rules
 from pantrylens.sources.store import Batch, StoredTable, open_quarantine
 from pantrylens.sources.tables import SLICE_FEED, read_feed
 from pantrylens.sources.workspace import cached
 
 RECORD_KEYS = ("payload_id", "position")
+SLICES_PER_STEP = 5
 
 
 def predict_files(spark: SparkSession, files: str, model: str, output: str) -> Report:
     """Label the rows of clean tab-separated files, and store them with all their columns.
 
+    The key stays text. Other columns that are no input get the type that fits all their values.
+
     Args:
         files: Files with a header that names every input of the model.
         model: The model's folder.
         output: The folder of the labelled table. An earlier table is replaced.
     """
     scorer = load_model(spark, model)
-    labelled = predict(read_feature_tsv(spark, files, scorer.inputs), scorer)
+    rows = read_feature_tsv(spark, files, scorer.inputs)
+    others = [name for name in rows.columns if name not in (KEY, *scorer.inputs)]
+    labelled = predict(with_inferred_types(rows, others, narrow_integers=False), scorer)
     return report("predict", rows_labelled=StoredTable(spark, output).replace(labelled))
 
 
-def refresh_labels(spark: SparkSession, collection: str, model: str, store: str) -> Report:
+def refresh_labels(
+    spark: SparkSession, collection: str, model: str, store: str, rules: str | None = None
+) -> Report:
     """Clean the raw collection, label every usable product and upsert the labels.
 
     Labels of dropped and unknown products stay. After a stop, simply run it again.
@@ -44,34 +53,42 @@ def refresh_labels(spark: SparkSession, collection: str, model: str, store: str)
         collection: The raw products.
         model: The model's folder.
         store: The folder of the label store, or a MongoDB connection string.
+        rules: A table of bounds and replacements per nutrient, to use instead of medians.
     """
-    raw = read_collection(spark, collection)
-    labels = _catalogue_labels(raw, load_model(spark, model))
-    if is_database(store):
-        labelled = open_collection(spark, store).upsert(labels)
-    else:
-        labelled = LabelStore(spark, store).relabel(labels)
+    raw, scorer = read_collection(spark, collection), load_model(spark, model)
+    products = clean_vectors(raw, scorer.inputs, rules=supplied_rules(spark, rules))
+    labels = open_labels(spark, store)
+    if isinstance(labels, LabelStore):
+        labels.note_scorer(scorer.digest)
+    labelled = labels.relabel(label(products, scorer, KEY))
     read = raw.count()
     return report("refresh", rows_read=read, rows_dropped=read - labelled, rows_labelled=labelled)
 
 
-def score_unlabelled(spark: SparkSession, collection: str, model: str, store: str) -> Report:
+def score_unlabelled(
+    spark: SparkSession, collection: str, model: str, store: str, rules: str | None = None
+) -> Report:
     """Add labels for the products that have none, and leave all stored labels as they are.
 
-    The cleaning still takes its medians from the whole collection.
+    The medians still come from the whole collection, but only those products are scored.
 
     Args:
         collection: The raw products.
         model: The model's folder.
         store: The folder of the label store.
+        rules: A table of bounds and replacements per nutrient, to use instead of medians.
     """
-    labels = _catalogue_labels(read_collection(spark, collection), load_model(spark, model))
-    added = LabelStore(spark, store).relabel(labels, keep_existing=True)
+    raw, scorer = read_collection(spark, collection), load_model(spark, model)
+    repairs = supplied_rules(spark, rules) or median_rules(raw, nutrient_columns(raw.columns))
+    added = LabelStore(spark, store).label_missing(
+        select_by_suffix(raw),
+        lambda missing: label(clean_vectors(missing, scorer.inputs, rules=repairs), scorer, KEY),
+    )
     return report("unlabelled", labels_added=added)
 
 
 def score_mart(
-    spark: SparkSession, mart: str, model: str, store: str, slices_per_step: int = SLICE_COUNT
+    spark: SparkSession, mart: str, model: str, store: str, slices_per_step: int = SLICES_PER_STEP
 ) -> Report:
     """Label the published slices of the mart step by step, then upsert all labels at once.
 
@@ -80,13 +97,13 @@ def score_mart(
     Args:
         mart: The folder of the snapshot.
         model: The model's folder.
-        store: The folder of the label store.
+        store: The folder of the label store, or a MongoDB connection string.
         slices_per_step: How many slices to label between two commits.
     """
-    scorer, labels = load_model(spark, model), LabelStore(spark, store)
+    scorer, labels = load_model(spark, model), open_labels(spark, store)
     snapshot = Mart(spark, mart).snapshot()
-    run = f"mart-{snapshot.name}-{scorer.digest}"
-    scored = labels.progress(run)
+    run = f"mart-{snapshot.name}"
+    scored = labels.progress(run, scorer.digest)
     done = scored.version().last_batches.get(run, -1)
     pending = [index for index in snapshot.slices() if index > done]
     for start in range(0, len(pending), slices_per_step):
@@ -102,17 +119,18 @@ def score_fetches(
 ) -> Report:
     """Label the records of fetched JSON slices and upsert the labels; the newest fetch wins.
 
-    A failed or empty fetch does not end the job. Fetches that this model has scored into this
-    store are skipped. They are noted only after their labels are stored, so a stop loses nothing.
+    A failed or empty fetch does not end the job. Fetches are skipped if this model has scored them
+    into this store and no other model has scored since. They are noted only after their labels are
+    stored, so a stop loses nothing.
 
     Args:
         fetches: The feed of fetched slices.
         model: The model's folder.
-        store: The folder of the label store.
+        store: The folder of the label store, or a MongoDB connection string.
         quarantine: The table that receives unusable fetches and records, with the reason.
     """
-    scorer, labels = load_model(spark, model), LabelStore(spark, store)
-    done = labels.progress(f"fetches-{scorer.digest}")
+    scorer, labels = load_model(spark, model), open_labels(spark, store)
+    done = labels.progress("fetches", scorer.digest)
     pending = read_feed(spark, fetches, SLICE_FEED)
     if done.exists():
         pending = without_keys(pending, done.read(), "payload_id")
@@ -140,7 +158,3 @@ def fetched_writes(scored: DataFrame) -> DataFrame:
     """The labels of the scored records as writes to the label store."""
     order = F.col("fetched_at"), F.col("payload_id"), F.col("position")
     return label_writes(scored.where("cluster IS NOT NULL"), "slice", *order)
-
-
-def _catalogue_labels(raw: DataFrame, model: ClusterModel) -> DataFrame:
-    return label(clean_vectors(raw, model.inputs), model, KEY)

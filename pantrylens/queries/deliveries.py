@@ -1,19 +1,25 @@
 """Queries about what passes between the mart and the scorer: slices and label uploads."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.catalogue import KEY
+from pantrylens.catalogue import KEY, nutrient_columns
+from pantrylens.functions.numbers import doubles
 from pantrylens.operators import fetches, posts
 from pantrylens.operators.slicing import SLICE_INDEX, slice_sizes
 from pantrylens.plans import mart, predictions
 from pantrylens.queries.dataset import Dataset
 from pantrylens.sources.labels import read_labels
-from pantrylens.sources.mart import Mart
+from pantrylens.sources.mart import Mart, read_json_records
 from pantrylens.sources.tables import POST_FEED, SLICE_FEED
 
 SHOWN_NUTRIENTS = ("energy_100g", "fat_100g", "sugars_100g")
 
+# The first slice, the last, the first once more, and one that does not exist.
+FETCHED_INDEXES = (0, 29, 0, 30)
+
 
 def publish_mart_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleaned catalogue as JSON slices, and list the records as they were written."""
@@ -29,6 +35,23 @@ def publish_mart_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fetch_mart_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the mart once, fetch four slices one by one, and list the records of each fetch."""
+    data = Dataset(spark, data_dir)
+    mart.publish_mart(spark, data.location("products_raw"), data.output("mart"))
+    record = Mart(spark, data.output("mart")).snapshot().record
+
+    def fetch(number: int, index: int) -> DataFrame:
+        mart.fetch_slice(spark, data.output("mart"), index, data.output(f"fetch-{number}"))
+        records = read_json_records(spark, data.output(f"fetch-{number}"), record)
+        nutrients = doubles(records, nutrient_columns(records.columns)).alias("nutrients")
+        asked = F.lit(number).alias("fetch_no"), F.lit(index).alias(SLICE_INDEX)
+        return records.select(*asked, KEY, nutrients)
+
+    numbered = enumerate(FETCHED_INDEXES, start=1)
+    return reduce(DataFrame.union, (fetch(number, index) for number, index in numbered))
+
+
 def slice_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products and bytes each slice would hold, for choosing the number of slices."""
     return slice_sizes(Dataset(spark, data_dir).clean_products())

@@ -5,13 +5,14 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.catalogue import KEY
+from pantrylens.catalogue import KEY, nutrient_columns
 from pantrylens.errors import EmptyInputError
 from pantrylens.operators import label_reports
+from pantrylens.operators.cleaning import drop_empty_rows
 from pantrylens.operators.merging import join_large
-from pantrylens.plans import mart, scoring, training
+from pantrylens.plans import mart, predictions, scoring, training
 from pantrylens.queries.dataset import Dataset
-from pantrylens.sources.collections import read_collection
+from pantrylens.sources.collections import named_collection, read_collection
 from pantrylens.sources.labels import CATALOGUE_SOURCE, LabelStore, read_labels
 
 
@@ -31,6 +32,18 @@ def score_slices_and_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_labels(spark, store)
 
 
+def upsert_labels_to_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A label collection after uploads and scored slices were sent to it, with who won each label."""
+    data = Dataset(spark, data_dir)
+    address = data.output("server"), "catalogue", "products_clusters"
+    collection = named_collection(spark, *address)
+    collection.replace(data.table("products_clusters"))
+    feeds = data.location("prediction_posts"), data.location("slice_payloads")
+    predictions.upsert_labels(spark, *feeds, data.model_folder(), *address, data.output("journal"))
+    winners = read_collection(spark, data.output(f"journal/{predictions.WINNERS}"))
+    return join_large(collection.read(), winners.select(KEY, "source"), KEY, "left")
+
+
 def score_mart_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label store after the mart has been published and its JSON slices scored into it."""
     data = Dataset(spark, data_dir)
@@ -64,8 +77,10 @@ def retrain_and_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     # Without usable products there is nothing to retrain on, and the store stays as it is.
     with suppress(EmptyInputError):
         training.retrain_catalogue(spark, data.location("products_raw"), model, store)
-    rescored = (F.col("source") == CATALOGUE_SOURCE).alias("rescored")
-    return _with_previous(data, store).select(KEY, "cluster", "previous_cluster", rescored)
+    raw = data.table("products_raw")
+    usable = drop_empty_rows(raw, nutrient_columns(raw.columns)).selectExpr(KEY, "true AS rescored")
+    labels = _with_previous(data, store).select(KEY, "cluster", "previous_cluster")
+    return join_large(labels, usable, KEY, "left").fillna({"rescored": False})
 
 
 def label_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

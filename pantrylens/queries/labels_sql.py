@@ -3,6 +3,7 @@
 from pantrylens.queries.shared_sql import (
     CLEANED,
     JSON_NUMBER,
+    POSTS,
     RAW_CELLS,
     RECORDS,
     TRAINING,
@@ -35,12 +36,29 @@ fetched_store AS (
 
 PREDICT_TRAINING_FILES = f"""
 WITH {TRAINING}, {labelled("training", "row_id")}
-SELECT processed_products.* REPLACE (CAST(row_id AS VARCHAR) AS row_id), cluster
-FROM processed_products JOIN labelled USING (row_id)
+SELECT processed_products.*, cluster FROM processed_products JOIN labelled USING (row_id)
 """
 
 SCORE_SLICES_AND_UPSERT = f"WITH {FETCHED_STORE} SELECT _id, cluster FROM fetched_store"
 
+UPSERT_LABELS_TO_COLLECTION = f"""
+WITH {FETCHED_STORE}, {POSTS},
+offered AS (
+    SELECT _id, cluster, 'post' AS source, received_at AS offered_at, post_id AS delivery, position
+    FROM writes
+    UNION ALL
+    SELECT _id, cluster, 'slice', fetched_at, payload_id, element_no
+    FROM labelled JOIN records USING (payload_id, element_no)
+),
+latest AS (
+    SELECT DISTINCT ON (_id) _id, cluster, source FROM offered
+    ORDER BY offered_at DESC, source = 'post' DESC, delivery DESC, position DESC
+)
+FROM latest
+UNION ALL
+SELECT _id, cluster, NULL FROM products_clusters ANTI JOIN latest USING (_id)
+"""
+
 REFRESH_CATALOGUE_LABELS = f"""
 WITH {CLEANED}, {labelled("cleaned", "_id")}
 SELECT _id, coalesce(labelled.cluster, stored.cluster) AS cluster,

@@ -1,12 +1,16 @@
 """Document collections, kept in files or in a database behind a Spark connector."""
 
-from collections.abc import Mapping
+import posixpath
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pantrylens.catalogue import KEY
+from pantrylens.operators.merging import without_keys
 from pantrylens.sources.delimited import read_feature_tsv
-from pantrylens.sources.store import StoredTable
+from pantrylens.sources.store import Batch, StoredTable
 from pantrylens.sources.tables import write_counted
 
 MONGODB_SCHEMES = ("mongodb://", "mongodb+srv://")
@@ -42,6 +46,28 @@ class ConnectorCollection:
         )
 
 
+class StoredCollection(StoredTable):
+    """Documents in a folder. One that is appended takes the place of any with the same `_id`."""
+
+    kind = "collection"
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        self.is_keyed = True
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """Replace or insert documents with distinct keys. Only these documents are written."""
+        return self.append(rows, batch)
+
+    def _combine(self, tables: Sequence[DataFrame]) -> DataFrame:
+        keys = [table.select(KEY) for table in tables]
+        surviving = [
+            without_keys(table, reduce(DataFrame.union, keys[number + 1 :]), KEY)
+            for number, table in enumerate(tables[:-1])
+        ]
+        return reduce(DataFrame.unionByName, surviving, tables[-1])
+
+
 def is_database(location: str) -> bool:
     """Whether a location is a connection string such as `mongodb://host/database.collection`."""
     return location.startswith(MONGODB_SCHEMES)
@@ -51,7 +77,19 @@ def open_collection(spark: SparkSession, location: str) -> StoredTable | Connect
     """The writable collection at a folder or a connection string."""
     if is_database(location):
         return ConnectorCollection(spark, "mongodb", {"connection.uri": location}, MONGODB_UPSERT)
-    return StoredTable(spark, location)
+    table = StoredTable(spark, location)
+    is_updated = table.version().kind == StoredCollection.kind
+    return StoredCollection(spark, location) if is_updated else table
+
+
+def named_collection(
+    spark: SparkSession, connection: str, database: str, collection: str
+) -> StoredCollection | ConnectorCollection:
+    """A collection of a MongoDB server, or of a folder that stands in for a server."""
+    if not is_database(connection):
+        return StoredCollection(spark, posixpath.join(connection, database, collection))
+    options = {"connection.uri": connection, "database": database, "collection": collection}
+    return ConnectorCollection(spark, "mongodb", options, MONGODB_UPSERT)
 
 
 def read_collection(spark: SparkSession, location: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Tab-separated files with a header line, and plain text files."""
 
 from collections.abc import Callable, Iterable, Sequence
+from typing import TypeVar
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -25,6 +27,11 @@ TSV_OPTIONS = {
     "recursiveFileLookup": "true",
 }
 
+# How Spark reports a line with more fields than the parser was given room for.
+TOO_MANY_FIELDS = ("MALFORMED_CSV_RECORD", "TextParsingException")
+
+Result = TypeVar("Result")
+
 
 def text_schema(columns: Iterable[str], doubles: Iterable[str] = ()) -> StructType:
     """A schema that reads `doubles` as numbers and keeps all other columns as they are written."""
@@ -34,19 +41,36 @@ def text_schema(columns: Iterable[str], doubles: Iterable[str] = ()) -> StructTy
     )
 
 
-def read_tsv(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+def read_tsv(
+    spark: SparkSession, location: str, schema: StructType | None = None, **options: object
+) -> DataFrame:
     """Read a file, or all files below a folder. Without a schema, every column is text.
 
     `operators.schemas.with_inferred_types` gives such text columns their types.
     """
     try:
-        return spark.read.options(**TSV_OPTIONS).csv(location, schema=schema)
+        return spark.read.options(**TSV_OPTIONS | options).csv(location, schema=schema)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             raise EmptyInputError(f"{location} holds no files") from error
         raise
 
 
+def process_tsv(spark: SparkSession, location: str, work: Callable[[DataFrame], Result]) -> Result:
+    """Do repeatable `work` on files whose lines may have any number of extra fields.
+
+    The parser sets aside room for the fields of a line beforehand. Only if a line overruns that room
+    are the files measured, and the work is done again with room for the longest.
+    """
+    try:
+        return work(read_tsv(spark, location))
+    except (PySparkException, Py4JJavaError) as error:
+        if not any(sign in str(error) for sign in TOO_MANY_FIELDS):
+            raise
+    tabs = read_lines(spark, location).agg(F.max(F.regexp_count("value", F.lit("\t")))).first()[0]
+    return work(read_tsv(spark, location, maxColumns=tabs + 2))
+
+
 def read_feature_tsv(
     spark: SparkSession, location: str, features: Sequence[str] | None = None
 ) -> DataFrame:

@@ -1,12 +1,21 @@
 """The label store: the newest cluster label of every product, and where it came from."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.catalogue import KEY
-from pantrylens.operators.merging import join_large, newest_per_key
-from pantrylens.sources.collections import is_database, read_collection
+from pantrylens.operators.merging import join_large, newest_per_key, without_keys
+from pantrylens.sources.collections import (
+    ConnectorCollection,
+    is_database,
+    open_collection,
+    read_collection,
+)
 from pantrylens.sources.store import COMMIT_ORDER, Batch, StoredTable
+from pantrylens.sources.workspace import new_folder
 
 # Of several writes to one product, the one that is greatest in these columns wins. Imported labels
 # have none of them and lose against any write.
@@ -16,6 +25,7 @@ CATALOGUE_SOURCE = "catalogue"
 
 # How often a store was started afresh is counted like the batches of a stream with this name.
 STARTS = "starts"
+SCORER = "progress/scorer.json"
 
 
 def label_writes(
@@ -53,34 +63,42 @@ class LabelStore(StoredTable):
         """Make labels (_id, cluster), one per product, the whole store. Returns their number."""
         return self.replace(label_writes(labels, source), Batch(STARTS, self._starts() + 1))
 
-    def progress(self, job: str) -> StoredTable:
-        """A table in which a job notes how far it has come. It is new after every `start_from`."""
-        return StoredTable(self.spark, self.folder.child(f"progress/{self._starts()}/{job}"))
+    def note_scorer(self, digest: str) -> int:
+        """Record which model is about to write labels. Returns how often the model has changed."""
+        last = self.folder.read_json(SCORER) if self.folder.holds(SCORER) else {"changes": 0}
+        if last.get("digest") != digest:
+            last = {"digest": digest, "changes": last["changes"] + 1}
+            self.folder.write_json(SCORER, last, replace=True)
+        return last["changes"]
+
+    def progress(self, job: str, digest: str) -> StoredTable:
+        """A table in which a job that scores with this model notes how far it has come.
+
+        It is new after every `start_from`, and whenever another model has scored in between.
+        """
+        era = f"{self._starts()}-{self.note_scorer(digest)}"
+        return StoredTable(self.spark, self.folder.child(f"progress/{era}/{job}"))
 
-    def relabel(self, labels: DataFrame, keep_existing: bool = False) -> int:
-        """Upsert labels (_id, cluster) computed from the catalogue. Returns how many were applied.
+    def relabel(self, labels: DataFrame) -> int:
+        """Upsert labels (_id, cluster) computed from the catalogue. Returns their number.
 
-        They replace stored labels of any age, unless `keep_existing` is set. The record of a
-        product's last delivery stays, so a delivery older than that one is still ignored.
+        They replace stored labels of any age, and only those that differ are written. The record of
+        a product's last delivery stays, so a delivery older than that one is still ignored.
         """
-        if not self.exists():
+        base, counts = self.version(), Observation()
+        if base.number == 0:
             return self.start_from(labels, CATALOGUE_SOURCE)
-        stored, counts = self.read(), Observation()
-        applies = F.col("fresh").isNotNull()
-        if keep_existing:
-            applies &= F.col("cluster").isNull()
-        updated = {
-            "source": F.when(applies, CATALOGUE_SOURCE).otherwise(F.col("source")),
-            "cluster": F.when(applies, F.col("fresh")).otherwise(F.col("cluster")),
-            "n_writes": F.coalesce("n_writes", F.lit(0)),
-        }
-        self.replace(
-            join_large(stored, labels.select(KEY, F.col("cluster").alias("fresh")), KEY, "full")
-            .observe(counts, F.count_if(applies).alias("applied"))
-            .withColumns(updated)
-            .select(stored.columns)
-        )
-        return counts.get["applied"]
+        stored = self.read(base).withColumnRenamed("cluster", "stored")
+        compared = join_large(labels.select(KEY, "cluster"), stored, KEY, "left")
+        changed = compared.observe(counts, F.count("*").alias("n")).where("NOT cluster <=> stored")
+        self.append(label_writes(changed, CATALOGUE_SOURCE, *map(F.col, WRITE_ORDER)), base=base)
+        return counts.get["n"]
+
+    def label_missing(self, products: DataFrame, label: Callable[[DataFrame], DataFrame]) -> int:
+        """Apply `label` to the products that have no label yet, and add only their labels."""
+        base = self.version()
+        missing = without_keys(products, self.read(base), KEY) if base.number else products
+        return self.append(label_writes(label(missing), CATALOGUE_SOURCE), base=base)
 
     def labels(self) -> DataFrame:
         """The stored labels as rows (_id, cluster)."""
@@ -90,10 +108,43 @@ class LabelStore(StoredTable):
         return self.version().last_batches.get(STARTS, 0)
 
 
+@dataclass(frozen=True)
+class DatabaseLabels:
+    """A database collection of documents (_id, cluster), written to like a `LabelStore`.
+
+    It keeps no record of deliveries. So a job sends the winners of its whole feed, and after a stop
+    starts again from the beginning, which sends the same documents.
+    """
+
+    collection: ConnectorCollection
+
+    def append(self, writes: DataFrame) -> int:
+        """Send the newest of each product's writes. Returns the number of documents."""
+        return self.relabel(newest_per_key(writes, [KEY], WRITE_ORDER))
+
+    def relabel(self, labels: DataFrame) -> int:
+        """Send labels, one per product. Returns their number."""
+        return self.collection.upsert(labels.select(KEY, "cluster"))
+
+    def progress(self, job: str, digest: str) -> StoredTable:
+        """A new table for the notes of one run."""
+        spark = self.collection.spark
+        return StoredTable(spark, new_folder(spark, f"{job}-{digest}"))
+
+
+def open_labels(spark: SparkSession, location: str) -> LabelStore | DatabaseLabels:
+    """Where a job writes labels: the store in a folder, or the collection of a connection string."""
+    if is_database(location):
+        return DatabaseLabels(open_collection(spark, location))
+    return LabelStore(spark, location)
+
+
 def read_labels(spark: SparkSession, location: str) -> DataFrame:
     """Rows (_id, cluster) from a label store, a database collection or a plain table."""
-    if not is_database(location) and (store := LabelStore(spark, location)).exists():
-        return store.labels()
+    if not is_database(location):
+        store = LabelStore(spark, location)
+        if (version := store.version()).is_keyed and version.kind == store.kind:
+            return store.labels()
     return read_collection(spark, location).select(KEY, "cluster")
 
 

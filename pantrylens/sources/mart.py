@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from pantrylens.catalogue import KEY, SLICE_COUNT
 from pantrylens.operators.slicing import SLICE_INDEX, slice_pages
@@ -42,9 +42,9 @@ class Snapshot:
 
     def fetch(self, slices: Sequence[int]) -> DataFrame:
         """The records of some slices, from their own files only. An unknown index has none."""
-        tagged = StructType(list(self.record)).add(SLICE_INDEX, IntegerType())
-        records = read_json_records(self.spark, self.location, tagged)
-        return records.where(F.col(SLICE_INDEX).isin(list(slices))).drop(SLICE_INDEX)
+        published = sorted(set(slices) & set(self.slices()))
+        folders = [posixpath.join(self.location, f"{SLICE_INDEX}={index}") for index in published]
+        return read_json_records(self.spark, folders, self.record)
 
 
 class Mart(VersionedFolder):
@@ -82,7 +82,10 @@ class Mart(VersionedFolder):
 
 
 def read_json_records(
-    spark: SparkSession, location: str, schema: StructType | None = None, multiline: bool = False
+    spark: SparkSession,
+    location: str | list[str],
+    schema: StructType | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """One row per object in files of JSON arrays. Without a schema, it is inferred from them all.
 

@@ -61,6 +61,7 @@ class Version:
     schema: dict = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
     is_keyed: bool = False
+    kind: str = "table"
 
     def includes(self, batch: Batch | None) -> bool:
         """Whether this stream batch was committed already."""
@@ -71,6 +72,7 @@ class VersionedFolder:
     """The commit files of a location, for data in any format."""
 
     is_keyed = False
+    kind = "table"
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
@@ -104,7 +106,8 @@ class VersionedFolder:
     ) -> Version:
         """Make `parts` the content. Fails if another writer has committed since `base`."""
         last_batches = base.last_batches | ({batch.stream: batch.number} if batch else {})
-        version = Version(base.number + 1, parts, schema.jsonValue(), last_batches, self.is_keyed)
+        content = parts, schema.jsonValue(), last_batches, self.is_keyed, self.kind
+        version = Version(base.number + 1, *content)
         self.folder.write_json(f"{COMMITS}/{version.number:012d}.json", asdict(version))
         return version
 
@@ -136,9 +139,9 @@ class StoredTable(VersionedFolder):
         if not self.exists():
             self.commit(Version(), [], schema)
 
-    def read(self) -> DataFrame:
-        """The rows of the latest version. Later commits do not change the returned table."""
-        version = self.written_version()
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the latest. Later commits do not change them."""
+        version = version or self.written_version()
         scans = self._scan(version, version.parts)
         if not scans:
             return self.spark.createDataFrame([], StructType.fromJson(version.schema))
@@ -153,9 +156,15 @@ class StoredTable(VersionedFolder):
                 return oldest.join(keys, self._key, "left_anti").unionByName(touched)
         return self._combine(scans)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Make `rows`, which hold no key twice, the whole table. Returns the rows written."""
-        base = self.version()
+    def replace(
+        self, rows: DataFrame, batch: Batch | None = None, base: Version | None = None
+    ) -> int:
+        """Make `rows`, which hold no key twice, the whole table. Returns the rows written.
+
+        Rows that were derived from the table should name the version read as `base`. The write
+        then fails if that is no longer the latest.
+        """
+        base = base or self.version()
         return 0 if base.includes(batch) else self._write(base, [], rows, batch).parts[-1].rows
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> int:
@@ -166,12 +175,14 @@ class StoredTable(VersionedFolder):
         merged = self._combine([*self._scan(base, base.parts), rows])
         return self._write(base, [], merged, batch).parts[-1].rows
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, base: Version | None = None
+    ) -> int:
         """Add `rows` without reading the table, leaving the merge to its readers.
 
         Columns that only the old or only the new rows have are null in the others.
         """
-        base = self.version()
+        base = base or self.version()
         if base.includes(batch):
             return 0
         rows = self._combine([rows])

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pantrylens.catalogue import EXPORT_COLUMNS, KEY
 from pantrylens.operators.exports import with_new_ids
 from pantrylens.sources.archive import export_name
+from pantrylens.sources.collections import open_collection
 from pantrylens.sources.delimited import TSV_OPTIONS, read_tsv, text_schema
-from pantrylens.sources.store import Batch, StoredTable
+from pantrylens.sources.store import Batch
 from pantrylens.streaming.runner import CATCH_UP, Pace, start_stream
 
 
@@ -35,7 +36,7 @@ def follow_exports(
     reader = spark.readStream.schema(text_schema(columns))
     lines = reader.options(**TSV_OPTIONS, **pace.source_options).csv(exports)
     stream = lines.withColumn("file_name", export_name())
-    target = StoredTable(spark, collection)
+    target = open_collection(spark, collection)
     target.declare(text_schema([KEY, *stream.columns]))
 
     def commit(rows: DataFrame, batch: Batch) -> None:

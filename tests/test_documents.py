@@ -96,7 +96,7 @@ def test_updates_replace_whole_products(spark, update, at):
         version(2, "a", 6, '{"name":"cut'),
         version(3, "new", 1, '{"name":" fresh ","checked":"2025-03-02","score_100g":"1e1"}'),
     ]
-    assert update("first", versions * 2) == {"products": 3, "malformed_documents": 1}
+    assert update("first", versions * 2) == {"products_written": 3, "malformed_documents": 1}
     expected = [
         ("a", None, None, 2.5, "0.5", hour(5), 1),
         ("kept", "same", None, 2, "n/a", None, None),
@@ -110,6 +110,6 @@ def test_updates_replace_whole_products(spark, update, at):
 def test_a_stop_during_an_update_leaves_the_old_collection(spark, update, at):
     update("first", [version(1, "a", 1, '{"name":"first"}')])
     before = rows_of(read_collection(spark, at("collection")))
-    with stop_before_commit(2), pytest.raises(Stop):
+    with stop_before_commit(1), pytest.raises(Stop):
         update("second", [version(2, "a", 2, '{"name":"second"}')])
     assert rows_of(read_collection(spark, at("collection"))) == before

@@ -11,17 +11,19 @@ from pantrylens.operators.slicing import assign_slices, slice_pages
 from pantrylens.plans import end_to_end, inspection, mart, scoring, training
 from pantrylens.queries.labels_sql import LABEL_COVERAGE_AUDIT
 from pantrylens.sources.collections import read_collection
-from pantrylens.sources.labels import read_labels
+from pantrylens.sources.labels import LabelStore, read_labels
 from pantrylens.sources.mart import Mart, read_json_records
 from pantrylens.sources.models import load_model, save_model
+from pantrylens.sources.rules import RULE_COLUMNS
 from pantrylens.sources.store import StoredTable
+from pantrylens.sources.tables import SLICE_FEED
 from tests.support import (
     Stop,
     assert_matches_sql,
     deliver,
+    hour,
     label_store,
     make_model,
-    plan_of,
     rows_of,
     stop_before_commit,
 )
@@ -61,13 +63,26 @@ def test_slices_are_disjoint_covering_and_readable_alone(spark, raw, at):
     assert [row[0] for row in rows_of(assigned.where("slice_index = 1"))] == [
         row[0] for row in fetched[1]
     ]
-    assert "PartitionFilters: [isnotnull(slice_index" in plan_of(snapshot.fetch([1]))
+    assert [Path(file).parent.name for file in snapshot.fetch([1]).inputFiles()] == ["slice_index=1"]
     folder = f"{snapshot.location}/slice_index=1"
     assert rows_of(read_json_records(spark, folder)) == fetched[1]
     (file,) = Path(folder).glob("part-*")
     assert [*json.loads(file.read_text())[0]] == ["_id", "fat-total_100g", "salt_100g"]
 
 
+def test_a_fetch_does_not_open_the_other_slices(spark, raw, at):
+    mart.publish_mart(spark, raw, at("mart"), slices=2)
+    snapshot = Mart(spark, at("mart")).snapshot()
+    expected = rows_of(snapshot.fetch([0]))
+    for file in Path(snapshot.location).glob("slice_index=1/part-*"):
+        # The damage is made up for the test.
+        file.write_text("[{")
+    figures = mart.fetch_slice(spark, at("mart"), 0, at("fetched"))
+    assert figures == {"slice_index": 0, "records": len(expected)}
+    assert rows_of(spark.read.json(at("fetched"))) == expected
+    assert mart.fetch_slice(spark, at("mart"), -1, at("none"))["records"] == 0
+
+
 def test_a_new_snapshot_replaces_the_old_for_new_readers_only(spark, raw, model, at):
     mart.publish_mart(spark, raw, at("mart"))
     old = Mart(spark, at("mart")).snapshot()
@@ -93,6 +108,33 @@ def test_mart_scoring_resumes_at_the_first_unfinished_slice(spark, raw, model, a
     assert dict(read_labels(spark, store).collect()) == EXPECTED_LABELS | {"kept": 4}
 
 
+def test_mart_scoring_commits_in_several_steps_by_default(spark, raw, model, at):
+    mart.publish_mart(spark, raw, at("mart"))
+    with stop_before_commit(3), pytest.raises(Stop):
+        scoring.score_mart(spark, at("mart"), model, at("store"))
+    left = len(Mart(spark, at("mart")).snapshot().slices()) - 2 * scoring.SLICES_PER_STEP
+    figures = scoring.score_mart(spark, at("mart"), model, at("store"))
+    assert figures == {"slices_done": left, "rows_labelled": 40}
+
+
+def test_going_back_to_an_earlier_model_scores_again(spark, model, at):
+    body = '[{"_id":"a","fat-total_100g":9}]'
+    fetches = deliver(at("fetches"), [(1, 1, 0, hour(1), 200, body)], SLICE_FEED)
+    save_model(spark, make_model(["fat-total_100g"], [[10], [0]]), at("other"))
+    outcomes = []
+    for folder in (model, at("other"), model, model):
+        figures = scoring.score_fetches(spark, fetches, folder, at("store"), at("refused"))
+        outcomes.append((figures["slices_done"], read_labels(spark, at("store")).first().cluster))
+    assert outcomes == [(1, 1), (1, 0), (1, 1), (0, 1)]
+
+
+@pytest.mark.parametrize("job", [scoring.refresh_labels, scoring.score_unlabelled])
+def test_scoring_can_clean_by_the_rules_that_training_used(spark, raw, model, at, job):
+    bounds = [("fat-total_100g", 5, 20, 9), ("salt_100g", 0, 1, 0)]
+    job(spark, raw, model, at("store"), rules=deliver(at("rules"), bounds, RULE_COLUMNS))
+    assert dict(read_labels(spark, at("store")).collect()) == dict.fromkeys(USABLE, 1)
+
+
 def test_refresh_reports_its_rows_and_survives_a_stop(spark, raw, model, at):
     store = label_store(spark, at("store"), {"p0": 4, "empty": 4})
     with stop_before_commit(1), pytest.raises(Stop):
@@ -113,6 +155,7 @@ def test_a_second_run_for_unlabelled_products_adds_nothing(spark, raw, model, at
     store = label_store(spark, at("store"), {"p0": 4})
     added = [scoring.score_unlabelled(spark, raw, model, store)["labels_added"] for _ in range(2)]
     assert added == [39, 0]
+    assert [part.rows for part in LabelStore(spark, store).version().parts] == [1, 39, 0]
     assert dict(read_labels(spark, store).collect()) == EXPECTED_LABELS | {"p0": 4}
 
 

@@ -1,32 +1,24 @@
-"""Versioned tables, the label store and database collections."""
+"""Versioned tables, the label store and stored collections."""
 
-import json
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceReader,
-    DataSourceWriter,
-    WriterCommitMessage,
-)
 
 from pantrylens.operators import merging
-from pantrylens.plans.ingest import ingest_export
-from pantrylens.plans.scoring import refresh_labels
+from pantrylens.plans.ingest import apply_updates
 from pantrylens.sources import store, workspace
 from pantrylens.sources.collections import read_collection
 from pantrylens.sources.labels import LabelStore, label_writes
-from pantrylens.sources.models import save_model
 from pantrylens.sources.store import Batch, StoredTable
-from pantrylens.sources.tables import small_table
+from pantrylens.sources.tables import DOCUMENT_FEED, small_table
 from tests.support import (
     LABELS,
     Stop,
+    deliver,
+    hour,
     label_store,
-    make_model,
     plan_of,
     rows_of,
     settings,
@@ -125,11 +117,59 @@ def test_relabelling_overrides_deliveries_but_remembers_them(spark, at):
     labels.append(delivery(5, a=1, b=1))
     assert labels.relabel(small_table(spark, [("a", 2), ("b", 2), ("c", 2)], LABELS)) == 3
     labels.append(delivery(4, a=3).union(delivery(6, b=3)))
-    assert labels.relabel(small_table(spark, [("a", 4), ("d", 4)], LABELS), keep_existing=True) == 1
+    assert labels.label_missing(small_table(spark, [("a", 4), ("d", 4)], LABELS), lambda x: x) == 1
     assert labels.relabel(small_table(spark, [], LABELS)) == 0
     assert dict(labels.labels().collect()) == {"a": 2, "b": 3, "c": 2, "d": 4}
 
 
+def test_relabelling_writes_only_the_labels_that_change(spark, at):
+    labels = LabelStore(spark, label_store(spark, at("labels"), {"a": 1, "b": 1, "c": 1}))
+    assert labels.relabel(small_table(spark, [("a", 1), ("b", 2), ("d", 1)], LABELS)) == 3
+    assert [part.rows for part in labels.version().parts] == [3, 2]
+    assert dict(labels.labels().collect()) == {"a": 1, "b": 2, "c": 1, "d": 1}
+
+
+@pytest.fixture
+def update(spark, at):
+    """Gives a function that delivers versions (update_id, _id, doc) and applies the whole feed."""
+    raw = deliver(at("raw"), [(key, 1) for key in "abc"], "_id string, fat_100g double")
+
+    def apply(*versions):
+        rows = [(number, key, hour(number), hour(number), doc) for number, key, doc in versions]
+        feed = deliver(at("feed"), rows, DOCUMENT_FEED)
+        return apply_updates(spark, feed, at("collection"), at("refused"), start_from=raw)
+
+    return apply
+
+
+def test_updates_write_the_collection_in_full_only_once(spark, update, tmp_path, at):
+    assert update((1, "a", '{"fat_100g":2}'), (2, "b", "{"))["products_written"] == 3
+    assert update((3, "a", '{"fat_100g":3}'), (4, "d", "{}"))["products_written"] == 2
+    assert update((5, "d", '{"fat_100g":4}'))["products_written"] == 1
+    written = set(tmp_path.glob("*/data/*"))
+    assert update() == {"products_written": 0, "malformed_documents": 0}
+    assert set(tmp_path.glob("*/data/*")) == written
+    stored = read_collection(spark, at("collection")).select("_id", "fat_100g")
+    assert rows_of(stored) == [("a", 3), ("b", 1), ("c", 1), ("d", 4)]
+
+
+def test_a_commit_between_reading_and_writing_fails_the_job(spark, update, at, monkeypatch):
+    update()
+    labels = LabelStore(spark, label_store(spark, at("labels"), {"a": 1}))
+    read = StoredTable.read
+
+    def read_and_be_overtaken(table, version=None):
+        rows, latest = read(table, version), table.version()
+        table.commit(latest, latest.parts, rows.schema)
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", read_and_be_overtaken)
+    with pytest.raises(FileExistsError, match="collection"):
+        update((1, "a", "{}"))
+    with pytest.raises(FileExistsError, match="labels"):
+        labels.relabel(small_table(spark, [("a", 2)], LABELS))
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(2**20, True), (100, False)])
 def test_few_changes_are_merged_apart_from_the_rest(spark, at, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(merging, "MAX_BROADCAST_BYTES", limit)
@@ -171,47 +211,3 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_json_lines_are_a_collection_too(spark, at):
     Path(at("raw.jsonl")).write_text('{"_id":"a","fat_100g":1}\n{"_id":"b","rare_100g":"2"}\n')
     assert rows_of(read_collection(spark, at("raw.jsonl"))) == [("a", 1, None), ("b", None, "2")]
-
-
-def test_jobs_reach_a_database_through_its_connector(spark, at):
-    log = at("connector.log")
-
-    class StandIn(DataSource, DataSourceReader, DataSourceWriter):
-        """Takes the connector's name, serves three documents and logs what is written."""
-
-        @classmethod
-        def name(cls):
-            return "mongodb"
-
-        def schema(self):
-            return "_id string, fat_100g string"
-
-        def reader(self, schema):
-            return self
-
-        def read(self, partition):
-            yield from [("a", "1"), ("b", "9"), ("c", None)]
-
-        def writer(self, schema, overwrite):
-            self.overwrite = overwrite
-            return self
-
-        def write(self, rows):
-            with open(log, "a") as file:
-                for row in rows:
-                    entry = [self.options["connection.uri"], self.options.get("operationType")]
-                    print(json.dumps([*entry, self.overwrite, row.asDict()]), file=file)
-            return WriterCommitMessage()
-
-    spark.dataSource.register(StandIn)
-    # The host is made up, and nothing connects to it.
-    raw, labels = "mongodb://db.invalid/food.raw", "mongodb://db.invalid/food.labels"
-    Path(at("export.tsv")).write_text("fat_100g\n1\n")
-    save_model(spark, make_model(["fat_100g"], [[0], [10]]), at("model"))
-    assert ingest_export(spark, at("export.tsv"), raw) == {"rows_read": 1}
-    assert refresh_labels(spark, raw, at("model"), labels)["rows_dropped"] == 1
-    assert [json.loads(line) for line in Path(log).read_text().splitlines()] == [
-        [raw, None, True, {"fat_100g": 1}],
-        [labels, "replace", False, {"_id": "a", "cluster": 0}],
-        [labels, "replace", False, {"_id": "b", "cluster": 1}],
-    ]
