@@ -10,7 +10,6 @@ from pantrylens.queries.dataset import Dataset
 from pantrylens.sources.collections import read_collection
 from pantrylens.sources.labels import LabelStore
 from pantrylens.streaming import centres, exports, labels, retraining, statistics
-from pantrylens.streaming.runner import Pace
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +115,6 @@ def stream_update_centres(spark: SparkSession, data_dir: str) -> DataFrame:
         model,
         data.output("history"),
         data.output("checkpoint"),
-        # The table's files are in no order of time, so they all have to be in one batch.
-        pace=Pace(max_bytes=None),
     ).awaitTermination()
     return (
         centres.latest_centres(spark, model, data.output("history"))
@@ -138,8 +135,8 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label store after streaming the product documents under a self-renewing model.
 
-    `source` says whether a label was imported, came with a document or from relabelling the
-    catalogue. `update_id` is the product's newest usable version, and `n_retrainings` is the
+    `source` says whether a label was imported, came with a document or was changed by relabelling
+    the catalogue. `update_id` is the product's newest usable version, and `n_retrainings` is the
     number of times the model was replaced.
     """
     data = Dataset(spark, data_dir)

@@ -6,8 +6,7 @@ the weighted mean of itself and its versions, and its weight grows by their numb
 
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +17,14 @@ from pantrylens.clustering.geometry import cluster_sums
 from pantrylens.clustering.model import ClusterModel, Scaler
 from pantrylens.functions.vectors import collect_sums, vector_sums
 from pantrylens.operators.documents import usable_versions
-from pantrylens.operators.merging import newest_per_key
 from pantrylens.sources.models import load_model
 from pantrylens.sources.rules import read_rules
-from pantrylens.sources.store import COMMIT_ORDER, Batch, StoredTable
+from pantrylens.sources.store import StoredTable
 from pantrylens.sources.tables import small_table
-from pantrylens.sources.workspace import cached
-from pantrylens.streaming.runner import CATCH_UP, Pace, follow_new_versions, start_stream
+from pantrylens.streaming.days import DailyRows, follow_by_day, parts_after
+from pantrylens.streaming.runner import CATCH_UP, Pace, follow_new_versions
 
 STARTING_WEIGHT = 100.0
-VERSIONS_PER_TASK = 20_000
 
 # Small days are stored together, because a commit costs more than taking them again.
 VERSIONS_PER_COMMIT = 50_000
@@ -49,10 +46,10 @@ class _Day:
     n_versions: np.ndarray
 
     def followed_by(self, day: date) -> "_Day":
-        """The state in which to take versions of `day`. Days that are over do not open again."""
-        return replace(self, day=day, opening=self.centres) if day > self.day else self
+        """The state at the start of a later day."""
+        return replace(self, day=day, opening=self.centres)
 
-    def after(self, versions: DataFrame, scaler: Scaler, tasks: int) -> "_Day":
+    def after(self, versions: DataFrame, scaler: Scaler) -> "_Day":
         """The state with more versions of this day taken in."""
         opening = self.opening
         k, width = opening.shape
@@ -62,7 +59,7 @@ class _Day:
             width,
             lambda values: cluster_sums(scaler.standardize(values), [opening]),
         )
-        totals = collect_sums(partials, (k, width + 1), tasks)
+        totals = collect_sums(partials, (k, width + 1))
         sums, counts = totals[:, :-1], totals[:, -1]
         weights = self.weights + counts
         centres = self.centres + (sums - counts[:, None] * self.centres) / weights[:, None]
@@ -74,16 +71,11 @@ class _Day:
         return [(self.day, cluster, *values) for cluster, values in enumerate(columns)]
 
 
-def centre_history(spark: SparkSession, location: str) -> StoredTable:
-    """One row per day and cluster. The last day's rows change until a later day begins."""
-    merge = partial(newest_per_key, keys=["day", "cluster"], order=[COMMIT_ORDER])
-    return StoredTable(spark, location, merge)
-
-
 def latest_centres(spark: SparkSession, model: str, history: str) -> DataFrame:
-    """The present rows of the history, which are the model's own centres before any version."""
-    state = _resume(centre_history(spark, history), load_model(spark, model), STARTING_WEIGHT)
-    return small_table(spark, state.rows(), HISTORY_COLUMNS)
+    """The last day's rows of a history, which are the model's own centres before any version."""
+    before = _before_any_day(load_model(spark, model), STARTING_WEIGHT)
+    *_, last = before, *_stored_days(StoredTable(spark, history)).values()
+    return small_table(spark, last.rows(), HISTORY_COLUMNS)
 
 
 def follow_centres(
@@ -94,62 +86,69 @@ def follow_centres(
     history: str,
     checkpoint: str,
     starting_weight: float = STARTING_WEIGHT,
+    own_bounds: bool = False,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Move a model's centres towards the versions received each day, without retraining.
 
-    Within a batch, rows may be in any order and of any number of days. From batch to batch the
-    days must not go back; a version whose day is over already counts for the present day.
+    Files may come in any order. A version always counts on its own day: if that day is over, it is
+    taken up again from its stored opening, and the days after it are worked out anew.
 
     Args:
         documents: The feed of delivered versions. A redelivered version counts once.
         rules: The table of replacements per nutrient.
         model: The folder of the model to start from. Its scaler is kept.
-        history: The table of centres and weights per day.
+        history: The table of centres and weights, with one row per day and cluster.
         checkpoint: The folder in which the stream keeps its progress.
         starting_weight: How many versions each of the model's own centres counts for.
+        own_bounds: Take each nutrient's range from the rules, in place of 0 to 1000.
     """
     if starting_weight <= 0:
         raise ValueError("the starting weight must be positive")
-    start, table = load_model(spark, model), centre_history(spark, history)
+    start, table = load_model(spark, model), StoredTable(spark, history)
+    filed = DailyRows(spark, table.folder.child("versions"))
 
-    def commit(versions: DataFrame, batch: Batch) -> None:
-        _take_days(versions, batch, table, _resume(table, start, starting_weight), start.scaler)
+    def take_days() -> None:
+        _take_days(filed, table, _before_any_day(start, starting_weight), start.scaler)
+        filed.tidy()
 
     new_versions = follow_new_versions(spark, documents, pace)
-    usable = usable_versions(new_versions, read_rules(spark, rules), start.inputs)
+    usable = usable_versions(new_versions, read_rules(spark, rules, own_bounds), start.inputs)
     stream = usable.select(F.to_date("received_at").alias("day"), "features")
-    return start_stream(stream, commit, checkpoint, pace)
-
-
-def _take_days(
-    versions: DataFrame, batch: Batch, history: StoredTable, state: _Day, scaler: Scaler
-) -> None:
-    """Take a batch day by day. Finished days are stored on the way, and skipped in a replay."""
-
-    def step(day: date) -> Batch:
-        return Batch(batch.stream, batch.number * date.max.toordinal() + day.toordinal())
-
-    sizes, stored = dict(versions.groupBy("day").count().collect()), history.version()
-    days = [day for day in sorted(sizes) if not stored.includes(step(day))]
-    tasks = sum(sizes.values()) // VERSIONS_PER_TASK + 1
-    unsaved, unsaved_versions = {}, 0
-    # In sorted order, the cache skips the rows of other days by their minimum and maximum.
-    with cached(versions.repartition(tasks).sortWithinPartitions("day")) as by_day:
-        for day in days:
-            state = state.followed_by(day).after(by_day.where(F.col("day") == day), scaler, tasks)
-            unsaved[state.day] = state.rows()
-            unsaved_versions += sizes[day]
-            if unsaved_versions >= VERSIONS_PER_COMMIT or day == days[-1]:
-                rows = small_table(history.spark, chain(*unsaved.values()), HISTORY_COLUMNS)
-                history.upsert(rows, step(day))
-                unsaved, unsaved_versions = {}, 0
-
-
-def _resume(history: StoredTable, start: ClusterModel, weight: float) -> _Day:
-    rows = history.exists() and history.read().orderBy(F.desc("day"), "cluster").take(start.k)
-    if not rows:
-        weights, counts = np.full(start.k, weight), np.zeros(start.k, np.int64)
-        return _Day(date.min, start.centres, start.centres, weights, counts)
-    days, _, *columns = zip(*rows, strict=True)
-    return _Day(days[0], *map(np.array, columns))
+    return follow_by_day(stream, filed.add, take_days, checkpoint, pace)
+
+
+def _take_days(filed: DailyRows, history: StoredTable, state: _Day, scaler: Scaler) -> None:
+    """Bring the history up to date with the filed versions, storing finished days on the way.
+
+    A stored day's count tells which of its parts it has taken. Once a day changes, the stored days
+    after it are void, and the next commit leaves them out.
+    """
+    stored, days = _stored_days(history), filed.days()
+    finished, unsaved = [], 0
+    for day, parts in days.items():
+        known = stored.get(day)
+        pending = known and parts_after(parts, known.n_versions.sum() - state.n_versions.sum())
+        state, pending = (state.followed_by(day), parts) if pending is None else (known, pending)
+        if pending:
+            stored.clear()
+            state = state.after(filed.read(pending), scaler)
+            unsaved += sum(part.rows for part in pending)
+        finished.append(state)
+        if unsaved >= (VERSIONS_PER_COMMIT if len(finished) < len(days) else 1):
+            rows = chain.from_iterable(done.rows() for done in finished)
+            history.replace(small_table(history.spark, rows, HISTORY_COLUMNS))
+            unsaved = 0
+
+
+def _before_any_day(start: ClusterModel, weight: float) -> _Day:
+    weights, counts = np.full(start.k, float(weight)), np.zeros(start.k, np.int64)
+    return _Day(date.min, start.centres, start.centres, weights, counts)
+
+
+def _stored_days(history: StoredTable) -> dict[date, _Day]:
+    rows = sorted(history.read().collect()) if history.exists() else []
+    return {
+        day: _Day(day, *map(np.array, zip(*(row[2:] for row in clusters), strict=True)))
+        for day, clusters in groupby(rows, key=lambda row: row.day)
+    }

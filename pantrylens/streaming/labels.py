@@ -42,6 +42,7 @@ def follow_fetches(
     """
     scorer = load_model(spark, model)
     labels, refused = LabelStore(spark, store), open_quarantine(spark, quarantine, RECORD_KEYS)
+    labels.note_scorer(scorer.digest)
 
     def commit(fetched: DataFrame, batch: Batch) -> None:
         with cached(scored_records(spread(fetched), scorer)) as scored:
@@ -86,6 +87,7 @@ def follow_documents(
     store: str,
     quarantine: str,
     checkpoint: str,
+    own_bounds: bool = False,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Clean and label product documents as they arrive; a product's newest usable version wins.
@@ -99,16 +101,18 @@ def follow_documents(
         store: The folder of the label store.
         quarantine: The table that receives malformed documents.
         checkpoint: The folder in which the stream keeps its progress.
+        own_bounds: Take each nutrient's range from the rules, in place of 0 to 1000.
     """
     scorer = load_model(spark, model)
     labels, refused = LabelStore(spark, store), open_quarantine(spark, quarantine, ["update_id"])
+    labels.note_scorer(scorer.digest)
 
     def commit(scored: DataFrame, batch: Batch) -> None:
         refused.append(malformed_versions(scored), batch)
         labels.append(version_writes(scored), batch)
 
     feed = follow_feed(spark, documents, DOCUMENT_FEED, pace)
-    versions = decode_versions(feed, read_rules(spark, rules), scorer.inputs)
+    versions = decode_versions(feed, read_rules(spark, rules, own_bounds), scorer.inputs)
     stream = versions.withColumn("cluster", cluster_of(scorer, F.col("features"))).drop("features")
     return start_stream(stream, commit, checkpoint, pace)
 

@@ -5,7 +5,9 @@ divided by the number of inputs that varied in training. On a model's own traini
 below 1, because a single centre at their mean would already reach 1.
 """
 
+from collections.abc import Callable, Iterable
 from dataclasses import astuple, dataclass, replace
+from datetime import date
 from functools import partial
 
 import numpy as np
@@ -27,54 +29,57 @@ from pantrylens.sources.models import load_model, save_model
 from pantrylens.sources.rules import read_rules
 from pantrylens.sources.store import Batch, StoredTable, open_quarantine
 from pantrylens.sources.tables import small_table
-from pantrylens.sources.workspace import cached
+from pantrylens.streaming.days import DailyRows, follow_by_day, parts_after
 from pantrylens.streaming.labels import version_writes
-from pantrylens.streaming.runner import CATCH_UP, Pace, follow_new_versions, start_stream
+from pantrylens.streaming.runner import CATCH_UP, Pace, follow_new_versions
 
 MAX_MISFIT = 2.0
 MIN_VERSIONS = 100
 
+LABELLED_FILE = "labelled.json"
 LOG_COLUMNS = (
-    "step bigint, generation int, baseline double, n_versions bigint, misfit double, "
-    "retrained boolean, waiting_versions bigint, waiting_misfit double"
+    "day date, generation int, baseline double, judged_until date, n_versions bigint, "
+    "misfit double, retrained boolean"
 )
 
 
 @dataclass(frozen=True)
 class Status:
-    """One row of the fit log: a batch, and the generation of the model in use after it.
+    """One row of the fit log: a finished day, and the generation of the model in use after it.
 
-    `misfit` is None until enough versions have come in; they wait from batch to batch. `baseline`
-    is 1, or more if even the retrained model fitted the versions that prompted it no better.
+    `n_versions` and `misfit` cover the days since the last verdict, since days with few versions are
+    judged together. `baseline` is 1, or more if even the retrained model fitted those days no better.
     """
 
-    step: int = 0
+    day: date = date.min
     generation: int = 0
     baseline: float = 1.0
+    judged_until: date | None = None
     n_versions: int = 0
-    misfit: float | None = None
+    misfit: float = 0.0
     retrained: bool = False
-    waiting_versions: int = 0
-    waiting_misfit: float = 0.0
 
-    def after(self, count: int, summed_misfit: float, limit: float, min_versions: int) -> "Status":
-        """The status after a batch of `count` versions."""
-        following = Status(self.step + 1, self.generation, self.baseline, count)
-        versions, total = self.waiting_versions + count, self.waiting_misfit + summed_misfit
-        if versions < max(min_versions, 1):
-            return replace(following, waiting_versions=versions, waiting_misfit=total)
-        measured = replace(following, misfit=total / versions)
-        if measured.misfit <= limit * self.baseline:
-            return measured
-        return replace(measured, retrained=True, generation=self.generation + 1)
+    def after(
+        self, day: date, count: int, summed_misfit: float, limit: float, min_versions: int
+    ) -> "Status":
+        """The status after a day with `count` versions."""
+        waiting = 0 if self.judged_until == self.day else self.n_versions
+        misfit = (waiting * self.misfit + summed_misfit) / (waiting + count)
+        status = replace(self, day=day, n_versions=waiting + count, misfit=misfit, retrained=False)
+        if status.n_versions < min_versions:
+            return status
+        decayed = misfit > limit * self.baseline
+        generation = self.generation + int(decayed)
+        return replace(status, judged_until=day, retrained=decayed, generation=generation)
 
 
 class Workshop:
     """The folder with the generations of the model and all that is needed to make the next."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.folder = Folder(spark, location)
+        self.spark, self.folder = spark, Folder(spark, location)
         newest = partial(newest_per_key, keys=[KEY], order=VERSION_ORDER)
+        self.versions = DailyRows(spark, self.folder.child("versions"))
         self.edits = StoredTable(spark, self.folder.child("edits"), newest)
         self.log = StoredTable(spark, self.folder.child("fit_log"))
         self.quarantine = open_quarantine(spark, self.folder.child("quarantine"), ["update_id"])
@@ -85,9 +90,40 @@ class Workshop:
 
     def status(self) -> Status:
         """The last row of the fit log."""
-        rows = self.log.read().orderBy(F.desc("step")).take(1) if self.log.exists() else []
+        rows = self.log.read().orderBy(F.desc("day")).take(1) if self.log.exists() else []
         return Status(*rows[0]) if rows else Status()
 
+    def file_batch(self, versions: DataFrame, batch: Batch) -> None:
+        """Set a batch's malformed versions aside, and file the usable ones by day of receipt."""
+        self.quarantine.append(malformed_versions(versions), batch)
+        day = F.to_date("received_at").alias("day")
+        usable = versions.where("features IS NOT NULL").select(day, KEY, *VERSION_ORDER, "features")
+        self.versions.add(usable, batch)
+
+    def misfits(self, days: Iterable[date], model: ClusterModel) -> list[tuple[date, int, float]]:
+        """The number of versions and their summed misfit for each of some days, in order."""
+        filed = self.versions.days()
+        if not (parts := [part for day in days for part in filed[day]]):
+            return []
+        by_day = _scored(self.versions.read(parts), model).groupBy("day")
+        return sorted(by_day.agg(F.count("*"), F.sum("misfit")).collect())
+
+    def label_until(self, last_day: date, model: ClusterModel, labels: LabelStore) -> None:
+        """Label the versions up to a day that have no label yet. Repeating this does no harm."""
+        done = self.folder.read_json(LABELLED_FILE) if self.folder.holds(LABELLED_FILE) else {}
+        pending = []
+        for day, parts in self.versions.days().items():
+            if day <= last_day:
+                new = parts_after(parts, done.get(str(day), 0))
+                pending += parts if new is None else new
+                done[str(day)] = sum(part.rows for part in parts)
+        if pending:
+            versions = self.versions.read(pending)
+            self.edits.append(versions.drop("day"))
+            labels.note_scorer(model.digest)
+            labels.append(version_writes(_scored(versions, model)))
+            self.folder.write_json(LABELLED_FILE, done, replace=True)
+
 
 def follow_and_retrain(
     spark: SparkSession,
@@ -100,12 +136,15 @@ def follow_and_retrain(
     checkpoint: str,
     max_misfit: float = MAX_MISFIT,
     min_versions: int = MIN_VERSIONS,
+    own_bounds: bool = False,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Label incoming documents, and retrain and relabel the catalogue when the fit decays.
 
-    The new clusters are numbered to match the stored labels. The fit log is written last in each
-    batch and names the model in use, so a stop in mid-retraining just repeats that batch.
+    The fit is measured per UTC day of receipt, once a later day has begun, so the size of batches
+    plays no role. A version that turns up after its day was judged is labelled, but the verdict
+    stands. New clusters are numbered to match the stored labels. The fit log is written last and
+    names the model in use, so after a stop an unfinished retraining is simply repeated.
 
     Args:
         documents: The feed of delivered versions. A redelivered version counts once.
@@ -116,48 +155,57 @@ def follow_and_retrain(
         workshop: The folder for the models, the fit log, the edits and malformed documents.
         checkpoint: The folder in which the stream keeps its progress.
         max_misfit: Retrain when the misfit exceeds the baseline by this factor.
-        min_versions: Measure the misfit only over at least this many versions.
+        min_versions: Judge a day that has fewer versions together with the following ones.
+        own_bounds: Take each nutrient's range from the rules, in place of 0 to 1000.
     """
-    repairs, first_model = read_rules(spark, rules), load_model(spark, model)
+    repairs, first_model = read_rules(spark, rules, own_bounds), load_model(spark, model)
     inputs = first_model.inputs
     shop, labels = Workshop(spark, workshop), LabelStore(spark, store)
     if not shop.log.exists():
         save_model(spark, first_model, shop.model_folder(0))
 
-    def commit(versions: DataFrame, batch: Batch) -> None:
-        if shop.log.version().includes(batch):
-            return
-        status = shop.status()
-        usable = versions.where("features IS NOT NULL").select(KEY, *VERSION_ORDER, "features")
-        shop.quarantine.append(malformed_versions(versions), batch)
-        shop.edits.append(usable, batch)
-        in_use = load_model(spark, shop.model_folder(status.generation))
-        with cached(_scored(usable, in_use)) as scored:
-            labels.append(version_writes(scored), batch)
-            status = status.after(*_count_and_misfit(scored), max_misfit, min_versions)
-        if status.retrained:
-            count, misfit = _count_and_misfit(_scored(usable, next_model(status.generation)))
-            status = replace(status, baseline=max(1.0, misfit / max(count, 1)))
-        shop.log.append(small_table(spark, [astuple(status)], LOG_COLUMNS), batch)
-
     def next_model(generation: int) -> ClusterModel:
         cleaned = clean_vectors(read_collection(spark, collection), inputs, rules=repairs)
         products = upsert(cleaned, shop.edits.read().select(KEY, "features"), KEY)
         folder = shop.model_folder(generation)
         return retrain(products, inputs, folder, labels, first_model.k, SEED).model
 
-    new_versions = follow_new_versions(spark, documents, pace)
-    stream = decode_versions(new_versions, repairs, inputs)
-    return start_stream(stream, commit, checkpoint, pace)
+    judge = partial(Status.after, limit=max_misfit, min_versions=min_versions)
+    stream = decode_versions(follow_new_versions(spark, documents, pace), repairs, inputs)
+    take_days = partial(_take_days, shop, labels, judge, next_model)
+    return follow_by_day(stream, shop.file_batch, take_days, checkpoint, pace)
+
+
+def _take_days(
+    shop: Workshop,
+    labels: LabelStore,
+    judge: Callable[[Status, date, int, float], Status],
+    next_model: Callable[[int], ClusterModel],
+) -> None:
+    """Let each generation of the model serve the filed days, up to the one on which it decays."""
+    status, finished_days = shop.status(), list(shop.versions.days())[:-1]
+    while True:
+        in_use, entries = load_model(shop.spark, shop.model_folder(status.generation)), []
+        for figures in shop.misfits((day for day in finished_days if day > status.day), in_use):
+            since, status = status.judged_until or date.min, judge(status, *figures)
+            entries.append(status)
+            if status.retrained:
+                break
+        decayed = bool(entries) and status.retrained
+        shop.label_until(status.day if decayed else date.max, in_use, labels)
+        if decayed:
+            judged = (day for day in finished_days if since < day <= status.day)
+            remaining = sum(total for *_, total in shop.misfits(judged, next_model(status.generation)))
+            entries[-1] = status = replace(status, baseline=max(1.0, remaining / status.n_versions))
+        if entries:
+            shop.log.append(small_table(shop.spark, map(astuple, entries), LOG_COLUMNS))
+        if not decayed:
+            break
+    shop.versions.tidy()
 
 
 def _scored(usable: DataFrame, model: ClusterModel) -> DataFrame:
     varying_inputs = max(int(np.count_nonzero(model.scaler.stds)), 1)
     misfit = F.col("fit.sq_distance") / varying_inputs
     fits = usable.withColumn("fit", nearest_centre(model, F.col("features")))
-    return fits.select(KEY, *VERSION_ORDER, "fit.cluster", misfit.alias("misfit"))
-
-
-def _count_and_misfit(scored: DataFrame) -> tuple[int, float]:
-    count, total = scored.agg(F.count("*"), F.sum("misfit")).first()
-    return count, total or 0.0
+    return fits.select("day", KEY, *VERSION_ORDER, "fit.cluster", misfit.alias("misfit"))

@@ -52,6 +52,7 @@ def follow_moments(
     rules: str,
     moments: str,
     checkpoint: str,
+    own_bounds: bool = False,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the count, mean, spread and range of every cleaned nutrient over all versions.
@@ -61,8 +62,9 @@ def follow_moments(
         rules: The table of replacements per nutrient.
         moments: The table of statistics, current after every batch.
         checkpoint: The folder in which the stream keeps its progress.
+        own_bounds: Take each nutrient's range from the rules, in place of 0 to 1000.
     """
-    repairs = read_rules(spark, rules)
+    repairs = read_rules(spark, rules, own_bounds)
     table = moments_table(spark, moments)
 
     def commit(versions: DataFrame, batch: Batch) -> None:
@@ -80,6 +82,7 @@ def follow_daily_counts(
     model: str,
     counts: str,
     checkpoint: str,
+    own_bounds: bool = False,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Count versions, distinct products and late arrivals per day of editing and cluster.
@@ -92,10 +95,11 @@ def follow_daily_counts(
         model: The model's folder.
         counts: The table of daily counts, current after every batch.
         checkpoint: The folder in which the stream keeps its progress.
+        own_bounds: Take each nutrient's range from the rules, in place of 0 to 1000.
     """
     scorer = load_model(spark, model)
     feed = follow_feed(spark, documents, DOCUMENT_FEED, pace)
-    versions = usable_versions(feed, read_rules(spark, rules), scorer.inputs)
+    versions = usable_versions(feed, read_rules(spark, rules, own_bounds), scorer.inputs)
     # Each row reports its version and its product. Letting either through only once per day and
     # cluster turns both distinct counts into plain sums.
     subjects = F.create_map(

@@ -47,10 +47,23 @@ def stored(data_dir):
 
 
 @pytest.fixture(scope="module")
-def versions(data_dir, models):
-    """The usable document versions, each with its cleaned inputs of the current model."""
+def by_rules(data_dir, models):
+    """Gives the current model's inputs from named values, cleaned as the streams clean them."""
     rules = plain.read_table(data_dir, "nutrient_rules").to_pandas().set_index("feature")
     inputs = models["current"]["input_cols"]
+    replacements = rules.replacement[inputs].to_numpy()
+
+    def clean(names, values):
+        values = values[..., [names.index(name) for name in inputs]]
+        return np.where((values < 0) | (values > 1000), replacements, plain.fill(values))
+
+    return clean
+
+
+@pytest.fixture(scope="module")
+def versions(data_dir, models, by_rules):
+    """The usable document versions, each with its cleaned inputs of the current model."""
+    inputs = models["current"]["input_cols"]
     usable = {}
     for row in plain.read_table(data_dir, "product_docs").to_pylist():
         try:
@@ -59,9 +72,7 @@ def versions(data_dir, models):
             continue
         values = np.array([plain.to_number(str(doc.get(name))) for name in inputs], dtype=float)
         if not np.isnan(values).all():
-            is_outlier = (values < 0) | (values > 1000)
-            cleaned = np.where(is_outlier, rules.replacement[inputs], plain.fill(values))
-            usable[row["update_id"]] = row | {"values": cleaned}
+            usable[row["update_id"]] = row | {"values": by_rules(inputs, values)}
     return list(usable.values())
 
 
@@ -353,17 +364,61 @@ def test_stream_update_centres(result_of, models, versions):
     assert_array_equal(result.groupby("cluster").n_versions.max(), weights - 100)
 
 
-def test_stream_retrain_on_drift(result_of, raw, models, stored, versions):
-    model = models["current"]
-    values = np.array([row["values"] for row in versions])
-    cost = plain.cost(plain.standardize(values, model["means"], model["stds"]), model["centres"])
-    decayed = len(values) >= 100 and cost / len(values) / np.count_nonzero(model["stds"]) > 2
+def first_model_decays(model, versions):
+    waiting = []
+    for day in sorted({row["received_at"].date() for row in versions})[:-1]:
+        waiting += [row["values"] for row in versions if row["received_at"].date() == day]
+        if len(waiting) >= 100:
+            points = plain.standardize(np.array(waiting), model["means"], model["stds"])
+            if plain.cost(points, model["centres"]) > 2 * len(points) * np.count_nonzero(model["stds"]):
+                return True
+            waiting = []
+    return False
+
+
+def test_stream_retrain_on_drift(result_of, raw, models, stored, versions, by_rules):
+    model, (keys, names, values) = models["current"], raw
     in_order = sorted(versions, key=lambda row: (row["modified_at"], row["update_id"]))
-    newest = {row["_id"]: row["update_id"] for row in in_order}
     result = result_of(streams.stream_retrain_on_drift).toPandas().set_index("_id")
-    untouched = result[result.source == "import"]
-    scored = set(newest) | set(raw[0] if decayed else [])
-    assert set(result.n_retrainings) == {int(decayed)}
-    assert result.update_id.dropna().to_dict() == newest
-    assert sorted(result.index) == sorted(scored | set(stored.index))
-    assert untouched.cluster.to_dict() == stored[~stored.index.isin(scored)].to_dict()
+    decayed = first_model_decays(model, versions)
+    assert set(result.n_retrainings > 0) == {decayed}
+    assert result.update_id.dropna().to_dict() == {row["_id"]: row["update_id"] for row in in_order}
+
+    scored = {row["_id"]: row["values"] for row in in_order}
+    if decayed:
+        scored = dict(zip(keys, by_rules(names, values), strict=True)) | scored
+    assert sorted(result.index) == sorted({*scored, *stored.index})
+    assert result.cluster.drop(list(scored)).to_dict() == stored[~stored.index.isin(scored)].to_dict()
+    amounts, written = np.array(list(scored.values())), result.cluster[list(scored)].to_numpy()
+    if decayed:
+        # The last model was fitted before the last versions came, so only nearly on these points.
+        points = plain.standardize(amounts)
+        means = np.array([points[written == cluster].mean(axis=0) for cluster in np.unique(written)])
+        assert (np.unique(written)[plain.distances(points, means).argmin(axis=1)] == written).mean() > 0.95
+    else:
+        points = plain.standardize(amounts, model["means"], model["stds"])
+        assert_array_equal(written, plain.distances(points, model["centres"]).argmin(axis=1))
+
+
+def test_fetch_mart_slice(result_of, raw):
+    keys, _, values = raw
+    cleaned = dict(zip(keys, plain.repair(plain.fill(values)), strict=True))
+    result = result_of(deliveries.fetch_mart_slice).toPandas()
+    fetched = {asked: sorted(rows._id) for asked, rows in result.groupby(["fetch_no", "slice_index"])}
+    assert list(fetched) == [(1, 0), (2, 29), (3, 0)]
+    assert fetched[1, 0] == fetched[3, 0] and not set(fetched[1, 0]) & set(fetched[2, 29])
+    share = len(keys) / 30
+    assert all(abs(len(set(ids)) - share) <= 6 * share**0.5 + 10 for ids in fetched.values())
+    assert not result.duplicated(["fetch_no", "_id"]).any()
+    assert_array_equal(np.stack(result.nutrients), [cleaned[key] for key in result._id])
+
+
+def test_retrain_into_model_folder(result_of, train, points, models):
+    old = models["candidate"]
+    result = result_of(training.retrain_into_model_folder).toPandas().sort_values("row_id")
+    nearest = plain.distances(scores_by(old, *train), old["centres"]).argmin(axis=1)
+    assert_array_equal(result.old_cluster, nearest)
+    assert set(result.cluster) == set(range(5))
+    assert plain.labels_are_settled(points, result.cluster.to_numpy())
+    means = np.array([points[result.cluster == cluster].mean(axis=0) for cluster in range(5)])
+    assert result.sq_distance.sum() == pytest.approx(plain.cost(points, means), rel=0.01)

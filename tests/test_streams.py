@@ -22,9 +22,10 @@ from pantrylens.sources.models import load_model, save_model
 from pantrylens.sources.rules import RULE_COLUMNS
 from pantrylens.sources.store import open_quarantine
 from pantrylens.sources.tables import DOCUMENT_FEED, POST_FEED, SLICE_FEED, TEXT_FEED
-from pantrylens.streaming import centres, exports, labels, retraining, statistics
+from pantrylens.streaming import centres, days, exports, labels, retraining, statistics
 from pantrylens.streaming.runner import STATE_STORE_SETTING, Pace
 from tests.support import (
+    Stop,
     deliver,
     hour,
     label_store,
@@ -40,7 +41,8 @@ FILE_BY_FILE = Pace(max_files=1)
 
 def run_with_a_stop(start, commit):
     """Stop a stream just before one of its commits, then let it finish."""
-    with stop_before_commit(commit), pytest.raises(StreamingQueryException, match="stopped by"):
+    stopped = pytest.raises((Stop, StreamingQueryException), match="stopped by")
+    with stop_before_commit(commit), stopped:
         start().awaitTermination()
     start().awaitTermination()
 
@@ -186,7 +188,7 @@ def test_daily_counts_use_the_utc_day_of_the_edit(spark, starter, documents, rul
     ]
 
 
-@pytest.mark.parametrize(("per_commit", "commit"), [(99, 2), (1, 3)], ids=["batches", "days"])
+@pytest.mark.parametrize(("per_commit", "commit"), [(99, 2), (1, 5)], ids=["batches", "days"])
 def test_a_day_that_spans_batches_keeps_its_opening_centres(
     spark, starter, rules, model, at, monkeypatch, per_commit, commit
 ):
@@ -197,7 +199,7 @@ def test_a_day_that_spans_batches_keeps_its_opening_centres(
     feed = deliver(at("documents"), rest, DOCUMENT_FEED)
     start = starter(centres.follow_centres, feed, rules, model, at("history"), starting_weight=1)
     run_with_a_stop(start, commit)
-    history = centres.centre_history(spark, at("history")).read()
+    history = read_collection(spark, at("history"))
     by_day = history.selectExpr("day(day)", "cluster", "centre[0]", "weight", "n_versions")
     assert rows_of(by_day) == [
         (1, 0, 2, 2, 1),
@@ -207,6 +209,63 @@ def test_a_day_that_spans_batches_keeps_its_opening_centres(
     ]
 
 
+def centres_by_hand(versions):
+    """The two centres of the test model, with weight 1, after the versions' days in order."""
+    positions, weights = np.array([0.0, 10.0]), np.ones(2)
+    for day in sorted({row[3].date() for row in versions}):
+        values = np.array([json.loads(row[4])["x_100g"] for row in versions if row[3].date() == day])
+        nearest = np.abs(values[:, None] - positions).argmin(axis=1)
+        totals = weights * positions + np.bincount(nearest, values, minlength=2)
+        weights += np.bincount(nearest, minlength=2)
+        positions = totals / weights
+    return [pytest.approx(row) for row in zip(range(2), positions, weights - 1, strict=True)]
+
+
+def centres_now(spark, model, history):
+    latest = centres.latest_centres(spark, model, history)
+    return rows_of(latest.selectExpr("cluster", "centre[0]", "n_versions"))
+
+
+def shuffled_versions(count):
+    random = np.random.default_rng(5)
+    hours, amounts = random.integers(0, 96, count).tolist(), random.uniform(3, 7, count).tolist()
+    return [version(number, "a", 0, hours[number], amounts[number]) for number in range(count)]
+
+
+@pytest.mark.parametrize(("pace", "commit"), [(FILE_BY_FILE, 3), (Pace(), 2)], ids=["files", "all"])
+def test_centres_do_not_depend_on_the_order_of_files_or_the_batches(
+    spark, rules, model, at, pace, commit
+):
+    versions = shuffled_versions(60)
+    for first in range(3):
+        feed = deliver(at("documents"), versions[first::3], DOCUMENT_FEED)
+    locations = feed, rules, model, at("history"), at("checkpoint")
+    run_with_a_stop(partial(centres.follow_centres, spark, *locations, 1, pace=pace), commit)
+    assert centres_now(spark, model, at("history")) == centres_by_hand(versions)
+
+
+def test_a_version_that_comes_after_its_day_still_counts_on_it(spark, rules, model, at, monkeypatch):
+    monkeypatch.setattr(days, "MAX_PARTS", 2)
+    versions = shuffled_versions(40)
+    locations = deliver(at("documents"), versions[:10], DOCUMENT_FEED), rules, model, at("history")
+    live = Pace(interval="50 milliseconds")
+    query = centres.follow_centres(spark, *locations, at("checkpoint"), 1, pace=live)
+    try:
+        for end in (20, 30, 40):
+            deliver(at("documents"), versions[end - 10 : end], DOCUMENT_FEED)
+            query.processAllAvailable()
+            assert centres_now(spark, model, at("history")) == centres_by_hand(versions[:end])
+    finally:
+        query.stop()
+
+
+def test_a_stream_can_clean_by_the_bounds_of_its_rules(spark, starter, documents, rules, at):
+    start = starter(statistics.follow_moments, documents, rules, at("moments"), own_bounds=True)
+    start().awaitTermination()
+    (row,) = statistics.moments_table(spark, at("moments")).read().collect()
+    assert row[2:4] == (4, np.mean([1, 9, 9, 9]))
+
+
 def test_word_counts_follow_a_live_feed(spark, at):
     deliver(at("texts"), [("a b\n",), (None,)], TEXT_FEED)
     live = Pace(interval="50 milliseconds")
@@ -222,29 +281,28 @@ def test_word_counts_follow_a_live_feed(spark, at):
     assert rows_of(table.read()) == [("", 1), ("a", 2), ("b", 3)]
 
 
-def test_a_model_that_stops_fitting_is_replaced_in_mid_stream(spark, starter, rules, model, at):
+@pytest.mark.parametrize(("pace", "commit"), [(FILE_BY_FILE, 12), (Pace(), 6)], ids=["files", "all"])
+def test_a_model_that_stops_fitting_is_replaced_after_that_day(
+    spark, rules, model, at, pace, commit
+):
     catalogue = {"lean": 0, "rich": 10} | {f"new{number}": 500 + number for number in range(4)}
     deliver(at("raw"), catalogue.items(), "_id string, x_100g double")
     store = label_store(spark, at("store"), {"lean": 0, "rich": 1, "new0": 1, "gone": 4})
-    batches = [
-        [version(1, "a", 1, 1, 0.5), version(2, "b", 1, 1, 1)],
-        [version(3, "c", 2, 2, 490)],
-        [version(4, "lean", 3, 3, 510)],
-        [version(5, "d", 4, 4, 12), version(6, "e", 4, 4, 505), version(7, "lean", 2, 4, 0)],
+    files = [
+        [version(5, "d", 4, 75, 12), version(3, "c", 2, 25, 490)],
+        [version(1, "a", 1, 1, 0.5), version(6, "e", 4, 75, 505)],
+        [version(4, "lean", 3, 50, 510)],
+        [version(2, "b", 1, 1, 1), version(7, "lean", 2, 75, 0)],
     ]
-    for rows in batches:
+    for rows in files:
         deliver(at("documents"), rows, DOCUMENT_FEED)
-    locations = at("documents"), at("raw"), rules, model, store, at("workshop")
-    # The thirteenth commit is that of the fit log, after the catalogue has been relabelled.
-    run_with_a_stop(starter(retraining.follow_and_retrain, *locations, min_versions=2), commit=13)
+    locations = at("documents"), at("raw"), rules, model, store, at("workshop"), at("checkpoint")
+    start = partial(retraining.follow_and_retrain, spark, *locations, min_versions=2, pace=pace)
+    # The stop hits the commit of the fit log, after the catalogue has been relabelled.
+    run_with_a_stop(start, commit)
     shop = retraining.Workshop(spark, at("workshop"))
-    log = shop.log.read().selectExpr("step", "generation", "misfit IS NULL", "retrained")
-    assert rows_of(log) == [
-        (1, 0, False, False),
-        (2, 0, True, False),
-        (3, 1, False, True),
-        (4, 1, False, False),
-    ]
+    log = shop.log.read().selectExpr("day(day)", "generation", "day(judged_until)", "misfit")
+    assert rows_of(log) == [(1, 0, 1, 0.625), (2, 0, 1, 480**2), (3, 1, 3, (480**2 + 500**2) / 2)]
     low, high = ["a", "b", "d", "rich"], ["c", "e", "lean", "new0", "new1", "new2", "new3"]
     expected = dict.fromkeys(low, 0) | dict.fromkeys(high, 1) | {"gone": 4}
     assert dict(stored(spark, store)) == expected
@@ -256,5 +314,6 @@ def test_a_model_that_stops_fitting_is_replaced_in_mid_stream(spark, starter, ru
 
 def test_a_misfit_that_retraining_did_not_cure_is_not_acted_on_again():
     after_retraining = retraining.Status(generation=1, baseline=30.0)
-    assert not after_retraining.after(10, 10 * 50.0, limit=2, min_versions=5).retrained
-    assert after_retraining.after(10, 10 * 70.0, limit=2, min_versions=5).generation == 2
+    day = date(2025, 3, 1)
+    assert not after_retraining.after(day, 10, 10 * 50.0, limit=2, min_versions=5).retrained
+    assert after_retraining.after(day, 10, 10 * 70.0, limit=2, min_versions=5).generation == 2
