@@ -17,7 +17,7 @@ from pantrylens.sources.workspace import cached
 CODEC = "lz4"
 
 MAX_IMBALANCE = 2
-MIN_BLOCKS_PER_TASK = 8
+MIN_BLOCKS_PER_TASK = 4
 
 # A hash of each vector, and the matrix of those vectors.
 Block = tuple[np.ndarray, np.ndarray]
@@ -56,8 +56,7 @@ def cached_blocks(table: DataFrame, features: Sequence[str]) -> Iterator[Blocks]
     """Pack and cache the features of a table for the length of a `with` block.
 
     Every pass waits for its slowest task. So if one partition holds far more than a core's share,
-    as a file that cannot be split does, the blocks are dealt out evenly first. Partitions too
-    small to be worth a task are merged.
+    as a file that cannot be split does, the blocks are dealt out evenly first.
     """
     width = len(features)
 
@@ -77,8 +76,6 @@ def cached_blocks(table: DataFrame, features: Sequence[str]) -> Iterator[Blocks]
         if largest * tasks > MAX_IMBALANCE * total:
             with cached(blocks.repartition(tasks)) as balanced:
                 yield Blocks(balanced, width, tasks)
-        elif tasks < cores:
-            yield Blocks(blocks.coalesce(tasks), width, min(partitions, tasks))
         else:
             yield Blocks(blocks, width, partitions)
 

@@ -11,7 +11,7 @@ from pantrylens.clustering.features import fit_scaler
 from pantrylens.clustering.model import ClusterModel
 from pantrylens.clustering.scoring import cluster_of, label, model_inputs, nearest_centre, predict
 from pantrylens.clustering.training_set import scaled_by, standardized
-from pantrylens.functions.numbers import is_drawn
+from pantrylens.functions.numbers import is_drawn, random_draw
 from pantrylens.functions.sql import lookup
 
 SAMPLE_FRACTION = 0.1
@@ -43,13 +43,13 @@ def labels_from_sample(
 ) -> DataFrame:
     """Fit the centres on a random sample, then give rows (key, in_sample, cluster, sq_distance).
 
-    The scaler is fitted on all rows, but only the sample is cached and iterated over. A table so
-    small that no row is drawn is fitted whole.
+    The scaler is fitted on all rows, but only the sample is cached and iterated over. The row with
+    the lowest draw always belongs to the sample, which is therefore never empty.
     """
     scaler = fit_scaler(table, features)
-    in_sample = is_drawn(key, fraction, seed)
-    sample = table.where(in_sample)
-    with scaled_by(table if sample.isEmpty() else sample, scaler) as training:
+    lowest = table.agg(F.min(random_draw(key, seed))).first()[0]
+    in_sample = is_drawn(key, fraction, seed) | (random_draw(key, seed) == lowest)
+    with scaled_by(table.where(in_sample), scaler) as training:
         model = kmeans.fit(training, k, seed).model
     fit = nearest_centre(model, model_inputs(table, model))
     scored = table.select(key, in_sample.alias("in_sample"), fit.alias("fit"))

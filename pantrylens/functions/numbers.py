@@ -86,6 +86,11 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
+def random_draw(key: str, seed: int) -> Column:
+    """A number from 0 to below 1 by the hash of a unique key, so it is the same in every attempt."""
+    return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / 2**53
+
+
 def is_drawn(key: str, chance: float, seed: int) -> Column:
-    """A random draw by the hash of a unique key, so a task that runs again draws the same rows."""
-    return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) < chance * 2**53
+    """Whether a row falls into a random sample that takes each with this chance."""
+    return random_draw(key, seed) < chance

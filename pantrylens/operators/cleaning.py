@@ -112,11 +112,22 @@ def repaired_vector(table: DataFrame, rules: Rules, features: Sequence[str]) ->
 
 def filled_cells(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The cells of the rows that are not empty, with their gaps filled."""
+    cells = vector_cells(_usable_amounts(table, features, keep), F.col("amounts"), keep)
+    return cells.fillna({"value": FILL_VALUE})
+
+
+def nonzero_cells(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """`filled_cells` in the short form that `exact_medians` takes: most of them are 0."""
+    cells = vector_cells(_usable_amounts(table, features), F.array_append("amounts", 0.0))
+    return cells.where(f"value != 0 OR position = {len(features)}")
+
+
+def _usable_amounts(
+    table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     vectors = table.select(*keep, doubles(table, features).alias("amounts"))
     # The least element skips nulls, and is NaN only if there is no other number.
-    is_usable = F.nanvl(F.array_min("amounts"), F.lit(None)).isNotNull()
-    cells = vector_cells(keep_where(vectors, is_usable), F.col("amounts"), keep)
-    return cells.fillna({"value": FILL_VALUE})
+    return keep_where(vectors, F.nanvl(F.array_min("amounts"), F.lit(None)).isNotNull())
 
 
 def median_rules(
@@ -129,12 +140,12 @@ def median_rules(
 
     The medians are exact unless a sketch `accuracy` is given. Without usable rows they are 0.
     """
-    cells_of = partial(filled_cells, table)
     if accuracy is None:
-        medians = {name: found.value for name, found in exact_medians(cells_of, features).items()}
+        found = exact_medians(partial(nonzero_cells, table), features)
+        medians = {name: median.value for name, median in found.items()}
     else:
-        estimates = approximate_medians(cells_of(features), features, accuracy=accuracy).collect()
-        medians = {row.feature: row.median for row in estimates}
+        estimates = approximate_medians(filled_cells(table, features), features, accuracy=accuracy)
+        medians = {row.feature: row.median for row in estimates.collect()}
     return {name: RepairRule(medians[name] or FILL_VALUE, *bounds) for name in features}
 
 

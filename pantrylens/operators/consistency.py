@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.catalogue import KEY
-from pantrylens.functions.numbers import doubles_sql, is_finite
+from pantrylens.catalogue import KEY, LOWER_BOUND, UPPER_BOUND
+from pantrylens.functions.numbers import doubles_sql
 
 # Packages state amounts to the nearest gram, so an excess this small is not counted.
 TOLERANCE_GRAMS = 1.0
@@ -42,12 +42,13 @@ def contradictions(
 ) -> DataFrame:
     """One row (key, check_name, parts, whole) per product and check that it fails.
 
-    Only finite amounts count. A check does not apply to a product that leaves its whole unstated.
+    An amount out of range counts as unstated, since the outlier audit reports it. A check does not
+    apply to a product that leaves its whole unstated.
     """
 
     def grams(name: str) -> Column:
         value = F.expr(doubles_sql(raw, [name])[name])
-        return F.when(is_finite(value), value)
+        return F.when(value.between(LOWER_BOUND, UPPER_BOUND), value)
 
     def sides(check: Containment) -> Column:
         parts = sum(F.coalesce(grams(name), F.lit(0.0)) for name in check.parts)

@@ -64,7 +64,8 @@ def exact_medians(
     so neither many rows nor one very common value overload a task.
 
     `cells_of` gives the cells of some features. Later passes ask it only for the undecided ones,
-    so that other columns are not read, and never look at zeros.
+    so that other columns are not read, and never look at zeros. For a table without gaps it may
+    leave out all zeros, if it adds one cell of 0 per row at the position after the last feature.
     """
     cells = cells_of(features).where("value IS NOT NULL AND NOT isnan(value)")
     brackets = _find_brackets(cells, features, _magnitude_bucket(F.col("value")))
@@ -164,7 +165,14 @@ def _find_brackets(
     )
     in_order = Window.partitionBy("position").orderBy("bucket")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = histogram.select(
+    # The count of rows, if there is one, becomes each feature's bucket for the zeros left out.
+    counts_rows = F.col("position") == len(features)
+    owners = F.when(counts_rows, F.sequence(F.lit(0), F.lit(len(features) - 1)))
+    histogram = histogram.withColumn("rows", F.when(counts_rows, F.col("size"))).withColumn(
+        "position", F.explode(owners.otherwise(F.array("position")))
+    )
+    listed = F.sum("size").over(everything) - F.col("rows")
+    counted = histogram.withColumn("size", F.coalesce(F.col("rows") - listed, "size")).select(
         "*",
         F.sum("size").over(everything).alias("searched"),
         (F.sum("size").over(in_order) - F.col("size")).alias("below"),

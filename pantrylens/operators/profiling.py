@@ -16,6 +16,7 @@ from pantrylens.operators.cleaning import (
     cast_numeric,
     cell_repair,
     filled_cells,
+    nonzero_cells,
     select_by_suffix,
 )
 from pantrylens.operators.medians import exact_medians
@@ -81,7 +82,7 @@ def fill_effect(raw: DataFrame) -> DataFrame:
     column, then over the amounts that were stated.
     """
     features = nutrient_columns(raw.columns)
-    filled = exact_medians(partial(filled_cells, raw), features)
+    filled = exact_medians(partial(nonzero_cells, raw), features)
     stated = exact_medians(partial(feature_cells, raw), features)
     rows = [(name, *filled[name], *stated[name]) for name in features]
     columns = "feature string, n bigint, median double, n_stated bigint, stated_median double"

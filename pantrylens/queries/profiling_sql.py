@@ -90,23 +90,23 @@ FROM raw_cells GROUP BY feature
 
 NUTRIENT_CONSISTENCY_AUDIT = """
 WITH numbers AS (SELECT _id, TRY_CAST(COLUMNS('(.*)_100g$') AS DOUBLE) AS '\\1' FROM products_raw),
-finite AS (
-    SELECT _id, CASE WHEN isfinite(COLUMNS(* EXCLUDE _id)) THEN COLUMNS(* EXCLUDE _id) END
+stated AS (
+    SELECT _id, CASE WHEN COLUMNS(* EXCLUDE _id) BETWEEN 0 AND 1000 THEN COLUMNS(* EXCLUDE _id) END
     FROM numbers
 ),
 compared(_id, check_name, parts, whole) AS (
     SELECT _id, 'sugars_in_carbohydrates', ifnull(sugars, 0) + ifnull(starch, 0), carbohydrates
-    FROM finite
+    FROM stated
     UNION ALL
-    SELECT _id, 'added_in_sugars', ifnull(added_sugars, 0), sugars FROM finite
+    SELECT _id, 'added_in_sugars', ifnull(added_sugars, 0), sugars FROM stated
     UNION ALL
-    SELECT _id, 'saturated_in_fat', ifnull(saturated_fat, 0) + ifnull(trans_fat, 0), fat FROM finite
+    SELECT _id, 'saturated_in_fat', ifnull(saturated_fat, 0) + ifnull(trans_fat, 0), fat FROM stated
     UNION ALL
-    SELECT _id, 'sodium_in_salt', ifnull(sodium, 0), salt FROM finite
+    SELECT _id, 'sodium_in_salt', ifnull(sodium, 0), salt FROM stated
     UNION ALL
     SELECT _id, 'all_in_100_grams',
            ifnull(fat, 0) + ifnull(carbohydrates, 0) + ifnull(proteins, 0) + ifnull(salt, 0), 100
-    FROM finite
+    FROM stated
 )
 SELECT * FROM compared WHERE parts > whole + 1
 """

@@ -131,11 +131,11 @@ def test_refining_keeps_numbers_and_leaves_unused_centres(spark):
     assert_allclose(steps, [(1, 77, 5, 1), (2, 11 + 116 / 9, 1, 1), (3, 10, 0, 1)])
 
 
-def test_a_table_too_small_to_sample_is_fitted_whole(spark):
-    table, features = matrix_table(spark, [[1], [1], [5]])
-    rows = rows_of(labelling.labels_from_sample(table, features, "row_id", fraction=1e-9))
-    assert [(row[1], row[3]) for row in rows] == [(False, 0)] * 3
-    assert rows[0][2] == rows[1][2] != rows[2][2]
+def test_an_empty_draw_gives_a_sample_of_one_row_and_only_that_is_fitted(spark):
+    table, features = matrix_table(spark, [[1], [2], [5]])
+    rows = labelling.labels_from_sample(table, features, "row_id", fraction=1e-9).collect()
+    assert sum(row.in_sample for row in rows) == 1
+    assert all((row.sq_distance == 0) == row.in_sample and row.cluster == 0 for row in rows)
 
 
 def test_close_calls_are_settled_exactly():

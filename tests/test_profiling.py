@@ -104,10 +104,14 @@ def test_contradictions_need_a_stated_whole_and_more_than_the_tolerance(raw):
         Containment("all", tuple(FEATURES)),
     ]
     assert rows_of(contradictions(raw, checks)) == [("b", "all", 1000, 100)]
-    assert rows_of(contradictions(raw, checks[:1], tolerance=0.5)) == [
-        ("a", "in_fat", 1, 0),
-        ("d", "in_fat", 0, -1),
-    ]
+    assert rows_of(contradictions(raw, checks[:1], tolerance=0.5)) == [("a", "in_fat", 1, 0)]
+
+
+def test_amounts_out_of_range_contradict_nothing(spark):
+    rows = [("negative", -5, 1), ("huge", 1, 1001), ("edge", 0, 1000)]
+    raw = small_table(spark, rows, "_id string, fat_100g double, salt_100g double")
+    found = contradictions(raw, [Containment("in_fat", ("salt_100g",), "fat_100g")])
+    assert rows_of(found) == [("edge", "in_fat", 1000, 0)]
 
 
 def test_cardinalities_compare_values_as_stored(raw):

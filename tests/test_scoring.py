@@ -11,6 +11,7 @@ from numpy.testing import assert_allclose
 
 from pantrylens.clustering import comparison, evaluation, features, reports, scoring
 from pantrylens.operators import label_reports
+from pantrylens.operators.cleaning import RepairRule
 from pantrylens.sources.tables import small_table
 from tests import brute_force as plain
 from tests.support import LABELS, NAN, make_model, matrix_table, rows_of
@@ -185,3 +186,24 @@ def test_barcodes_conflict_only_under_different_labels(spark):
     table = small_table(spark, rows, "_id string, code string, cluster int")
     found = label_reports.barcode_conflicts(table.drop("cluster"), table.drop("code"))
     assert rows_of(found) == [("007", 2, 2, 1, 0.5)]
+
+
+def test_migration_between_two_models(spark):
+    table, inputs = matrix_table(spark, [[0], [1], [2], [4], [9]])
+    current, candidate = make_model(inputs, [[0], [10]]), make_model(inputs, [[5], [0], [99]])
+    moved = comparison.migration_matrix(table, current, candidate)
+    assert rows_of(moved) == [(0, 0, 1, 0.25), (0, 1, 3, 0.75), (1, 0, 1, 1)]
+
+
+def test_other_rules_move_the_products_that_they_repair_differently(spark):
+    raw = small_table(spark, [("1",), ("9",), ("50",), ("2000",), ("n/a",)], "x_100g string")
+    present, proposed = {"x_100g": RepairRule(10)}, {"x_100g": RepairRule(0, upper=20)}
+    moved = comparison.rule_impact(raw, make_model(["x_100g"], [[0], [10]]), present, proposed)
+    assert rows_of(moved) == [(0, 0, 1, 1), (1, 0, 2, 2 / 3), (1, 1, 1, 1 / 3)]
+
+
+def test_staleness_counts_the_products_that_have_both_labels(spark):
+    stored = small_table(spark, [("a", 0), ("b", 0), ("c", 7), ("gone", 0)], LABELS)
+    fresh = small_table(spark, [("a", 0), ("b", 1), ("c", 1), ("new", 1)], LABELS)
+    expected = [(0, 0, 1, 0.5), (0, 1, 1, 0.5), (7, 1, 1, 1)]
+    assert rows_of(comparison.staleness(stored, fresh)) == expected
