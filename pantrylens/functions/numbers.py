@@ -87,7 +87,7 @@ def is_finite(value: Column) -> Column:
 
 
 def random_draw(key: str, seed: int) -> Column:
-    """A number from 0 to below 1 by the hash of a unique key, so it is the same in every attempt."""
+    """A number from 0 to below 1 by the hash of a unique key, the same in every attempt."""
     return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / 2**53
 
 

@@ -56,7 +56,8 @@ def parse_records(text: Column, fields: Mapping[str, str]) -> Column:
     accepted_by_name = F.from_json(F.lit(json.dumps(accepted)), "map<string, array<string>>")
 
     def fits(name: Column, value: Column) -> Column:
-        return F.exists(accepted_by_name[name], lambda kind: F.schema_of_variant(value).startswith(kind))
+        found = F.schema_of_variant(value)
+        return F.exists(accepted_by_name[name], lambda wanted: found.startswith(wanted))
 
     def fitting_fields(element: Column) -> Column:
         fitting = F.map_filter(F.try_variant_get(element, "$", ANY_FIELDS), fits)

@@ -33,7 +33,7 @@ def score_slices_and_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_labels_to_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A label collection after uploads and scored slices were sent to it, with who won each label."""
+    """A label collection after uploads and scored slices were sent to it, with their sources."""
     data = Dataset(spark, data_dir)
     address = data.output("server"), "catalogue", "products_clusters"
     collection = named_collection(spark, *address)

@@ -59,7 +59,7 @@ def read_tsv(
 def process_tsv(spark: SparkSession, location: str, work: Callable[[DataFrame], Result]) -> Result:
     """Do repeatable `work` on files whose lines may have any number of extra fields.
 
-    The parser sets aside room for the fields of a line beforehand. Only if a line overruns that room
+    The parser sets aside room for the fields of a line beforehand. Only if a line overruns it
     are the files measured, and the work is done again with room for the longest.
     """
     try:

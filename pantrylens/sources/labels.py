@@ -133,7 +133,7 @@ class DatabaseLabels:
 
 
 def open_labels(spark: SparkSession, location: str) -> LabelStore | DatabaseLabels:
-    """Where a job writes labels: the store in a folder, or the collection of a connection string."""
+    """Where a job writes labels: a folder's store, or the collection of a connection string."""
     if is_database(location):
         return DatabaseLabels(open_collection(spark, location))
     return LabelStore(spark, location)

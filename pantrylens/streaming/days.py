@@ -24,7 +24,7 @@ def parts_after(parts: Sequence[Part], rows: int) -> Sequence[Part] | None:
 
 
 class DailyRows(VersionedFolder):
-    """Rows with a `day`. Each batch adds one folder per day, so a day is read without the others."""
+    """Rows with a `day`. Each batch adds one folder per day, so a day can be read alone."""
 
     kind = "days"
 

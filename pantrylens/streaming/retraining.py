@@ -47,8 +47,8 @@ LOG_COLUMNS = (
 class Status:
     """One row of the fit log: a finished day, and the generation of the model in use after it.
 
-    `n_versions` and `misfit` cover the days since the last verdict, since days with few versions are
-    judged together. `baseline` is 1, or more if even the retrained model fitted those days no better.
+    `n_versions` and `misfit` cover the days since the last verdict, as days with few versions are
+    judged together. `baseline` is 1, or more if even the retrained model fitted them no better.
     """
 
     day: date = date.min
@@ -195,7 +195,8 @@ def _take_days(
         shop.label_until(status.day if decayed else date.max, in_use, labels)
         if decayed:
             judged = (day for day in finished_days if since < day <= status.day)
-            remaining = sum(total for *_, total in shop.misfits(judged, next_model(status.generation)))
+            refitted = shop.misfits(judged, next_model(status.generation))
+            remaining = sum(total for *_, total in refitted)
             entries[-1] = status = replace(status, baseline=max(1.0, remaining / status.n_versions))
         if entries:
             shop.log.append(small_table(shop.spark, map(astuple, entries), LOG_COLUMNS))

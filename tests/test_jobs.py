@@ -63,7 +63,8 @@ def test_slices_are_disjoint_covering_and_readable_alone(spark, raw, at):
     assert [row[0] for row in rows_of(assigned.where("slice_index = 1"))] == [
         row[0] for row in fetched[1]
     ]
-    assert [Path(file).parent.name for file in snapshot.fetch([1]).inputFiles()] == ["slice_index=1"]
+    files_read = snapshot.fetch([1]).inputFiles()
+    assert [Path(file).parent.name for file in files_read] == ["slice_index=1"]
     folder = f"{snapshot.location}/slice_index=1"
     assert rows_of(read_json_records(spark, folder)) == fetched[1]
     (file,) = Path(folder).glob("part-*")

@@ -13,7 +13,7 @@ from pantrylens.clustering.selection import holdout_costs, sweep_cluster_counts
 from pantrylens.clustering.training_set import scaled_by, standardized
 from pantrylens.functions import vectors
 from tests import brute_force as plain
-from tests.support import make_model, matrix_table, rows_of
+from tests.support import make_model, matrix_table
 
 
 def blobs(sizes, seed=0):

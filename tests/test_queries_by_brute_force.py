@@ -370,7 +370,8 @@ def first_model_decays(model, versions):
         waiting += [row["values"] for row in versions if row["received_at"].date() == day]
         if len(waiting) >= 100:
             points = plain.standardize(np.array(waiting), model["means"], model["stds"])
-            if plain.cost(points, model["centres"]) > 2 * len(points) * np.count_nonzero(model["stds"]):
+            limit = 2 * len(points) * np.count_nonzero(model["stds"])
+            if plain.cost(points, model["centres"]) > limit:
                 return True
             waiting = []
     return False
@@ -388,13 +389,14 @@ def test_stream_retrain_on_drift(result_of, raw, models, stored, versions, by_ru
     if decayed:
         scored = dict(zip(keys, by_rules(names, values), strict=True)) | scored
     assert sorted(result.index) == sorted({*scored, *stored.index})
-    assert result.cluster.drop(list(scored)).to_dict() == stored[~stored.index.isin(scored)].to_dict()
+    untouched = stored[~stored.index.isin(scored)]
+    assert result.cluster.drop(list(scored)).to_dict() == untouched.to_dict()
     amounts, written = np.array(list(scored.values())), result.cluster[list(scored)].to_numpy()
     if decayed:
         # The last model was fitted before the last versions came, so only nearly on these points.
-        points = plain.standardize(amounts)
-        means = np.array([points[written == cluster].mean(axis=0) for cluster in np.unique(written)])
-        assert (np.unique(written)[plain.distances(points, means).argmin(axis=1)] == written).mean() > 0.95
+        points, numbers = plain.standardize(amounts), np.unique(written)
+        means = np.array([points[written == cluster].mean(axis=0) for cluster in numbers])
+        assert (numbers[plain.distances(points, means).argmin(axis=1)] == written).mean() > 0.95
     else:
         points = plain.standardize(amounts, model["means"], model["stds"])
         assert_array_equal(written, plain.distances(points, model["centres"]).argmin(axis=1))
@@ -404,7 +406,7 @@ def test_fetch_mart_slice(result_of, raw):
     keys, _, values = raw
     cleaned = dict(zip(keys, plain.repair(plain.fill(values)), strict=True))
     result = result_of(deliveries.fetch_mart_slice).toPandas()
-    fetched = {asked: sorted(rows._id) for asked, rows in result.groupby(["fetch_no", "slice_index"])}
+    fetched = result.groupby(["fetch_no", "slice_index"])._id.agg(sorted).to_dict()
     assert list(fetched) == [(1, 0), (2, 29), (3, 0)]
     assert fetched[1, 0] == fetched[3, 0] and not set(fetched[1, 0]) & set(fetched[2, 29])
     share = len(keys) / 30

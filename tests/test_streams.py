@@ -213,7 +213,8 @@ def centres_by_hand(versions):
     """The two centres of the test model, with weight 1, after the versions' days in order."""
     positions, weights = np.array([0.0, 10.0]), np.ones(2)
     for day in sorted({row[3].date() for row in versions}):
-        values = np.array([json.loads(row[4])["x_100g"] for row in versions if row[3].date() == day])
+        docs = [doc for *_, received, doc in versions if received.date() == day]
+        values = np.array([json.loads(doc)["x_100g"] for doc in docs])
         nearest = np.abs(values[:, None] - positions).argmin(axis=1)
         totals = weights * positions + np.bincount(nearest, values, minlength=2)
         weights += np.bincount(nearest, minlength=2)
@@ -244,7 +245,7 @@ def test_centres_do_not_depend_on_the_order_of_files_or_the_batches(
     assert centres_now(spark, model, at("history")) == centres_by_hand(versions)
 
 
-def test_a_version_that_comes_after_its_day_still_counts_on_it(spark, rules, model, at, monkeypatch):
+def test_a_version_that_comes_late_still_counts_on_its_day(spark, rules, model, at, monkeypatch):
     monkeypatch.setattr(days, "MAX_PARTS", 2)
     versions = shuffled_versions(40)
     locations = deliver(at("documents"), versions[:10], DOCUMENT_FEED), rules, model, at("history")
@@ -281,7 +282,9 @@ def test_word_counts_follow_a_live_feed(spark, at):
     assert rows_of(table.read()) == [("", 1), ("a", 2), ("b", 3)]
 
 
-@pytest.mark.parametrize(("pace", "commit"), [(FILE_BY_FILE, 12), (Pace(), 6)], ids=["files", "all"])
+@pytest.mark.parametrize(
+    ("pace", "commit"), [(FILE_BY_FILE, 12), (Pace(), 6)], ids=["files", "all"]
+)
 def test_a_model_that_stops_fitting_is_replaced_after_that_day(
     spark, rules, model, at, pace, commit
 ):
