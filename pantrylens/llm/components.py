@@ -16,27 +16,25 @@ EDGES_AT_ONCE = 1 << 20
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that is not the smallest of its component, with that smallest one as `root`.
 
-    `edges` has two integer columns. In each pass, tasks turn their own edges into stars, and every
-    edge then skips to the smallest known root of its root. The edges of a node with very many
-    larger neighbours lie with those neighbours, so they are never gathered in one task.
+    `edges` has two integer columns. In each pass, tasks turn their own edges into stars. A node
+    that got several roots hands the larger ones on to the smallest, and every edge skips to its
+    root's root. Rows are grouped only by their larger end, with one row per task at most, so a
+    component of any size is never gathered in one place.
     """
-    ends = [F.col(name).cast("bigint") for name in edges.columns]
-    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = links.where("node != root")
+    links = edges.select(*(F.col(name).cast("bigint") for name in edges.columns))
     while True:
-        stars = map_batches(links.repartition("node"), _local_stars, "node bigint, root bigint")
-        stars = settle(stars, "stars")
-        parents = stars.groupBy(F.col("node").alias("root")).agg(
-            F.min(stars["root"]).alias("above"), F.count("*").alias("roots")
-        )
-        unfinished = parents.where("roots > 1").select("root").unionByName(
-            parents.select("root").join(stars.select("root").distinct(), "root", "left_semi")
-        )
-        if not unfinished.count():
-            return stars
-        links = stars.join(parents, "root", "left").select(
-            "node", F.coalesce("above", "root").alias("root")
-        )
+        # Sorted edges make a repeated task emit the same stars as the one that was lost.
+        in_order = links.sortWithinPartitions(*links.columns)
+        stars = map_batches(in_order, _local_stars, "node bigint, root bigint")
+        nodes = settle(stars.groupBy("node").agg(F.collect_set("root").alias("roots")), "stars")
+        nodes = nodes.withColumn("root", F.array_min("roots"))
+        parents = nodes.selectExpr("node AS root", "root AS above")
+        is_forest = nodes.where("size(roots) > 1").isEmpty()
+        if is_forest and not nodes.join(parents, "root", "left_semi").count():
+            return nodes.select("node", "root")
+        linked = F.explode(F.array_append(F.array_remove("roots", F.col("root")), F.col("node")))
+        handed_on = nodes.select(linked.alias("node"), "root").join(parents, "root", "left")
+        links = handed_on.select("node", F.coalesce("above", "root").alias("root"))
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -5,9 +5,11 @@
 3. Within a tile, packed signatures estimate similarities by bit counts. Only texts with a plausible
    partner are fetched, once per tile, and their links are confirmed on their full shingle sets.
 4. The links give components. A bucket that was cut and still holds several components is tiled
-   again, so that each member outside its largest component meets every other member.
+   again, so that each member outside its largest component meets every other member. Texts that
+   have too many shingles of their own to reach the threshold with anyone are spared this.
 
-So no candidate is dropped, and a large group of near copies costs work in proportion to its size.
+So no candidate is lost to a cap, and a large group of near copies, or of short pages around one
+footer, costs work in proportion to its size.
 """
 
 from collections.abc import Iterator
@@ -36,6 +38,7 @@ from pantrylens.llm.words import bounds_of
 # A text takes one place in a tile for so many shingles, so tiles of long texts hold fewer.
 SHINGLES_PER_PLACE = 4096
 TEXT_KEY = ["doc_id", "version"]
+MEMBER_KEY = ["member", *TEXT_KEY]
 
 SKETCH_COLUMNS = (
     "doc_id bigint, version bigint, n_shingles bigint, digest binary, "
@@ -74,7 +77,10 @@ def near_duplicates(
     copies = linkable.join(originals, "digest").select("doc_id", "partner")
     roots = connected_components(copies.union(links_in(_separate_tiles(members))))
     if not (cut := members.where("parts > 1")).isEmpty():
-        bridges = settle(links_in(_crossing_tiles(_with_component(cut, roots), tile_size)), "links")
+        crowded = settle(distinct.join(cut, "member", "left_semi").select(*MEMBER_KEY), "crowded")
+        loners = _loners(_with_texts(crowded, texts), minhash, threshold)
+        hopeful = settle(_with_component(cut.join(loners, "member", "left_anti"), roots), "hopeful")
+        bridges = settle(links_in(_crossing_tiles(hopeful, tile_size)), "links")
         roots = roots if bridges.isEmpty() else connected_components(roots.union(bridges))
     return _with_component(sketches, roots).select(
         "doc_id",
@@ -133,7 +139,8 @@ def _representatives(sketches: DataFrame) -> DataFrame:
 def _bucket_members(distinct: DataFrame, tile_size: int) -> DataFrame:
     """The members of buckets that have several, with the number of `parts` to cut them into."""
     places = F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE).alias("places")
-    keys = distinct.select("member", "doc_id", places, F.posexplode("bands").alias("band", "bucket"))
+    buckets = F.posexplode("bands").alias("band", "bucket")
+    keys = distinct.select("member", "doc_id", places, buckets)
     shared = (
         keys.groupBy("bucket")
         .agg(F.count("*").alias("members"), F.ceil(F.sum("places") / tile_size).alias("parts"))
@@ -188,6 +195,32 @@ def _crossing_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     return meetings.select(tile.alias("tile"), side.alias("side"), "band", "member", "component")
 
 
+def _with_texts(settled: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each row's text. If the rows are few, the other texts are not even shuffled."""
+    wanted = broadcast_if_small(settled.select(*TEXT_KEY), F.lit(24))
+    fetched = texts.join(wanted, TEXT_KEY, "left_semi").dropDuplicates(TEXT_KEY)
+    return settled.join(fetched.hint("merge"), TEXT_KEY)
+
+
+def _loners(members: DataFrame, minhash: MinHash, threshold: float) -> DataFrame:
+    """The members that share less than `threshold` of their shingles with all others together."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in text_portions(batches):
+            sets = minhash.shingle_sets(batch["text"])
+            sizes = [len(shingles) for shingles in sets]
+            owners = np.repeat(batch["member"].to_numpy(), sizes)
+            yield [np.concatenate(sets).view(np.int64), owners, np.repeat(sizes, sizes)]
+
+    columns = "shingle bigint, member bigint, size int"
+    holders = map_batches(members.select("member", "text"), listed, columns).groupBy("shingle")
+    unshared = holders.agg(
+        F.min("member").alias("member"), F.min("size").alias("size"), F.count("*").alias("holders")
+    ).where("holders = 1")
+    own = unshared.groupBy("member", "size").count()
+    return own.where(F.expr("(size - count) / size") < threshold).select("member")
+
+
 def _confirmed_links(
     tiles: DataFrame, texts: DataFrame, minhash: MinHash, threshold: float
 ) -> DataFrame:
@@ -199,10 +232,7 @@ def _confirmed_links(
         ),
         SUSPECT_COLUMNS,
     )
-    suspects = settle(suspects, "suspects")
-    wanted = broadcast_if_small(suspects.select(*TEXT_KEY), F.lit(24))
-    fetched = texts.join(wanted, TEXT_KEY, "left_semi").dropDuplicates(TEXT_KEY)
-    seated = suspects.join(fetched.hint("merge"), TEXT_KEY)
+    seated = _with_texts(settle(suspects, "suspects"), texts)
     return map_batches(
         seated.repartition("tile").sortWithinPartitions("tile", "seat"),
         lambda batches: (
