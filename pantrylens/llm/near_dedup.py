@@ -71,7 +71,8 @@ def near_duplicates(
     members = settle(_bucket_members(distinct, tile_size), "buckets")
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        return _confirmed_links(tiles.join(distinct, "member"), texts, minhash, threshold)
+        links = _confirmed_links(tiles.join(distinct, "member"), texts, minhash, threshold)
+        return settle(links, "links")
 
     originals = distinct.select("digest", F.col("doc_id").alias("partner"))
     copies = linkable.join(originals, "digest").select("doc_id", "partner")
@@ -80,7 +81,7 @@ def near_duplicates(
         crowded = settle(distinct.join(cut, "member", "left_semi").select(*MEMBER_KEY), "crowded")
         loners = _loners(_with_texts(crowded, texts), minhash, threshold)
         hopeful = settle(_with_component(cut.join(loners, "member", "left_anti"), roots), "hopeful")
-        bridges = settle(links_in(_crossing_tiles(hopeful, tile_size)), "links")
+        bridges = links_in(_crossing_tiles(hopeful, tile_size))
         roots = roots if bridges.isEmpty() else connected_components(roots.union(bridges))
     return _with_component(sketches, roots).select(
         "doc_id",
