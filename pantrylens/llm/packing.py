@@ -15,7 +15,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.llm.batches import Columns, list_array, map_batches, text_portions
+from pantrylens.llm.batches import Columns, map_batches, text_portions
 from pantrylens.llm.memo import once_per_worker
 from pantrylens.llm.tables import text_version
 from pantrylens.llm.word_encoder import Encoded, WordEncoder
@@ -27,7 +27,7 @@ SEQUENCES_PER_TASK = 1 << 32
 
 PIECE_COLUMNS = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
-    "sequence_id bigint, offset bigint, ids array<int>"
+    "sequence_id bigint, offset bigint, ids binary"
 )
 
 
@@ -58,7 +58,8 @@ def pack_documents(
     `docs` has `doc_id` and `text`. They are packed as they are stored, without any shuffle, or else
     sorted by the columns `order_by`. Reading pieces by `sequence_id` and `offset` gives the
     documents back in that order. Sequence ids rise but are not consecutive. Each sequence is filled
-    from offset 0 without gaps, and the rest of it is padding.
+    from offset 0 without gaps, and the rest of it is padding. `ids` holds little-endian unsigned
+    32-bit integers, which a data loader can use without decoding.
 
     A null or empty text is the end id alone, and a long one spans several sequences. Every row is
     packed, also repeated ones and those with a null id. Ties in the order are broken by the text's
@@ -112,7 +113,7 @@ def _possible_cuts(encoded: Encoded, packing: Packing) -> tuple[list[int], list[
 def _pack(
     batches: Iterator[pa.RecordBatch], recipe: Broadcast, packing: Packing
 ) -> Iterator[Columns]:
-    """Pack a task's stretches in turn. Each first fills the sequence that the last one left open."""
+    """Pack a task's stretches in turn. Each first fills the sequence that is still open."""
     sequence_id, filled = TaskContext.get().partitionId() * SEQUENCES_PER_TASK, 0
     for stretch in text_portions(batches, STRETCH_BYTES):
         encoded = once_per_worker(recipe, WordEncoder).encode(stretch["text"], packing.end_id)
@@ -131,6 +132,6 @@ def _pack(
             np.diff(encoded.bounds)[docs],
             sequence_id + sequences,
             starts - cuts[sequences],
-            list_array(bounds, encoded.ids),
+            [ids.tobytes() for ids in np.split(encoded.ids.astype("<u4"), bounds[1:-1])],
         ]
         sequence_id, filled = sequence_id + len(cuts) - 2, int(cuts[-1] - cuts[-2])

@@ -7,10 +7,7 @@ that the environment variable `TOKENIZER_DIR` names, unless another is given.
 
 import os
 import posixpath
-import zlib
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +23,6 @@ from pantrylens.llm import (
     toxicity,
     warc,
 )
-from pantrylens.llm.words import bounds_of
 from pantrylens.sources.tables import spread
 from pantrylens.sources.workspace import new_folder
 
@@ -57,7 +53,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of near duplicates that each document belongs to, and whether it is the one kept."""
+    """Each document's group of near duplicates, and whether it is the one that is kept."""
     return near_dedup.near_duplicates(_texts(spark, data_dir))
 
 
@@ -106,8 +102,10 @@ def document_token_counts(
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_direct")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of a document lies in the training sequences, and a checksum of its ids."""
     docs = read_table(spark, data_dir, "documents")
     return training_sequences(docs, tokenizer_dir).drop("ids")
 
@@ -149,7 +147,7 @@ def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     """The documents' pieces in sequences of `CONTEXT_TOKENS`, with their ids and a checksum."""
     settings = packing.Packing(END_OF_DOCUMENT, CONTEXT_TOKENS)
     pieces = packing.pack_documents(docs, _vocabulary(PACKING_VOCABULARY, tokenizer_dir), settings)
-    checksum = F.arrow_udf(_checksums, "bigint")("ids").alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
@@ -166,10 +164,3 @@ def _vocabulary(name: str, folder: str | None) -> str:
 def _verdict(least_score: float) -> list[Column | str]:
     predicted = (F.col("score") >= least_score).cast("int")
     return ["doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")]
-
-
-def _checksums(pieces: pa.Array) -> pa.Array:
-    """The CRC-32 of each list of ids, written as little-endian unsigned 32-bit integers."""
-    ids = pieces.flatten().to_numpy().astype("<u4")
-    bounds = bounds_of(pieces.value_lengths().to_numpy()).tolist()
-    return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)], pa.int64())

@@ -2,6 +2,7 @@
 
 import re
 import string
+import struct
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -90,8 +91,8 @@ def unpack(pieces, length):
             documents.append((piece.doc_id, [], piece.doc_tokens))
         doc_id, ids, total = documents[-1]
         assert (piece.doc_id, piece.start, piece.doc_tokens) == (doc_id, len(ids), total)
-        assert piece.offset == filled[piece.sequence_id] and piece.length == len(piece.ids) > 0
-        ids += piece.ids
+        assert piece.offset == filled[piece.sequence_id] and piece.length > 0
+        ids += struct.unpack(f"<{piece.length}I", piece.ids)
         filled[piece.sequence_id] += piece.length
     assert max(filled.values(), default=0) <= length
     assert all(len(ids) == total for _, ids, total in documents)
