@@ -21,7 +21,7 @@ def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     sizes = hashed.groupBy("label", "draw").agg(F.max(size).alias("bytes"))
     bytes_so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw"))
     drawn = (
-        top_per_group(sizes, "label", ["draw"], max_rows)
+        _lowest_draws(sizes, max_rows)
         .withColumn("bytes", bytes_so_far)
         .where(F.col("bytes") <= max_bytes)
     )
@@ -49,6 +49,18 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         .where("label = highest")
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    drawn = top_per_group(agreed, "label", [F.xxhash64("doc_id"), "doc_id"], max_rows)
+    drawn = _lowest_draws(agreed.withColumn("draw", F.xxhash64("doc_id")), max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return sample_texts(settle(texts.select("text", "label"), "examples"), max_rows, max_bytes)
+
+
+def _lowest_draws(rows: DataFrame, count: int) -> DataFrame:
+    """The `count` rows of each label with the lowest `draw`, a distinct 64-bit hash.
+
+    Hashes are even, so the size of a label tells roughly where its lowest end. Only about twice as
+    many rows as are wanted are ranked.
+    """
+    rows = settle(rows, "draws")
+    sizes = F.broadcast(rows.groupBy("label").count())
+    is_low = F.col("draw") / 2.0**64 + 0.5 <= (2 * count + 100) / F.col("count")
+    return top_per_group(rows.join(sizes, "label").where(is_low), "label", ["draw"], count)
