@@ -10,7 +10,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 
-from pantrylens.llm.token_features import Tokens
+from pantrylens.llm.token_features import FORMS, Tokens
 from pantrylens.llm.words import CHAIN
 
 # How many times more frequent a cue must be in toxic text than in clean text.
@@ -25,20 +25,23 @@ def label_by_cues(batches: Sequence[Tokens], is_toxic: Sequence[np.ndarray]) ->
         return []
     pairs = zip(batches, is_toxic, strict=True)
     in_toxic = np.concatenate([labels[tokens.words.owners] for tokens, labels in pairs])
-    contexts = [(t.neighbours(-1) * CHAIN + t.forms[0]) * CHAIN + t.neighbours(1) for t in batches]
-    is_new = ~pd.Index(np.concatenate(contexts) + in_toxic).duplicated()
+    is_new = ~pd.Index(np.concatenate([*map(_contexts, batches)]) + in_toxic).duplicated()
     is_cue = np.zeros(len(in_toxic), bool)
-    for kind in range(len(batches[0].forms)):
-        codes, forms = pd.factorize(np.concatenate([tokens.forms[kind] for tokens in batches]))
+    for kind in FORMS:
+        codes, forms = pd.factorize(np.concatenate([t.form(kind) for t in batches]), size_hint=1024)
         toxic, clean = (
             np.bincount(codes[is_new & side], minlength=len(forms))
             for side in (in_toxic, ~in_toxic)
         )
         is_cue |= _are_cues(toxic, clean)[codes]
-    ends = np.cumsum([tokens.forms.shape[1] for tokens in batches])
+    ends = np.cumsum([len(tokens.hashes) for tokens in batches])
     return np.split(is_cue & in_toxic, ends[:-1])
 
 
+def _contexts(tokens: Tokens) -> np.ndarray:
+    return (tokens.neighbours(-1) * CHAIN + tokens.hashes) * CHAIN + tokens.neighbours(1)
+
+
 def _are_cues(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     """A likelihood-ratio test of each form's counts against the toxic share of all tokens.
 

@@ -10,7 +10,8 @@ from pantrylens.llm.crf import Chains
 from pantrylens.llm.words import CHAIN, SPACE, Words, scramble, utf8
 
 FEATURE_BITS = 21
-STEM_BYTES = (4, 5, 6, 7, 8)
+# A token is known by its whole spelling and by stems of these lengths in bytes.
+FORMS = (None, 4, 5, 6, 7, 8)
 ENDING_BYTES = 3
 
 # ASCII letters in lower case, digits and all other scripts as they are, and a space for the rest.
@@ -22,37 +23,39 @@ FOLDED = np.array(
 
 @dataclass(frozen=True)
 class Tokens:
-    """Runs of letters and digits. `forms` has a row of hashes for the whole token, and one for each
-    length of stem."""
+    """Runs of letters and digits, their hashes, and the bytes that continue a code point."""
 
     words: Words
-    forms: np.ndarray
+    hashes: np.ndarray
     trailing_bytes: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
         data, text_bounds = utf8(texts, after=b" ")
         words = Words.of_bytes(_fold(data), text_bounds)
-        sizes = words.ends - words.starts
-        stems = [
-            scramble(words.load(words.starts, np.minimum(sizes, length)) + np.uint64(length << 56))
-            for length in STEM_BYTES
-        ]
-        return cls(words, np.stack([words.hashes(), *stems]), np.flatnonzero(data & 0xC0 == 0x80))
+        return cls(words, words.hashes(), np.flatnonzero(data & 0xC0 == 0x80))
+
+    def form(self, length: int | None) -> np.ndarray:
+        """A hash of the first `length` bytes of each token, or with None of the whole token."""
+        if length is None:
+            return self.hashes
+        starts, ends = self.words.starts, self.words.ends
+        stems = self.words.load(starts, np.minimum(ends - starts, length))
+        return scramble(stems + np.uint64(length << 56))
 
     def neighbours(self, step: int) -> np.ndarray:
         """The hash of the token `step` places away in the same text, or 0 if there is none."""
         owners = self.words.owners
         inside = np.roll(owners, -step) == owners
         inside[slice(-step, None) if step > 0 else slice(-step)] = False
-        return np.roll(self.forms[0], -step) * inside
+        return np.roll(self.hashes, -step) * inside
 
     def chains(self) -> Chains:
         """Per token: its forms, its ending, and its pairs with the tokens before and after it."""
-        words, own = self.words, self.forms[0]
+        words, own = self.words, self.hashes
         ending = np.minimum(words.ends - words.starts, ENDING_BYTES)
         hashes = [
-            *self.forms,
+            *map(self.form, FORMS),
             scramble(words.load(words.ends - ending, ending)),
             self.neighbours(-1) + own * CHAIN,
             (self.neighbours(1) - own) * CHAIN,
