@@ -4,6 +4,9 @@
 
 Each stage is stored as Parquet and read back by the next, so a lost executor costs only part of one
 stage, and a stopped run continues after the last stage that it finished.
+
+Every stage takes texts of any length whole, and gives an empty table for an empty one. All but the
+last return the columns that they were given, whatever those are called.
 """
 
 import argparse
@@ -19,28 +22,45 @@ from pantrylens.sources.workspace import new_folder
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a span tagger, fitted on the folder's labelled documents, finds toxic."""
+    """Drop what a span tagger, fitted on the folder's labelled documents, finds toxic.
+
+    Null and empty texts stay. Each row is judged by its text alone, so repeated rows share a fate.
+    """
     model = queries.toxicity_model(spark, sf_dir)
     return toxicity.drop_toxic(spread(docs), model, queries.LEAST_TOXICITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates.
+
+    The smallest id stays, and a repeated row stays once. Texts without words are no duplicates of
+    each other, and a row without an id is a duplicate only of an equal one without an id.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that stand earlier in the corpus, and drop documents of which nothing is left."""
+    """Cut passages that stand earlier in the corpus, and drop documents that lose every word.
+
+    Null and empty texts and rows without an id stay as they are. Repeated rows are cut alike.
+    """
     return _recounted(substring_dedup.without_repeats(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until the sources have their weights, and interleave them."""
+    """Repeat and leave out documents until the sources have their weights, and interleave them.
+
+    A repeated document keeps its id. Null is a source like any other, rows that are repeated or
+    have no id count like any other, and texts without words are left out.
+    """
     return _recounted(mixing.mixed_documents(docs, queries.weighted_mix(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents, in the order of the mix, into sequences of token ids."""
+    """Pack the documents, in the order of the mix, into sequences of token ids.
+
+    Every row is packed, whatever its id. A null or empty text is the end-of-document id alone.
+    """
     return queries.training_sequences(docs)
 
 

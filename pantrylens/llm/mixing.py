@@ -52,11 +52,12 @@ def plan_mix(
 
     Sizes are in words. The sources share `share` times the size of the corpus by weight. No target
     exceeds `max_epochs` times its source, and the excess is shared again among the others. The mix
-    takes each target to the nearest word, and is the same for any order of the rows.
+    takes each target to the nearest word, and is the same for any order of the rows. A long text
+    spans several blocks.
 
     A null text has size 0 and is never taken. Null is a source like any other, and a source without
-    a positive weight gets nothing. Every row is a document, also repeated ones and those with a null
-    id. Other columns are ignored, and an empty table gives an empty mix.
+    a positive weight gets nothing. Every row is a document, also repeated ones and those with a
+    null id. Other columns are ignored, and an empty table gives an empty mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     sized = docs.select("doc_id", _version().alias("version"), "source", size.alias("size"))
@@ -76,9 +77,9 @@ def plan_mix(
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of `docs` as the mix takes them, in its order and once for each pass, with all columns.
+    """The rows of `docs` as the mix takes them, in its order and once for each pass.
 
-    The last document of a source is cut after the words that are taken.
+    All columns pass through. The last document of a source is cut after the words that are taken.
     """
     name = unused_name(docs, "_take")
     takes = (
@@ -92,12 +93,9 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     distinct = docs.withColumn(name, _version()).dropDuplicates(["doc_id", name]).drop(name)
     spaced_words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*+{WORD}"), 0)
     beginning = F.concat_ws("", F.slice(spaced_words, 1, take["words"].cast("int")))
-    return (
-        distinct.join(settle(takes, "takes"), same_row)
-        .withColumn("text", F.when(take["words"] < take["size"], beginning).otherwise(F.col("text")))
-        .orderBy(take["place"])
-        .drop(name)
-    )
+    text = F.when(take["words"] < take["size"], beginning).otherwise(F.col("text"))
+    mixed = distinct.join(settle(takes, "takes"), same_row).withColumn("text", text)
+    return mixed.orderBy(take["place"]).drop(name)
 
 
 def _version() -> Column:
@@ -108,7 +106,7 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int
     """One numbered row per source. Windows over all rows are confined to this summary.
 
     Sources reach their caps in the order of cap per weight. If the first few are capped, the rest
-    share what is left at some level of words per weight, and the true level is the highest of those.
+    share what is left at some level of words per weight, and the highest such level is right.
     """
     weights = weights.groupBy(F.col("source").alias("name")).agg(F.sum("weight").alias("weight"))
     sources = (
@@ -195,7 +193,7 @@ def _schedule(targets: DataFrame, block: int) -> DataFrame:
 def _with_total_before(
     rows: DataFrame, group: list[str], order: list[str], amount: Column
 ) -> DataFrame:
-    """Add as `before` the sum of `amount` over a group's earlier rows, by `chunk` and then `order`."""
+    """Add as `before` the `amount` of a group's earlier rows, by `chunk` and then `order`."""
 
     def earlier(partition: list[str], by: list[str], value: Column) -> Column:
         window = Window.partitionBy(*partition).orderBy(*by)

@@ -25,13 +25,16 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE {SPLIT},
 numbered AS (
     SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS position,
-           translate(unnest(words), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
+           translate(unnest(words), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS word
     FROM split
 ),
 shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER next_five AS shingle
     FROM numbered
-    WINDOW next_five AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    WINDOW next_five AS (
+        PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    )
     QUALIFY position <= greatest(n_words - 4, 1)
 ),
 sizes AS (
@@ -76,7 +79,8 @@ judged AS (
 ),
 covered AS (
     SELECT doc_id, position, word,
-           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY position ROWS 19 PRECEDING) AS removed
+           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY position ROWS 19 PRECEDING)
+               AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
@@ -91,7 +95,8 @@ WITH vectors AS (
     FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 )
 SELECT query_id,
-       CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
+       CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER)
+           AS rank,
        vec_id, score
 FROM (
     SELECT asked.vec_id AS query_id, found.vec_id,

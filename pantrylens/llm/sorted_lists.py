@@ -57,7 +57,7 @@ class SortedLists:
             if not len(undecided := undecided[~decided]):
                 break
 
-        # The winners are certain, but some of their values are still to come. Reading on gives them.
+        # The winners are certain. Reading on gives those of their values that are still to come.
         read_to(size)
         return Winners(winners, (floors[winners] * weights[:, None]).sum(axis=2), depths)
 

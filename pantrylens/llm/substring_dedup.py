@@ -56,7 +56,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, group_size: int = 1 <<
     """Cut every run of `min_words` or more words that also starts earlier in the corpus.
 
     `docs` has `doc_id` and `text`. Earlier means a smaller id, or the same document and a smaller
-    position. Runs are judged on the input, so the first occurrence of a passage stays.
+    position. Runs are judged on the input, so the first occurrence of a passage stays. Texts of any
+    length are searched whole.
 
     Returns every row with its `text` cut, `n_words` before the cut, `n_removed`, and the `removed`
     ranges of words. These replace columns of the same names, and all others pass through. White

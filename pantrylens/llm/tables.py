@@ -24,7 +24,7 @@ def settle(table: DataFrame, purpose: str) -> DataFrame:
 
 
 def broadcast_if_small(settled: DataFrame, row_bytes: Column) -> DataFrame:
-    """Mark a stored table for broadcast if its measured size allows, and else for a shuffle join."""
+    """Mark a stored table for broadcast if its measured size allows, else for a shuffle join."""
     size = settled.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(settled) if size <= BROADCAST_BYTES else settled.hint("merge")
 

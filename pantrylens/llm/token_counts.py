@@ -27,7 +27,7 @@ LEAD_WORD = b"a"
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
-    """Add `n_bytes`, `n_tokens` and `n_direct`, the tokens counted by the shortcut, for each `text`.
+    """Add each `text`'s `n_bytes`, `n_tokens` and `n_direct`, the tokens counted by the shortcut.
 
     Counts equal the lengths of the library's own encodings of the whole texts, without special
     tokens. The results replace columns of the same names, and all others pass through. A null text
@@ -49,7 +49,7 @@ def whole_tokens(processor: SentencePieceProcessor) -> list[bytes]:
     """The vocabulary strings that can be a pre-token and encode alone as one token.
 
     Being in the vocabulary is not enough, because merges of higher priority can lead elsewhere.
-    Raises `ValueError` for a model whose texts cannot be cut into pre-tokens without changing counts.
+    Raises `ValueError` for a model whose counts would change if texts were cut into pre-tokens.
     """
     pieces = processor.id_to_piece(list(range(processor.vocab_size())))
     strings = [piece.replace(SPACE_MARK, " ").encode() for piece in pieces]
@@ -89,7 +89,7 @@ def _merged_counts(processor: SentencePieceProcessor, pre_tokens: list[bytes]) -
 
 
 def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Each run of spaces with all that follows up to the next, and each text's bounds among them."""
+    """Each run of spaces with the word that follows it, and each text's bounds among them."""
     plain = pc.replace_substring(texts, SPACE_MARK, " ")
     is_filled = pc.binary_length(plain).fill_null(0).to_numpy() > 0
     data, text_bounds = utf8(plain.filter(is_filled), before=b" ")

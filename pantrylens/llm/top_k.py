@@ -41,8 +41,8 @@ def top_inner_products(
     depends on `shard_size` and `block_size` alone, and the result on neither.
 
     Rows with a null id, a null vector or a null component take no part. Of rows that share an id,
-    the greatest vector counts once. Shorter vectors are padded with zeros. A score beyond 64 bits is
-    ranked to double precision and returned as null. If either table is empty, so is the result.
+    the greatest vector counts once. Shorter vectors are padded with zeros. A score beyond 64 bits
+    is ranked to double precision and returned as null. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -130,7 +130,7 @@ def _fit(
 
 
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each text: its expected toxic tokens and their percentage, levelling off, and a constant."""
+    """Per text: its expected toxic tokens and their percentage, levelling off, and a constant."""
     flagged = np.flatnonzero(marginals >= LEAST_MARGINAL)
     owners = np.searchsorted(bounds, flagged, side="right") - 1
     expected = np.bincount(owners, marginals[flagged], minlength=len(bounds) - 1)
@@ -163,6 +163,7 @@ def _tag(texts: pa.Array, model: ToxicityModel) -> Columns:
 
     scores = calibrated(_evidence(marginals, words.bounds), model.calibration)
     origins = tokens.characters(words.text_bounds[owners])
-    starts, ends = (tokens.characters(at) - origins for at in (words.starts[first], words.ends[last]))
+    starts = tokens.characters(words.starts[first]) - origins
+    ends = tokens.characters(words.ends[last]) - origins
     spans = pa.StructArray.from_arrays([starts, ends, chances], ["start", "end", "probability"])
     return [scores, list_array(np.searchsorted(owners, np.arange(len(texts) + 1)), spans)]

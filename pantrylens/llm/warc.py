@@ -69,9 +69,10 @@ def write_archives(
     stored and the others revisit it. Returns the index of all records, which is also written to the
     folder. Only archives that it names are ever read, so a repeated or lost task does no harm.
 
-    A null `html` is an empty payload. Null ids and addresses come back as null, and a null id counts
-    as the smallest. White space and non-ASCII characters in an address are percent-encoded. Repeated
-    rows each get a record. Other columns are ignored, and an empty table gives only an empty index.
+    A null `html` is an empty payload. Null ids and addresses come back as null, and a null id is
+    the smallest. White space and non-ASCII characters in an address are percent-encoded. Repeated
+    rows each get a record, and long pages are stored whole. Other columns are ignored, and an empty
+    table gives only an empty index.
     """
     spark, settings = pages.sparkSession, settings or ArchiveSettings()
     folder = Folder(spark, location)

@@ -28,7 +28,7 @@ class Encoded(NamedTuple):
 
 
 class WordEncoder:
-    """Gives the ids that the tokenizer gives for whole texts, but encodes each distinct word once."""
+    """Gives the tokenizer's ids for whole texts, but encodes each distinct word once."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)

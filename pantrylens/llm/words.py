@@ -50,7 +50,7 @@ def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
 
 
 def utf8(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of the texts, each between `before` and `after`, and their bounds. Null is empty."""
+    """The texts' bytes, each between `before` and `after`, and their bounds. Null is empty."""
     kind = pa.large_binary()
     head, tail, nothing = (pa.scalar(part, kind) for part in (before, after, b""))
     framed = pc.binary_join_element_wise(head, texts.cast(kind).fill_null(b""), tail, nothing)

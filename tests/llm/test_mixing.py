@@ -48,7 +48,8 @@ def test_each_source_gives_its_capped_target_to_the_word(taken):
         (doc_id, len(words_of(text))) for doc_id, text, _ in ROWS
     )
     for row in taken:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         totals[row.source] += row.taken
     assert all(abs(totals[source] - target) <= 0.5 for source, target in targets.items())
@@ -58,7 +59,7 @@ def test_the_mix_ignores_order_and_partitioning(docs, taken):
     shuffled = docs.repartition(7)
     again = plan_mix(shuffled, cyclic_weights(shuffled, (1, 2, 3))).taken().select(*RESULT)
     assert Counter(again.collect()) == Counter(taken)
-    assert not any(step in plan_of(again) for step in ("Python", "Arrow", "NestedLoop", "Cartesian"))
+    assert not any(step in plan_of(again) for step in ("Python", "Arrow", "Loop", "Cartesian"))
 
 
 def test_the_mixed_documents_hold_exactly_the_words_taken(docs, mix, taken):
@@ -91,5 +92,6 @@ def test_every_beginning_of_the_schedule_is_near_the_weights(spark):
 def test_a_corpus_without_words(spark, rows):
     docs = small_table(spark, rows, COLUMNS)
     mix = plan_mix(docs, cyclic_weights(docs, (1, 2, 3)))
-    assert rows_of(mix.taken().select(*RESULT)) == [(n, source, 0, 0, 0, 0) for n, _, source in rows]
+    expected = [(doc_id, source, 0, 0, 0, 0) for doc_id, _, source in rows]
+    assert rows_of(mix.taken().select(*RESULT)) == expected
     assert mixed_documents(docs, mix).collect() == []

@@ -71,7 +71,8 @@ def test_null_ids_repeated_rows_and_clashing_columns(corpus):
     ]
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert [row[:3] for row in rows_of(kept)] == [(None, "a", "mine"), (1, "a", "mine"), (4, None, "mine")]
+    expected = [(None, "a", "mine"), (1, "a", "mine"), (4, None, "mine")]
+    assert rows_of(kept.select("doc_id", "text", "kept")) == expected
 
 
 def test_an_empty_table(corpus):

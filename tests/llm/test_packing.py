@@ -17,7 +17,8 @@ from tests.llm.brute_force import unpack
 from tests.llm.texts import ODD_TEXTS, prose, with_clashing
 
 END = 2
-FRAGMENTS = st.sampled_from([" ", "\n", "~", "The", "'s", ".", "#", "<|endoftext|>"]) | st.text(max_size=4)
+TRICKY = [" ", "\n", "~", "The", "'s", ".", "#", "<|endoftext|>"]
+FRAGMENTS = st.sampled_from(TRICKY) | st.text(max_size=4)
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,7 @@ def test_the_monotone_queue_finds_the_cheapest_cuts(steps):
     def cost(cuts):
         return sum(10 - (b - a) + prices[b] if b - a <= 10 else 10**6 for a, b in pairwise(cuts))
 
-    choices = (inner for count in range(len(steps)) for inner in combinations(positions[1:-1], count))
+    choices = (inner for n in range(len(steps)) for inner in combinations(positions[1:-1], n))
     best = min(cost([0, *inner, positions[-1]]) for inner in choices)
     assert cost(cheapest_cuts(positions, list(prices.values()), 10)) == best
 
@@ -73,7 +74,7 @@ def test_all_rows_come_back_in_order_with_little_padding(spark, corpus, tokenize
 
 
 @pytest.mark.parametrize(("price", "lengths"), [(1, [7, 3, 4, 4]), (50, [7, 7, 4])])
-def test_prices_decide_between_padding_and_cutting_at_a_sentence(corpus, tokenizer_file, price, lengths):
+def test_prices_decide_between_padding_and_cutting(corpus, tokenizer_file, price, lengths):
     docs = corpus({1: "a b. c d.", 2: "e f. g h.", 3: "i j."}).coalesce(1)
     packed = pack_documents(docs, tokenizer_file, Packing(END, 10, sentence_price=price))
     assert "Exchange" not in support.plan_of(packed)

@@ -26,7 +26,8 @@ def test_held_out_texts_are_told_apart(spark, corpus):
 
 @pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([(4, 1), (5, 1)], 0.5, 1)])
 def test_scores_of_odd_rows_with_too_few_labels(spark, corpus, labels, low, high):
-    docs = with_clashing(corpus([*enumerate(ODD_TEXTS), (None, "one"), (4, "one")]), "score", "label")
+    docs = corpus([*enumerate(ODD_TEXTS), (None, "one"), (4, "one")])
+    docs = with_clashing(docs, "score", "label")
     classifier = fit_classifier(docs, small_table(spark, labels, LABELS))
     rows = score_quality(docs, classifier).collect()
     assert len(rows) == len(ODD_TEXTS) + 2
@@ -48,7 +49,7 @@ def test_the_sample_keeps_its_bounds_and_skips_unusable_labels(spark, corpus):
 
 
 def test_counts_equal_those_by_hand(corpus):
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c x a b c", "ab c d a bc d", "#*$%&|<> +\n#*$%&|<> +"]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c x a b c", "ab c d a bc d", "#*$%&|<> +\n" * 2]
     texts += ["x\n\n \n \nx\nx \nx\r\n x\n", " ".join(prose(0, 100_000, vocabulary=60))]
     texts += ["\n".join(prose(seed, 40, vocabulary=4)) for seed in range(20)]
     found = rows_of(apply_rules(corpus(enumerate(texts))).select("doc_id", *COUNTS))
@@ -70,11 +71,13 @@ def test_each_rule_names_its_own_failure(corpus):
         "ellipsis_line_ratio": "\n".join(f"{line}... \r" for line in lines),
     }
     verdicts = apply_rules(corpus(enumerate(cases.values()))).sort("doc_id").collect()
-    assert [(",".join(row.failed_rules), row.kept) for row in verdicts] == [(n, not n) for n in cases]
+    assert [",".join(row.failed_rules) for row in verdicts] == list(cases)
+    assert [row.kept for row in verdicts] == [not failed for failed in cases]
 
 
 def test_a_table_of_rules_becomes_a_plan_without_shuffle_or_python(spark, corpus, at):
-    corpus([(None, "a b"), (1, "a b"), (1, "a b"), (2, "a b c"), (3, None)]).write.parquet(at("docs"))
+    rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "a b c"), (3, None)]
+    corpus(rows).write.parquet(at("docs"))
     docs = with_clashing(spark.read.parquet(at("docs")), "KEPT", "_fields", "words")
     judged = apply_rules(docs, [Rule("n_words", 2, 2)])
     assert not any(step in plan_of(judged) for step in ("Exchange", "Python", "Arrow", "Generate"))

@@ -74,7 +74,8 @@ def test_packed_pieces(spark, data_dir, texts, vocabulary):
     library = Tokenizer.from_file(vocabulary(queries.PACKING_VOCABULARY))
     encodings = library.encode_batch(list(texts.values()), add_special_tokens=False)
     ids = {n: np.array([*own.ids, 2], "<u4") for n, own in zip(texts, encodings, strict=True)}
-    pieces = queries.packed_pieces(spark, data_dir).toPandas().sort_values(["sequence_id", "offset"])
+    pieces = queries.packed_pieces(spark, data_dir).toPandas()
+    pieces = pieces.sort_values(["sequence_id", "offset"])
     assert pieces.groupby("doc_id").length.sum().to_dict() == {n: len(ids[n]) for n in ids}
     for key, place in (("doc_id", "start"), ("sequence_id", "offset")):
         assert (pieces.groupby(key).length.cumsum() - pieces.length == pieces[place]).all()
@@ -89,7 +90,8 @@ def test_source_mix(spark, data_dir, texts):
     result = queries.source_mix(spark, data_dir).toPandas().sort_values("doc_id")
     assert list(result["size"]) == [len(plain.words_of(text)) for text in texts.values()]
     assert (result.taken <= 3 * result["size"]).all()
-    sources = result.groupby("source", dropna=False).agg({"size": "sum", "taken": "sum", "target": "max"})
+    totals = {"size": "sum", "taken": "sum", "target": "max"}
+    sources = result.groupby("source", dropna=False).agg(totals)
     sizes = dict(enumerate(sources["size"]))
     targets = plain.capped_targets(sizes, {n: 1 + n % 3 for n in sizes}, sum(sizes.values()))
     assert list(sources.target) == pytest.approx([targets[number] for number in sizes])

@@ -1,5 +1,7 @@
 """Removing repeated passages, against a plain scan of all windows."""
 
+from os.path import commonprefix
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -29,7 +31,7 @@ def assert_as_by_brute_force(docs, texts, width, **options):
 @given(st.lists(st.sampled_from(["a", "ab", "b", "a\x01"]), max_size=25))
 def test_the_tree_gives_each_suffix_its_longest_earlier_match(words):
     def match(first, second):
-        return next(n for n in range(30) if words[first + n : first + n + 1] != words[second + n :][:1])
+        return len(commonprefix([words[first:], words[second:]]))
 
     leaves = [
         Leaf("".join(f"{word} " for word in words[start:]).encode(), Place(0, 0, start))
@@ -37,7 +39,8 @@ def test_the_tree_gives_each_suffix_its_longest_earlier_match(words):
     ]
     longest = {at: max(match(first, at) for first in range(at)) for at in range(1, len(words))}
     repeats = list(deep_repeats(leaves, 2))
-    assert {r.place.start: r.length for r in repeats} == {k: n for k, n in longest.items() if n >= 2}
+    expected = {start: length for start, length in longest.items() if length >= 2}
+    assert {repeat.place.start: repeat.length for repeat in repeats} == expected
     assert all(match(r.source.start, r.place.start) == r.length for r in repeats)
 
 
@@ -45,13 +48,16 @@ def test_copies_shared_passages_and_periodic_text(corpus):
     base, passage = prose("base", 300), prose("passage", 25)
     lists = [base, base, *(edited(base, seed, 4) for seed in range(30))]
     lists += [prose(seed, seed % 7) + passage + prose(-seed, seed % 30) for seed in range(1, 150)]
-    lists += [["la"] * 30_000, ["a", "b", "c"] * 200, passage[:19], passage[:20], prose("long", 50_000)]
+    lists += [["la"] * 30_000, ["a", "b", "c"] * 200, passage[:19], passage[:20]]
+    lists += [prose("long", 50_000)]
     texts = dict(enumerate([*map(" ".join, lists), *ODD_TEXTS], start=-5))
     texts |= {2**63 - 1: "\n\t".join(passage), -(2**63): "  ".join(passage[3:]).upper()}
     assert_as_by_brute_force(corpus(texts), texts, 20)
 
 
-@pytest.mark.parametrize(("width", "vocabulary", "group_size"), [(1, 900, 500), (7, 3, 40), (12, 2, 9)])
+@pytest.mark.parametrize(
+    ("width", "vocabulary", "group_size"), [(1, 900, 500), (7, 3, 40), (12, 2, 9)]
+)
 def test_dense_overlapping_repeats(corpus, width, vocabulary, group_size):
     texts = {seed * 37 % 101: " ".join(prose(seed, seed, vocabulary)) for seed in range(90)}
     assert_as_by_brute_force(corpus(texts), texts, width, group_size=group_size)

@@ -15,7 +15,8 @@ from pantrylens.llm.token_counts import TokenCounter, count_tokens, whole_tokens
 from tests.llm.texts import ODD_TEXTS, prose, with_clashing
 from tests.support import rows_of
 
-FRAGMENTS = st.sampled_from([" ", "  ", " " * 17, "▁", "the", "ing", "\n", "\r", ";"]) | st.text(max_size=4)
+TRICKY = [" ", "  ", " " * 17, "▁", "the", "ing", "\n", "\r", ";"]
+FRAGMENTS = st.sampled_from(TRICKY) | st.text(max_size=4)
 
 
 @pytest.fixture(scope="module")

@@ -62,12 +62,14 @@ def test_document_labels_suffice_to_find_the_offending_words(spark, corpus):
 def test_labelled_spans_teach_words_that_offend_only_together(spark, corpus):
     examples = [(None, None), ("", [])]
     for number in range(240):
-        lead, phrase = " ".join(prose(number, 8, 50)), ["wet sock", "wet road", "red sock"][number % 3]
+        lead = " ".join(prose(number, 8, 50))
+        phrase = ["wet sock", "wet road", "red sock"][number % 3]
         spans = [{"start": len(lead) + 3, "end": len(lead) + 11}] * (phrase == "wet sock")
         examples.append((f"{lead} é {phrase} {lead}", spans))
     columns = "text string, spans array<struct<start: int, end: int>>"
     model = toxicity.fit_on_spans(small_table(spark, examples, columns))
-    scored = toxicity.score_toxicity(corpus({1: "a wet sock!", 2: "a red sock on a wet road"}), model)
+    unseen = corpus({1: "a wet sock!", 2: "a red sock on a wet road"})
+    scored = toxicity.score_toxicity(unseen, model)
     found = scored.selectExpr("doc_id", "score >= 0.5", "filter(spans, s -> s.probability > 0.5)")
     assert [(*row[:2], [span[:2] for span in row[2]]) for row in sorted(found.collect())] == [
         (1, True, [(2, 10)]),

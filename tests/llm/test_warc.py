@@ -31,8 +31,8 @@ def test_pages_come_back_exactly_and_large_copies_are_revisits(spark, at):
     rows = [(n, f"https://example.org/{n}", html) for n, html in enumerate(payloads + ODD_TEXTS)]
     write_archives(small_table(spark, rows, COLUMNS), at("with space"))
     pages = read_pages(spark, at("with space"))
-    found = pages.select("page_id", "url", "payload", "payload_bytes", "payload_digest", "refers_to")
-    assert rows_of(found) == [
+    columns = "page_id", "url", "payload", "payload_bytes", "payload_digest", "refers_to"
+    assert rows_of(pages.select(*columns)) == [
         (n, url, payload, len(payload), hashlib.sha1(payload).hexdigest(), 2 if n < 2 else None)
         for n, url, html in rows
         for payload in [(html or "").encode()]
@@ -69,7 +69,8 @@ def test_nulls_repeated_rows_and_clashing_columns(spark, at):
     pages = with_clashing(small_table(spark, rows, COLUMNS), "text", "content", "original", "label")
     write_archives(pages, at("archives"))
     found = read_pages(spark, at("archives")).select("page_id", "url", "refers_to", "payload_bytes")
-    expected = [(None, None, 2, 1000), (1, "a%20b%0D%0AX:%20%C3%BC", 2, 1000), (2, None, None, 1000)]
+    encoded = "a%20b%0D%0AX:%20%C3%BC"
+    expected = [(None, None, 2, 1000), (1, encoded, 2, 1000), (2, None, None, 1000)]
     assert rows_of(found) == [row for row in expected for _ in range(2)]
 
 

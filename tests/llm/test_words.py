@@ -9,7 +9,7 @@ from pantrylens.llm.batches import portions, whole_groups
 from pantrylens.llm.words import Words
 from tests.llm.brute_force import words_of
 
-TEXTS = st.lists(st.none() | st.text("ab \t\n\r\x00\x1fé 😀", max_size=30), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab \t\n\r\x00\x1fé\u00a0😀", max_size=30), max_size=6)
 
 
 @settings(deadline=None)

@@ -12,8 +12,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     "  two  spaces   three \n",
-    "no break em space next\u0085line unit\x1fseparator nul\x00byte",
-    "ÉCOLE İstanbul ΟΔΟΣ é ́x ﬁn 日本語 😀😀 ▁mark▁▁ ",
+    "no\u00a0break em\u2003space next\u0085line unit\x1fseparator nul\x00byte",
+    "ÉCOLE İstanbul ΟΔΟΣ e\u0301 \u0301x ﬁn 日本語 😀😀 ▁mark▁▁ ",
     "<s> </s> <unk> <0x41> a<|endoftext|>b <|startoftext|>",
     "it's 12345 ~ a~ ~~ x;\r\ny {\r\r",
     "x" * 5000,
