@@ -39,7 +39,8 @@ def faulty_lines(
     unquoted = F.regexp_replace(line, QUOTED_FIELD, "")
     tabs = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit("\t")))
     layout = ", ".join(f"field_{position} string" for position in range(width))
-    split = lines.withColumn("_fields", F.from_csv(line, layout, TSV_OPTIONS))
+    within_room = F.substring_index(line, "\t", int(TSV_OPTIONS["maxColumns"]) - 1)
+    split = lines.withColumn("_fields", F.from_csv(within_room, layout, TSV_OPTIONS))
     nutrients = array_of(f"_fields.field_{position}" for position in range(first_nutrient, width))
     bad_numbers = F.size(F.filter(nutrients, lambda text: ~text.rlike(NUMERIC_TEXT)))
     counts = F.struct(

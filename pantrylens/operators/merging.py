@@ -52,13 +52,22 @@ def broadcast_keys(rows: DataFrame, key: str) -> DataFrame | None:
     return F.broadcast(rows.select(key)) if total <= MAX_BROADCAST_BYTES else None
 
 
+def with_keys(table: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key `others` has. The table is shuffled only if there are many others."""
+    return _filter_by_keys(table, others, key, "left_semi")
+
+
 def without_keys(table: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key `others` lacks. The table is shuffled only if there are many others."""
-    if (few := broadcast_keys(others, key)) is not None:
-        return table.join(few, key, "left_anti")
-    return join_large(table, others.select(key), key, "left_anti")
+    return _filter_by_keys(table, others, key, "left_anti")
 
 
 def upsert(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Replace whole rows by key and insert new keys. `changes` holds each key at most once."""
     return without_keys(table, changes, key).unionByName(changes)
+
+
+def _filter_by_keys(table: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
+    if (few := broadcast_keys(others, key)) is not None:
+        return table.join(few, key, how)
+    return join_large(table, others.select(key), key, how)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.catalogue import KEY, nutrient_columns
+from pantrylens.catalogue import KEY
 from pantrylens.clustering.model import ClusterModel
 from pantrylens.clustering.scoring import cluster_of, label, predict
-from pantrylens.operators.cleaning import clean_vectors, median_rules, select_by_suffix
+from pantrylens.operators.cleaning import clean_vectors
 from pantrylens.operators.fetches import FETCH_COLUMNS, decode_fetches
 from pantrylens.operators.merging import without_keys
 from pantrylens.operators.schemas import with_inferred_types
@@ -79,11 +79,8 @@ def score_unlabelled(
         rules: A table of bounds and replacements per nutrient, to use instead of medians.
     """
     raw, scorer = read_collection(spark, collection), load_model(spark, model)
-    repairs = supplied_rules(spark, rules) or median_rules(raw, nutrient_columns(raw.columns))
-    added = LabelStore(spark, store).label_missing(
-        select_by_suffix(raw),
-        lambda missing: label(clean_vectors(missing, scorer.inputs, rules=repairs), scorer, KEY),
-    )
+    products = clean_vectors(raw, scorer.inputs, rules=supplied_rules(spark, rules))
+    added = LabelStore(spark, store).label_missing(products, lambda gaps: label(gaps, scorer, KEY))
     return report("unlabelled", labels_added=added)
 
 

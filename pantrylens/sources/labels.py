@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.catalogue import KEY
-from pantrylens.operators.merging import join_large, newest_per_key, without_keys
+from pantrylens.operators.merging import join_large, newest_per_key, with_keys
 from pantrylens.sources.collections import (
     ConnectorCollection,
     is_database,
@@ -15,7 +15,7 @@ from pantrylens.sources.collections import (
     read_collection,
 )
 from pantrylens.sources.store import COMMIT_ORDER, Batch, StoredTable
-from pantrylens.sources.workspace import new_folder
+from pantrylens.sources.workspace import materialize, new_folder
 
 # Of several writes to one product, the one that is greatest in these columns wins. Imported labels
 # have none of them and lose against any write.
@@ -95,10 +95,15 @@ class LabelStore(StoredTable):
         return counts.get["n"]
 
     def label_missing(self, products: DataFrame, label: Callable[[DataFrame], DataFrame]) -> int:
-        """Apply `label` to the products that have no label yet, and add only their labels."""
+        """Apply `label` to the products that have no label yet, and add only their labels.
+
+        The store is compared with the keys alone, so a few gaps cost no shuffle of whole products.
+        """
         base = self.version()
-        missing = without_keys(products, self.read(base), KEY) if base.number else products
-        return self.append(label_writes(label(missing), CATALOGUE_SOURCE), base=base)
+        if base.number:
+            gaps = join_large(products.select(KEY), self.read(base).select(KEY), KEY, "left_anti")
+            products = with_keys(products, materialize(gaps, "unlabelled"), KEY)
+        return self.append(label_writes(label(products), CATALOGUE_SOURCE), base=base)
 
     def labels(self) -> DataFrame:
         """The stored labels as rows (_id, cluster)."""
