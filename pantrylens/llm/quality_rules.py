@@ -1,6 +1,6 @@
 """Judge texts by a table of thresholds, compiled into one projection of built-in functions."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -124,20 +124,38 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the three-word windows, so that equal ones are neighbours, and count what those cover."""
+    """How many words lie in three-word windows that occur twice.
 
-    def covered(windows: Column) -> Column:
-        def has_twin(window: Column, index: Column) -> Column:
-            before, after = (F.get(windows, index + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
+    Sorting numbers is far cheaper than sorting strings. So windows are first matched by a hash that
+    shares a long with their position, and only those that find a match are compared by their words.
+    """
+
+    def three_words(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(3)]
 
-        starts = F.filter(windows, has_twin)["start"]
-        positions = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
-        return F.size(F.array_distinct(F.flatten(positions)))
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*three_words(start)), 32) + start
 
-    def window(word: Column, start: Column) -> Column:
-        three = F.concat_ws(" ", word, words[start + 1], words[start + 2])
-        return F.struct(three.alias("words"), start.alias("start"))
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *three_words(start)).alias("words"), start.alias("start"))
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, window)), covered)
+    numbers = F.transform(first_words, hashed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    starts = _with_twins(F.transform(suspects, spelled), lambda window: window["words"])["start"]
+    positions = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(positions)))
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of an array that share their `key`, by which they must sort, with another."""
+
+    def beside_their_twins(in_order: Column) -> Column:
+        def has_twin(value: Column, index: Column) -> Column:
+            before, after = (key(F.get(in_order, index + step)) for step in (-1, 1))
+            return (key(value) == before) | (key(value) == after)
+
+        return F.filter(in_order, has_twin)
+
+    return let(F.sort_array(values), beside_their_twins)
