@@ -61,15 +61,18 @@ def test_reports_scan_once_and_aggregate_before_the_shuffle(spark, data_dir, que
     assert not re.search("CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("query", [ingestion.collection_schema, ingestion.collection_scan])
+def test_the_optimizer_does_not_repeat_json_parsing(spark, data_dir, query):
+    assert plan_of(query(spark, data_dir)).count("parseJson") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [
-        ingestion.collection_schema,
-        ingestion.collection_scan,
         deliveries.assemble_features,
         deliveries.prediction_post_audit,
         deliveries.slice_delivery_audit,
     ],
 )
-def test_the_optimizer_does_not_repeat_json_parsing(spark, data_dir, query):
-    assert plan_of(query(spark, data_dir)).count("parseJson") == 1
+def test_arrays_have_one_parse_and_its_two_fallbacks_in_the_plan(spark, data_dir, query):
+    assert plan_of(query(spark, data_dir)).count('{"sealed":') == 3
