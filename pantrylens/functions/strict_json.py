@@ -16,8 +16,8 @@ from pantrylens.functions.sql import let, struct_type
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ANY_FIELDS = "map<string, variant>"
 
-# For each type of a record's field, how the names of the variant types begin that it accepts.
-VARIANT_TYPES = {"double": ["DECIMAL", "BIGINT", "DOUBLE"], "int": ["BIGINT"], "variant": [""]}
+# For each type of a record's field, the variant types that it accepts. None stands for all.
+VARIANT_TYPES = {"double": ["DECIMAL", "BIGINT", "DOUBLE"], "int": ["BIGINT"], "variant": None}
 
 
 def parse_fields(text: Column) -> Column:
@@ -56,8 +56,8 @@ def parse_records(text: Column, fields: Mapping[str, str]) -> Column:
     accepted_by_name = F.from_json(F.lit(json.dumps(accepted)), "map<string, array<string>>")
 
     def fits(name: Column, value: Column) -> Column:
-        found = F.schema_of_variant(value)
-        return F.exists(accepted_by_name[name], lambda wanted: found.startswith(wanted))
+        found = F.substring_index(F.schema_of_variant(value), "(", 1)
+        return F.coalesce(F.array_contains(accepted_by_name[name], found), F.lit(True))
 
     def fitting_fields(element: Column) -> Column:
         fitting = F.map_filter(F.try_variant_get(element, "$", ANY_FIELDS), fits)
