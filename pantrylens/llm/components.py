@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.llm.batches import Columns, map_batches
+from pantrylens.llm.salting import look_up
 from pantrylens.llm.tables import settle
+from pantrylens.operators.merging import join_large
 
 EDGES_AT_ONCE = 1 << 20
 
@@ -18,8 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has two integer columns. In each pass, tasks turn their own edges into stars. A node
     that got several roots hands the larger ones on to the smallest, and every edge skips to its
-    root's root. Rows are grouped only by their larger end, with one row per task at most, so a
-    component of any size is never gathered in one place.
+    root's root. Rows are grouped only by their larger end, with one row per task at most, and
+    roots are looked up with salts, so a component of any size is never gathered in one place.
     """
     links = edges.select(*(F.col(name).cast("bigint") for name in edges.columns))
     while True:
@@ -29,11 +31,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         nodes = settle(stars.groupBy("node").agg(F.collect_set("root").alias("roots")), "stars")
         nodes = nodes.withColumn("root", F.array_min("roots"))
         parents = nodes.selectExpr("node AS root", "root AS above")
-        is_forest = nodes.where("size(roots) > 1").isEmpty()
-        if is_forest and not nodes.join(parents, "root", "left_semi").count():
+        skips = join_large(nodes.groupBy("root").count(), parents, "root")
+        if nodes.where("size(roots) > 1").isEmpty() and skips.isEmpty():
             return nodes.select("node", "root")
         linked = F.explode(F.array_append(F.array_remove("roots", F.col("root")), F.col("node")))
-        handed_on = nodes.select(linked.alias("node"), "root").join(parents, "root", "left")
+        handed_on = look_up(nodes.select(linked.alias("node"), "root"), skips, "root", "left")
         links = handed_on.select("node", F.coalesce("above", "root").alias("root"))
 
 

@@ -32,6 +32,7 @@ from pantrylens.llm.batches import (
 )
 from pantrylens.llm.components import connected_components
 from pantrylens.llm.minhash import MinHash
+from pantrylens.llm.salting import look_up
 from pantrylens.llm.tables import broadcast_if_small, settle, text_version, unused_name
 from pantrylens.llm.words import bounds_of
 
@@ -74,8 +75,8 @@ def near_duplicates(
         links = _confirmed_links(tiles.join(distinct, "member"), texts, minhash, threshold)
         return settle(links, "links")
 
-    originals = distinct.select("digest", F.col("doc_id").alias("partner"))
-    copies = linkable.join(originals, "digest").select("doc_id", "partner")
+    originals = distinct.where("count > 1").selectExpr("digest", "count", "doc_id AS partner")
+    copies = look_up(linkable.select("digest", "doc_id"), originals, "digest").drop("digest")
     roots = connected_components(copies.union(links_in(_separate_tiles(members))))
     if not (cut := members.where("parts > 1")).isEmpty():
         crowded = settle(distinct.join(cut, "member", "left_semi").select(*MEMBER_KEY), "crowded")
@@ -131,10 +132,10 @@ def _sketch(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[Col
 
 
 def _representatives(sketches: DataFrame) -> DataFrame:
-    """The sketch with the smallest id for each distinct set, numbered as `member`."""
+    """For each distinct set: the sketch with the smallest id, a `member` number and a `count`."""
     first = F.min_by(F.struct("*"), F.struct(*TEXT_KEY)).alias("first")
-    distinct = sketches.groupBy("digest").agg(first).select("first.*")
-    return distinct.withColumn("member", F.monotonically_increasing_id())
+    distinct = sketches.groupBy("digest").agg(first, F.count("*").alias("count"))
+    return distinct.select("first.*", "count", F.monotonically_increasing_id().alias("member"))
 
 
 def _bucket_members(distinct: DataFrame, tile_size: int) -> DataFrame:
@@ -144,10 +145,10 @@ def _bucket_members(distinct: DataFrame, tile_size: int) -> DataFrame:
     keys = distinct.select("member", "doc_id", places, buckets)
     shared = (
         keys.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.ceil(F.sum("places") / tile_size).alias("parts"))
-        .where("members > 1")
+        .agg(F.count("*").alias("count"), F.ceil(F.sum("places") / tile_size).alias("parts"))
+        .where("count > 1")
     )
-    return keys.join(shared.select("bucket", "parts").hint("shuffle_hash"), "bucket")
+    return look_up(keys, shared, "bucket", strategy="shuffle_hash")
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -176,9 +177,10 @@ def _crossing_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     stray_places = F.sum("places") - F.max("places")
     unsettled = (
         members.groupBy("bucket", "component")
-        .agg(F.sum("places").alias("places"))
+        .agg(F.sum("places").alias("places"), F.count("*").alias("count"))
         .groupBy("bucket")
         .agg(
+            F.sum("count").alias("count"),
             F.max_by("component", F.struct("places", "component")).alias("main"),
             F.ceil(F.max("places") / tile_size).alias("main_parts"),
             F.ceil(stray_places / tile_size).alias("stray_parts"),
@@ -188,7 +190,7 @@ def _crossing_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     is_stray, strays = F.col("component") != F.col("main"), F.col("stray_parts")
     own = F.when(is_stray, _part("stray_parts")).otherwise(strays + _part("main_parts"))
     met = F.when(is_stray, strays + F.col("main_parts")).otherwise(strays)
-    meetings = members.join(unsettled, "bucket").select(
+    meetings = look_up(members, unsettled, "bucket").select(
         "*", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other")
     )
     tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
@@ -226,8 +228,9 @@ def _confirmed_links(
     tiles: DataFrame, texts: DataFrame, minhash: MinHash, threshold: float
 ) -> DataFrame:
     """Enough true links to connect everything that is similar within each tile."""
+    gathered = tiles.drop("digest", "member", "count").repartition("tile")
     suspects = map_batches(
-        tiles.drop("digest", "member").repartition("tile").sortWithinPartitions("tile", *TEXT_KEY),
+        gathered.sortWithinPartitions("tile", *TEXT_KEY),
         lambda batches: (
             _screen(rows, minhash, threshold) for rows in whole_groups(batches, "tile")
         ),
