@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 
 from pantrylens.llm.batches import PORTION_BYTES, Columns, map_batches, text_portions
 from pantrylens.llm.dictionaries import DICTIONARY_BYTES, train_dictionary
+from pantrylens.llm.salting import look_up
 from pantrylens.llm.sampling import sample_texts
 from pantrylens.llm.tables import broadcast_if_small, settle
 from pantrylens.llm.warc_records import BLANK_LINE, ArchiveWriter, Record, read_archive
+from pantrylens.operators.merging import join_large
 from pantrylens.sources.files import Folder
 
 # The revisit profile of the WARC 1.1 standard for content that has not changed.
@@ -114,7 +116,8 @@ def read_pages(spark: SparkSession, location: str, *, payloads: bool = True) ->
     originals = responses.select(
         F.col("record_id").alias("original_id"), *content, F.col("page_id").alias("refers_to")
     ).dropDuplicates(["original_id"])
-    resolved = revisits.join(originals, "original_id", "left").drop("original_id")
+    revisited = join_large(originals, revisits.groupBy("original_id").count(), "original_id")
+    resolved = look_up(revisits, revisited, "original_id", "left").drop("original_id")
     return resolved.unionByName(responses.select(*own, *content), allowMissingColumns=True)
 
 
@@ -129,11 +132,11 @@ def _with_originals(pages: DataFrame, least_bytes: int) -> DataFrame:
     large = settle(large, "digests")
     originals = (
         large.groupBy("content")
-        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages"))
-        .where("pages > 1")
+        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("count"))
+        .where("count > 1")
     )
     revisits = (
-        large.join(originals, "content")
+        look_up(large, originals, "content")
         .where("NOT page_id <=> original.page_id")
         .selectExpr("content AS copied", "page_id AS copy_id", "original")
         .distinct()
