@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pantrylens.llm.words import CHAIN, Words, bounds_of, scramble, window_hashes
+from pantrylens.llm.words import CHAIN, Words, bounds_of, scramble, sorted_distinct, window_hashes
 
 # How many standard errors an estimate may lie below the threshold before a pair is given up.
 STANDARD_ERRORS = 5.5
@@ -47,7 +47,7 @@ class MinHash:
         hashes = scramble(window_hashes(symbols, self.shingle_words))
         starts = words.bounds[:-1] + gap * np.arange(len(texts))
         ends = starts + np.maximum(words.counts - gap, words.counts > 0)
-        return [_distinct(hashes[start:end]) for start, end in zip(starts, ends, strict=True)]
+        return [sorted_distinct(hashes[a:b]) for a, b in zip(starts, ends, strict=True)]
 
     def minima(self, sets: list[np.ndarray]) -> np.ndarray:
         """One row per set with its least value under each permutation, or zeros if it is empty."""
@@ -98,10 +98,3 @@ class MinHash:
         agreement = chance + (1 - chance) * threshold
         error = math.sqrt(agreement * (1 - agreement) / self.size)
         return threshold - (STANDARD_ERRORS * error + 2 / self.size) / (1 - chance)
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    is_new = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=is_new[1:])
-    return values[is_new]

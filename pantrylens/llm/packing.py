@@ -19,7 +19,7 @@ from pantrylens.llm.batches import Columns, map_batches, text_portions
 from pantrylens.llm.memo import once_per_worker
 from pantrylens.llm.tables import text_version
 from pantrylens.llm.word_encoder import Encoded, WordEncoder
-from pantrylens.llm.words import ranges
+from pantrylens.llm.words import ranges, sorted_distinct
 
 # Cuts are optimal within a stretch of this much text, which bounds the memory of a task.
 STRETCH_BYTES = 1 << 22
@@ -99,7 +99,7 @@ def cheapest_cuts(positions: list[int], prices: list[int], length: int) -> list[
 
 
 def _possible_cuts(encoded: Encoded, packing: Packing) -> tuple[list[int], list[int]]:
-    natural = np.union1d(encoded.bounds, encoded.sentence_ends)
+    natural = sorted_distinct(np.concatenate([encoded.bounds, encoded.sentence_ends]))
     step = min(packing.forced_step, packing.length)
     extra = (np.diff(natural) - 1) // step
     forced = np.repeat(natural[:-1], extra) + step * ranges(np.ones_like(extra), extra)

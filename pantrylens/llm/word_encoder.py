@@ -7,7 +7,9 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from pantrylens.llm.batches import list_array
 from pantrylens.llm.memo import Memo
+from pantrylens.llm.stems import StemEncoder, split_stems, token_ids
 from pantrylens.llm.words import Words, bounds_of
 
 SENTENCE_MARKS = list(b".!?")
@@ -28,7 +30,7 @@ class Encoded(NamedTuple):
 
 
 class WordEncoder:
-    """Gives the tokenizer's ids for whole texts, but encodes each distinct word once."""
+    """Gives the tokenizer's ids for whole texts, but encodes each distinct word or stem once."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -38,6 +40,8 @@ class WordEncoder:
             raise ValueError("the tokenizer must split at white space and drop it")
         self._divider = self._ids(DIVIDER)
         self._known = Memo(self._encode_words)
+        stems = StemEncoder.of(self._tokenizer)
+        self._known_stems = Memo(stems.encode) if stems else None
 
     def encode(self, texts: pa.Array, end_id: int) -> Encoded:
         """The ids of each text followed by `end_id`. A line's end also ends a sentence."""
@@ -46,7 +50,7 @@ class WordEncoder:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(spaced)]
         coded = pa.Array.from_buffers(pa.large_binary(), len(words.starts), buffers)
         coded = coded.dictionary_encode()
-        by_word = self._known(coded.dictionary).take(coded.indices)
+        by_word = self._word_ids(coded.dictionary).take(coded.indices)
         word_bounds = by_word.offsets.to_numpy()
         text_bounds = word_bounds[words.bounds]
 
@@ -59,7 +63,17 @@ class WordEncoder:
         )
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return token_ids(self._tokenizer, text)
+
+    def _word_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word, which are those of its stem and then those of its rest."""
+        if self._known_stems is None:
+            return self._known(distinct)
+        stems, rests = (part.dictionary_encode() for part in split_stems(distinct))
+        known = [self._known_stems(stems.dictionary), self._known(rests.dictionary)]
+        places = [stems.indices.to_numpy(), rests.indices.to_numpy() + len(stems.dictionary)]
+        in_turn = pa.concat_arrays(known).take(np.stack(places, axis=1).ravel())
+        return list_array(in_turn.offsets.to_numpy()[::2], in_turn.values)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         spelled = [word.decode(errors="replace") for word in words.to_pylist()]

@@ -39,6 +39,14 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """`np.unique` by sorting alone, which is several times faster than its hashing."""
+    values = np.sort(values)
+    is_new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_new[1:])
+    return values[is_new]
+
+
 def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     """The chained hash of the `width` symbols from each position that has as many."""
     count = max(len(symbols) - width + 1, 0)

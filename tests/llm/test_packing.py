@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from pantrylens.llm.packing import Packing, cheapest_cuts, pack_documents
 from pantrylens.llm.queries import PACKING_VOCABULARY
+from pantrylens.llm.stems import LETTERS, MARKS, StemEncoder
 from pantrylens.llm.word_encoder import WordEncoder
 from tests import support
 from tests.llm.brute_force import unpack
@@ -18,7 +19,7 @@ from tests.llm.texts import ODD_TEXTS, prose, with_clashing
 
 END = 2
 TRICKY = [" ", "\n", "~", "The", "'s", ".", "#", "<|endoftext|>"]
-FRAGMENTS = st.sampled_from(TRICKY) | st.text(max_size=4)
+FRAGMENTS = st.sampled_from(TRICKY) | st.text(max_size=4) | st.text(LETTERS + MARKS, max_size=6)
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +59,20 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, texts):
     assert [encoded.ids[a:b].tolist() for a, b in pairwise(encoded.bounds)] == [*map(ids_of, texts)]
 
 
+@pytest.mark.parametrize("variant", ["as given", "keeps case", "adds a word"])
+def test_stems_are_split_off_only_if_the_tokenizer_agrees(tokenizer_file, variant):
+    library = Tokenizer.from_file(tokenizer_file)
+    if variant == "keeps case":
+        library.normalizer = normalizers.NFC()
+    if variant == "adds a word":
+        library.add_special_tokens(["Stop!"])
+    assert (StemEncoder.of(library) is not None) == (variant == "as given")
+    words = [f"{letter}n{letter}{mark}" for letter in LETTERS + "×÷µ1'" for mark in MARKS + "'>"]
+    text = " ".join([*words, "Stop!", "nonStop!", "..."])
+    ids = WordEncoder(library.to_str()).encode(pa.array([text]), END).ids.tolist()
+    assert ids == [*library.encode(text, add_special_tokens=False).ids, END]
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused(vocabulary):
     with pytest.raises(ValueError, match="white space"):
         WordEncoder(Path(vocabulary("byte_bpe_50k.json")).read_text())
