@@ -31,6 +31,7 @@ TSV_OPTIONS = {
 TOO_MANY_FIELDS = ("MALFORMED_CSV_RECORD", "TextParsingException")
 
 Result = TypeVar("Result")
+Locations = str | list[str]
 
 
 def text_schema(columns: Iterable[str], doubles: Iterable[str] = ()) -> StructType:
@@ -42,9 +43,9 @@ def text_schema(columns: Iterable[str], doubles: Iterable[str] = ()) -> StructTy
 
 
 def read_tsv(
-    spark: SparkSession, location: str, schema: StructType | None = None, **options: object
+    spark: SparkSession, location: Locations, schema: StructType | None = None, **options: object
 ) -> DataFrame:
-    """Read a file, or all files below a folder. Without a schema, every column is text.
+    """Read some files, or all files below a folder. Without a schema, every column is text.
 
     `operators.schemas.with_inferred_types` gives such text columns their types.
     """
@@ -56,19 +57,24 @@ def read_tsv(
         raise
 
 
-def process_tsv(spark: SparkSession, location: str, work: Callable[[DataFrame], Result]) -> Result:
+def process_tsv(
+    spark: SparkSession,
+    location: Locations,
+    work: Callable[[DataFrame], Result],
+    schema: StructType | None = None,
+) -> Result:
     """Do repeatable `work` on files whose lines may have any number of extra fields.
 
     The parser sets aside room for the fields of a line beforehand. Only if a line overruns it
     are the files measured, and the work is done again with room for the longest.
     """
     try:
-        return work(read_tsv(spark, location))
+        return work(read_tsv(spark, location, schema))
     except (PySparkException, Py4JJavaError) as error:
         if not any(sign in str(error) for sign in TOO_MANY_FIELDS):
             raise
     tabs = read_lines(spark, location).agg(F.max(F.regexp_count("value", F.lit("\t")))).first()[0]
-    return work(read_tsv(spark, location, maxColumns=tabs + 2))
+    return work(read_tsv(spark, location, schema, maxColumns=tabs + 2))
 
 
 def read_feature_tsv(
@@ -90,7 +96,7 @@ def write_tsv(table: DataFrame, folder: str) -> int:
     return write_counted(table, lambda writer: writer.options(**TSV_OPTIONS).csv(folder))
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_lines(spark: SparkSession, location: Locations) -> DataFrame:
     """One row, with the column `value`, per line of a text file or of all files below a folder."""
     return spark.read.text(location, recursiveFileLookup=True)
 

@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 GLOB_CHARACTERS = r"[*?\[\]{}\\]"
 
 
+def literal_path(location: str) -> str:
+    """The pattern that matches just this location, for readers that expand patterns."""
+    return re.sub(GLOB_CHARACTERS, r"\\\g<0>", location)
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store, reached through Hadoop's client."""
 
@@ -55,7 +60,7 @@ class Folder:
         """The visible entry of the folder `name` that sorts last, or None if there is none."""
         if self.is_file():
             return None
-        literal = re.sub(GLOB_CHARACTERS, r"\\\g<0>", self.child(name))
+        literal = literal_path(self.child(name))
         in_order = self._system.globStatus(self._new_path(posixpath.join(literal, "[^._]*")))
         return in_order[-1].getPath().getName() if in_order else None
 

@@ -7,10 +7,14 @@ from pantrylens.catalogue import EXPORT_COLUMNS, KEY
 from pantrylens.operators.exports import with_new_ids
 from pantrylens.sources.archive import export_name
 from pantrylens.sources.collections import open_collection
-from pantrylens.sources.delimited import TSV_OPTIONS, read_tsv, text_schema
+from pantrylens.sources.delimited import process_tsv, read_tsv, text_schema
+from pantrylens.sources.files import literal_path
 from pantrylens.sources.store import Batch
 from pantrylens.streaming.runner import CATCH_UP, Pace, start_stream
 
+# The fixed schema of Spark's binary file source, which reads no content unless it is selected.
+FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def follow_exports(
     spark: SparkSession,
@@ -26,6 +30,9 @@ def follow_exports(
     So a collection that was ingested before must have been loaded without inferred types. A file
     with another header stops the stream.
 
+    The stream follows the files' names, and each batch parses its own files. So a batch can make
+    room for a line with any number of extra fields, which would otherwise fail at every restart.
+
     Args:
         exports: The folder in which tab-separated files arrive.
         collection: The folder of the raw collection.
@@ -33,13 +40,17 @@ def follow_exports(
         header_file: A file whose header declares the columns, if they are not the usual ones.
     """
     columns = read_tsv(spark, header_file).columns if header_file else EXPORT_COLUMNS
-    reader = spark.readStream.schema(text_schema(columns))
-    lines = reader.options(**TSV_OPTIONS, **pace.source_options).csv(exports)
-    stream = lines.withColumn("file_name", export_name())
+    reader = spark.readStream.format("binaryFile").schema(FILE_COLUMNS)
+    arrivals = reader.load(exports, recursiveFileLookup=True, **pace.source_options).select("path")
     target = open_collection(spark, collection)
-    target.declare(text_schema([KEY, *stream.columns]))
+    target.declare(text_schema([KEY, *columns, "file_name"]))
+
+    def commit(files: DataFrame, batch: Batch) -> None:
+        def append(lines: DataFrame) -> None:
+            rows = lines.withColumn("file_name", export_name())
+            target.append(with_new_ids(rows, load_number=target.version().number + 1), batch)
 
-    def commit(rows: DataFrame, batch: Batch) -> None:
-        target.append(with_new_ids(rows, load_number=target.version().number + 1), batch)
+        if paths := [literal_path(file.path) for file in files.collect()]:
+            process_tsv(files.sparkSession, paths, append, text_schema(columns))
 
-    return start_stream(stream, commit, checkpoint, pace, cache=False)
+    return start_stream(arrivals, commit, checkpoint, pace, cache=False)

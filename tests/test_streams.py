@@ -113,6 +113,20 @@ def test_each_export_is_appended_once(spark, starter, at):
     assert after[0][1:3] == ("007", "1")
 
 
+def test_no_export_line_or_file_name_blocks_the_stream(spark, starter, at):
+    Path(at("exports")).mkdir()
+    # The line with 600,000 extra fields is made up for the test.
+    lines = {"plain.tsv": "1\t2", "wide.tsv": "3\t4" + "\tx" * 600_000, "a [b]*%20ü.tsv": "5\t6"}
+    for name, line in lines.items():
+        Path(at(f"exports/{name}")).write_text(f"code\tx_100g\n{line}\n")
+    Path(at("exports/empty.tsv")).touch()
+    header_file = at("exports/plain.tsv")
+    start = starter(exports.follow_exports, at("exports"), at("raw"), header_file=header_file)
+    start().awaitTermination()
+    found = read_collection(spark, at("raw")).select("code", "x_100g", "file_name")
+    assert rows_of(found) == [(*line.split("\t")[:2], name) for name, line in lines.items()]
+
+
 def test_ingestion_updates_and_arriving_exports_share_a_collection(spark, starter, documents, at):
     Path(at("exports")).mkdir()
     Path(at("exports/one.tsv")).write_text("code\tx_100g\n007\t3\n")
