@@ -37,6 +37,10 @@ class Folder:
         """The folder's full address, with its scheme."""
         return self._system.makeQualified(self._path()).toUri().toString()
 
+    def size(self) -> int:
+        """The bytes of all files here, or of the location itself if it is a file."""
+        return self._system.getContentSummary(self._new_path(self.location)).getLength()
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name exists here."""
         return self._system.exists(self._path(name))
