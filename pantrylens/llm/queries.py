@@ -23,7 +23,7 @@ from pantrylens.llm import (
     toxicity,
     warc,
 )
-from pantrylens.sources.tables import spread
+from pantrylens.sources.files import Folder
 from pantrylens.sources.workspace import new_folder
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -33,6 +33,8 @@ END_OF_DOCUMENT = 2
 SOURCE_WEIGHTS = (1, 2, 3)
 LEAST_QUALITY = 0.3
 LEAST_TOXICITY = 0.5
+# By default, Spark cuts files into splits of no less than this.
+LEAST_SPLIT_BYTES = 4 << 20
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,13 +114,13 @@ def packed_pieces(
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 1, 2, 3, 1, 2, ..."""
-    mix = weighted_mix(spread(read_table(spark, data_dir, "documents")))
+    mix = weighted_mix(_texts(spark, data_dir, "source"))
     return mix.taken().select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
-    return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(_location(data_dir, name))
 
 
 def is_held_out() -> Column:
@@ -153,8 +155,16 @@ def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     )
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+def _location(data_dir: str, name: str) -> str:
+    return posixpath.join(data_dir, f"{name}.parquet")
+
+
+def _texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
+    """The documents, dealt out to all cores if they are too few to give each a split."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", *others)
+    size = Folder(spark, _location(data_dir, "documents")).size()
+    cores = spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if size < cores * LEAST_SPLIT_BYTES else docs
 
 
 def _vocabulary(name: str, folder: str | None) -> str:
