@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,8 @@ from pantrylens.llm.tables import with_fields
 from pantrylens.llm.words import bounds_of
 
 PORTION_BYTES = 1 << 21
+BATCH_BYTES = 1 << 22
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -58,13 +60,31 @@ def list_array(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python about `BATCH_BYTES` at a time, unless it names its own limit.
+
+    Spark's default is 64 MB. A batch is held several times over, by the JVM outside its heap and by
+    the Python worker, so long texts would use up an executor's memory overhead. The limit is read
+    when a job runs, and therefore stays set. A larger row still arrives whole.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], columns: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain arrays in the order of the DDL `columns`."""
     schema = StructType.fromDDL(columns)
     layout = to_arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (_batch(out, layout) for out in work(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(out, layout) for out in work(batches))
+        # The worker outlives its task, and would keep Arrow's freed memory while it is idle.
+        pa.default_memory_pool().release_unused()
+
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
@@ -77,6 +97,7 @@ def map_groups(
     def apply(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_batch(work(group), layout)])
 
+    limit_batches(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
@@ -101,6 +122,7 @@ def with_text_results(
         ]
         return pa.chunked_array(results, pa.struct(layout)).combine_chunks()
 
+    limit_batches(rows.sparkSession)
     # The mark keeps Spark from running the function a second time for a filter on its result.
     return with_fields(rows, F.arrow_udf(apply, schema).asNondeterministic()(*inputs))
 
