@@ -12,7 +12,7 @@ from pantrylens.operators.merging import without_keys
 from pantrylens.operators.schemas import with_inferred_types
 from pantrylens.plans.reporting import Report, report
 from pantrylens.sources.collections import read_collection
-from pantrylens.sources.delimited import read_feature_tsv
+from pantrylens.sources.delimited import feature_schema, process_tsv
 from pantrylens.sources.labels import LabelStore, label_writes, open_labels
 from pantrylens.sources.mart import Mart
 from pantrylens.sources.models import load_model
@@ -36,10 +36,14 @@ def predict_files(spark: SparkSession, files: str, model: str, output: str) -> R
         output: The folder of the labelled table. An earlier table is replaced.
     """
     scorer = load_model(spark, model)
-    rows = read_feature_tsv(spark, files, scorer.inputs)
-    others = [name for name in rows.columns if name not in (KEY, *scorer.inputs)]
-    labelled = predict(with_inferred_types(rows, others, narrow_integers=False), scorer)
-    return report("predict", rows_labelled=StoredTable(spark, output).replace(labelled))
+
+    def store(rows: DataFrame) -> int:
+        others = [name for name in rows.columns if name not in (KEY, *scorer.inputs)]
+        labelled = predict(with_inferred_types(rows, others, narrow_integers=False), scorer)
+        return StoredTable(spark, output).replace(labelled)
+
+    schema = feature_schema(spark, files, scorer.inputs)
+    return report("predict", rows_labelled=process_tsv(spark, files, store, schema))
 
 
 def refresh_labels(

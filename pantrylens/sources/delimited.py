@@ -80,7 +80,14 @@ def process_tsv(
 def read_feature_tsv(
     spark: SparkSession, location: str, features: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read a training table, with its features as doubles and null where they are no numbers.
+    """Read a training table, with its features as doubles and null where they are no numbers."""
+    return read_tsv(spark, location, feature_schema(spark, location, features))
+
+
+def feature_schema(
+    spark: SparkSession, location: str, features: Sequence[str] | None = None
+) -> StructType:
+    """The columns in the header of a training table, with its features as doubles.
 
     By default every column but the keys is a feature. The types are declared, which saves the
     pass over the files that inferring them would take.
@@ -88,7 +95,7 @@ def read_feature_tsv(
     columns = read_tsv(spark, location).columns
     features = features or feature_columns(columns)
     require_columns(columns, features, location)
-    return read_tsv(spark, location, text_schema(columns, doubles=features))
+    return text_schema(columns, doubles=features)
 
 
 def write_tsv(table: DataFrame, folder: str) -> int:
