@@ -14,6 +14,10 @@ from pantrylens.sources.files import Folder
 from pantrylens.sources.store import Part, VersionedFolder
 from pantrylens.sources.tables import small_table
 
+# Every record repeats all field names and most amounts are 0, so plain JSON is many times the size
+# of the collection. A gzip file cannot be split, but each holds only one task's part of a slice.
+COMPRESSION = "gzip"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -48,7 +52,7 @@ class Snapshot:
 
 
 class Mart(VersionedFolder):
-    """Each slice is a folder of text files, and each of their lines is a JSON array of records.
+    """Each slice is a folder of gzip files, and each of their lines is a JSON array of records.
 
     A slice of a large catalogue is far too big for one array, so it comes as many short ones.
     """
@@ -67,7 +71,7 @@ class Mart(VersionedFolder):
             .sortWithinPartitions(SLICE_INDEX)
             .select(SLICE_INDEX, F.to_json("records").alias("body"))
             .write.partitionBy(SLICE_INDEX)
-            .text(self.folder.child(folder))
+            .text(self.folder.child(folder), compression=COMPRESSION)
         )
         rows = published.get["rows"] or 0
         self.commit(base, [Part(folder, rows)], products.schema)

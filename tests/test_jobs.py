@@ -1,5 +1,6 @@
 """The mart, the scoring jobs and the end-to-end run, with stops and restarts."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -68,7 +69,8 @@ def test_slices_are_disjoint_covering_and_readable_alone(spark, raw, at):
     folder = f"{snapshot.location}/slice_index=1"
     assert rows_of(read_json_records(spark, folder)) == fetched[1]
     (file,) = Path(folder).glob("part-*")
-    assert [*json.loads(file.read_text())[0]] == ["_id", "fat-total_100g", "salt_100g"]
+    body = gzip.decompress(file.read_bytes()).decode()
+    assert [*json.loads(body)[0]] == ["_id", "fat-total_100g", "salt_100g"]
 
 
 def test_a_fetch_does_not_open_the_other_slices(spark, raw, at):
