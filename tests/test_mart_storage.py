@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from pantrylens.plans import mart
-from pantrylens.queries import dataset, deliveries
+from pantrylens.queries import dataset, deliveries, labels
 from pantrylens.sources.files import Folder
 from pantrylens.sources.mart import Mart
-from tests.support import deliver, rows_of
+from pantrylens.sources.models import REGISTRY_COLUMNS
+from tests.support import LABELS, deliver, rows_of
 
 RARE_NUTRIENTS = [f"trace_element_{number}_100g" for number in range(20)]
 NUTRIENTS = [*deliveries.SHOWN_NUTRIENTS, *RARE_NUTRIENTS]
@@ -42,6 +43,15 @@ def test_fetches_deliver_plain_records_from_a_compact_mart(spark, tables, at):
     assert Folder(spark, at("work")).size() < PLAIN_BYTES / 5
 
 
+def test_scoring_labels_every_product_from_a_compact_mart(spark, tables, at):
+    model = ("current", ["fat_100g"], [0], [1], [[0], [10]])
+    deliver(f"{tables}/saved_models.parquet", [model], REGISTRY_COLUMNS)
+    deliver(f"{tables}/products_clusters.parquet", [("p0", 4), ("kept", 4)], LABELS)
+    expected = {key: int(fat > 0) for key, (_, fat, _) in STATED.items()} | {"kept": 4}
+    assert rows_of(labels.score_mart_slices(spark, tables)) == sorted(expected.items())
+    assert Folder(spark, at("work")).size() < PLAIN_BYTES / 5
+
+
 def test_a_snapshot_of_plain_text_stays_readable(spark, tables, at):
     mart.publish_mart(spark, f"{tables}/products_raw.parquet", at("mart"), slices=2)
     snapshot = Mart(spark, at("mart")).snapshot()
