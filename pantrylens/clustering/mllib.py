@@ -1,5 +1,6 @@
 """The same model as stock MLlib stages, for teams that have such models or want to keep them."""
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -8,10 +9,17 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pantrylens.catalogue import CLUSTER_COUNT, SEED
 from pantrylens.clustering.model import ClusterModel, Scaler
 from pantrylens.errors import EmptyInputError
+from pantrylens.sources.workspace import cached
+
+# K-means caches each partition as one block of dense vectors. Those are some thirty times as large
+# as the same rows in Parquet, so the splits of a scan do not keep the blocks small.
+MAX_BLOCK_BYTES = 64 * 2**20
+VECTOR_OVERHEAD_BYTES = 64
 
 
 def fit_mllib(
@@ -20,12 +28,15 @@ def fit_mllib(
     """Fit MLlib's assembler, scaler and k-means. Its labels depend on the table's partitioning."""
     if table.isEmpty():
         raise EmptyInputError("there are no rows to train on")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="amounts")
     stages = [
-        VectorAssembler(inputCols=list(features), outputCol="amounts"),
         StandardScaler(inputCol="amounts", outputCol="scores", withMean=True),
         KMeans(featuresCol="scores", predictionCol="cluster", k=k, seed=seed),
     ]
-    return Pipeline(stages=stages).fit(table)
+    amounts = assembler.transform(table).select("amounts")
+    with cached(_in_bounded_blocks(amounts, len(features))) as training:
+        fitted = Pipeline(stages=stages).fit(training)
+    return PipelineModel([assembler, *fitted.stages])
 
 
 def to_mllib(spark: SparkSession, model: ClusterModel) -> PipelineModel:
@@ -68,3 +79,16 @@ def from_mllib(fitted: PipelineModel) -> ClusterModel:
     means = scaling.mean.toArray() if scaling.getWithMean() else np.zeros(len(inputs))
     stds = scaling.std.toArray() if scaling.getWithStd() else np.ones(len(inputs))
     return ClusterModel(Scaler(inputs, means, stds), np.array(clustering.clusterCenters()))
+
+
+def _in_bounded_blocks(amounts: DataFrame, width: int) -> DataFrame:
+    """Deal the vectors out evenly if any partition would exceed `MAX_BLOCK_BYTES` once dense."""
+    max_rows = math.ceil(MAX_BLOCK_BYTES / (8 * width + VECTOR_OVERHEAD_BYTES))
+    sizes = amounts.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if largest <= max_rows:
+        return amounts
+    cores = amounts.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(total / (cores * max_rows))
+    # Starting centres are drawn by position, and shuffled rows arrive in no fixed order.
+    return amounts.repartition(tasks).sortWithinPartitions(F.xxhash64("amounts"))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.sql import functions as F
 
 from pantrylens.clustering import evaluation, scoring
 from pantrylens.clustering.mllib import fit_mllib
@@ -94,3 +95,13 @@ def test_a_loaded_mllib_model_gives_the_labels_cost_and_silhouette_of_mllib(spar
     )
     cost = fitted.stages[-1].summary.trainingCost
     assert evaluation.cluster_costs(table, models).first().wssse == pytest.approx(cost)
+
+
+def test_mllib_trains_on_all_rows_of_a_large_split_in_bounded_blocks(spark):
+    features = [f"x{position}" for position in range(121)]
+    zeros = [f"0D AS {name}" for name in features[1:]]
+    table = spark.range(80_000, numPartitions=1).selectExpr("double(id % 20 = 0) AS x0", *zeros)
+    summary = fit_mllib(table, features, k=2).stages[-1].summary
+    assert sorted(summary.clusterSizes) == [4_000, 76_000]
+    sizes = summary.predictions.groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] * 8 * len(features) <= 64 * 2**20
