@@ -52,6 +52,13 @@ def test_scoring_labels_every_product_from_a_compact_mart(spark, tables, at):
     assert Folder(spark, at("work")).size() < PLAIN_BYTES / 5
 
 
+def test_a_compact_mart_holds_every_field_of_every_product(spark, tables, at):
+    published = deliveries.publish_mart_slices(spark, tables).drop("slice_index")
+    expected = [(key, 1 + len(NUTRIENTS), *amounts) for key, amounts in STATED.items()]
+    assert rows_of(published) == sorted(expected)
+    assert Folder(spark, at("work")).size() < PLAIN_BYTES / 10
+
+
 def test_a_snapshot_of_plain_text_stays_readable(spark, tables, at):
     mart.publish_mart(spark, f"{tables}/products_raw.parquet", at("mart"), slices=2)
     snapshot = Mart(spark, at("mart")).snapshot()
